@@ -4,15 +4,17 @@ Spark's own casts accept too much (``nan``, ``1e3``, ``2016-1-5``) and raise und
 every reader first checks the exact shape of the text. What does not fit reads as null.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"^ *-?[0-9]+(\.[0-9]+)? *\z"
 _WHOLE_NUMBER = r"^ *(-?[0-9]+)(\.0+)? *\z"
-_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # The ranges are checked on the digits, because 90.000000000000000001 is 90 as a double.
 _LATITUDE = r"^ *-?0*([0-8]?[0-9](\.[0-9]+)?|90(\.0+)?) *\z"
 _LONGITUDE = r"^ *-?0*((1[0-7]|[0-9])?[0-9](\.[0-9]+)?|180(\.0+)?) *\z"
+_PUNCTUATION_BUT_COMMA = "".join(rf"\x{ord(c):x}" for c in string.punctuation if c != ",")
 
 MONEY_TYPE = "decimal(12,2)"
 RATE_TYPE = "decimal(8,2)"
@@ -71,7 +73,12 @@ def longitude(column: str) -> Column:
 
 def day(column: str) -> Column:
     """A real day written exactly as ``YYYY-MM-DD``."""
-    return _cast_matching(column, _DAY, "date")
+    # With the cast, these checks pin the shape; a pattern would double the cost of a calendar scan.
+    shaped = (
+        f"octet_length({column}) = 10 AND {column} > '0001' AND instr({column}, '-') = 5"
+        f" AND substr({column}, 8, 1) = '-' AND substr({column}, 10) BETWEEN '0' AND '9'"
+    )
+    return F.expr(f"if({shaped}, try_cast({column} AS date), NULL)")
 
 
 def flag(column: str) -> Column:
@@ -81,7 +88,7 @@ def flag(column: str) -> Column:
 
 def amenity_set(column: str) -> Column:
     """``{TV,"Tea/Coffee Set",tv}`` as the sorted set ``[teacoffee set, tv]``."""
-    phrases = rf"regexp_replace(lower(coalesce({column}, '')), r'[\p{{Punct}}&&[^,]]+', '')"
+    phrases = f"regexp_replace(lower(coalesce({column}, '')), r'[{_PUNCTUATION_BUT_COMMA}]', '')"
     pieces = f"transform(split({phrases}, ','), piece -> trim(piece))"
     return F.expr(f"sort_array(array_distinct(array_remove({pieces}, '')))")
 

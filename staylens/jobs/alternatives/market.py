@@ -1,17 +1,14 @@
-"""Search alternatives for many anchors at once."""
+"""The listings that can be recommended, prepared for searches by many anchors at once."""
 
 from decimal import Decimal
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions import daysets
 from staylens.jobs import nights
+from staylens.jobs.alternatives.search import CROWD_SIZE, PROFILE, Search, crowded_cubes
 from staylens.operators import packed_sets
 from staylens.operators.joins import lookup
-from staylens.operators.nearby import within_distance
-from staylens.operators.ranking import PRUNED_RANKS, top_rows
 from staylens.plans.staging import stage, stage_if_large
 from staylens.sources.inputs import HAS_POSITION
 
@@ -19,11 +16,8 @@ PRICE_MARGIN_PCT = Decimal(10)
 MAX_DISTANCE_KM = 2.0
 BEST_COUNT = 20
 
-SOUND_PARAMETERS = """(max_price_increase_pct IS NOT NULL AND n >= 1
-    AND max_distance_km >= 0 AND max_distance_km < double('inf')) IS TRUE"""
-
-_PROFILE = ["room_type", "price", "latitude", "longitude", "amenities"]
-_FREE_DAYS = ["free_blocks", "free_bits"]
+SOUND_PARAMETERS = """((max_price_increase_pct IS NOT NULL AND n >= 1
+    AND max_distance_km >= 0 AND max_distance_km < double('inf')) IS TRUE)"""
 
 
 class Market:
@@ -31,20 +25,25 @@ class Market:
 
     A candidate has the anchor's room type, is near enough and is not too much dearer. The best
     have most amenities in common with the anchor, then the least distance, then the lowest id.
-
-    Each listing carries its amenities and its free days as bits, so a pair is accepted and scored
-    inside the distance join, and only each task's best pairs are ever shuffled.
+    Each listing carries its amenities and its free days as bits, so judging a pair needs no join.
     """
 
-    def __init__(self, listings: DataFrame, calendar: DataFrame | None = None):
+    def __init__(
+        self, listings: DataFrame, calendar: DataFrame | None = None, crowd_size: int = CROWD_SIZE
+    ):
         priced = stage_if_large(listings.where(f"price IS NOT NULL AND {HAS_POSITION}"), "priced")
         common = packed_sets.commonest_members(priced, "amenities")
-        offers = priced.withColumn("amenities", packed_sets.packed("amenities", common))
-        self._compared = _PROFILE
+        offers = priced.withColumns(
+            {
+                "amenities": packed_sets.packed("amenities", common),
+                "cents": F.expr("bigint(100 * price)"),
+            }
+        )
         if calendar is not None:
             offers = offers.join(_free_days(calendar), "id", "left")
-            self._compared = _PROFILE + _FREE_DAYS
         self.offers = stage(offers, "offers")
+        self._crowd_size = crowd_size
+        self._has_crowds = not crowded_cubes(self.offers, crowd_size).isEmpty()
 
     def best_for_all(
         self,
@@ -53,32 +52,32 @@ class Market:
         n: int = BEST_COUNT,
     ) -> DataFrame:
         """The best ``n`` alternatives to every listing, its ``anchor_id``, on any date."""
-        anchors = self.offers.selectExpr("id", *_PROFILE, _ceiling(str(max_price_increase_pct)))
-        pairs = within_distance(anchors, self._candidates(n), max_distance_km, ["room_type"])
-        return _ranked(pairs, ["id"], n).withColumnRenamed("id", "anchor_id")
+        offers = self.offers.select("id", *PROFILE)
+        anchors = offers.selectExpr("*", _ceiling(str(max_price_increase_pct)), f"{n} AS n")
+        return self._best(Search("id", max_distance_km, n), anchors, offers).selectExpr(
+            "id AS anchor_id", "rank", "listing_id", "number_of_common_amenities", "distance"
+        )
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """The best alternatives for each of a table of distinct requests; needs the calendar.
 
         Requests with unsound parameters, or whose anchor is not on the market, give no rows.
         """
-        sound = requests.where(SOUND_PARAMETERS).selectExpr(
+        sound = requests.where(SOUND_PARAMETERS).withColumnRenamed("listing_id", "id")
+        anchors = lookup(sound, self.offers.select("id", *PROFILE), ["id"]).selectExpr(
             "request_id",
-            "listing_id AS id",
-            "date",
-            "max_price_increase_pct",
+            "id",
+            *PROFILE,
+            _ceiling("max_price_increase_pct"),
             "max_distance_km",
+            "date",
             "n",
         )
-        anchors = lookup(sound, self.offers.select("id", *_PROFILE), ["id"])
-        anchors = stage(anchors.selectExpr("*", _ceiling("max_price_increase_pct")), "anchors")
+        anchors = stage(anchors, "anchors")
         most = anchors.agg(F.max("n")).first()[0] or 1
-        pairs = within_distance(
-            anchors, self._candidates(most), "max_distance_km", ["room_type"], key="request_id"
-        )
-        free = daysets.holds_day("other_free_blocks", "other_free_bits", "date")
-        best = _ranked(pairs.where(F.isnull("date") | free), ["request_id", "n"], most)
-        best = stage_if_large(best.where("rank <= n"), "answers")
+        search = Search("request_id", "max_distance_km", most, dated=True)
+        offers = self.offers.select("id", *PROFILE, "free_blocks", "free_bits")
+        best = stage_if_large(self._best(search, anchors, offers), "answers")
         shown = self.offers.selectExpr("id AS listing_id", "name AS listing_name", "price")
         return lookup(best, shown, ["listing_id"]).select(
             "request_id",
@@ -90,41 +89,22 @@ class Market:
             "price",
         )
 
-    def _candidates(self, n: int) -> DataFrame:
-        """The offers that can be among anyone's best ``n``.
-
-        Offers that are alike in all but the id always rank in order of id, so only the first ``n``
-        of them, and one more in case the anchor is among those, can ever be chosen.
-        """
-        if n >= PRUNED_RANKS:
-            return self.offers.select("id", *self._compared)
-        return self._first_copies.where(f"rank <= {n + 1}").drop("rank")
-
-    @cached_property
-    def _first_copies(self) -> DataFrame:
-        offers = self.offers.select("id", *self._compared)
-        return stage_if_large(top_rows(offers, self._compared, "id", PRUNED_RANKS), "candidates")
+    def _best(self, search: Search, anchors: DataFrame, offers: DataFrame) -> DataFrame:
+        if self._has_crowds:
+            return search.best_in_crowds(anchors, offers, self._crowd_size)
+        return search.best(anchors, offers)
 
 
 def _ceiling(margin_pct: str) -> str:
-    """The highest price allowed, rounded down to a cent once per anchor instead of per pair."""
-    return f"cast(floor(price * (100 + {margin_pct})) / 100 AS decimal(18,2)) AS ceiling"
+    """The highest price allowed in whole cents. In doubles, 100 plus 15 percent is below 115."""
+    return f"bigint(floor(cents * (100 + {margin_pct}) * 0.01)) AS ceiling"
 
 
 def _free_days(calendar: DataFrame) -> DataFrame:
     return (
         nights.day_blocks(calendar.where("available"))
         .groupBy("id")
-        .agg(F.expr("sort_array(collect_list(struct(block, free))) AS blocks"))
+        .agg(F.expr("collect_list(struct(block, free)) AS blocks"))
+        .selectExpr("id", "sort_array(blocks) AS blocks")
         .selectExpr("id", "blocks.block AS free_blocks", "blocks.free AS free_bits")
     )
-
-
-def _ranked(pairs: DataFrame, search: list[str], n: int) -> DataFrame:
-    common = packed_sets.shared_count_sql("amenities", "other_amenities")
-    scored = pairs.where("id <> other_id AND other_price <= ceiling").selectExpr(
-        *search, "other_id AS listing_id", f"{common} AS number_of_common_amenities", "distance"
-    )
-    return top_rows(
-        scored, search, "number_of_common_amenities DESC, distance, listing_id", n
-    ).select(*search, "rank", "listing_id", "number_of_common_amenities", "distance")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.joins import lookup
 from staylens.operators.similar_sets import similar_sets
-from staylens.plans.sizing import parallelism
+from staylens.plans.sizing import parallelism, spread
 from staylens.plans.staging import stage, stage_if_large
 from staylens.sources import sinks
 from staylens.sources.inputs import Inputs, Source
@@ -38,7 +38,7 @@ def price_premiums(listings: DataFrame) -> DataFrame:
 
 def frequent_bundles(listings: DataFrame, min_support: float = 0.3) -> DataFrame:
     """Every set of two or more amenities that at least ``min_support`` of the listings have."""
-    baskets = stage(listings.select("amenities"), "baskets")
+    baskets = stage(spread(listings, "id").select("amenities"), "baskets")
     total = baskets.count()
     # The miner rounds its threshold in floating point, so it gets slack and the test comes after.
     miner = FPGrowth(

@@ -53,16 +53,19 @@ def sample_linked_tables(
     """
     sinks.require_new(spark, output)
     inputs = Inputs.of(spark, source)
-    kept = []
+    ids = []
     for table in _ROW_COUNT_NAMES:
-        raw = inputs.raw(table)
-        listing_id = schemas.typed_column(raw, table, schemas.LISTING_ID_COLUMNS[table])
-        sample = sample_keys(raw.withColumn("_id", listing_id), "_id", fraction, seed).drop("_id")
+        rows = inputs.raw(table)
+        listing_id = schemas.typed_column(rows, table, schemas.LISTING_ID_COLUMNS[table])
         if output:
-            sample = sinks.write_table(sample, f"{output}/{table}.parquet")
-        kept.append(sample.select(listing_id.alias("listing_id"), F.lit(table).alias("origin")))
+            sample = sample_keys(rows.withColumn("_id", listing_id), "_id", fraction, seed)
+            rows = sinks.write_table(sample.drop("_id"), f"{output}/{table}.parquet")
+        ids.append(rows.select(listing_id.alias("listing_id"), F.lit(table).alias("origin")))
     counts = (
         F.expr(f"count_if(origin = '{table}') AS {name}")
         for table, name in _ROW_COUNT_NAMES.items()
     )
-    return reduce(DataFrame.union, kept).groupBy("listing_id").agg(*counts)
+    # Tested as an aggregate, an id is hashed once instead of once for each of its rows.
+    per_id = reduce(DataFrame.union, ids).groupBy("listing_id")
+    counted = per_id.agg(*counts, F.expr("max(listing_id) AS _id"))
+    return sample_keys(counted, "_id", fraction, seed).drop("_id")

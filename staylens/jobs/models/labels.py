@@ -75,6 +75,13 @@ def predicted_labels(
     )
 
 
+def held_out_accuracy(predictions: DataFrame) -> DataFrame:
+    """One row: the share of labelled held-out listings whose prediction is their label."""
+    return predictions.where("held_out AND label IS NOT NULL").selectExpr(
+        "count(*) AS held_out_listings", "avg(int(label <=> predicted_neighbourhood)) AS accuracy"
+    )
+
+
 def neighbourhood_classifier(
     spark: SparkSession,
     source: Source,
@@ -92,12 +99,7 @@ def neighbourhood_classifier(
     predicted = predicted_labels(listings, examples, bandwidth_km).selectExpr(
         "id AS listing_id", "held_out", "label", "predicted_neighbourhood"
     )
-    predictions = scoring.store_predictions(predicted, output)
-    scores = predictions.where("held_out AND label IS NOT NULL").selectExpr(
-        "count(*) AS held_out_listings", "avg(int(label <=> predicted_neighbourhood)) AS accuracy"
-    )
-    scoring.report_scores("neighbourhood classifier", scores, output)
-    return predictions
+    return scoring.publish_scored("neighbourhood classifier", predicted, held_out_accuracy, output)
 
 
 def _in_cubes(points: DataFrame) -> DataFrame:

@@ -111,6 +111,4 @@ def occupancy_forecast(
     sinks.require_new(spark, output)
     inputs = Inputs.of(spark, source)
     shares = forecast_shares(inputs.listings("reviews_per_month"), inputs.calendar(), month_start)
-    predictions = scoring.store_predictions(shares, output)
-    scoring.report_scores("occupancy forecast", forecast_errors(predictions), output)
-    return predictions
+    return scoring.publish_scored("occupancy forecast", shares, forecast_errors, output)

@@ -132,9 +132,7 @@ def price_model(
     priced = (fitted.predict(listings) if fitted else unpriced).selectExpr(
         "id AS listing_id", "held_out", "double(price) AS price", "predicted_price"
     )
-    predictions = scoring.store_predictions(priced, output)
-    scoring.report_scores("price model", price_errors(predictions), output)
-    return predictions
+    return scoring.publish_scored("price model", priced, price_errors, output)
 
 
 def _described(listings: DataFrame) -> DataFrame:

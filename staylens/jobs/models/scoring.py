@@ -1,6 +1,7 @@
 """What the model jobs share: the held-out split, and how results are reported."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -12,15 +13,21 @@ HELD_OUT = "id % 5 = 0 AS held_out"
 _log = logging.getLogger(__name__)
 
 
-def store_predictions(predictions: DataFrame, output: str | None) -> DataFrame:
-    """Compute the predictions once, in ``predictions`` under the output folder if there is one."""
-    if output:
-        return sinks.write_table(predictions, f"{output}/predictions")
-    return stage(predictions, "predictions")
-
+def publish_scored(
+    model: str, predictions: DataFrame, score: Callable[[DataFrame], DataFrame], output: str | None
+) -> DataFrame:
+    """Finish a model job: report the one row that ``score`` makes of the predictions.
 
-def report_scores(model: str, scores: DataFrame, output: str | None) -> None:
-    """Log one row of scores, and write it to ``scores`` under the output folder if there is one."""
+    The row goes to the log at level INFO, and to ``scores`` beside ``predictions`` in the output
+    folder. It is not worked out if there is no folder and the log would discard it.
+    """
     if output:
-        scores = sinks.write_table(scores, f"{output}/scores")
+        predictions = sinks.write_table(predictions, f"{output}/predictions")
+        scores = sinks.write_table(score(predictions), f"{output}/scores")
+    elif _log.isEnabledFor(logging.INFO):
+        predictions = stage(predictions, "predictions")
+        scores = score(predictions)
+    else:
+        return predictions
     _log.info("%s: %s", model, scores.first().asDict())
+    return predictions

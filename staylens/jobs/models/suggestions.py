@@ -1,6 +1,7 @@
 """Listings to suggest to each returning guest, from what guests with the same stays booked."""
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from staylens.jobs.models import scoring
 from staylens.operators.joins import lookup
 from staylens.operators.ordering import number_rows
 from staylens.operators.ranking import top_rows
+from staylens.plans.sizing import spread
 from staylens.plans.staging import stage, stage_if_large
 from staylens.sources import sinks
 from staylens.sources.inputs import Inputs, Source
@@ -42,7 +44,7 @@ class StayHistory:
             .join(self._popularity, "listing_id")
             .selectExpr("listing_id", "other_id", "1000000 * shared_guests DIV (guests + 5) AS vote")
         )
-        voters = lookup(self.stays, returning, ["reviewer_id"], "left_semi")
+        voters = spread(lookup(self.stays, returning, ["reviewer_id"], "left_semi"), "reviewer_id")
         scores = (
             lookup(voters, stage(related, "related"), ["listing_id"])
             .groupBy("reviewer_id", F.expr("other_id AS listing_id"))
@@ -116,11 +118,9 @@ def guest_recommendations(
     reviews = inputs.typed("reviews", *_STAY, "date")
     is_past = F.col("date") < cut_off
     history = StayHistory(co_bookings.stays(listing_rows, reviews.where(is_past)))
-    suggestions = scoring.store_predictions(history.suggestions(n), output)
     later_stays = co_bookings.stays(listing_rows, reviews.where(~is_past))
-    scores = history.hit_rates(suggestions, later_stays, n)
-    scoring.report_scores("guest recommendations", scores, output)
-    return suggestions
+    score = partial(history.hit_rates, later_stays=later_stays, n=n)
+    return scoring.publish_scored("guest recommendations", history.suggestions(n), score, output)
 
 
 def _best(scores: DataFrame, n: int) -> DataFrame:

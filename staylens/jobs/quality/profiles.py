@@ -43,10 +43,11 @@ def distinct_counts(table: DataFrame) -> DataFrame:
 
 def estimated_distinct_counts(table: DataFrame) -> DataFrame:
     """Like ``distinct_counts``, from fixed-size sketches that need no shuffle of the values."""
-    # The values are hashed first because the sketch would skip an empty string.
-    sketches = (
-        f"hll_sketch_agg(xxhash64({_as_text(name)}), {SKETCH_BITS})" for name in table.columns
+    # The values are hashed first because the sketch would skip nulls and empty strings.
+    values = (
+        _as_text(name) if kind == "string" else parsing.quoted(name) for name, kind in table.dtypes
     )
+    sketches = (f"hll_sketch_agg(xxhash64({value}), {SKETCH_BITS})" for value in values)
     estimates = table.selectExpr(*(f"hll_sketch_estimate({sketch})" for sketch in sketches))
     return _one_row_per_column(estimates, table.columns, "approx_distinct")
 

@@ -9,7 +9,7 @@ from staylens.functions import sphere
 from staylens.operators.joins import pair_join, prefixed
 from staylens.operators.ordering import sorted_slices
 from staylens.operators.ranking import top_rows
-from staylens.plans.sizing import is_small
+from staylens.plans.sizing import spread
 from staylens.plans.staging import stage
 
 _AXES = "xyz"
@@ -42,10 +42,8 @@ def within_distance(
     homes = others.withColumn("_side", F.explode(F.lit(sides))).selectExpr(
         "*", *(f"floor(other__{axis} / _side) AS _cube_{axis}" for axis in _AXES)
     )
-    if is_small(origins):
-        # Few bytes would make one task, but each origin is much work.
-        origins = origins.repartition(origins.sparkSession.sparkContext.defaultParallelism, key)
-    visits = origins.withColumns(sphere.cartesian_km("_")).selectExpr(
+    placed = spread(origins, key).withColumns(sphere.cartesian_km("_"))
+    visits = placed.selectExpr(
         "*",
         f"{side} AS _side",
         f"{_DIAMETER_KM} * sin(least({radius} / {_DIAMETER_KM}, pi() / 2)) + {_SLACK_KM} AS _reach",

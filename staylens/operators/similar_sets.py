@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from staylens.operators import packed_sets
 from staylens.operators.joins import lookup
 from staylens.operators.ordering import sorted_slices
+from staylens.plans.sizing import spread
 from staylens.plans.staging import stage, stage_if_large
 
 
@@ -32,9 +33,8 @@ def similar_sets(sets: DataFrame, column: str, orderings: int = 24, reach: int =
 
 
 def _best_in_orderings(kinds: DataFrame, orderings: int, reach: int) -> DataFrame:
-    tasks = kinds.sparkSession.sparkContext.defaultParallelism
     keyed = (
-        kinds.repartition(tasks, "first_id")
+        spread(kinds, "first_id")
         .selectExpr("*", f"explode(sequence(1, {orderings})) AS ordering")
         .selectExpr(
             "first_id AS id",

@@ -24,6 +24,16 @@ def is_small(table: DataFrame, growth: int = 1) -> bool:
     return source_bytes(table) * growth <= limit
 
 
+def spread(table: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small table over all cores ahead of heavy work per row.
+
+    Spark sizes tasks by bytes, so it would give such a table one task. A large one has many already.
+    """
+    if is_small(table):
+        return table.repartition(table.sparkSession.sparkContext.defaultParallelism, *keys)
+    return table
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks for work that is heavy out of proportion to the bytes it reads."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

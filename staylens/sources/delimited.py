@@ -14,6 +14,7 @@ from staylens.errors import MalformedInputError
 from staylens.functions.parsing import quoted
 from staylens.operators.joins import lookup
 from staylens.plans.staging import stage, stage_if_large
+from staylens.sources import filesystem
 
 MAX_COLUMNS = 2000
 
@@ -45,7 +46,8 @@ class Delivery:
     @classmethod
     def from_files(cls, spark: SparkSession, paths: list[str]) -> "Delivery":
         """From text files, which are split over tasks and numbered in order of path and line."""
-        text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        patterns = [filesystem.literal(path) for path in paths]
+        text = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS file_name",
             "_metadata.file_block_start AS block_start",
             "monotonically_increasing_id() AS read_order",

@@ -1,5 +1,6 @@
 """Folder operations through Hadoop, so that they work wherever Spark can read and write."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches only this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order of name."""
     system, location = _locate(spark, pattern)

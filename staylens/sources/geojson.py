@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators.ordering import number_rows
+from staylens.sources import filesystem
 
 # Polygons and multipolygons nest differently, so the geometry is kept as text at first.
 _FEATURE = "properties struct<neighbourhood string, neighbourhood_group string>, geometry string"
@@ -31,15 +32,16 @@ def read_features(spark: SparkSession, paths: list[str]) -> DataFrame:
     A feature collection is one JSON document and is read by one task. Large boundary sets should
     come as many files, or as ``.geojsonl`` with a feature per line, which Spark splits.
     """
+    patterns = [filesystem.literal(path) for path in paths]
     if all(path.endswith(".geojsonl") for path in paths):
-        features = spark.read.json(paths, schema=_FEATURE).selectExpr(
+        features = spark.read.json(patterns, schema=_FEATURE).selectExpr(
             "_metadata.file_path AS file",
             "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
             "struct(properties, geometry) AS feature",
         )
     else:
         features = spark.read.json(
-            paths, schema=f"features array<struct<{_FEATURE}>>", multiLine=True, mode="FAILFAST"
+            patterns, schema=f"features array<struct<{_FEATURE}>>", multiLine=True, mode="FAILFAST"
         ).selectExpr("_metadata.file_path AS file", "posexplode(features) AS (place, feature)")
     return number_rows(features, ["file", "place"], "number").selectExpr(
         "number - 1 AS feature_pos", "feature.properties.*", "feature.geometry AS geometry_json"

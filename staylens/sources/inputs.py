@@ -98,7 +98,7 @@ class Inputs:
             names = delivery.column_names()
             numbered = table == "listings" and "row_pos" not in names
             return delivery.records(names, position="row_pos" if numbered else None)
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.parquet(*map(filesystem.literal, paths))
 
     def _locate(self, table: str) -> list[str]:
         if table in self._paths:
@@ -115,7 +115,9 @@ class Inputs:
         ]
 
     def _listed(self, pattern: str) -> list[str]:
-        return filesystem.matching(self.spark, f"{self.folder}/{pattern}") if self.folder else []
+        if not self.folder:
+            return []
+        return filesystem.matching(self.spark, f"{filesystem.literal(self.folder)}/{pattern}")
 
 
 Source = str | os.PathLike | Inputs

@@ -66,7 +66,7 @@ TABLES: dict[str, dict[str, Field]] = {
         "feature_pos": ID,
         "neighbourhood": TEXT,
         "neighbourhood_group": TEXT,
-        "geometry_json": TEXT,
+        "geometry_json": Field("string"),
     },
     "requests": {
         "request_id": ID,

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from staylens.definitions import sql_definition
+from staylens.definitions import sql_definition, with_shared_views
 from staylens.sources.schemas import TABLES
 
 
@@ -22,6 +22,12 @@ def open_tables(folder: str | Path):
     return connection
 
 
+def exact_rows(folder: str | Path, query: str) -> list[tuple]:
+    """Run SQL, which may use the shared views, over the tables in the folder."""
+    with open_tables(folder) as connection:
+        return connection.sql(with_shared_views(query)).fetchall()
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.toArrow().columns)))
 

@@ -6,6 +6,7 @@ from staylens.jobs.alternatives.catalogue import (
 )
 from staylens.jobs.alternatives.requests import (
     alternative_listings_batch,
+    city_unmet_requests,
     listings_within_radius,
     request_validation,
 )
@@ -39,6 +40,7 @@ from staylens.jobs.hosts.portfolios import (
 )
 from staylens.jobs.ingest.files import (
     file_load_audit,
+    load_delivery,
     scan_calendar,
     scan_labels,
     scan_listings,
@@ -80,6 +82,7 @@ from staylens.jobs.neighbourhoods.assignment import (
     nearest_neighbourhood_fallback,
     overlapping_boundaries,
 )
+from staylens.jobs.neighbourhoods.export import neighbourhood_map_export
 from staylens.jobs.neighbourhoods.profiles import (
     neighbourhood_amenities,
     neighbourhood_distinctive_amenities,
@@ -96,7 +99,7 @@ from staylens.jobs.quality.profiles import (
 )
 from staylens.jobs.quality.spellings import city_spelling_variants
 from staylens.jobs.reports import run_all_reports
-from staylens.jobs.updates.history import listing_price_history
+from staylens.jobs.updates.history import city_cancellations, listing_price_history
 from staylens.jobs.updates.upserts import calendar_upsert, listings_upsert
 from staylens.streaming.files import stream_listing_files
 from staylens.streaming.requests import stream_alternatives
@@ -107,13 +110,14 @@ from staylens.streaming.sightings import (
     stream_neighbourhood_assignment,
 )
 
-_ALL = (
-    run_all_reports,
+# These refuse an output folder that exists.
+ONE_OFF = (
     scan_listings,
     scan_reviews,
     scan_calendar,
     scan_labels,
     file_load_audit,
+    load_delivery,
     sample_listings,
     sample_linked_tables,
     clean_listings,
@@ -171,11 +175,13 @@ _ALL = (
     neighbourhood_market_summary,
     top_hosts_by_neighbourhood,
     repair_boundaries,
+    neighbourhood_map_export,
     alternatives_for_all_listings,
     recommendation_exposure_rank,
     request_validation,
     listings_within_radius,
     alternative_listings_batch,
+    city_unmet_requests,
     alternative_listings,
     alternatives_map_export,
     anchor_listing_export,
@@ -186,6 +192,12 @@ _ALL = (
     listing_segments,
     guest_recommendations,
     listing_price_history,
+    city_cancellations,
+)
+
+# These carry on with what their output folder already holds.
+RESUMABLE = (
+    run_all_reports,
     listings_upsert,
     calendar_upsert,
     stream_listing_files,
@@ -197,4 +209,4 @@ _ALL = (
     stream_neighbourhood_assignment,
 )
 
-JOBS = {job.__name__: job for job in _ALL}
+JOBS = {job.__name__: job for job in ONE_OFF + RESUMABLE}

@@ -13,10 +13,10 @@ import typing
 from collections.abc import Callable, Sequence
 from decimal import Decimal, InvalidOperation
 
-from staylens.catalog import JOBS
+from staylens.catalog import JOBS, RESUMABLE
 from staylens.errors import StaylensError
 from staylens.session import build_session
-from staylens.sources import schemas
+from staylens.sources import schemas, sinks
 from staylens.sources.inputs import Inputs
 
 DEFAULT_JOB = "city_count"
@@ -33,9 +33,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("staylens").setLevel(logging.INFO)
     spark = build_session(f"staylens {arguments.job}", dict(arguments.conf))
-    inputs = Inputs(spark, arguments.input, dict(arguments.path))
+    paths = dict(arguments.path)
+    inputs = Inputs(spark, arguments.input, paths, arguments.strict_lines, arguments.sample)
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     try:
+        if job not in RESUMABLE:
+            sinks.require_new(spark, arguments.output)
         result = job(spark, inputs, arguments.output, **options)
     except StaylensError as error:
         print(f"staylens: {error}", file=sys.stderr)
@@ -53,7 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         _add_common_arguments(command)
         for option in _options(job):
             _add_option(command, option)
@@ -69,6 +73,12 @@ def _add_common_arguments(command: argparse.ArgumentParser) -> None:
         help=f"the file or folder of one table: {', '.join(schemas.TABLES)}",
         **pairs,
     )
+    command.add_argument(
+        "--strict-lines", action="store_true", help="fail on a malformed line of a text table"
+    )
+    command.add_argument(
+        "--sample", metavar="FRACTION", type=float, default=1.0, help="read this share of the rows"
+    )
     command.add_argument("--output", metavar="FOLDER", help="where to write; else rows are shown")
     command.add_argument("--show", metavar="ROWS", type=int, help="show this many result rows")
     command.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **pairs)

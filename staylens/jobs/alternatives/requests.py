@@ -68,6 +68,25 @@ def supply_around(requests: DataFrame, listings: DataFrame) -> DataFrame:
     return lookup(valid, supply, circle).select("request_id", "neighbours", "nearest_km", "mean_km")
 
 
+def shortfalls(requests: DataFrame, listings: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per city of the anchor, the valid requests and those that got fewer than they asked for."""
+    found = answers.groupBy("request_id").agg(F.expr("count(*) AS found"))
+    anchors = listings.where(f"price IS NOT NULL AND {HAS_POSITION}").select("id", "city")
+    return (
+        requests.where(SOUND_PARAMETERS)
+        .join(found, "request_id", "left")
+        .groupBy(F.expr("listing_id AS id"))
+        .agg(
+            F.expr("count(*) AS requests"),
+            F.expr("count_if(found < n) AS partly_answered"),
+            F.expr("count_if(found IS NULL) AS unanswered"),
+        )
+        .join(anchors, "id")
+        .groupBy("city")
+        .agg(*(F.sum(name).alias(name) for name in ("requests", "partly_answered", "unanswered")))
+    )
+
+
 def request_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Tell which requests can be answered, and why the others cannot.
 
@@ -102,5 +121,16 @@ def alternative_listings_batch(
     return sinks.publish_table(market.answer(_requests(inputs)), output)
 
 
+def city_unmet_requests(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Show in which cities requests find too few alternatives or none: where supply is short."""
+    inputs = Inputs.of(spark, source)
+    listings = stage(inputs.listings("city", *OFFER_COLUMNS), "listings")
+    requests = _requests(inputs)
+    answers = Market(listings, inputs.calendar()).answer(requests)
+    return sinks.publish_table(shortfalls(requests, listings, answers), output)
+
+
 def _requests(inputs: Inputs, *columns: str) -> DataFrame:
     return inputs.typed("requests", *REQUEST_COLUMNS, *columns).distinct()

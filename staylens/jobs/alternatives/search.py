@@ -2,8 +2,8 @@
 
 Ordinarily this is one distance join that accepts and scores each pair as it is formed, and only
 each task's best pairs are shuffled. In a crowd two more steps keep nearly all pairs from ever
-becoming rows: copies that can never be chosen are left out, and a search of a sample sets a bar that
-every anchor's final choice is sure to clear.
+becoming rows: copies that can never be chosen are left out, and a search of a sample sets a bar
+that every anchor's final choice is sure to clear.
 """
 
 from dataclasses import dataclass
@@ -38,7 +38,7 @@ class Search:
 
     Anchors and offers have ``id`` and the ``PROFILE`` columns; anchors also have ``ceiling``, the
     highest price in cents, and ``n``, which is never above ``most``. ``km`` is a number or a column
-    of the anchors. In a ``dated`` search the anchors have a ``date`` and the offers their free days.
+    of the anchors. In a ``dated`` search, anchors have a ``date`` and offers their free days.
     """
 
     key: str
@@ -47,7 +47,7 @@ class Search:
     dated: bool = False
 
     def best(self, anchors: DataFrame, offers: DataFrame) -> DataFrame:
-        """``key``, ``n``, ``listing_id``, ``number_of_common_amenities``, ``distance``, ``rank``."""
+        """Per anchor, each chosen ``listing_id`` with its scores and its ``rank``."""
         common = packed_sets.shared_count_sql("amenities", "other_amenities")
         pairs = within_distance(anchors, offers, self.km, ["room_type"], self.key).where(
             "other_cents <= ceiling AND id <> other_id"
@@ -75,15 +75,17 @@ class Search:
         while not (cubes := crowded_cubes(samples[-1], crowd_size)).isEmpty():
             drawn = samples[-1].where(f"pmod(xxhash64(id, {len(samples)}), {_SAMPLE_ONE_IN}) = 0")
             drawn = drawn.withColumn("cube", sphere.cube(_CROWD_CUBE_KM))
-            samples.append(stage(lookup(drawn, cubes, ["cube"], "left_semi").drop("cube"), "sample"))
+            in_crowds = lookup(drawn, cubes, ["cube"], "left_semi").drop("cube")
+            samples.append(stage(in_crowds, "sample"))
 
         # The n-th best of a sample is no better than the n-th best of the set it was drawn from.
         barred = anchors
         for sample in reversed(samples[1:]):
-            bars = self.best(barred, sample).where("rank = n").selectExpr(
+            last_chosen = self.best(barred, sample).where("rank = n")
+            bars = last_chosen.selectExpr(
                 self.key, "number_of_common_amenities AS bar_common", "distance AS bar_km"
             )
-            barred = stage(anchors.join(bars, self.key, "left").fillna(-1, ["bar_common"]), "anchors")
+            barred = stage(anchors.join(bars, self.key, "left").fillna({"bar_common": -1}), "bars")
         return self.best(barred, offers)
 
     def _without_spare_copies(self, offers: DataFrame) -> DataFrame:
@@ -101,5 +103,6 @@ class Search:
                 .selectExpr("id", "stack", "inline(arrays_zip(free_blocks, free_bits))")
                 .withColumn("day", F.explode(daysets.day_numbers("free_blocks", "free_bits")))
             )
-            needed = needed.union(top_rows(free_days, ["stack", "day"], "id", self.most + 1).select("id"))
+            first_free = top_rows(free_days, ["stack", "day"], "id", self.most + 1)
+            needed = needed.union(first_free.select("id"))
         return offers.join(needed, "id", "left_semi")

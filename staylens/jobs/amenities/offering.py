@@ -40,7 +40,7 @@ def frequent_bundles(listings: DataFrame, min_support: float = 0.3) -> DataFrame
     """Every set of two or more amenities that at least ``min_support`` of the listings have."""
     baskets = stage(spread(listings, "id").select("amenities"), "baskets")
     total = baskets.count()
-    # The miner rounds its threshold in floating point, so it gets slack and the test comes after.
+    # The threshold of the miner is a float, so it gets slack and the test comes after.
     miner = FPGrowth(
         itemsCol="amenities",
         minSupport=min_support * (1 - 1e-9),

@@ -1,7 +1,7 @@
 """Bookings and spending per guest.
 
 A review is paired with every listings row of its id. The rows of an id are summed before the join,
-so repeated ids on both sides never multiply into pairs. A guest is an id and a spelling of the name.
+so ids repeated on both sides never multiply. A guest is an id and a spelling of the name.
 """
 
 from pyspark.sql import DataFrame, SparkSession

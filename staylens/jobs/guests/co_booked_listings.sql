@@ -1,5 +1,6 @@
 WITH stays AS (
-    SELECT DISTINCT reviewer_id, listing_id FROM reviews WHERE listing_id IN (SELECT id FROM listings)
+    SELECT DISTINCT reviewer_id, listing_id FROM reviews
+    WHERE listing_id IN (SELECT id FROM listings)
 )
 SELECT
     a.listing_id,

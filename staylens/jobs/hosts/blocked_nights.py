@@ -64,7 +64,7 @@ def blocked_night_detection(
     review_rate: float = REVIEW_RATE,
     nights_per_stay: float = NIGHTS_PER_STAY,
 ) -> DataFrame:
-    """Judge every run of unavailable nights as paid or as blocked by the host."""
+    """Classify every run of unavailable nights as paid or as blocked by the host."""
     inputs = Inputs.of(spark, source)
     runs = judged_runs(
         inputs.listings("price", "minimum_nights"),

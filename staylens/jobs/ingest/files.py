@@ -5,10 +5,12 @@ source of other jobs, and sets the lines with too few or too many fields aside i
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.plans.staging import scratch_path
 from staylens.sources import schemas, sinks
 from staylens.sources.delimited import Delivery
 from staylens.sources.inputs import Inputs, Source
@@ -30,6 +32,14 @@ LISTING_COLUMNS = (
     "square_feet",
 )
 
+# Per table, how the names of its files start and which columns are typed.
+_DELIVERED = {
+    "listings": ("listings_", LISTING_COLUMNS),
+    "reviews": ("reviews_", tuple(schemas.TABLES["reviews"])),
+    "calendar": ("calendar_", tuple(schemas.TABLES["calendar"])),
+    "neighborhood_test": ("labels_", tuple(schemas.TABLES["neighborhood_test"])),
+}
+
 
 def typed_records(
     delivery: Delivery, table: str, columns: Sequence[str], keep_others: bool = False
@@ -66,25 +76,22 @@ def line_counts(delivery: Delivery) -> DataFrame:
 
 def scan_listings(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the listings_ files, whose headers differ, into one typed table."""
-    return _load(Inputs.of(spark, source), "listings_", "listings", LISTING_COLUMNS, output)
+    return _scan(Inputs.of(spark, source), "listings", output)
 
 
 def scan_reviews(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the reviews_ files into one typed table."""
-    columns = list(schemas.TABLES["reviews"])
-    return _load(Inputs.of(spark, source), "reviews_", "reviews", columns, output)
+    return _scan(Inputs.of(spark, source), "reviews", output)
 
 
 def scan_calendar(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the calendar_ files into one typed table."""
-    columns = list(schemas.TABLES["calendar"])
-    return _load(Inputs.of(spark, source), "calendar_", "calendar", columns, output)
+    return _scan(Inputs.of(spark, source), "calendar", output)
 
 
 def scan_labels(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the labels_ files, which hold neighbourhoods given by people, into one typed table."""
-    columns = list(schemas.TABLES["neighborhood_test"])
-    return _load(Inputs.of(spark, source), "labels_", "neighborhood_test", columns, output)
+    return _scan(Inputs.of(spark, source), "neighborhood_test", output)
 
 
 def file_load_audit(
@@ -103,10 +110,31 @@ def file_load_audit(
     return sinks.publish_table(line_counts(delivery), output and f"{output}/audit")
 
 
-def _load(
-    inputs: Inputs, prefix: str, table: str, columns: Sequence[str], output: str | None
-) -> DataFrame:
+def load_delivery(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Load all four kinds of files into one folder that the reports can run on.
+
+    Returns the rows loaded and the lines set aside for each table, as they were written.
+    """
+    sinks.require_new(spark, output)
+    inputs = Inputs.of(spark, source)
+    folder = output or scratch_path(spark, "delivery")
+    counts = []
+    for table, (prefix, columns) in _DELIVERED.items():
+        delivery = inputs.delivery(prefix)
+        records = typed_records(delivery, table, columns, keep_others=True)
+        loaded = sinks.write_table(records, f"{folder}/{table}.parquet")
+        set_aside = sinks.write_table(delivery.malformed(), f"{folder}/quarantine/table={table}")
+        counts.append(
+            loaded.selectExpr(f"'{table}' AS table_name", "count(*) AS rows_loaded").withColumn(
+                "lines_set_aside", set_aside.selectExpr("count(*)").scalar()
+            )
+        )
+    return reduce(DataFrame.union, counts)
+
+
+def _scan(inputs: Inputs, table: str, output: str | None) -> DataFrame:
     sinks.require_new(inputs.spark, output)
+    prefix, columns = _DELIVERED[table]
     delivery = inputs.delivery(prefix)
     records = typed_records(delivery, table, columns, keep_others=bool(output))
     if output:

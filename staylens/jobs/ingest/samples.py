@@ -28,13 +28,16 @@ def sample_listings(
 ) -> DataFrame:
     """Draw a repeatable random sample of the listings rows, or of another table.
 
-    The written sample has the table's columns unchanged. Of listings, the job returns just
-    ``row_pos``, ``id`` and ``city``.
+    The written sample has the table's columns unchanged. Listings rows are drawn by ``row_pos``,
+    so their sample is the same on any cluster; the job returns that, ``id`` and ``city``.
     """
-    sample = sample_rows(Inputs.of(spark, source).raw(table), fraction, seed)
+    raw = Inputs.of(spark, source).raw(table)
+    if table == "listings":
+        sample, shown = sample_keys(raw, "row_pos", fraction, seed), ("row_pos", "id", "city")
+    else:
+        sample, shown = sample_rows(raw, fraction, seed), ()
     if output:
         sample = sinks.write_table(sample, output)
-    shown = ("row_pos", "id", "city") if table == "listings" else ()
     return sinks.with_doubles(schemas.typed(sample, table, *shown))
 
 

@@ -132,7 +132,8 @@ def city_market_summary(
 ) -> DataFrame:
     """Give all city figures in one table, without the blank city and prices of 0 or less."""
     rows = _city_rows(spark, source, "reviews_per_month", "price")
-    return sinks.publish_table(market_summary(rows, StayModel(review_rate, nights_per_stay)), output)
+    summary = market_summary(rows, StayModel(review_rate, nights_per_stay))
+    return sinks.publish_table(summary, output)
 
 
 def _city_rows(spark: SparkSession, source: Source, *columns: str) -> DataFrame:

@@ -89,7 +89,7 @@ def neighbourhood_classifier(
     *,
     bandwidth_km: float = BANDWIDTH_KM,
 ) -> DataFrame:
-    """Predict every listing's neighbourhood from the labels around it; every fifth id is held out."""
+    """Predict each listing's neighbourhood from the labels nearby; every fifth id is held out."""
     sinks.require_new(spark, output)
     inputs = Inputs.of(spark, source)
     labels = inputs.typed("neighborhood_test", "id", "neighbourhood")

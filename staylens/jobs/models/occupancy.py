@@ -83,7 +83,7 @@ def forecast_shares(
         "id AS listing_id",
         "past_share",
         "actual_share",
-        "least(greatest(past_share + change, 0), 1) AS predicted_share",
+        "round(least(greatest(past_share + change, 0), 1), 6) AS predicted_share",
     )
 
 

@@ -87,9 +87,8 @@ class PriceModel:
         )
         for level in _PLACES:
             estimates = _with_effect(estimates, self.places, level)
-        return estimates.selectExpr(
-            *listings.columns, "round(least(greatest(exp(estimate), 0.01), 1e10), 2) predicted_price"
-        )
+        price = "round(least(greatest(exp(estimate), 0.01), 1e10), 2) AS predicted_price"
+        return estimates.selectExpr(*listings.columns, price)
 
 
 def price_errors(predictions: DataFrame) -> DataFrame:

@@ -62,7 +62,9 @@ def distances_to_centres(members: DataFrame, centres: DataFrame) -> DataFrame:
         .agg(F.expr("sum(1 - 2 * share) AS correction"))
         .join(F.broadcast(lengths), "segment")
         .selectExpr(
-            "id AS listing_id", "segment", "greatest(from_empty + correction, 0) AS squared_distance"
+            "id AS listing_id",
+            "segment",
+            "greatest(from_empty + correction, 0) AS squared_distance",
         )
     )
 

@@ -20,6 +20,9 @@ DEFAULT_CUT_OFF = datetime.date(2016, 9, 1)
 
 _STAY = ["reviewer_id", "listing_id"]
 _RELATED_PER_LISTING = 30
+# A share in millionths, so that sums do not depend on their order. The five imaginary guests keep a
+# listing with few real ones from casting full votes.
+_VOTE = "1000000 * shared_guests DIV (guests + 5)"
 
 
 class StayHistory:
@@ -42,7 +45,7 @@ class StayHistory:
         related = (
             co_bookings.most_co_booked(self.stays, _RELATED_PER_LISTING)
             .join(self._popularity, "listing_id")
-            .selectExpr("listing_id", "other_id", "1000000 * shared_guests DIV (guests + 5) AS vote")
+            .selectExpr("listing_id", "other_id", f"{_VOTE} AS vote")
         )
         voters = spread(lookup(self.stays, returning, ["reviewer_id"], "left_semi"), "reviewer_id")
         scores = (
@@ -83,8 +86,9 @@ class StayHistory:
     def hit_rates(self, suggestions: DataFrame, later_stays: DataFrame, n: int = 10) -> DataFrame:
         """One row: the share of guests who later tried something new and had been suggested it."""
         new = stage(later_stays.join(self.stays, _STAY, "left_anti"), "new-stays")
-        testable = suggestions.where("rank = 1").join(new, "reviewer_id", "left_semi")
-        testable = stage(testable.select("reviewer_id"), "testable")
+        advised = suggestions.where("rank = 1").select("reviewer_id")
+        returned = new.select("reviewer_id").distinct()
+        testable = stage(advised.join(returned, "reviewer_id"), "testable")
         offers = suggestions.selectExpr(*_STAY, "true AS learned").union(
             self.most_booked(testable, n).selectExpr(*_STAY, "false")
         )

@@ -13,7 +13,7 @@ from staylens.sources.inputs import HAS_POSITION, Inputs, Source
 def labels_with_assignments(
     listings: DataFrame, labels: DataFrame, boundaries: DataFrame
 ) -> DataFrame:
-    """Per labelled listing and ``label``: its ``test_rows`` and ``assigned_neighbourhood``, or null.
+    """Per listing and ``label``, the ``test_rows`` and the ``assigned_neighbourhood``, or null.
 
     Only the labelled listings are matched against the polygons.
     """
@@ -22,7 +22,7 @@ def labels_with_assignments(
     )
     tested = stage_if_large(listings.join(labels.select("id").distinct(), "id"), "tested")
     mapping = neighbourhood_mapping(tested.where(HAS_POSITION), boundaries)
-    outcomes = tested.select("id").join(mapping.withColumnRenamed("listings_id", "id"), "id", "left")
+    outcomes = tested.select("id").join(mapping.toDF("id", "assigned_neighbourhood"), "id", "left")
     return lookup(counted, outcomes, ["id"])
 
 

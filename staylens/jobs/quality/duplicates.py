@@ -15,7 +15,7 @@ def duplicate_groups(listings: DataFrame, km: float = 0.05, overlap_pct: int = 8
     """``listing_id``, ``group_id`` and ``group_size`` for located listings that have a duplicate.
 
     Two listings are linked if they have the same host and room type, lie within ``km`` and share
-    at least ``overlap_pct`` percent of the amenities that either has. Groups follow chains of links.
+    at least ``overlap_pct`` percent of the amenities that either has. Links chain into groups.
     """
     comparable = stage(
         listings.where("host_id IS NOT NULL AND size(amenities) > 0").select(

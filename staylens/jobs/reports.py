@@ -78,6 +78,8 @@ def run_all_reports(
     for report in pending:
         for table, columns in REPORTS[report].items():
             schemas.require_columns(inputs.raw(table), table, columns)
+    if len(pending) > 1:
+        inputs.parse_once("listings")
 
     with ThreadPoolExecutor(at_once) as pool:
         # The later reports take longest, so they start first.

@@ -1,9 +1,9 @@
-"""The history of each listing's price."""
+"""What repeated sightings tell about the past: prices over time, and cancelled bookings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.jobs.updates.upserts import listing_sightings
+from staylens.jobs.updates.upserts import day_sightings, listing_sightings
 from staylens.operators.periods import state_periods
 from staylens.sources import sinks
 from staylens.sources.inputs import Inputs, Source
@@ -29,9 +29,46 @@ def price_periods(sightings: DataFrame) -> DataFrame:
     )
 
 
+def cancellations(listings: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Per city, the nights seen to become booked, how many were freed again, and how far ahead.
+
+    A night that is booked, freed and booked again is two bookings and one cancellation.
+    """
+    states = (
+        sightings.groupBy("listing_id", "date", "scraped_at")
+        .agg(F.expr("max_by(available, update_id) AS available"))
+        .selectExpr("struct(listing_id, date) AS night", "scraped_at", "available")
+    )
+    return (
+        state_periods(states, "night", "scraped_at", "available")
+        .where("NOT available")
+        .groupBy(F.expr("night.listing_id AS id"))
+        .agg(
+            F.expr("count(*) AS booked"),
+            F.expr("count(valid_to) AS cancelled"),
+            F.expr("sum(datediff(night.date, date(valid_from))) AS lead_days"),
+        )
+        .join(listings, "id")
+        .groupBy("city")
+        .agg(
+            F.expr("sum(booked) AS nights_booked"),
+            F.expr("sum(cancelled) AS nights_cancelled"),
+            F.expr("sum(cancelled) / sum(booked) AS cancellation_rate"),
+            F.expr("sum(lead_days) / sum(booked) AS mean_lead_days"),
+        )
+    )
+
+
 def listing_price_history(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Turn repeated sightings into each listing's history of price periods."""
     sightings = listing_sightings(Inputs.of(spark, source).raw("listing_updates"), "price")
     return sinks.publish_table(price_periods(sightings), output)
+
+
+def city_cancellations(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Show how far ahead nights are booked in each city, and what share of them is cancelled."""
+    inputs = Inputs.of(spark, source)
+    sightings = day_sightings(inputs.raw("calendar_updates"))
+    return sinks.publish_table(cancellations(inputs.listings("city"), sightings), output)

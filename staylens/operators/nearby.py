@@ -89,7 +89,8 @@ def nearest_neighbours(points: DataFrame, k: int, same: Sequence[str] = ()) -> D
         "search-radii",
     )
     # Of any number of points at one position, only the lowest ids can be anyone's neighbours.
-    targets = top_rows(origins, [*same, "latitude", "longitude"], "id", k + 1).select(points.columns)
+    site = [*same, "latitude", "longitude"]
+    targets = top_rows(origins, site, "id", k + 1).select(points.columns)
     pairs = within_distance(origins, targets, "_radius", same).where("id <> other_id")
     return top_rows(pairs.drop("_radius"), ["id"], "distance, other_id", k)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.joins import lookup
+from staylens.plans.sizing import parallelism
 from staylens.plans.staging import stage, stage_if_large
 
 _BANDS_PER_DOUBLING = 16
@@ -13,7 +14,9 @@ _BANDS_PER_DOUBLING = 16
 
 def sorted_slices(table: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the order into consecutive slices of about equal size and add their number, ``slice``."""
-    return table.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    sliced = table.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    # A window by slice would hash the numbers, and put several slices in one task.
+    return sliced.repartitionById(parallelism(table.sparkSession), "slice")
 
 
 def number_rows(table: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -134,14 +134,16 @@ def _split_edges(ring_edges: DataFrame) -> DataFrame:
         .selectExpr("least(edge, other_edge) AS s", "greatest(edge, other_edge) AS t")
         .selectExpr("*", *(f"{_beside(*end)} AS {name}" for name, end in ends.items()))
     )
-    crosses = f"sa * sb < 0 AND ta * tb < 0 AND least(abs(sa), abs(sb), abs(ta), abs(tb)) > {_TOUCH}"
+    clearance = "least(abs(sa), abs(sb), abs(ta), abs(tb))"
+    crosses = f"sa * sb < 0 AND ta * tb < 0 AND {clearance} > {_TOUCH}"
     crossing = ", ".join(
         f"round(s.a.{axis} + (s.b.{axis} - s.a.{axis}) * sa / (sa - sb), 11) AS {axis}"
         for axis in "xy"
     )
     # An edge touches itself at both ends, which makes them its first and last cut.
     touches = ", ".join(
-        f"{edge}, if(abs({name}) <= {_TOUCH} AND {_along(point, edge)} BETWEEN 0 AND 1, {point}, NULL)"
+        f"{edge}, if(abs({name}) <= {_TOUCH}"
+        f" AND {_along(point, edge)} BETWEEN 0 AND 1, {point}, NULL)"
         for name, (point, edge) in ends.items()
     )
     following = f"lead(cut) OVER (PARTITION BY edge ORDER BY {_along('cut', 'edge')}, cut)"

@@ -1,54 +1,33 @@
 """PageRank with a fixed number of iterations."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from staylens.plans.staging import stage
 
-_STEPS_PER_STAGE = 5
-
 
 def pagerank(graph: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``id`` and ``score`` for a stored table with one row per node: ``id`` and its ``links``.
 
-    A node without links spreads its score over all nodes. Done literally, that needs a global sum
-    in every iteration. But whatever is spread starts out even, exactly like the first scores, and
-    so travels the same way. It is enough to follow one unit per node along the links, step by
-    step, and to weigh the steps at the end.
-    """
-    linked = graph.where("size(links) > 0")
-    walks = [graph.selectExpr("id", "1D AS mass", "0 AS step")]
-    mass = walks[0]
-    for first in range(1, iterations + 1, _STEPS_PER_STAGE):
-        steps = range(first, min(first + _STEPS_PER_STAGE, iterations + 1))
-        pending = []
-        for step in steps:
-            mass = (
-                linked.join(mass, "id")
-                .selectExpr("explode(links) AS id", f"mass * {damping}D / size(links) AS mass")
-                .groupBy("id")
-                .agg(F.expr("sum(mass) AS mass"), F.expr(f"{step} AS step"))
-            )
-            pending.append(mass)
-        walks.append(stage(reduce(DataFrame.union, pending), "walks"))
-        mass = walks[-1].where(f"step = {steps[-1]}")
-
-    walked = reduce(DataFrame.union, walks)
-    totals = dict(walked.groupBy("step").sum("mass").collect())
-    weights = F.lit(_step_weights(totals, iterations))
-    return walked.groupBy("id").agg(F.sum(F.get(weights, "step") * F.col("mass")).alias("score"))
-
-
-def _step_weights(totals: dict[int, float], iterations: int) -> list[float]:
-    """For each step, the even score per node that was handed out that many iterations ago.
-
-    Every iteration hands out just what brings the sum of all scores back to 1.
+    An iteration is one join by node and one sum by target, which every task adds up for itself
+    first, so a node that everyone links to is no burden. Its result is stored, so a lost executor
+    costs at most one iteration. Whatever does not travel along a link, the score of nodes without
+    links included, is shared evenly; that amount is measured while the iteration is written.
     """
-    nodes = totals.get(0, 1.0)
-    weights: list[float] = []
-    for _ in range(iterations + 1):
-        on_links = sum(weight * totals.get(age, 0.0) for age, weight in enumerate(weights, 1))
-        weights.insert(0, (1 - on_links) / nodes)
-    return weights
+    nodes, linked = graph.selectExpr("greatest(count(*), 1)", "count_if(size(links) > 0)").first()
+    scored = graph.withColumn("score", F.lit(1 / nodes))
+    for _ in range(iterations if linked else 0):
+        on_links = Observation()
+        received = stage(
+            scored.selectExpr("links", f"try_divide({damping}D * score, size(links)) AS share")
+            .selectExpr("explode(links) AS id", "share")
+            .groupBy("id")
+            .agg(F.expr("sum(share) AS received"))
+            .observe(on_links, F.expr("sum(received) AS total")),
+            "scores",
+        )
+        even_share = (1 - on_links.get["total"]) / nodes
+        scored = graph.join(received, "id", "left").selectExpr(
+            "id", "links", f"{even_share!r}D + coalesce(received, 0) AS score"
+        )
+    return scored.select("id", "score")

@@ -10,7 +10,7 @@ from staylens.plans.sizing import spread
 from staylens.plans.staging import stage, stage_if_large
 
 
-def similar_sets(sets: DataFrame, column: str, orderings: int = 24, reach: int = 6) -> DataFrame:
+def similar_sets(sets: DataFrame, column: str, orderings: int = 8, reach: int = 3) -> DataFrame:
     """``id``, ``match_id`` and their exact ``similarity``, for a table of sorted, non-empty sets.
 
     Equal sets match each other. The distinct sets are sorted by their hashed members, least hash
@@ -26,41 +26,40 @@ def similar_sets(sets: DataFrame, column: str, orderings: int = 24, reach: int =
         .withColumn("packed", packed_sets.packed("members", common)),
         "distinct-sets",
     )
-    twins = lookup(sets, kinds.where("first_id < last_id").drop("packed"), ["members"]).selectExpr(
+    repeated = kinds.where("first_id < last_id").drop("packed")
+    twins = lookup(sets, repeated, ["members"]).selectExpr(
         "id", "if(id = first_id, last_id, first_id) AS match_id", "1D AS similarity"
     )
     return twins.union(_best_in_orderings(kinds, orderings, reach))
 
 
 def _best_in_orderings(kinds: DataFrame, orderings: int, reach: int) -> DataFrame:
+    """The best neighbour of every set that has no twin."""
+    # All orderings lie end to end in one sort by a text key, which compares faster than an array.
+    hashes = "sort_array(transform(members, member -> hash(ordering, member) & 4095))"
     keyed = (
         spread(kinds, "first_id")
         .selectExpr("*", f"explode(sequence(1, {orderings})) AS ordering")
         .selectExpr(
-            "first_id AS id",
-            "first_id = last_id AS is_unique",
-            "packed",
-            "ordering",
-            "sort_array(transform(members, member -> hash(ordering, member))) AS hashes",
+            "struct(first_id AS id, first_id < last_id AS has_twin, packed) AS one",
+            f"concat(ordering, string({hashes})) AS sort_key",
         )
     )
-    around = (
-        "collect_list(struct(id, packed)) OVER (PARTITION BY slice, ordering ORDER BY hashes, id"
-        f" ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING) AS around"
+    following = ", ".join(
+        f"lead(one, {offset}) OVER (PARTITION BY slice ORDER BY sort_key)"
+        for offset in range(1, reach + 1)
     )
-    shared = packed_sets.shared_count_sql("packed", "other.packed")
-    either = packed_sets.union_count_sql("packed", "other.packed")
+    shared = packed_sets.shared_count_sql("one.packed", "other.packed")
+    either = packed_sets.union_count_sql("one.packed", "other.packed")
+    both_ways = "stack(2, one.id, one.has_twin, other.id, other.id, other.has_twin, one.id)"
     return (
-        sorted_slices(keyed, ["ordering", "hashes"])
-        .selectExpr("id", "is_unique", "packed", around)
-        .where("is_unique")
-        .selectExpr(
-            "id",
-            f"""array_min(transform(around, other -> if(other.id = id, NULL,
-                struct(-{shared} / {either} AS loss, other.id AS match_id)))) AS best""",
-        )
+        sorted_slices(keyed, ["sort_key"])
+        .selectExpr("one", f"array({following}) AS others")
+        .selectExpr("one", "explode(others) AS other")
+        .where("other IS NOT NULL")
+        .selectExpr("*", f"{shared} / {either} AS similarity")
+        .selectExpr(f"{both_ways} AS (id, has_twin, match_id)", "similarity")
+        .where("NOT has_twin")
         .groupBy("id")
-        .agg(F.expr("min(best) AS best"))
-        .where("best IS NOT NULL")
-        .selectExpr("id", "best.match_id", "abs(best.loss) AS similarity")
+        .agg(F.expr("max_by(match_id, similarity) match_id"), F.expr("max(similarity) similarity"))
     )

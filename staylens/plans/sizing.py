@@ -27,7 +27,7 @@ def is_small(table: DataFrame, growth: int = 1) -> bool:
 def spread(table: DataFrame, *keys: str) -> DataFrame:
     """Deal a small table over all cores ahead of heavy work per row.
 
-    Spark sizes tasks by bytes, so it would give such a table one task. A large one has many already.
+    Spark sizes tasks by bytes, so it would give such a table one task. A large one has many.
     """
     if is_small(table):
         return table.repartition(table.sparkSession.sparkContext.defaultParallelism, *keys)

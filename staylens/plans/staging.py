@@ -2,23 +2,24 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.errors import InvalidArgumentError
 from staylens.plans.sizing import is_small
-from staylens.sources import filesystem
+from staylens.sources.filesystem import TemporaryFolder
 
-_run_folders: dict[tuple[str, str], str] = {}
+_run_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this run's own folder, which goes away when the application ends."""
-    shared = _shared_folder(spark)
-    run = (spark.sparkContext.applicationId, shared)
-    if run not in _run_folders:
-        _run_folders[run] = filesystem.make_temporary_folder(spark, shared)
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex[:12]}"
+    folder = _scope_folder.get() or _run_folder(spark)
+    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def stage(table: DataFrame, label: str) -> DataFrame:
@@ -34,6 +35,26 @@ def stage_if_large(table: DataFrame, label: str) -> DataFrame:
     return table if is_small(table) else stage(table, label)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside the block when it ends, so that long runs do not pile it up."""
+    folder = TemporaryFolder(spark, _run_folder(spark).path)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
+
+
+def _run_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = _shared_folder(spark)
+    run = (spark.sparkContext.applicationId, shared)
+    if run not in _run_folders:
+        _run_folders[run] = TemporaryFolder(spark, shared)
+    return _run_folders[run]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

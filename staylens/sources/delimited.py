@@ -59,20 +59,24 @@ class Delivery:
             .agg(
                 F.expr("min(read_order) AS first_read"),
                 F.expr("count(*) AS lines"),
+                F.expr("min_by(line_text, read_order) AS opening_line"),
             )
             .selectExpr(
                 "file_name",
                 "block_start",
                 "first_read",
+                "opening_line",
                 "sum(lines) OVER (ORDER BY file_name, block_start) - lines AS lines_before",
             ),
             "blocks",
         )
-        numbered = lookup(text, blocks, ["file_name", "block_start"]).withColumn(
-            "line_id", F.expr("lines_before + read_order - first_read + 1")
+        lines = lookup(text, blocks.drop("opening_line"), ["file_name", "block_start"]).selectExpr(
+            "lines_before + read_order - first_read + 1 AS line_id", "file_name", "line_text"
         )
-        headers = stage(_first_lines(numbered.where("read_order = first_read")), "headers")
-        return cls(numbered.select("line_id", "file_name", "line_text"), headers)
+        headers = blocks.where("block_start = 0").selectExpr(
+            "file_name", "lines_before + 1 AS header_id", "opening_line AS header_text"
+        )
+        return cls(lines, headers)
 
     def classified(self) -> DataFrame:
         """Every line with its ``kind``: header, empty, header_repeat, short, long or data."""

@@ -12,7 +12,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def literal(path: str) -> str:
-    """The glob pattern that matches only this path. Spark's readers take every path as a pattern."""
+    """The glob that matches only this path. Spark's readers take every path as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
@@ -37,13 +37,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new random name. It alone is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/staylens-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder created here under a new random name, and the only thing the library ever removes.
+
+    It goes when the application ends, if not before.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/staylens-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str):

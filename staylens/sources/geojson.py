@@ -57,7 +57,7 @@ def closed_rings(boundaries: DataFrame) -> DataFrame:
     kept = [name for name in boundaries.columns if name != "geometry_json"]
     ring_key = [*kept, "polygon_pos", "ring_pos"]
     return (
-        boundaries.selectExpr(*kept, f"{_POLYGONS} AS polygons")
+        _with_polygons(boundaries)
         .selectExpr(*kept, f"posexplode(if({_IS_USABLE}, polygons, NULL)) AS (polygon_pos, rings)")
         .selectExpr(*kept, "polygon_pos", "posexplode(rings) AS (ring_pos, ring)")
         .selectExpr(*ring_key, "transform(ring, v -> struct(v[0] AS lon, v[1] AS lat)) AS given")
@@ -84,7 +84,28 @@ def unusable_features(boundaries: DataFrame) -> DataFrame:
         THEN 'bad_coordinates'
         ELSE 'not_a_polygon' END"""
     return (
-        boundaries.selectExpr("*", f"{_POLYGONS} AS polygons")
+        _with_polygons(boundaries)
         .where(f"NOT ({_IS_USABLE})")
         .selectExpr(*boundaries.columns, f"{reason} AS reason")
     )
+
+
+def as_features(boundaries: DataFrame) -> DataFrame:
+    """``feature_pos`` and a one-line ``feature_json`` for every usable geometry.
+
+    All columns but the geometry become the feature's properties.
+    """
+    properties = ", ".join(name for name in boundaries.columns if name != "geometry_json")
+    feature = rf"""concat(
+        '{{"type":"Feature","properties":', to_json(struct({properties})),
+        ',"geometry":', regexp_replace(geometry_json, '[\r\n]', ' '), '}}')"""
+    return (
+        _with_polygons(boundaries)
+        .where(_IS_USABLE)
+        .selectExpr("feature_pos", f"{feature} AS feature_json")
+    )
+
+
+def _with_polygons(boundaries: DataFrame) -> DataFrame:
+    # A generator of one row keeps Spark from copying the parse into every filter that follows.
+    return boundaries.selectExpr("*", f"explode(array({_POLYGONS})) AS polygons")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from staylens.errors import InvalidArgumentError, MissingInputError
 from staylens.operators.ranking import top_rows
+from staylens.operators.sampling import sample_rows
+from staylens.plans.staging import stage
 from staylens.sources import filesystem, geojson, schemas
 from staylens.sources.delimited import Delivery
 
@@ -17,6 +19,7 @@ HAS_POSITION = "latitude IS NOT NULL AND longitude IS NOT NULL"
 _TEXT_SUFFIXES = (".tsv", ".csv", ".txt", ".tsv.gz", ".csv.gz")
 _GEOJSON_SUFFIXES = (".geojson", ".json", ".geojsonl")
 _OTHER_NAMES = {"neighborhood_test": "labels", "boundaries": "neighbourhoods"}
+_NEVER_SAMPLED = ("boundaries", "file_lines")
 
 
 class Inputs:
@@ -24,15 +27,23 @@ class Inputs:
 
     The listings are ``listings.parquet`` or else all files named like ``listings.tsv`` or
     ``listings_*.csv``, and likewise for the other tables. ``paths`` names the file or folder of
-    single tables outright.
+    single tables outright. Lines with too few or too many fields are skipped, or with ``strict``
+    are an error. A ``sample`` below 1 reads that share of every table's rows, for a trial run.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, paths: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        paths: Mapping[str, str] | None = None,
+        strict: bool = False,
+        sample: float = 1.0,
     ):
         self.spark = spark
         self.folder = folder
         self._paths = dict(paths or {})
+        self._strict = strict
+        self._sample = sample
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -44,9 +55,16 @@ class Inputs:
         if table not in schemas.TABLES:
             raise InvalidArgumentError(f"{table} is none of: {', '.join(schemas.TABLES)}")
         if table not in self._opened:
-            self._opened[table] = self._open(table)
+            rows = self._open(table)
+            is_whole = self._sample == 1 or table in _NEVER_SAMPLED
+            self._opened[table] = rows if is_whole else sample_rows(rows, self._sample)
         return self._opened[table]
 
+    def parse_once(self, table: str) -> None:
+        """Keep a table that came as text in columnar form, ahead of many jobs that read it."""
+        if self._locate(table)[0].endswith(_TEXT_SUFFIXES):
+            self._opened[table] = stage(self.raw(table), table)
+
     def typed(self, table: str, *columns: str) -> DataFrame:
         """The named columns of every row of a table, typed; all columns if none is named."""
         return schemas.typed(self.raw(table), table, *columns)
@@ -95,18 +113,21 @@ class Inputs:
             return geojson.read_features(self.spark, paths)
         if paths[0].endswith(_TEXT_SUFFIXES):
             delivery = Delivery.from_files(self.spark, paths)
+            if self._strict:
+                delivery.require_well_formed()
             names = delivery.column_names()
             numbered = table == "listings" and "row_pos" not in names
             return delivery.records(names, position="row_pos" if numbered else None)
         return self.spark.read.parquet(*map(filesystem.literal, paths))
 
     def _locate(self, table: str) -> list[str]:
-        if table in self._paths:
-            return filesystem.matching(self.spark, self._paths[table])
+        suffixes = _GEOJSON_SUFFIXES if table == "boundaries" else _TEXT_SUFFIXES
+        if given := self._paths.get(table):
+            inside = filesystem.matching(self.spark, f"{given}/*{{{','.join(suffixes)}}}")
+            return inside or filesystem.matching(self.spark, given)
         if stored := self._listed(f"{table}.parquet"):
             return stored
         stem = f"{{{table},{_OTHER_NAMES[table]}}}" if table in _OTHER_NAMES else table
-        suffixes = _GEOJSON_SUFFIXES if table == "boundaries" else _TEXT_SUFFIXES
         other_tables = tuple(name for name in schemas.TABLES if name != table)
         return [
             path

@@ -34,7 +34,9 @@ def stream_city_monthly_bookings(
             .agg(F.expr("count(*) AS bookings"))
             .join(listings, "id")
             .groupBy("city", "month_start")
-            .agg(F.expr("sum(bookings) AS bookings"), F.expr("sum(bookings * price) AS amount_spent"))
+            .agg(
+                F.expr("sum(bookings) AS bookings"), F.expr("sum(bookings * price) AS amount_spent")
+            )
         )
         # Staging reads the batch exactly once, as the state store requires even of a repeated one.
         totals.add(stage(monthly, "monthly"), version)
@@ -59,11 +61,13 @@ def stream_top_guests(
     lower count enters the lead without having changed. A batch re-ranks the cities it touched.
     """
     run = StreamRun(spark, source, output, inbox, files_per_batch, follow)
-    cities = stage(run.inputs.listings("city").where("city <> ''").toDF("listing_id", "city"), "cities")
+    listings = run.inputs.listings("city").withColumnRenamed("id", "listing_id")
+    cities = stage(listings.where("city <> ''"), "cities")
     seen = run.table("seen_reviews", "city", "reviewer_id", "review_id")
     counts = run.table("guest_bookings", "city", "reviewer_id")
     leaders = run.table("leaders", "city", "reviewer_id")
-    reviews = schemas.typed(run.rows("reviews"), "reviews", "listing_id", "reviewer_id", "review_id")
+    booking = ("listing_id", "reviewer_id", "review_id")
+    reviews = schemas.typed(run.rows("reviews"), "reviews", *booking)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
         new = seen.put_unseen(lookup(batch, cities, ["listing_id"]).drop("listing_id"), version)
@@ -72,7 +76,8 @@ def stream_top_guests(
         contenders = lookup(counts.read(version), touched, ["city"], "left_semi")
         leading = top_levels(contenders, ["city"], "bookings", levels).drop("rank")
         if version > 1:
-            leading = leading.union(lookup(leaders.read(version - 1), touched, ["city"], "left_anti"))
+            untouched = lookup(leaders.read(version - 1), touched, ["city"], "left_anti")
+            leading = leading.union(untouched)
         leaders.replace(leading, version)
 
     run.process(reviews.dropna(), apply_batch)

@@ -7,8 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.errors import MissingInputError
-from staylens.plans.staging import scratch_path
+from staylens.plans.staging import scratch_path, scratch_scope
 from staylens.sources import filesystem
 from staylens.sources.inputs import Inputs, Source
 from staylens.sources.versioned_table import VersionedTable
@@ -54,23 +53,27 @@ class StreamRun:
         return VersionedTable(self._spark, f"{self._folder}/{name}", key)
 
     def rows(self, table: str) -> DataFrame:
-        """The raw rows of an input table as a stream of Parquet files."""
+        """The raw rows of an input table as a stream of Parquet files.
+
+        The columns are those of the files that have arrived, or else those of the stored table.
+        """
         if self._inbox:
             inbox, per_batch = str(self._inbox), MAX_FILES_PER_BATCH
-            schema = self._spark.read.parquet(self._first_file(inbox, "*.parquet")).schema
+            arrived = filesystem.matching(self._spark, f"{inbox}/*.parquet")
+            model = self._spark.read.parquet(inbox) if arrived else self.inputs.raw(table)
         else:
-            stored = self.inputs.raw(table)
-            inbox, per_batch = self._replay(stored)
-            schema = stored.schema
-        reader = self._spark.readStream.schema(schema)
-        return reader.option("maxFilesPerTrigger", self._files_per_batch or per_batch).parquet(inbox)
+            model = self.inputs.raw(table)
+            inbox, per_batch = self._replay(model)
+        return (
+            self._spark.readStream.schema(model.schema)
+            .option("maxFilesPerTrigger", self._files_per_batch or per_batch)
+            .parquet(inbox)
+        )
 
     def file_paths(self, pattern: str) -> DataFrame:
         """The ``path`` of every file in the inbox, or else the source folder, as a stream."""
-        inbox = str(self._inbox or self.inputs.folder)
-        self._first_file(inbox, pattern)
         return self._spark.readStream.load(
-            inbox,
+            str(self._inbox or self.inputs.folder),
             format="binaryFile",
             schema="path string, modificationTime timestamp, length bigint, content binary",
             pathGlobFilter=pattern,
@@ -79,7 +82,12 @@ class StreamRun:
 
     def process(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
         """Call ``apply_batch`` with every micro-batch and the version that it is to write."""
-        writer = stream.writeStream.foreachBatch(lambda rows, batch: apply_batch(rows, batch + 1))
+
+        def on_batch(rows: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self._spark):
+                apply_batch(rows, batch_id + 1)
+
+        writer = stream.writeStream.foreachBatch(on_batch)
         if not self._follow:
             writer = writer.trigger(availableNow=True)
         with _defaults(self._spark, _STATE_ON_DISK):
@@ -89,12 +97,6 @@ class StreamRun:
         finally:
             query.stop()
 
-    def _first_file(self, inbox: str, pattern: str) -> str:
-        files = filesystem.matching(self._spark, f"{inbox}/{pattern}")
-        if not files:
-            raise MissingInputError(f"no {pattern} file has arrived in {inbox} yet")
-        return files[0]
-
     def _replay(self, stored: DataFrame) -> tuple[str, int]:
         """Cut a table, in stored order, into enough files for several batches. Done only once."""
         inbox = f"{self._folder}/replay"

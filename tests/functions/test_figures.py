@@ -31,7 +31,9 @@ def test_yearly_spend_is_a_product_of_group_figures(spark):
     table = spark.createDataFrame(rows, "rate decimal(8,2), price decimal(12,2)")
     usual, doubled = StayModel(), StayModel(review_rate=0.35)
     figures = table.agg(
-        usual.yearly_nights("rate"), usual.yearly_spend("rate", "price"), doubled.yearly_nights("rate")
+        usual.yearly_nights("rate"),
+        usual.yearly_spend("rate", "price"),
+        doubled.yearly_nights("rate"),
     )
     assert tuple(figures.first()) == (108, 32400, 216)
 
@@ -42,7 +44,7 @@ def test_an_impossible_review_rate_is_refused():
 
 
 def test_known_distances(spark):
-    rows = [(0.0, 0.0, 0.0, 1.0), (5.0, 5.0, 5.0, 5.0), (8.0, 0.0, -8.0, 180.0), (0.0, None, 0.0, 0.0)]
-    table = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    rows = [(0, 0, 0, 1), (5, 5, 5, 5), (8, 0, -8, 180), (0, None, 0, 0)]
+    table = spark.createDataFrame(rows, "a int, b int, c int, d int")
     found = [row[0] for row in table.select(sphere.distance_km(*"abcd")).collect()]
     assert found == pytest.approx([111.195, 0, 20015.087, None], abs=1e-3)

@@ -37,7 +37,7 @@ def read(spark, reader, texts) -> list:
         ),
         (parsing.longitude, {"180": 180.0, "-179.9": -179.9, "99": 99.0, "180.1": None}),
         (parsing.flag, {"t": True, "f": False, "F": None, "f ": None, None: None}),
-        (parsing.trimmed, {"  A b ": "A b", "A ": "A ", "\tA": "\tA", None: ""}),
+        (parsing.trimmed, {"  A b ": "A b", "A\u00a0": "A\u00a0", "\tA": "\tA", None: ""}),
         (
             parsing.amenity_set,
             {

@@ -34,7 +34,10 @@ def street(tmp_path_factory) -> str:
         listing(7, amenities="{}"),
         listing(8, price=""),
     ]
-    nights = [{"listing_id": n, "date": "2016-12-15", "available": a} for n, a in [(2, "t"), (4, "f")]]
+    nights = [
+        {"listing_id": 2, "date": "2016-12-15", "available": "t"},
+        {"listing_id": 4, "date": "2016-12-15", "available": "f"},
+    ]
     return write_tables(tmp_path_factory.mktemp("street"), listings=listings, calendar=nights)
 
 

@@ -31,7 +31,8 @@ def test_bundles_equal_a_count_of_all_subsets(spark, odd_folder):
 
 
 def test_a_bundle_exactly_at_the_threshold_counts(spark, tmp_path):
-    rows = [listing(n, amenities="{A,B}" if n < 7 else "{C,D}" if n < 13 else "") for n in range(100)]
+    texts = ["{A,B}"] * 7 + ["{C,D}"] * 6 + [""] * 87
+    rows = [listing(number, amenities=text) for number, text in enumerate(texts)]
     bundles = amenity_bundles(spark, write_tables(tmp_path, listings=rows), min_support=0.07)
     assert_same_rows(bundles, [("a,b", 2, 7, 0.07)])
 

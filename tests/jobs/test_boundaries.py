@@ -5,6 +5,7 @@ import pytest
 
 from staylens.jobs.models.outlines import infer_neighbourhood_outlines
 from staylens.jobs.neighbourhoods.assignment import assign_neighbourhoods
+from staylens.jobs.neighbourhoods.export import neighbourhood_map_export
 from staylens.jobs.neighbourhoods.profiles import neighbourhood_amenities
 from staylens.jobs.neighbourhoods.repair import repair_boundaries
 from staylens.operators.polygons import PolygonIndex
@@ -38,6 +39,15 @@ def test_amenities_follow_a_given_mapping(spark, tmp_path):
     assert_same_rows(offers, [("By hand", "tv,wifi")])
 
 
+def test_an_exported_map_reads_back_as_the_same_boundaries(spark, odd_folder, tmp_path):
+    exported = str(tmp_path / "map.geojsonl")
+    rows = neighbourhood_map_export(spark, odd_folder, exported).collect()
+    mapping = assign_neighbourhoods(spark, Inputs(spark, odd_folder, {"boundaries": exported}))
+    assert_matches_definition(mapping, assign_neighbourhoods, odd_folder)
+    counts = [json.loads(row.feature_json)["properties"]["listings"] for row in rows]
+    assert (len(counts), sum(counts)) == (6, mapping.count())
+
+
 def test_overlaps_go_to_the_first_feature(spark, tmp_path):
     rows = repaired(
         spark,
@@ -68,7 +78,8 @@ def test_after_a_repair_each_listing_is_in_just_its_old_feature(spark, sample_fo
     inputs = Inputs(spark, sample_folder)
     listings = inputs.located_listings()
     rebuilt = PolygonIndex(repair_boundaries(spark, sample_folder, sliver_width_km=0))
-    assert_same_rows(rebuilt.containing(listings), PolygonIndex(inputs.boundaries()).assign(listings))
+    original = PolygonIndex(inputs.boundaries())
+    assert_same_rows(rebuilt.containing(listings), original.assign(listings))
 
 
 def test_outlines_cover_unlabelled_neighbours_and_ignore_stray_labels(spark, tmp_path):

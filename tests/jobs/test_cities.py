@@ -34,17 +34,18 @@ def test_only_the_needed_columns_are_read(spark, town):
 
 
 def test_spellings_map_to_the_commonest(spark, tmp_path, either_size):
-    names = ["São Tomé", " São Tomé", "SAO-TOME", "São tome ", "b 2²", "B2", "?", "", "서"]
+    names = ["São Tomé", " São Tomé", "SAO-TOME", "Sa\u0303o tome\u00a0"]
+    names += ["b 2²", "B2", "?", "", "서"]
     folder = write_tables(tmp_path, listings=[listing(1, city=name) for name in names])
     expected = [
         ("São Tomé", 2, "saotome", "São Tomé"),
         ("SAO-TOME", 1, "saotome", "São Tomé"),
-        ("São tome ", 1, "saotome", "São Tomé"),
+        ("Sa\u0303o tome\u00a0", 1, "saotome", "São Tomé"),
         ("b 2²", 1, "b2", "B2"),
         ("B2", 1, "b2", "B2"),
         ("?", 1, "", "?"),
         ("", 1, "", ""),
-        ("서", 1, "서", "서"),
+        ("서", 1, "\u1109\u1165", "서"),
     ]
     assert_same_rows(city_spelling_variants(spark, folder), expected)
 

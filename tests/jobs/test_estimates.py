@@ -10,7 +10,7 @@ from staylens.jobs.ingest.samples import sample_linked_tables, sample_listings
 from staylens.jobs.markets.occupancy import sampled_city_booked_nights
 from staylens.jobs.quality.profiles import approx_column_distinct_counts
 from staylens.sources.inputs import Inputs
-from tests.comparing import assert_matches_definition, assert_same_rows, exact_rows
+from tests.comparing import assert_matches_definition, exact_rows
 
 
 def is_close_count(estimate: int, exact: int) -> bool:
@@ -84,5 +84,6 @@ def test_a_linked_sample_is_a_whole_set_of_tables(spark, odd_folder, tmp_path):
     sample_linked_tables(spark, odd_folder, output)
     everything = sample_linked_tables(spark, output, fraction=1)
     assert_matches_definition(everything, sample_linked_tables, odd_folder)
+    sampled, whole = Inputs(spark, output), Inputs(spark, odd_folder)
     for table in ("listings", "reviews", "calendar", "neighborhood_test"):
-        assert Inputs(spark, output).raw(table).schema == Inputs(spark, odd_folder).raw(table).schema
+        assert sampled.raw(table).schema == whole.raw(table).schema

@@ -156,7 +156,7 @@ def test_suggestions_are_new_complete_and_scored(spark, any_folder, sample_folde
 
 def test_a_long_closure_is_blocked_unless_demand_or_the_minimum_stay_explains_it(spark, tmp_path):
     quiet, busy, monthly, brief = 1, 2, 3, 4
-    listings = [listing(quiet), listing(busy), listing(monthly, minimum_nights="30"), listing(brief)]
+    listings = [*map(listing, (quiet, busy, brief)), listing(monthly, minimum_nights="30")]
     calendar = [
         {"listing_id": listing_id, "date": f"2016-12-{day:02d}", "available": "f"}
         for listing_id, nights in {quiet: 30, busy: 30, monthly: 30, brief: 4}.items()

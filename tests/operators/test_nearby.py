@@ -21,7 +21,8 @@ def make_positions(count: int, spread: float = 0.004) -> dict[int, tuple[float,
 
 def as_points(spark, positions):
     rows = [(point, *map(float, position)) for point, position in positions.items()]
-    return stage(spark.createDataFrame(rows, "id bigint, latitude double, longitude double"), "test")
+    points = spark.createDataFrame(rows, "id bigint, latitude double, longitude double")
+    return stage(points, "test")
 
 
 def near_pairs(positions, km) -> list[tuple[int, int]]:

@@ -10,7 +10,8 @@ def test_counts_are_exact_with_more_words_than_bits(spark):
     pairs = [[rng.sample(words, rng.choice([0, 1, 5, 90])) for _ in "ab"] for _ in range(80)]
     table = spark.createDataFrame(pairs, "a array<string>, b array<string>")
     common = packed_sets.commonest_members(table, "a")
-    counts = table.withColumns({name: packed_sets.packed(name, common) for name in "ab"}).selectExpr(
+    packed = table.withColumns({name: packed_sets.packed(name, common) for name in "ab"})
+    counts = packed.selectExpr(
         packed_sets.shared_count_sql("a", "b"), packed_sets.union_count_sql("a", "b")
     )
     assert_same_rows(counts, [(len({*a} & {*b}), len({*a, *b})) for a, b in pairs])

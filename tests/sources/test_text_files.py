@@ -50,7 +50,7 @@ def test_a_strict_audit_fails_before_writing(spark, odd_folder, tmp_path):
 def test_rows_keep_their_order_when_files_are_split(spark, tmp_path):
     (tmp_path / "listings_a.tsv").write_text("id\tname\n" + "".join(f"{n}\ta\n" for n in range(50)))
     later = "".join(f"b\t{n}\r\n" for n in range(50, 900))
-    (tmp_path / "listings_b.csv").write_text("﻿name\tid\r\n" + later, "utf-8")
+    (tmp_path / "listings_b.csv").write_text("\ufeffname\tid\r\n" + later, "utf-8")
     (tmp_path / "listings_c.tsv.gz").write_bytes(gzip.compress(b"id\n900"))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")

@@ -1,4 +1,4 @@
-"""A stream that is stopped between two of its writes ends with the same result as one that is not."""
+"""A stream that is stopped between two writes ends with the same result as an unbroken one."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -65,7 +65,8 @@ def test_each_listings_file_counts_once(spark, tmp_path):
     (inbox / "listings_1.tsv").write_text("city\tprice\nAlpha\t$1.00\nmade-up short line\n")
     (inbox / "listings_2.tsv").write_text("price\tnote\tcity\n1.01\t\t Alpha\nprice\tnote\tcity\n")
     (inbox / "reviews_1.tsv").write_text("city\tprice\nAlpha\t9\n")
-    assert_same_rows(stream_listing_files(spark, inbox, output, files_per_batch=1), [("Alpha", 2, 1.01)])
+    result = stream_listing_files(spark, inbox, output, files_per_batch=1)
+    assert_same_rows(result, [("Alpha", 2, 1.01)])
 
     (inbox / "listings_[3] 50%.tsv").write_text("city\nAlpha\nBeta\n")
     (inbox / "listings_4.tsv").write_text("")

@@ -189,7 +189,7 @@ class _OddMaker:
         for kind, make in makers.items():
             for number in range(3):
                 names = self._rng.sample(list(make()), len(make()) - number % 2)
-                names += ["export note", names[0], names[0].upper()][:number + number // 2]
+                names += ["export note", names[0], names[0].upper()][: number + number // 2]
                 header = "\t".join(names)
                 rows = (make() for _ in range(12))
                 texts = ["\t".join(str(row.get(name) or "") for name in names) for row in rows]

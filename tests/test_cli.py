@@ -32,8 +32,8 @@ def test_the_default_job_counts_cities_and_never_overwrites(run, tmp_path, capsy
 
 def test_the_price_file_lists_the_dearest_first(run, tmp_path):
     assert run("city_avg_price") == 0
-    expected = ["city,avg_booking_price", "Beta,1100.00", "Alpha,100.00", "Gamma,50.00", "Aardvark,"]
-    assert written_lines(tmp_path) == expected
+    rows = ["Beta,1100.00", "Alpha,100.00", "Gamma,50.00", "Aardvark,"]
+    assert written_lines(tmp_path) == ["city,avg_booking_price", *rows]
 
 
 def test_a_request_from_the_command_line(run, tmp_path):
@@ -54,8 +54,21 @@ def test_an_unknown_listing_is_a_clear_error(run, tmp_path, capsys):
 
 def test_a_table_can_be_named_outright(spark, tmp_path, capsys):
     (tmp_path / "export.tsv").write_text(LISTINGS)
-    assert cli.main(["city_names", "--path", f"listings={tmp_path}/export.tsv"]) == 0
-    assert "Gamma" in capsys.readouterr().out
+    for path in (tmp_path / "export.tsv", tmp_path):
+        assert cli.main(["city_names", "--path", f"listings={path}"]) == 0
+        assert "Gamma" in capsys.readouterr().out
+
+
+def test_malformed_lines_are_an_error_only_on_request(run, tmp_path, capsys):
+    (tmp_path / "listings_more.tsv").write_text("id\tcity\na short line made up for the test\n")
+    assert run("--strict-lines") == 1
+    assert "too short" in capsys.readouterr().err
+    assert run() == 0
+
+
+def test_a_trial_run_reads_a_sample(run, tmp_path):
+    assert run("--sample", "0") == 0
+    assert written_lines(tmp_path)[1] == '"0"'
 
 
 def test_every_job_has_help(capsys):

@@ -3,7 +3,8 @@ from types import SimpleNamespace
 import pytest
 
 from staylens.errors import InvalidArgumentError
-from staylens.plans.staging import scratch_path, stage
+from staylens.plans.staging import scratch_path, scratch_scope, stage
+from staylens.sources import filesystem
 
 
 def test_staged_tables_go_to_the_sessions_checkpoint_folder(spark, tmp_path):
@@ -15,6 +16,14 @@ def test_staged_tables_go_to_the_sessions_checkpoint_folder(spark, tmp_path):
     assert all(str(tmp_path) in file for file in staged.inputFiles())
 
 
+def test_a_scope_removes_only_what_was_staged_inside_it(spark):
+    outer = stage(spark.range(1), "outer").inputFiles()
+    with scratch_scope(spark):
+        inner = stage(spark.range(1), "inner").inputFiles()
+    assert filesystem.exists(spark, outer[0])
+    assert not filesystem.exists(spark, inner[0])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InvalidArgumentError, match="spark.checkpoint.dir"):

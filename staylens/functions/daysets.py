@@ -4,7 +4,7 @@ Grouping a calendar by block and or-ing the bits removes repeated days before th
 one row where there were up to 64.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,10 +18,17 @@ def days_where(date: str, condition: str = "true") -> Column:
     return F.expr(f"bit_or(if({condition}, shiftleft(1L, unix_date({date}) & 63), 0L))")
 
 
-def day_numbers(block: str, bits: str) -> Column:
-    """The days of one block as an array of days since 1970."""
-    days = f"sequence({block} * 64, {block} * 64 + 63)"
-    return F.expr(f"filter({days}, day -> getbit({bits}, day & 63) = 1)")
+def each_day(blocks: DataFrame, block: str, bits: str) -> DataFrame:
+    """One row per day in the set, with ``day`` counted from 1970."""
+    days = blocks.selectExpr("*", f"explode(sequence({block} * 64, {block} * 64 + 63)) AS day")
+    return days.where(f"getbit({bits}, day & 63) = 1")
+
+
+def run_length(bits: str, day: str) -> Column:
+    """How many days in a row are in the set from this one on, up to the end of its block."""
+    onwards = f"shiftrightunsigned({bits}, {day} & 63)"
+    # Adding 1 clears just the lowest run of ones, and overflows only for a run of 63.
+    return F.expr(f"coalesce(bit_count({onwards} & ~try_add({onwards}, 1)), 63)")
 
 
 def holds_day(blocks: str, words: str, date: str) -> Column:

@@ -98,11 +98,10 @@ class Search:
         needed = first.select("id")
         if self.dated:
             stacks = first.where(f"rank > {self.most}").selectExpr(*PROFILE, "id AS stack")
-            free_days = (
-                lookup(offers, stacks, PROFILE)
-                .selectExpr("id", "stack", "inline(arrays_zip(free_blocks, free_bits))")
-                .withColumn("day", F.explode(daysets.day_numbers("free_blocks", "free_bits")))
+            blocks = lookup(offers, stacks, PROFILE).selectExpr(
+                "id", "stack", "inline(arrays_zip(free_blocks, free_bits))"
             )
+            free_days = daysets.each_day(blocks, "free_blocks", "free_bits")
             first_free = top_rows(free_days, ["stack", "day"], "id", self.most + 1)
             needed = needed.union(first_free.select("id"))
         return offers.join(needed, "id", "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.joins import lookup
 from staylens.operators.similar_sets import similar_sets
-from staylens.plans.sizing import parallelism, spread
+from staylens.plans.sizing import parallelism
 from staylens.plans.staging import stage, stage_if_large
 from staylens.sources import sinks
 from staylens.sources.inputs import Inputs, Source
@@ -38,16 +38,13 @@ def price_premiums(listings: DataFrame) -> DataFrame:
 
 def frequent_bundles(listings: DataFrame, min_support: float = 0.3) -> DataFrame:
     """Every set of two or more amenities that at least ``min_support`` of the listings have."""
-    baskets = stage(spread(listings, "id").select("amenities"), "baskets")
+    baskets = stage(listings.select("id", "amenities"), "baskets")
+    tasks = parallelism(listings.sparkSession)
     total = baskets.count()
     # The threshold of the miner is a float, so it gets slack and the test comes after.
-    miner = FPGrowth(
-        itemsCol="amenities",
-        minSupport=min_support * (1 - 1e-9),
-        numPartitions=parallelism(listings.sparkSession),
-    )
+    miner = FPGrowth(itemsCol="amenities", minSupport=min_support * (1 - 1e-9), numPartitions=tasks)
     return (
-        miner.fit(baskets)
+        miner.fit(baskets.repartition(tasks, "id"))
         .freqItemsets.where(f"size(items) > 1 AND freq >= {min_support} * {total}")
         .selectExpr(
             "array_join(sort_array(items), ',') AS bundle",

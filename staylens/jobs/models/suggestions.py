@@ -19,7 +19,7 @@ from staylens.sources.inputs import Inputs, Source
 DEFAULT_CUT_OFF = datetime.date(2016, 9, 1)
 
 _STAY = ["reviewer_id", "listing_id"]
-_RELATED_PER_LISTING = 30
+_RELATED_PER_LISTING = 20
 # A share in millionths, so that sums do not depend on their order. The five imaginary guests keep a
 # listing with few real ones from casting full votes.
 _VOTE = "1000000 * shared_guests DIV (guests + 5)"
@@ -48,11 +48,15 @@ class StayHistory:
             .selectExpr("listing_id", "other_id", f"{_VOTE} AS vote")
         )
         voters = spread(lookup(self.stays, returning, ["reviewer_id"], "left_semi"), "reviewer_id")
+        votes = lookup(voters, stage(related, "related"), ["listing_id"]).selectExpr(
+            "reviewer_id", "other_id AS listing_id", "vote", "false AS visited"
+        )
         scores = (
-            lookup(voters, stage(related, "related"), ["listing_id"])
-            .groupBy("reviewer_id", F.expr("other_id AS listing_id"))
-            .agg(F.expr("sum(vote) AS score"))
-            .join(self.stays, _STAY, "left_anti")
+            votes.union(voters.selectExpr(*_STAY, "0", "true"))
+            .groupBy(_STAY)
+            .agg(F.expr("sum(vote) AS score"), F.expr("any(visited) AS visited"))
+            .where("NOT visited")
+            .drop("visited")
         )
         learned = stage(_best(scores, n), "learned")
         short = returning.join(learned.where(f"rank = {n}"), "reviewer_id", "left_anti")

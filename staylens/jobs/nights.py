@@ -37,16 +37,17 @@ def taken_runs(calendar: DataFrame) -> DataFrame:
 
     A day is taken if some row says booked and none says free.
     """
-    days = F.explode(daysets.day_numbers("block", "booked & ~free")).alias("day")
+    blocks = day_blocks(calendar).selectExpr("id", "block", "booked & ~free AS taken")
+    starts = daysets.each_day(blocks.repartition("id"), "block", "taken & ~shiftleft(taken, 1)")
+    # Pieces of one run in neighbouring blocks have the same number of untaken days before them.
+    untaken_before = "day + nights - sum(nights) OVER (PARTITION BY id ORDER BY day)"
     return (
-        day_blocks(calendar)
-        .repartition("id")
-        .select("id", days)
-        .selectExpr("*", "day - row_number() OVER (PARTITION BY id ORDER BY day) AS run")
+        starts.select("id", "day", daysets.run_length("taken", "day").alias("nights"))
+        .selectExpr("*", f"{untaken_before} AS run")
         .groupBy("id", "run")
         .agg(
             F.expr("date_from_unix_date(min(day)) AS first_night"),
-            F.expr("int(count(*)) AS nights"),
+            F.expr("int(sum(nights)) AS nights"),
         )
         .drop("run")
     )

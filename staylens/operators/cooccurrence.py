@@ -64,7 +64,7 @@ def _best_through_hubs(hubs_of: DataFrame, count: int) -> DataFrame:
     kinds = lowest.where("rank = 1").selectExpr("hubs", each_bit)
     others = prefixed(lowest.selectExpr("item", "hubs", each_bit), keep=["bit"])
     scored = (
-        pair_join(kinds, others, ["bit"], growth=_HUB_BITS)
+        pair_join(kinds, others, ["bit"], growth=(_HUB_BITS, _HUB_BITS))
         # A pair meets once per common hub; the meeting at the highest one counts.
         .where("shiftrightunsigned(hubs & other_hubs, bit) = 1")
         .selectExpr("hubs", "other_item", "bigint(bit_count(hubs & other_hubs)) AS shared")

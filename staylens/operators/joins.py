@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.plans.sizing import is_small, parallelism
+from staylens.plans.sizing import is_small, parallelism, source_bytes
 
 _SAMPLE_FRACTION = 0.02
 _PIECES_PER_TASK = 4
 _MIN_ROWS_PER_PIECE = 50_000
+_LOPSIDED = 100
 
 
 def lookup(
@@ -24,12 +25,14 @@ def lookup(
     """Join ``facts``, in which keys may be hot, to ``details``, which has few rows per key.
 
     ``details`` is broadcast if it passes the size check (see ``is_small`` for ``growth``).
-    Otherwise a sample of the keys shows which are hot; their facts are dealt over several tasks,
-    and their details are repeated for each. ``how`` is inner, left, left_semi or left_anti.
+    If both sides are large, a sample of the keys shows which are hot; their facts are dealt over
+    several tasks, and their details repeated for each. ``how`` is inner, left, semi or anti.
     """
     on = list(on)
     if is_small(details, growth):
         return facts.join(F.broadcast(details), on, how)
+    if is_small(facts):
+        return facts.join(details, on, how)
 
     sampled = facts.select(_key_hash(on)).sample(_SAMPLE_FRACTION, seed=0)
     loads = sampled.groupBy("_key").agg(F.expr(f"count(*) / {_SAMPLE_FRACTION}D AS work"))
@@ -44,15 +47,21 @@ def lookup(
     return facts.join(details, [*on, "_salt"], how).drop("_salt")
 
 
-def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str], growth: int = 1) -> DataFrame:
+def pair_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], growth: tuple[int, int] = (1, 1)
+) -> DataFrame:
     """Inner join in which a key may have very many rows on both sides.
 
-    ``right`` is broadcast if it passes the size check. Otherwise the matches of each hot key are
-    cut into a grid of blocks, so that no task produces more than its share of all matches.
+    ``right`` is broadcast if it passes the size check, and so is a ``left`` that passes it and is
+    tiny by comparison, like a micro-batch. Otherwise the matches of each hot key are cut into a
+    grid of blocks, so that no task produces more than its share of all matches.
     """
     on = list(on)
-    if is_small(right, growth):
+    left_growth, right_growth = growth
+    if is_small(right, right_growth):
         return left.join(F.broadcast(right), on)
+    if is_small(left, left_growth) and source_bytes(left) * _LOPSIDED < source_bytes(right):
+        return F.broadcast(left).join(right, on)
 
     sides = left.select(_key_hash(on), F.lit(True).alias("is_left")).union(
         right.select(_key_hash(on), F.lit(False))

@@ -16,6 +16,7 @@ _AXES = "xyz"
 # Far above the rounding errors of the coordinates, far below any distance of interest.
 _SLACK_KM = 1e-7
 _SMALLEST_CUBE_KM = 4.0**-5
+_MOST_CUBES_VISITED = 27
 _DIAMETER_KM = 2 * sphere.EARTH_RADIUS_KM
 
 
@@ -57,7 +58,7 @@ def within_distance(
     distance = sphere.haversine_sql("latitude", "longitude", "other_latitude", "other_longitude")
     cube = [*same, "_side", *(f"_cube_{axis}" for axis in _AXES)]
     return (
-        pair_join(visits, homes, cube, growth=len(sides))
+        pair_join(visits, homes, cube, growth=(_MOST_CUBES_VISITED, len(sides)))
         .where(
             f"{squares} <= _reach * _reach"
             f" AND (sqrt({squares}) < _reach - {2 * _SLACK_KM} OR {distance} <= {radius})"

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_HEAVY_TASK_BYTES = 256 * 1024
+
 
 def source_bytes(table: DataFrame) -> int:
     """The size of everything the table reads. A source of unknown size counts as huge.
@@ -25,13 +27,14 @@ def is_small(table: DataFrame, growth: int = 1) -> bool:
 
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small table over all cores ahead of heavy work per row.
+    """Deal a small table over more cores ahead of heavy work per row.
 
     Spark sizes tasks by bytes, so it would give such a table one task. A large one has many.
     """
-    if is_small(table):
-        return table.repartition(table.sparkSession.sparkContext.defaultParallelism, *keys)
-    return table
+    if not is_small(table):
+        return table
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(min(cores, 1 + source_bytes(table) // _HEAVY_TASK_BYTES), *keys)
 
 
 def parallelism(spark: SparkSession) -> int:

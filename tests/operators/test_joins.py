@@ -46,6 +46,12 @@ def test_a_pair_join_spreads_the_matches_of_a_hot_key(spark, as_if_large, many_t
     assert largest_task_share(joined) < 0.25
 
 
+def test_a_tiny_batch_is_joined_without_shuffling_a_large_table(spark):
+    joined = pair_join(spark.range(3), spark.range(5_000_000), ["id"])
+    assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 3
+
+
 def test_only_a_side_of_known_small_size_is_broadcast(spark):
     def is_hinted(details) -> bool:
         joined = lookup(spark.range(10), details, ["id"])

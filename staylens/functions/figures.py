@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from staylens.errors import InvalidArgumentError
 
+# The usual assumptions: the share of stays that get a review, and the length of a stay.
 REVIEW_RATE = 0.7
 NIGHTS_PER_STAY = 3.0
 

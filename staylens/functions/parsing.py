@@ -14,6 +14,7 @@ _WHOLE_NUMBER = r"^ *(-?[0-9]+)(\.0+)? *\z"
 # The ranges are checked on the digits, because 90.000000000000000001 is 90 as a double.
 _LATITUDE = r"^ *-?0*([0-8]?[0-9](\.[0-9]+)?|90(\.0+)?) *\z"
 _LONGITUDE = r"^ *-?0*((1[0-7]|[0-9])?[0-9](\.[0-9]+)?|180(\.0+)?) *\z"
+# Escaped, so that quotes and brackets can stand in a character class inside an SQL literal.
 _PUNCTUATION_BUT_COMMA = "".join(rf"\x{ord(c):x}" for c in string.punctuation if c != ",")
 
 MONEY_TYPE = "decimal(12,2)"

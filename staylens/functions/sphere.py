@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The Earth as a sphere of its mean radius, and a degree of latitude on it to the metre.
 EARTH_RADIUS_KM = 6371
 HALF_CIRCUMFERENCE_KM = math.pi * EARTH_RADIUS_KM
 KM_PER_DEGREE = 111.195

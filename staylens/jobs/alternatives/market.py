@@ -1,6 +1,7 @@
 """The listings that can be recommended, prepared for searches by many anchors at once."""
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from staylens.jobs import nights
 from staylens.jobs.alternatives.search import CROWD_SIZE, PROFILE, Search, crowded_cubes
 from staylens.operators import packed_sets
 from staylens.operators.joins import lookup
+from staylens.operators.ranking import PRUNED_RANKS
 from staylens.plans.staging import stage, stage_if_large
 from staylens.sources.inputs import HAS_POSITION
 
+# The default request: at most 10 percent dearer, within 2 km, the best 20.
 PRICE_MARGIN_PCT = Decimal(10)
 MAX_DISTANCE_KM = 2.0
 BEST_COUNT = 20
@@ -74,10 +77,18 @@ class Market:
             "n",
         )
         anchors = stage(anchors, "anchors")
-        most = anchors.agg(F.max("n")).first()[0] or 1
-        search = Search("request_id", "max_distance_km", most, dated=True)
         offers = self.offers.select("id", *PROFILE, "free_blocks", "free_bits")
-        best = stage_if_large(self._best(search, anchors, offers), "answers")
+        # Very long lists cannot be pruned early; searched apart, they do not slow down the rest.
+        lengths = anchors.groupBy(F.expr(f"n > {PRUNED_RANKS}")).agg(F.min("n"), F.max("n"))
+        parts = [
+            self._best(
+                Search("request_id", "max_distance_km", most, dated=True),
+                anchors.where(f"n BETWEEN {least} AND {most}"),
+                offers,
+            )
+            for _, least, most in lengths.collect() or [(False, 1, 1)]
+        ]
+        best = stage_if_large(reduce(DataFrame.union, parts), "answers")
         shown = self.offers.selectExpr("id AS listing_id", "name AS listing_name", "price")
         return lookup(best, shown, ["listing_id"]).select(
             "request_id",

@@ -18,15 +18,19 @@ from staylens.sources.inputs import HAS_POSITION, Inputs, Source
 
 DEFAULT_NIGHT = datetime.date(2016, 12, 15)
 
-_COMPARED = ("room_type", "price", "latitude", "longitude", "amenities")
+_COMPARED = ("row_pos", "id", "room_type", "price", "latitude", "longitude", "amenities")
 _ON_MAP = ("id", "name", "price", "beds", "square_feet", "latitude", "longitude")
 
 
-def find_anchor(listings: DataFrame, listing_id: int | None = None) -> Row | None:
+def find_anchor(listing_rows: DataFrame, listing_id: int | None = None) -> Row | None:
     """The listing of that id, or else the lowest with a price and a position, if there is one."""
     if listing_id is None:
-        return listings.where(f"price IS NOT NULL AND {HAS_POSITION}").orderBy("id").first()
-    anchor = listings.where(F.col("id") == listing_id).first()
+        usable = F.expr(f"min_by(price IS NOT NULL AND {HAS_POSITION}, row_pos) AS usable")
+        listings = listing_rows.groupBy("id").agg(usable)
+        (listing_id,) = listings.where("usable").agg(F.min("id")).first()
+        if listing_id is None:
+            return None
+    anchor = listing_rows.where(F.col("id") == listing_id).orderBy("row_pos").first()
     if anchor is None:
         raise UnknownListingError(f"there is no listing with the id {listing_id}")
     return anchor
@@ -34,7 +38,7 @@ def find_anchor(listings: DataFrame, listing_id: int | None = None) -> Row | Non
 
 def candidates_for(
     anchor: Row | None,
-    listings: DataFrame,
+    listing_rows: DataFrame,
     max_price_increase_pct: Decimal = PRICE_MARGIN_PCT,
     max_distance_km: float = MAX_DISTANCE_KM,
     whole_ceiling: bool = False,
@@ -47,7 +51,7 @@ def candidates_for(
     if not 0 <= max_distance_km < float("inf"):
         raise InvalidArgumentError(f"the distance must be 0 or more, not {max_distance_km}")
     if anchor is None:
-        return listings.limit(0).selectExpr(
+        return listing_rows.limit(0).selectExpr(
             "*", "0D AS distance", "0 AS number_of_common_amenities"
         )
     if None in (anchor.price, anchor.latitude, anchor.longitude):
@@ -59,7 +63,7 @@ def candidates_for(
     )
     common = F.size(F.array_intersect("amenities", F.lit(anchor.amenities).cast("array<string>")))
     return (
-        listings.where(F.col("room_type") == anchor.room_type)
+        listing_rows.where(F.col("room_type") == anchor.room_type)
         .where(F.col("price") <= (int(ceiling) if whole_ceiling else ceiling))
         .withColumns({"distance": distance, "number_of_common_amenities": common})
         .where(F.col("distance") <= max_distance_km)
@@ -82,11 +86,14 @@ def alternative_listings(
     The best have most amenities in common with it, then the least distance, then the lowest id.
     """
     inputs = Inputs.of(spark, source)
-    listings = inputs.listings("name", *_COMPARED)
-    anchor = find_anchor(listings, listing_id)
-    found = candidates_for(anchor, listings, max_price_increase_pct, max_distance_km)
+    rows = inputs.typed("listings", "name", *_COMPARED)
+    anchor = find_anchor(rows, listing_id)
+    found = candidates_for(anchor, rows, max_price_increase_pct, max_distance_km)
     if anchor:
         found = found.where(f"id <> {anchor.id}")
+    # Later rows of an id are weeded out last, so only the few candidates are shuffled in full.
+    first_rows = rows.groupBy("id").agg(F.expr("min(row_pos) AS first_pos"))
+    found = found.join(first_rows, "id").where("row_pos = first_pos")
     best = _best(_free_on(found, inputs, date), n).selectExpr(
         "id AS listing_id",
         "name AS listing_name",
@@ -117,7 +124,7 @@ def alternatives_map_export(
     and ``n`` apply only with ``narrow``.
     """
     inputs = Inputs.of(spark, source)
-    anchor = find_anchor(inputs.listings(*_COMPARED), listing_id)
+    anchor = find_anchor(inputs.typed("listings", *_COMPARED), listing_id)
     rows = inputs.typed("listings", *_ON_MAP, "room_type", "amenities")
     found = candidates_for(
         anchor, rows, max_price_increase_pct, max_distance_km, whole_ceiling=True
@@ -134,10 +141,10 @@ def anchor_listing_export(
     spark: SparkSession, source: Source, output: str | None = None, *, listing_id: int | None = None
 ) -> DataFrame:
     """Export the rows of the requested listing itself, to show beside its alternatives."""
-    inputs = Inputs.of(spark, source)
-    anchor = find_anchor(inputs.listings("price", "latitude", "longitude"), listing_id)
-    rows = inputs.typed("listings", *_ON_MAP).where(f"id = {anchor.id}" if anchor else "false")
-    return sinks.publish_file(rows, output, _ON_MAP, separator=sinks.TAB)
+    rows = Inputs.of(spark, source).typed("listings", "row_pos", *_ON_MAP)
+    anchor = find_anchor(rows, listing_id)
+    own_rows = rows.where(f"id = {anchor.id}" if anchor else "false")
+    return sinks.publish_file(own_rows, output, ["row_pos"], ["row_pos"], sinks.TAB)
 
 
 def _free_on(candidates: DataFrame, inputs: Inputs, date: datetime.date | None) -> DataFrame:

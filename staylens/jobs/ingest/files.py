@@ -46,10 +46,10 @@ def typed_records(
 ) -> DataFrame:
     """The data lines with ``columns`` typed; amenity lists stay as they were delivered.
 
-    ``keep_others`` adds all further columns of the files as text. Listings also get their place in
+    ``keep_others`` adds all further columns of the files as text, and for listings their place in
     the delivery as ``row_pos``.
     """
-    position = "row_pos" if table == "listings" else None
+    position = "row_pos" if keep_others and table == "listings" else None
     names = list(columns)
     if keep_others:
         names += [name for name in delivery.column_names() if name not in (*columns, position)]

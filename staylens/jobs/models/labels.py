@@ -16,7 +16,7 @@ BANDWIDTH_KM = 0.35
 
 _POSITION = ["latitude", "longitude"]
 _REACH_IN_BANDWIDTHS = 4
-_VOTERS_PER_CUBE = 3
+_CUBES_PER_BANDWIDTH = 8
 # The last cube holds the whole Earth, so every listing finds a label.
 _FALLBACK_CUBES_KM = [4.0**power for power in range(1, 8)]
 
@@ -36,24 +36,20 @@ def local_votes(
 ) -> DataFrame:
     """``id`` and the ``voted`` label of the listings that have labelled examples nearby.
 
-    An example's weight falls off with distance like a bell curve. The examples in each small cube
-    are merged into a few weighted voters, which bounds the work per listing however dense they are.
+    An example's weight falls off with distance like a bell curve. Examples of one label in a small
+    cube vote as one, and listings in a small cube are asked as one, so a crowd adds no pairs.
     """
-    merged = examples.groupBy(sphere.cube(bandwidth_km / 2).alias("cube"), "label").agg(
-        F.expr("count(*) AS examples"), *(F.expr(f"min_by({n}, id) AS {n}") for n in _POSITION)
-    )
-    voters = top_rows(merged, ["cube"], "examples DESC, label", _VOTERS_PER_CUBE)
-    pairs = within_distance(
-        listings.select("id", *_POSITION),
-        voters.drop("cube", "rank"),
-        _REACH_IN_BANDWIDTHS * bandwidth_km,
-    )
+    cube = sphere.cube(bandwidth_km / _CUBES_PER_BANDWIDTH).alias("cube")
+    first_position = [F.expr(f"min_by({name}, id) AS {name}") for name in _POSITION]
+    voters = examples.groupBy(cube, "label").agg(F.expr("count(*) AS examples"), *first_position)
+    placed = listings.select("id", *_POSITION, cube)
+    sites = placed.groupBy("cube").agg(F.expr("min(id) AS id"), *first_position)
+    pairs = within_distance(sites, voters.drop("cube"), _REACH_IN_BANDWIDTHS * bandwidth_km)
     # Whole-number weights add up to the same in any order, so reruns agree on close votes.
     weight = f"other_examples * bigint(1e7 * exp(-pow(distance / {bandwidth_km}, 2) / 2))"
-    votes = pairs.groupBy("id", "other_label").agg(F.expr(f"sum({weight}) AS votes"))
-    return top_rows(votes, ["id"], "votes DESC, other_label", 1).selectExpr(
-        "id", "other_label AS voted"
-    )
+    votes = pairs.groupBy("id", "cube", "other_label").agg(F.expr(f"sum({weight}) AS votes"))
+    winners = top_rows(votes, ["id"], "votes DESC, other_label", 1).drop("id")
+    return lookup(placed, winners, ["cube"]).selectExpr("id", "other_label AS voted")
 
 
 def predicted_labels(

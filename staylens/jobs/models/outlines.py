@@ -48,8 +48,8 @@ def inferred_outlines(
         "*", "wraps AND longitude < 0 AS far_side"
     )
     outlines = _hulls(parts, ["group_id", "far_side"], margin_km)
-    return number_rows(outlines, ["extent", "group_id", "far_side"], "number").selectExpr(
-        "number - 1 AS feature_pos",
+    return number_rows(outlines, ["extent", "group_id", "far_side"], "feature_pos").selectExpr(
+        "feature_pos",
         "neighbourhood",
         "neighbourhood_group",
         "listings",

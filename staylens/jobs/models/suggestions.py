@@ -19,7 +19,6 @@ from staylens.sources.inputs import Inputs, Source
 DEFAULT_CUT_OFF = datetime.date(2016, 9, 1)
 
 _STAY = ["reviewer_id", "listing_id"]
-_RELATED_PER_LISTING = 20
 # A share in millionths, so that sums do not depend on their order. The five imaginary guests keep a
 # listing with few real ones from casting full votes.
 _VOTE = "1000000 * shared_guests DIV (guests + 5)"
@@ -35,15 +34,16 @@ class StayHistory:
             guests.selectExpr("*", "-guests AS rarity"), ["rarity", "listing_id"], "popularity"
         ).drop("rarity")
 
-    def suggestions(self, n: int = 10, min_stays: int = 2) -> DataFrame:
+    def suggestions(self, n: int = 10, min_stays: int = 2, neighbours: int = 20) -> DataFrame:
         """For each guest with ``min_stays``, ``n`` listings that are new to them, with ``rank``.
 
-        Each of a guest's stays votes for the listings that its guests most often also booked,
-        with the share of its guests who did. A list that stays short is filled by popularity.
+        This is item-based nearest neighbours: each of a guest's stays votes for its ``neighbours``
+        most co-booked listings, with the share of its guests who booked them too. A list that stays
+        short is filled from all other listings by popularity.
         """
         returning = self._stay_counts().where(f"stays >= {min_stays}")
         related = (
-            co_bookings.most_co_booked(self.stays, _RELATED_PER_LISTING)
+            co_bookings.most_co_booked(self.stays, neighbours)
             .join(self._popularity, "listing_id")
             .selectExpr("listing_id", "other_id", f"{_VOTE} AS vote")
         )
@@ -73,11 +73,11 @@ class StayHistory:
         wanted = self._stay_counts().join(guests, "reviewer_id", "left_semi")
         visited = lookup(self.stays, stage_if_large(wanted, "guests"), ["reviewer_id"])
         in_the_way = lookup(visited, self._popularity, ["listing_id"]).where(
-            f"popularity <= stays + {n}"
+            f"popularity < stays + {n}"
         )
         places = (
             in_the_way.select("reviewer_id", "popularity")
-            .union(guests.selectExpr("reviewer_id", "0"))
+            .union(guests.selectExpr("reviewer_id", "-1"))
             .selectExpr("*", f"explode(sequence(0, {n})) AS step")
             .groupBy("reviewer_id", F.expr("popularity + step AS popularity"))
             .agg(F.expr("min(step) > 0 AS is_new"))

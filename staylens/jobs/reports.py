@@ -22,13 +22,15 @@ from staylens.sources.inputs import Inputs, Source
 
 _log = logging.getLogger(__name__)
 
+Report = Callable[[SparkSession, Source, str], DataFrame]
+
 _FINISHED = "_SUCCESS"
 _GUEST_REVIEWS = {"reviews": ["listing_id", "reviewer_id", "reviewer_name"]}
 _POLYGONS = {"boundaries": ["feature_pos", "neighbourhood", "geometry_json"]}
 _LOCATED = ["row_pos", "id", "latitude", "longitude"]
 
 # Every report with the columns that it reads of each table.
-REPORTS: dict[Callable[..., DataFrame], dict[str, list[str]]] = {
+REPORTS: dict[Report, dict[str, list[str]]] = {
     column_distinct_counts: {"listings": []},
     cities.city_count: {"listings": ["city"]},
     cities.city_names: {"listings": ["city"]},
@@ -81,32 +83,29 @@ def run_all_reports(
     if len(pending) > 1:
         inputs.parse_once("listings")
 
+    def finish(report: Report) -> DataFrame:
+        if report in pending:
+            _produce(report, inputs, folder)
+        written = sinks.read_text(spark, f"{folder}/{report.__name__}")
+        return written.selectExpr(f"'{report.__name__}' AS report", "count(*) AS rows_written")
+
     with ThreadPoolExecutor(at_once) as pool:
         # The later reports take longest, so they start first.
-        runs = [
-            pool.submit(inheritable_thread_target(spark)(_produce), report, inputs, folder)
-            for report in reversed(pending)
-        ]
-    for run in runs:
-        run.result()
-
-    counts = (
-        sinks.read_text(spark, f"{folder}/{report.__name__}", "first_field string").selectExpr(
-            f"'{report.__name__}' AS report", "count(*) AS rows_written"
-        )
-        for report in chosen
-    )
-    return reduce(DataFrame.union, counts)
+        runs = {
+            report: pool.submit(inheritable_thread_target(spark)(finish), report)
+            for report in reversed(chosen)
+        }
+    return reduce(DataFrame.union, (runs[report].result() for report in chosen))
 
 
-def _chosen(names: tuple[str, ...]) -> list[Callable[..., DataFrame]]:
+def _chosen(names: tuple[str, ...]) -> list[Report]:
     known = {report.__name__: report for report in REPORTS}
     if unknown := [name for name in names if name not in known]:
         raise InvalidArgumentError(f"no such report: {', '.join(unknown)}")
     return [report for name, report in known.items() if name in names or not names]
 
 
-def _produce(report: Callable[..., DataFrame], inputs: Inputs, folder: str) -> None:
+def _produce(report: Report, inputs: Inputs, folder: str) -> None:
     spark = inputs.spark
     target = f"{folder}/{report.__name__}"
     attempt = f"{folder}/_unfinished/{report.__name__}-{uuid.uuid4().hex[:12]}"

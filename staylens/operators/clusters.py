@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.errors import InvalidArgumentError
 from staylens.functions import sphere
 from staylens.operators.components import connected_components
 from staylens.operators.joins import lookup, pair_join, prefixed
@@ -94,6 +95,9 @@ def linked_groups(
 
 
 def _tight_cube(km: float) -> Column:
+    """A cube whose diagonal, even measured along the Earth's surface, is within ``km``."""
+    if not 0 < km <= 500:
+        raise InvalidArgumentError(f"the distance must be above 0 and at most 500 km, not {km}")
     return sphere.cube(0.999 * km / math.sqrt(3))
 
 

@@ -8,7 +8,7 @@ partitioned by the key, so hot keys are found and salted explicitly.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from staylens.plans.sizing import is_small, parallelism, source_bytes
@@ -28,7 +28,7 @@ def lookup(
     If both sides are large, a sample of the keys shows which are hot; their facts are dealt over
     several tasks, and their details repeated for each. ``how`` is inner, left, semi or anti.
     """
-    on = list(on)
+    on = _checked_key(facts, details, on)
     if is_small(details, growth):
         return facts.join(F.broadcast(details), on, how)
     if is_small(facts):
@@ -56,7 +56,7 @@ def pair_join(
     tiny by comparison, like a micro-batch. Otherwise the matches of each hot key are cut into a
     grid of blocks, so that no task produces more than its share of all matches.
     """
-    on = list(on)
+    on = _checked_key(left, right, on)
     left_growth, right_growth = growth
     if is_small(right, right_growth):
         return left.join(F.broadcast(right), on)
@@ -97,7 +97,16 @@ def prefixed(table: DataFrame, prefix: str = "other_", keep: Sequence[str] = ())
     return table.toDF(*(name if name in keep else prefix + name for name in table.columns))
 
 
-def _hot_keys(loads: DataFrame) -> list:
+def _checked_key(left: DataFrame, right: DataFrame, on: Sequence[str]) -> list[str]:
+    """Hot keys are recognised by their hash, which differs between types for equal values."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for name in on:
+        if left_types[name] != right_types[name]:
+            raise TypeError(f"the key {name} is both {left_types[name]} and {right_types[name]}")
+    return list(on)
+
+
+def _hot_keys(loads: DataFrame) -> list[tuple[Row, int]]:
     """The rows of ``loads`` with more than a fair share of all ``work``, and how many shares.
 
     There cannot be more of them than there are shares, which bounds what is collected.

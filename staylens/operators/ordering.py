@@ -1,11 +1,11 @@
 """Places in a sort order, for orders that are too long for one window partition."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import lookup
 from staylens.plans.sizing import parallelism
 from staylens.plans.staging import stage, stage_if_large
 
@@ -19,17 +19,18 @@ def sorted_slices(table: DataFrame, order: Sequence[str]) -> DataFrame:
     return sliced.repartitionById(parallelism(table.sparkSession), "slice")
 
 
-def number_rows(table: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in ascending order: within slices first, then slice after slice."""
-    place = f"row_number() OVER (PARTITION BY slice ORDER BY {', '.join(order)}) AS _place"
-    placed = stage(sorted_slices(table, order).selectExpr("*", place), "numbered")
-    offsets = (
-        placed.groupBy("slice")
-        .agg(F.expr("count(*) AS size"))
-        .selectExpr("slice", "sum(size) OVER (ORDER BY slice) - size AS _offset")
-    )
-    return lookup(placed, offsets, ["slice"]).selectExpr(
-        *table.columns, f"_offset + _place AS {name}"
+def number_rows(table: DataFrame, order: Sequence[str], name: str, weight: str = "1") -> DataFrame:
+    """Give every row the number of rows before it in a tie-free order, or their total ``weight``.
+
+    Rows are counted within slices, and only the total of each slice is collected.
+    """
+    running = f"sum({weight}) OVER (PARTITION BY slice ORDER BY {', '.join(order)}) AS _running"
+    placed = stage(sorted_slices(table, order).selectExpr("*", running), "numbered")
+    totals = dict(placed.groupBy("slice").max("_running").collect())
+    earlier = (totals.get(number, 0) for number in range(max(totals, default=0)))
+    offsets = ", ".join(f"{offset}L" for offset in accumulate(earlier, initial=0))
+    return placed.selectExpr(
+        *table.columns, f"array({offsets})[slice] + _running - {weight} AS {name}"
     )
 
 

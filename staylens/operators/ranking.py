@@ -9,7 +9,7 @@ from staylens.operators.joins import lookup
 from staylens.plans.staging import stage_if_large
 
 # Up to this rank, by default, Spark prunes each group in every task before the shuffle.
-_PRUNED_RANKS = 1000
+PRUNED_RANKS = 1000
 
 
 def top_rows(table: DataFrame, by: Sequence[str], order: str, limit: int) -> DataFrame:
@@ -17,7 +17,7 @@ def top_rows(table: DataFrame, by: Sequence[str], order: str, limit: int) -> Dat
 
     ``order`` is an SQL ordering such as ``"score DESC, id"`` and should leave no ties.
     """
-    if limit > _PRUNED_RANKS:
+    if limit > PRUNED_RANKS:
         by_task = table.withColumn("_task", F.spark_partition_id())
         table = _ranked(by_task, [*by, "_task"], order, limit).drop("_task", "rank")
     return _ranked(table, by, order, limit)

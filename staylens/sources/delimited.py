@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from staylens.errors import MalformedInputError
 from staylens.functions.parsing import quoted
 from staylens.operators.joins import lookup
+from staylens.operators.ordering import number_rows
 from staylens.plans.staging import stage, stage_if_large
 from staylens.sources import filesystem
 
@@ -31,7 +32,8 @@ class Delivery:
     """A set of tab-separated files, held as lines. Quotes and backslashes are plain characters.
 
     ``lines`` has ``line_id``, ``file_name`` and ``line_text``; ``headers`` has ``file_name``,
-    ``header_id`` and ``header_text``.
+    ``header_id`` and ``header_text``. If the ids start anew in every file, ``headers`` also has
+    ``file_lines``, the number of lines in the file.
     """
 
     def __init__(self, lines: DataFrame, headers: DataFrame):
@@ -41,11 +43,14 @@ class Delivery:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Delivery":
         """From a table of lines. The header of a file is its line of lowest ``line_id``."""
-        return cls(lines, stage_if_large(_first_lines(lines), "headers"))
+        headers = lines.groupBy("file_name").agg(
+            F.expr("min(line_id) AS header_id"), F.expr("min_by(line_text, line_id) AS header_text")
+        )
+        return cls(lines, stage_if_large(headers, "headers"))
 
     @classmethod
     def from_files(cls, spark: SparkSession, paths: list[str]) -> "Delivery":
-        """From text files, which are split over tasks and numbered in order of path and line."""
+        """From text files, read in blocks by many tasks. A ``line_id`` is a line number."""
         patterns = [filesystem.literal(path) for path in paths]
         text = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS file_name",
@@ -53,7 +58,6 @@ class Delivery:
             "monotonically_increasing_id() AS read_order",
             r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
         )
-        # The window sees one row per block of input, not one per line.
         blocks = stage(
             text.groupBy("file_name", "block_start")
             .agg(
@@ -62,19 +66,17 @@ class Delivery:
                 F.expr("min_by(line_text, read_order) AS opening_line"),
             )
             .selectExpr(
-                "file_name",
-                "block_start",
-                "first_read",
-                "opening_line",
-                "sum(lines) OVER (ORDER BY file_name, block_start) - lines AS lines_before",
+                "*",
+                "sum(lines) OVER (PARTITION BY file_name ORDER BY block_start) - lines AS earlier",
+                "sum(lines) OVER (PARTITION BY file_name) AS file_lines",
             ),
             "blocks",
         )
         lines = lookup(text, blocks.drop("opening_line"), ["file_name", "block_start"]).selectExpr(
-            "lines_before + read_order - first_read + 1 AS line_id", "file_name", "line_text"
+            "earlier + read_order - first_read + 1 AS line_id", "file_name", "line_text"
         )
         headers = blocks.where("block_start = 0").selectExpr(
-            "file_name", "lines_before + 1 AS header_id", "opening_line AS header_text"
+            "file_name", "1L AS header_id", "opening_line AS header_text", "file_lines"
         )
         return cls(lines, headers)
 
@@ -94,10 +96,10 @@ class Delivery:
 
     def require_well_formed(self) -> None:
         """Raise for the first line that has too few or too many fields."""
-        line = self.malformed().orderBy("line_id").first()
+        line = self.malformed().orderBy("line_id", "file_name").first()
         if line:
             raise MalformedInputError(
-                f"line {line.line_id} of the delivery, in {line.file_name}, is too {line.reason}"
+                f"line {line.line_id}, in {line.file_name}, is too {line.reason}"
             )
 
     def column_names(self) -> list[str]:
@@ -119,25 +121,26 @@ class Delivery:
     def records(self, columns: Iterable[str], position: str | None = None) -> DataFrame:
         """The data lines as text columns. A column that a file lacks is blank.
 
-        ``position`` names an extra column for the ``line_id``.
+        ``position`` names an extra column for the place of the line in the whole delivery.
         """
         columns = list(columns)
+        headers, place = self._headers, "line_id"
+        if position and "file_lines" in headers.columns:
+            headers = number_rows(headers, ["file_name"], "file_start", weight="file_lines")
+            place = "file_start + line_id"
         names = F.split("header_text", "\t")
-        headers = self._headers.withColumns(
-            {
-                f"place_{index}": F.array_position(names, name)
-                for index, name in enumerate(columns)
-            }
+        headers = headers.withColumns(
+            {f"field_{index}": F.array_position(names, name) for index, name in enumerate(columns)}
         )
         values = [
-            f"coalesce(get(fields, int(place_{index}) - 1), '') AS {quoted(name)}"
+            f"coalesce(get(fields, int(field_{index}) - 1), '') AS {quoted(name)}"
             for index, name in enumerate(_told_apart(columns))
         ]
         return (
             self._classify(headers)
             .where("kind = 'data'")
             .withColumn("fields", F.split("line_text", "\t"))
-            .selectExpr(*([f"line_id AS {position}"] if position else []), *values)
+            .selectExpr(*([f"{place} AS {position}"] if position else []), *values)
         )
 
     def _classify(self, headers: DataFrame) -> DataFrame:
@@ -150,12 +153,6 @@ def _field_count(line: str) -> str:
     return rf"octet_length({line}) - octet_length(replace({line}, '\t')) + 1"
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("file_name").agg(
-        F.expr("min(line_id) AS header_id"), F.expr("min_by(line_text, line_id) AS header_text")
-    )
-
-
 def _told_apart(names: list[str]) -> list[str]:
     """Spark takes ``City`` and ``city`` for one column, so the later gets an underscore."""
     taken: dict[str, str] = {}

@@ -43,8 +43,8 @@ def read_features(spark: SparkSession, paths: list[str]) -> DataFrame:
         features = spark.read.json(
             patterns, schema=f"features array<struct<{_FEATURE}>>", multiLine=True, mode="FAILFAST"
         ).selectExpr("_metadata.file_path AS file", "posexplode(features) AS (place, feature)")
-    return number_rows(features, ["file", "place"], "number").selectExpr(
-        "number - 1 AS feature_pos", "feature.properties.*", "feature.geometry AS geometry_json"
+    return number_rows(features, ["file", "place"], "feature_pos").selectExpr(
+        "feature_pos", "feature.properties.*", "feature.geometry AS geometry_json"
     )
 
 

@@ -27,6 +27,7 @@ def stream_listing_files(
     run = StreamRun(spark, source, output, inbox, files_per_batch, follow)
     totals = run.table("city_prices", "city")
     quarantine = run.table("quarantine")
+    mean = rounded_ratio("price_sum", "priced").alias("avg_booking_price")
 
     def apply_batch(files: DataFrame, version: int) -> None:
         delivery = Delivery.from_files(spark, [file.path for file in files.collect()])
@@ -37,8 +38,7 @@ def stream_listing_files(
             "if(price IS NULL, 0L, 1L) AS priced",
             "cast(price AS decimal(28,2)) AS price_sum",
         )
-        totals.add(rows, version)
+        totals.add(rows, version, mean)
 
     run.process(run.file_paths("listings_*"), apply_batch)
-    mean = rounded_ratio("price_sum", "priced").alias("avg_booking_price")
-    return sinks.with_doubles(totals.read().select("city", "listing_rows", mean))
+    return sinks.with_doubles(totals.read().drop("priced", "price_sum"))

@@ -1,12 +1,14 @@
 """Run a file stream so that every micro-batch takes effect exactly once."""
 
 import math
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.plans.sizing import is_small
 from staylens.plans.staging import scratch_path, scratch_scope
 from staylens.sources import filesystem
 from staylens.sources.inputs import Inputs, Source
@@ -15,6 +17,7 @@ from staylens.sources.versioned_table import VersionedTable
 MAX_FILES_PER_BATCH = 1000
 
 _REPLAY_BATCHES = 3
+_STARTING = threading.Lock()
 
 # State that is never evicted must not live on the executors' heaps.
 _STATE_ON_DISK = {
@@ -48,6 +51,9 @@ class StreamRun:
         self._inbox = inbox
         self._files_per_batch = files_per_batch
         self._follow = follow
+        self._settings = {
+            name: spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()
+        }
 
     def table(self, name: str, *key: str) -> VersionedTable:
         return VersionedTable(self._spark, f"{self._folder}/{name}", key)
@@ -90,7 +96,7 @@ class StreamRun:
         writer = stream.writeStream.foreachBatch(on_batch)
         if not self._follow:
             writer = writer.trigger(availableNow=True)
-        with _defaults(self._spark, _STATE_ON_DISK):
+        with _STARTING, _applied(self._spark, self._settings):
             query = writer.start(checkpointLocation=f"{self._folder}/checkpoint")
         try:
             query.awaitTermination()
@@ -105,18 +111,25 @@ class StreamRun:
             attempt = f"{inbox}-{uuid.uuid4().hex[:12]}"
             stored.write.option("maxRecordsPerFile", rows_per_file).parquet(attempt)
             filesystem.move(self._spark, attempt, inbox)
+        if is_small(stored):
+            # The state is never coalesced, and each of its partitions costs a commit per batch.
+            cores = self._spark.sparkContext.defaultParallelism
+            self._settings["spark.sql.shuffle.partitions"] = str(cores)
         files = len(filesystem.matching(self._spark, f"{inbox}/*.parquet"))
         return inbox, min(math.ceil(files / _REPLAY_BATCHES), MAX_FILES_PER_BATCH)
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the moment, those settings that the session leaves open."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A stream copies them when it starts."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from staylens.operators import joins
+from tests.sizes import treated_as_large
 from tests.tables import odd_tables, write_tables
 
 
@@ -38,13 +38,9 @@ def odd_folder(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make every table count as large: nothing is broadcast, and any busy key is salted."""
-    monkeypatch.setattr(joins, "_MIN_ROWS_PER_PIECE", 5)
-    monkeypatch.setattr(joins, "_SAMPLE_FRACTION", 1.0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark):
+    with treated_as_large(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

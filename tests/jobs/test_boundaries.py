@@ -74,10 +74,10 @@ def test_slivers_join_a_neighbour(spark, tmp_path):
     assert [area(row.geometry_json) for row in rows] == pytest.approx([1 + thin, 0], abs=1e-9)
 
 
-def test_after_a_repair_each_listing_is_in_just_its_old_feature(spark, sample_folder):
-    inputs = Inputs(spark, sample_folder)
+def test_after_a_repair_each_listing_is_in_just_its_old_feature(spark, any_folder):
+    inputs = Inputs(spark, any_folder)
     listings = inputs.located_listings()
-    rebuilt = PolygonIndex(repair_boundaries(spark, sample_folder, sliver_width_km=0))
+    rebuilt = PolygonIndex(repair_boundaries(spark, any_folder, sliver_width_km=0))
     original = PolygonIndex(inputs.boundaries())
     assert_same_rows(rebuilt.containing(listings), original.assign(listings))
 
@@ -96,6 +96,10 @@ def test_outlines_cover_unlabelled_neighbours_and_ignore_stray_labels(spark, tmp
         if number < 240:
             given = "Harbour" if number in (0, 3) else name.upper() if number < 20 else name
             labels.append({"id": number, "neighbourhood": given})
+    listings += [listing(None), listing(900, latitude="?"), listing(901), listing(1, latitude="5")]
+    labels += [{"id": odd, "neighbourhood": "Nowhere"} for odd in (None, 900, 900, 999)]
+    labels += [{"id": 901, "neighbourhood": blank} for blank in (None, " ")]
+    expected.append((901, "Old Town"))
     folder = write_tables(tmp_path, listings=listings, neighborhood_test=labels)
     outlines = infer_neighbourhood_outlines(spark, folder, f"{folder}/boundaries.parquet")
     assert_same_rows(outlines.select("neighbourhood"), [("Harbour",)] + [("Old Town",)] * 3)

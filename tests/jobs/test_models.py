@@ -167,3 +167,11 @@ def test_a_long_closure_is_blocked_unless_demand_or_the_minimum_stay_explains_it
     runs = blocked_night_detection(spark, folder).select("listing_id", "blocked", "income")
     expected = [(quiet, True, 0), (busy, False, 3000), (monthly, False, 3000), (brief, False, 400)]
     assert_same_rows(runs, expected)
+
+
+def test_every_taken_night_is_classified_once(spark, odd_folder):
+    taken = """SELECT id, count(*) FROM (
+        SELECT id FROM first_rows JOIN typed_calendar ON listing_id = id
+        WHERE date IS NOT NULL GROUP BY id, date HAVING NOT bool_or(available)) GROUP BY id"""
+    runs = blocked_night_detection(spark, odd_folder).where("blocked IS NOT NULL AND income >= 0")
+    assert_same_rows(runs.groupBy("listing_id").sum("nights"), exact_rows(odd_folder, taken))

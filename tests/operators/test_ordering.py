@@ -31,7 +31,7 @@ def test_rows_are_numbered_across_slices(spark):
         numbered = number_rows(spark.range(500).selectExpr("id * 7 % 500 AS v"), ["v"], "n")
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert_same_rows(numbered, [(value, value + 1) for value in range(500)])
+    assert_same_rows(numbered, [(value, value) for value in range(500)])
 
 
 def test_weighted_percentiles_equal_those_of_the_repeated_values(spark):

@@ -1,23 +1,49 @@
 """Every job that has an SQL definition returns what DuckDB makes of that definition."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from staylens.catalog import JOBS
 from staylens.definitions import sql_definition
 from tests.comparing import assert_matches_definition
+from tests.sizes import treated_as_large
 
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 
 
+def check(spark, name: str, folder: str) -> None:
+    result = JOBS[name](spark, folder)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert unwanted not in plan
+    assert_matches_definition(result, JOBS[name], folder)
+
+
+def check_selected(request, spark, folder: str) -> dict[str, Future]:
+    """Check the jobs of the selected tests side by side; alone, each leaves most cores idle."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in reversed(tests)]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, folder) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, sample_folder):
+    return check_selected(request, spark, sample_folder)
+
+
+@pytest.fixture(scope="module")
+def odd_checks(request, spark, odd_folder):
+    with treated_as_large(spark):
+        return check_selected(request, spark, odd_folder)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, sample_folder, name):
-    assert_matches_definition(JOBS[name](spark, sample_folder), JOBS[name], sample_folder)
+def test_on_sample_data(sample_checks, name):
+    sample_checks[name].result()
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_with_the_plans_for_large_tables(spark, odd_folder, as_if_large, name):
-    result = JOBS[name](spark, odd_folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan
-    assert_matches_definition(result, JOBS[name], odd_folder)
+def test_on_odd_rows_with_the_plans_for_large_tables(odd_checks, name):
+    odd_checks[name].result()

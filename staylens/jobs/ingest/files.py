@@ -118,9 +118,9 @@ def load_delivery(spark: SparkSession, source: Source, output: str | None = None
     sinks.require_new(spark, output)
     inputs = Inputs.of(spark, source)
     folder = output or scratch_path(spark, "delivery")
+    found = [(table, inputs.delivery(start), names) for table, (start, names) in _DELIVERED.items()]
     counts = []
-    for table, (prefix, columns) in _DELIVERED.items():
-        delivery = inputs.delivery(prefix)
+    for table, delivery, columns in found:
         records = typed_records(delivery, table, columns, keep_others=True)
         loaded = sinks.write_table(records, f"{folder}/{table}.parquet")
         set_aside = sinks.write_table(delivery.malformed(), f"{folder}/quarantine/table={table}")

@@ -8,8 +8,11 @@ A point is a struct of ``x`` (longitude) and ``y`` (latitude); an edge is a stru
 and ``b``.
 """
 
+import cmath
 import json
 import sys
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,8 +59,8 @@ def without_slivers(borders: DataFrame, width_km: float) -> DataFrame:
     A patch is a part of a feature or a gap between features. Its width is twice its area over its
     perimeter. A sliver that borders only gaps and other slivers stays as it is.
     """
-    sides = _linked_sides(borders)
-    rings = connected_components(sides.select("id", "next_id")).toDF("id", "ring")
+    sides = stage(_sides(borders).withColumn("id", F.monotonically_increasing_id()), "sides")
+    rings = connected_components(_successors(sides)).toDF("id", "ring")
     dx, dy = _span("path")
     squeeze = "cos(radians(path.a.y))"
     sides = stage(
@@ -87,9 +90,10 @@ def geometries(borders: DataFrame) -> DataFrame:
 
     A task holds the borders of one feature at a time, which is the size of the row it returns.
     """
-    sides = _linked_sides(borders).where("owner IS NOT NULL")
     return (
-        sides.selectExpr("owner", "id", "next_id", "path.a.x", "path.a.y")
+        _sides(borders)
+        .where("owner IS NOT NULL")
+        .selectExpr("owner", "path.a.x a_x", "path.a.y a_y", "path.b.x b_x", "path.b.y b_y")
         .groupBy("owner")
         .applyInArrow(_trace_feature, "feature_pos bigint, geometry_json string")
     )
@@ -115,22 +119,39 @@ def _along(point: str, edge: str) -> str:
 
 def _split_edges(ring_edges: DataFrame) -> DataFrame:
     """The distinct pieces left when edges are cut wherever another crosses or touches them."""
-    edges = (
+    edges = stage(
         ring_edges.where(f"hypot(east_lon - west_lon, east_lat - west_lat) > {_TOUCH}")
+        .select("west_lon", "west_lat", "east_lon", "east_lat")
+        .distinct()
         .selectExpr(
             "struct(struct(west_lon x, west_lat y) a, struct(east_lon x, east_lat y) b) AS edge",
             f"west_lon - {_TOUCH} AS min_lon",
             f"least(west_lat, east_lat) - {_TOUCH} AS min_lat",
             "east_lon AS max_lon",
             "greatest(west_lat, east_lat) AS max_lat",
-        )
+        ),
+        "edges",
+    )
+    ends = edges.selectExpr("edge", "explode(array(edge.a, edge.b)) AS cut")
+    return (
+        ends.union(_inner_cuts(edges))
+        .selectExpr("*", f"{_along('cut', 'edge')} AS along")
+        .selectExpr("cut", "lead(cut) OVER (PARTITION BY edge ORDER BY along, cut) AS next_cut")
+        .where("cut <> next_cut")
+        .selectExpr("struct(least(cut, next_cut) AS a, greatest(cut, next_cut) AS b) AS edge")
         .distinct()
     )
-    # In a fixed order, a pair gives both its edges the very same crossing point.
+
+
+def _inner_cuts(edges: DataFrame) -> DataFrame:
+    """Every ``edge`` with each ``cut``, a point between its ends where another edge meets it."""
+    # How far each end of the edges s and t lies beside the other edge.
     ends = {"sa": ("s.a", "t"), "sb": ("s.b", "t"), "ta": ("t.a", "s"), "tb": ("t.b", "s")}
     pairs = (
-        BoxGrid(stage(edges, "edges"))
+        BoxGrid(edges)
         .touching_pairs()
+        .where("edge <> other_edge")
+        # In a fixed order, a pair gives both its edges the very same crossing point.
         .selectExpr("least(edge, other_edge) AS s", "greatest(edge, other_edge) AS t")
         .selectExpr("*", *(f"{_beside(*end)} AS {name}" for name, end in ends.items()))
     )
@@ -140,21 +161,14 @@ def _split_edges(ring_edges: DataFrame) -> DataFrame:
         f"round(s.a.{axis} + (s.b.{axis} - s.a.{axis}) * sa / (sa - sb), 11) AS {axis}"
         for axis in "xy"
     )
-    # An edge touches itself at both ends, which makes them its first and last cut.
     touches = ", ".join(
-        f"{edge}, if(abs({name}) <= {_TOUCH}"
-        f" AND {_along(point, edge)} BETWEEN 0 AND 1, {point}, NULL)"
+        f"{edge}, if(abs({name}) <= {_TOUCH}, {point}, NULL)"
         for name, (point, edge) in ends.items()
     )
-    following = f"lead(cut) OVER (PARTITION BY edge ORDER BY {_along('cut', 'edge')}, cut)"
     return (
         pairs.selectExpr("*", f"if({crosses}, struct({crossing}), NULL) AS crossing")
         .selectExpr(f"stack(6, s, crossing, t, crossing, {touches}) AS (edge, cut)")
-        .where("cut IS NOT NULL")
-        .selectExpr("cut", f"{following} AS next_cut")
-        .where("cut <> next_cut")
-        .selectExpr("struct(least(cut, next_cut) AS a, greatest(cut, next_cut) AS b) AS edge")
-        .distinct()
+        .where(f"cut <> edge.a AND cut <> edge.b AND {_along('cut', 'edge')} BETWEEN 0 AND 1")
     )
 
 
@@ -169,40 +183,29 @@ def _borders(sides: DataFrame) -> DataFrame:
     )
 
 
-def _linked_sides(borders: DataFrame) -> DataFrame:
-    """Both sides of every border as a ``path`` with its owner on the left, and the next path.
-
-    Where an owner has several ways on, the sharpest left turn stays with the same patch.
-    """
+def _sides(borders: DataFrame) -> DataFrame:
+    """Both sides of every border, each as a ``path`` that has its ``owner`` on the left."""
     both = "stack(2, 1, on_left, edge, -1, on_right, struct(edge.b a, edge.a b))"
-    sides = stage(
-        borders.selectExpr("edge", f"{both} AS (side, owner, path)").selectExpr(
-            "*", "monotonically_increasing_id() AS id"
-        ),
-        "sides",
-    )
+    return borders.selectExpr("edge", f"{both} AS (side, owner, path)")
+
+
+def _successors(sides: DataFrame) -> DataFrame:
+    """Each side's ``id`` and the next around its patch, which is the sharpest left turn."""
     (dx, dy), (next_dx, next_dy) = _span("path"), _span("next_path")
     turn = f"atan2({dx} * {next_dy} - {dy} * {next_dx}, {dx} * {next_dx} + {dy} * {next_dy})"
-    goes_on = F.expr("owner <=> next_owner AND path.b = next_path.a")
+    goes_on = "path.b.x = next_path.a.x AND path.b.y = next_path.a.y AND owner <=> next_owner"
     return (
-        sides.join(prefixed(sides.select("id", "owner", "path"), "next_"), goes_on)
-        .groupBy(sides.columns)
+        sides.join(prefixed(sides, "next_"), F.expr(goes_on))
+        .groupBy("id")
         .agg(F.expr(f"max_by(next_id, {turn}) AS next_id"))
     )
 
 
 def _trace_feature(paths: pa.Table) -> pa.Table:
-    paths = paths.sort_by([("x", "ascending"), ("y", "ascending")])
-    points = np.column_stack([paths["x"].to_numpy(), paths["y"].to_numpy()])
-    row_of = {path: row for row, path in enumerate(paths["id"].to_pylist())}
-    following = {row: row_of.get(path) for row, path in enumerate(paths["next_id"].to_pylist())}
-    rings = []
-    for start in range(len(points)):
-        rows = [start]
-        while rows[-1] in following:
-            rows.append(following.pop(rows[-1]))
-        if len(rows) > 3 and rows[-1] == start:
-            rings.append(points[rows])
+    starts, ends = (
+        (paths[f"{end}_x"].to_numpy() + 1j * paths[f"{end}_y"].to_numpy()).tolist() for end in "ab"
+    )
+    rings = list(_rings(starts, ends))
 
     # Outlines run anticlockwise. A hole belongs to the smallest outline around it.
     polygons = [[ring] for ring in sorted(rings, key=_area) if _area(ring) > 0]
@@ -215,6 +218,26 @@ def _trace_feature(paths: pa.Table) -> pa.Table:
     return pa.table({"feature_pos": paths["owner"][:1], "geometry_json": [geometry]})
 
 
+def _rings(starts: list[complex], ends: list[complex]) -> Iterator[np.ndarray]:
+    """Follow paths by the sharpest left turn, closing a ring whenever a point comes up again."""
+    ways = defaultdict(list)
+    for start, end in zip(starts, ends):
+        ways[start].append(end)
+    for first in sorted(ways, key=lambda point: (point.real, point.imag)):
+        trail = {first: None}
+        here, heading = first, 1
+        while ways[here]:
+            there = max(ways[here], key=lambda point: cmath.phase((point - here) / heading))
+            ways[here].remove(there)
+            here, heading = there, there - here
+            if here in trail:
+                ring = [here]
+                while here in trail:
+                    ring.append(trail.popitem()[0])
+                yield np.array([(point.real, point.imag) for point in reversed(ring)])
+            trail[here] = None
+
+
 def _area(ring: np.ndarray) -> float:
     x, y = (ring - ring[0]).T
     return float(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2

@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""A Spark session for the command line. The jobs themselves need no particular settings."""
 
 from collections.abc import Mapping
 

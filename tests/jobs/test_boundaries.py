@@ -7,7 +7,7 @@ from staylens.jobs.models.outlines import infer_neighbourhood_outlines
 from staylens.jobs.neighbourhoods.assignment import assign_neighbourhoods
 from staylens.jobs.neighbourhoods.export import neighbourhood_map_export
 from staylens.jobs.neighbourhoods.profiles import neighbourhood_amenities
-from staylens.jobs.neighbourhoods.repair import repair_boundaries
+from staylens.jobs.neighbourhoods.repair import repair_boundaries, repaired_boundaries
 from staylens.operators.polygons import PolygonIndex
 from staylens.sources.inputs import Inputs
 from tests.comparing import assert_matches_definition, assert_same_rows
@@ -82,6 +82,23 @@ def test_after_a_repair_each_listing_is_in_just_its_old_feature(spark, any_folde
     assert_same_rows(rebuilt.containing(listings), original.assign(listings))
 
 
+def test_a_repair_copes_with_shared_corners_and_collinear_edges(spark):
+    rng = random.Random(11)
+    rings = [
+        [[10 * (number % 8) + rng.randrange(5), rng.randrange(5)] for _ in range(rng.randint(3, 5))]
+        for number in range(48)
+    ]
+    boundaries = spark.createDataFrame(
+        enumerate(map(polygon, rings)), "feature_pos bigint, geometry_json string"
+    )
+    probes = spark.createDataFrame(
+        [(number, rng.uniform(0, 4), rng.uniform(0, 74)) for number in range(8000)],
+        "id bigint, latitude double, longitude double",
+    )
+    rebuilt = PolygonIndex(repaired_boundaries(boundaries))
+    assert_same_rows(rebuilt.containing(probes), PolygonIndex(boundaries).assign(probes))
+
+
 def test_outlines_cover_unlabelled_neighbours_and_ignore_stray_labels(spark, tmp_path):
     rng = random.Random(9)
     districts = [("Old Town", 10, 20), ("Harbour", 10, 20.02), ("Old Town", -16, 180)]

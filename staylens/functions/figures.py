@@ -12,6 +12,9 @@ from staylens.errors import InvalidArgumentError
 REVIEW_RATE = 0.7
 NIGHTS_PER_STAY = 3.0
 
+# A distinct-count sketch with 2^14 registers has a standard error below 1 percent.
+SKETCH_BITS = 14
+
 POSITIVE_PRICE = "if(price > 0, price, NULL)"
 
 

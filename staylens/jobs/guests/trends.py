@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.figures import SKETCH_BITS
 from staylens.operators.joins import lookup
 from staylens.plans.staging import scratch_path, stage_if_large
 from staylens.sources import sinks
 from staylens.sources.inputs import Inputs, Source
 
-# A sketch with 2^14 registers has a standard error below 1 percent.
-_SKETCH_BITS = 14
-
 
 def booking_trend(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per city and month: bookings, first-time guests, the running total and the year before."""
@@ -49,7 +47,7 @@ def guest_sketches(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     return (
         _dated_bookings(listings, reviews.where("reviewer_id IS NOT NULL"))
         .groupBy("city", F.expr("year(date) AS review_year"))
-        .agg(F.expr(f"hll_sketch_agg(reviewer_id, {_SKETCH_BITS}) AS sketch"))
+        .agg(F.expr(f"hll_sketch_agg(reviewer_id, {SKETCH_BITS}) AS sketch"))
     )
 
 

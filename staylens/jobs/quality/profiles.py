@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions import parsing
+from staylens.functions.figures import SKETCH_BITS
 from staylens.sources import schemas, sinks
 from staylens.sources.inputs import Inputs, Source
 
@@ -21,9 +22,6 @@ NUMERIC_COLUMNS = (
     "minimum_nights",
 )
 
-# A sketch with 2^14 registers has a standard error below 1 percent.
-SKETCH_BITS = 14
-
 _TEXT_CLEANERS = {"city": parsing.trimmed, "price": parsing.bare_amount}
 
 

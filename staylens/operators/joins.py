@@ -17,6 +17,8 @@ _SAMPLE_FRACTION = 0.02
 _PIECES_PER_TASK = 4
 _MIN_ROWS_PER_PIECE = 50_000
 _LOPSIDED = 100
+# Shuffling and sorting a row costs about as much as testing this many matches.
+_MATCHES_PER_ROW = 32
 
 
 def lookup(
@@ -55,6 +57,8 @@ def pair_join(
     ``right`` is broadcast if it passes the size check, and so is a ``left`` that passes it and is
     tiny by comparison, like a micro-batch. Otherwise the matches of each hot key are cut into a
     grid of blocks, so that no task produces more than its share of all matches.
+
+    Keys should be neither floats nor constants: Spark rewrites those and then shuffles again.
     """
     on = _checked_key(left, right, on)
     left_growth, right_growth = growth
@@ -69,7 +73,7 @@ def pair_join(
     loads = (
         sides.groupBy("_key")
         .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
-        .selectExpr("*", "double(lefts) * rights + lefts + rights AS work")
+        .selectExpr("*", f"double(lefts) * rights + {_MATCHES_PER_ROW} * (lefts + rights) AS work")
     )
     left_pieces, right_pieces = {}, {}
     for row, blocks in _hot_keys(loads):

@@ -56,7 +56,11 @@ def within_distance(
     # The straight line through the Earth settles all but borderline pairs without trigonometry.
     squares = " + ".join(f"(_{axis} - other__{axis}) * (_{axis} - other__{axis})" for axis in _AXES)
     distance = sphere.haversine_sql("latitude", "longitude", "other_latitude", "other_longitude")
-    cube = [*same, "_side", *(f"_cube_{axis}" for axis in _AXES)]
+    cube = [*same, *(f"_cube_{axis}" for axis in _AXES)]
+    if len(sides) > 1:
+        level = F.expr("int(rint(log2(_side)))")
+        visits, homes = visits.withColumn("_level", level), homes.withColumn("_level", level)
+        cube.append("_level")
     return (
         pair_join(visits, homes, cube, growth=(_MOST_CUBES_VISITED, len(sides)))
         .where(

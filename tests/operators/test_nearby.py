@@ -79,3 +79,10 @@ def test_density_clusters(spark):
         for point in positions
     ]
     assert_same_rows(density_clusters(as_points(spark, positions), 0.12, 6), expected)
+
+
+@pytest.mark.parametrize("km", [0.4, "km"])
+def test_each_side_of_a_large_join_is_shuffled_once(spark, as_if_large, km):
+    points = as_points(spark, make_positions(100))
+    pairs = within_distance(points.selectExpr("*", "double(id) AS km"), points, km)
+    assert pairs._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2

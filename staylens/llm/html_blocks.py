@@ -213,6 +213,8 @@ def _marks_inside(tag: str, attributes: str, marks: int) -> int:
                     words = {word.lower() for word in _NAME_WORD.findall(label)}
                     names |= set() if words & _LAYOUT_WORDS else words
 
+    if tag in _UNSEEN:
+        marks |= _HIDDEN
     if tag in _HEADINGS:
         marks |= _HEADING
     if tag == "main":

@@ -80,7 +80,7 @@ class DirectCodes:
             chunks = values.astype(np.uint8) & (1 << width) - 1
             values = rest.compress(goes_on)
             levels.append(Level.of(width, chunks, goes_on if len(values) else goes_on[:0]))
-        return cls(len(ids), symbols.astype("<u4"), levels)
+        return cls(len(ids), symbols.astype("<u2" if len(counts) <= 1 << 16 else "<u4"), levels)
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """The ids at any places, each found by itself."""
@@ -101,19 +101,20 @@ class DirectCodes:
             else:
                 places = level.rank(places[going])
             values[unfinished] |= following.chunks_at(places).astype(np.uint32) << shift
-        return self.symbols[values]
+        return self.symbols.take(values).astype("<u4")
 
     def sections(self) -> Iterator[np.ndarray]:
         """The arrays to store, in the order in which ``from_sections`` takes them."""
-        yield np.array([self.length, *(level.width for level in self.levels)], "<u8")
+        widths = [level.width for level in self.levels]
+        yield np.array([self.length, self.symbols.itemsize, *widths], "<u8")
         yield self.symbols
         for level in self.levels:
             yield from (level.chunks, level.bitmap, level.directory)
 
     @classmethod
     def from_sections(cls, sections: Iterator[np.ndarray]) -> "DirectCodes":
-        length, *widths = next(sections).view("<u8").tolist()
-        symbols = next(sections).view("<u4")
+        length, symbol_bytes, *widths = next(sections).view("<u8").tolist()
+        symbols = next(sections).view(f"<u{symbol_bytes}")
         levels = [
             Level(width, next(sections), next(sections).view("<u8"), next(sections).view("<u4"))
             for width in widths

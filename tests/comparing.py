@@ -9,16 +9,13 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from staylens.definitions import sql_definition, with_shared_views
-from staylens.sources.schemas import TABLES
 
 
 def open_tables(folder: str | Path):
-    """A DuckDB connection with a view for every input table in the folder."""
+    """A DuckDB connection with a view for every table in the folder."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(folder) / f"{table}.parquet"
-        if path.exists():
-            connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection
 
 

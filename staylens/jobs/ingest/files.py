@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylens.plans.staging import scratch_path
 from staylens.sources import schemas, sinks
@@ -59,21 +58,6 @@ def typed_records(
     )
 
 
-def line_counts(delivery: Delivery) -> DataFrame:
-    """Per file, how many lines of each kind follow the header."""
-    return (
-        delivery.classified()
-        .groupBy("file_name", "header_fields")
-        .agg(
-            F.expr("count_if(kind = 'data') AS data_lines"),
-            F.expr("count_if(kind = 'header_repeat') AS header_repeats"),
-            F.expr("count_if(kind = 'empty') AS empty_lines"),
-            F.expr("count_if(kind = 'short') AS short_lines"),
-            F.expr("count_if(kind = 'long') AS long_lines"),
-        )
-    )
-
-
 def scan_listings(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the listings_ files, whose headers differ, into one typed table."""
     return _scan(Inputs.of(spark, source), "listings", output)
@@ -107,13 +91,14 @@ def file_load_audit(
         delivery.require_well_formed()
     if output:
         sinks.write_table(delivery.malformed(), f"{output}/quarantine")
-    return sinks.publish_table(line_counts(delivery), output and f"{output}/audit")
+    return sinks.publish_table(delivery.line_counts(), output and f"{output}/audit")
 
 
 def load_delivery(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load all four kinds of files into one folder that the reports can run on.
 
-    Returns the rows loaded and the lines set aside for each table, as they were written.
+    The tables hold the delivered columns as the delivered text, so every report gives the same
+    answer there as on the files. Returns the rows loaded and the lines set aside for each table.
     """
     sinks.require_new(spark, output)
     inputs = Inputs.of(spark, source)
@@ -121,7 +106,8 @@ def load_delivery(spark: SparkSession, source: Source, output: str | None = None
     found = [(table, inputs.delivery(start), names) for table, (start, names) in _DELIVERED.items()]
     counts = []
     for table, delivery, columns in found:
-        records = typed_records(delivery, table, columns, keep_others=True)
+        position = "row_pos" if table == "listings" else None
+        records = delivery.records(delivery.column_names() or columns, position)
         loaded = sinks.write_table(records, f"{folder}/{table}.parquet")
         set_aside = sinks.write_table(delivery.malformed(), f"{folder}/quarantine/table={table}")
         counts.append(

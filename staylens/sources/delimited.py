@@ -7,6 +7,7 @@ line is joined to the header of its file.
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +20,11 @@ from staylens.sources import filesystem
 
 MAX_COLUMNS = 2000
 
+_BROADCAST_HEADER_BYTES = 256 << 20
+_IS_MALFORMED = "kind IN ('short', 'long')"
 _LINE_KIND = """CASE
-    WHEN line_id = header_id THEN 'header'
     WHEN line_text = '' THEN 'empty'
-    WHEN line_text = header_text THEN 'header_repeat'
+    WHEN line_text = header_text THEN 'header'
     WHEN line_fields < header_fields THEN 'short'
     WHEN line_fields > header_fields THEN 'long'
     ELSE 'data' END"""
@@ -31,66 +33,44 @@ _LINE_KIND = """CASE
 class Delivery:
     """A set of tab-separated files, held as lines. Quotes and backslashes are plain characters.
 
-    ``lines`` has ``line_id``, ``file_name`` and ``line_text``; ``headers`` has ``file_name``,
-    ``header_id`` and ``header_text``. If the ids start anew in every file, ``headers`` also has
-    ``file_lines``, the number of lines in the file.
+    ``lines`` has ``line_id``, ``file_name`` and ``line_text``; ``headers`` has ``file_name`` and
+    ``header_text``.
     """
 
     def __init__(self, lines: DataFrame, headers: DataFrame):
         self._lines = lines
         self._headers = headers
 
-    @classmethod
-    def from_lines(cls, lines: DataFrame) -> "Delivery":
+    @staticmethod
+    def from_lines(lines: DataFrame) -> "Delivery":
         """From a table of lines. The header of a file is its line of lowest ``line_id``."""
-        headers = lines.groupBy("file_name").agg(
-            F.expr("min(line_id) AS header_id"), F.expr("min_by(line_text, line_id) AS header_text")
-        )
-        return cls(lines, stage_if_large(headers, "headers"))
+        headers = lines.groupBy("file_name").agg(F.expr("min_by(line_text, line_id) header_text"))
+        return Delivery(lines, stage_if_large(headers, "headers"))
 
-    @classmethod
-    def from_files(cls, spark: SparkSession, paths: list[str]) -> "Delivery":
-        """From text files, read in blocks by many tasks. A ``line_id`` is a line number."""
-        patterns = [filesystem.literal(path) for path in paths]
-        text = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block_start",
-            "monotonically_increasing_id() AS read_order",
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-        )
-        blocks = stage(
-            text.groupBy("file_name", "block_start")
+    @staticmethod
+    def from_files(spark: SparkSession, paths: list[str]) -> "Delivery":
+        """From text files, which many tasks read in one pass however Spark splits them."""
+        return _FileDelivery(spark, paths)
+
+    def line_counts(self) -> DataFrame:
+        """Per file, how many lines of each kind follow the header."""
+        return (
+            self._classified(self._lines, self._headers)
+            .groupBy("file_name", "header_fields")
             .agg(
-                F.expr("min(read_order) AS first_read"),
-                F.expr("count(*) AS lines"),
-                F.expr("min_by(line_text, read_order) AS opening_line"),
+                F.expr("count_if(kind = 'data') AS data_lines"),
+                F.expr("count_if(kind = 'header') - int(any(header_text <> '')) AS header_repeats"),
+                F.expr("count_if(kind = 'empty') - int(any(header_text = '')) AS empty_lines"),
+                F.expr("count_if(kind = 'short') AS short_lines"),
+                F.expr("count_if(kind = 'long') AS long_lines"),
             )
-            .selectExpr(
-                "*",
-                "sum(lines) OVER (PARTITION BY file_name ORDER BY block_start) - lines AS earlier",
-                "sum(lines) OVER (PARTITION BY file_name) AS file_lines",
-            ),
-            "blocks",
-        )
-        lines = lookup(text, blocks.drop("opening_line"), ["file_name", "block_start"]).selectExpr(
-            "earlier + read_order - first_read + 1 AS line_id", "file_name", "line_text"
-        )
-        headers = blocks.where("block_start = 0").selectExpr(
-            "file_name", "1L AS header_id", "opening_line AS header_text", "file_lines"
-        )
-        return cls(lines, headers)
-
-    def classified(self) -> DataFrame:
-        """Every line with its ``kind``: header, empty, header_repeat, short, long or data."""
-        return self._classify(self._headers).select(
-            "line_id", "file_name", "line_text", "header_fields", "kind"
         )
 
     def malformed(self) -> DataFrame:
         """The lines with too few or too many fields, unchanged, and the ``reason``."""
         return (
-            self.classified()
-            .where("kind IN ('short', 'long')")
+            self._classified(self._numbered(_IS_MALFORMED, by_file=True), self._headers)
+            .where(_IS_MALFORMED)
             .selectExpr("file_name", "line_id", "kind AS reason", "line_text")
         )
 
@@ -121,32 +101,103 @@ class Delivery:
     def records(self, columns: Iterable[str], position: str | None = None) -> DataFrame:
         """The data lines as text columns. A column that a file lacks is blank.
 
-        ``position`` names an extra column for the place of the line in the whole delivery.
+        ``position`` names an extra column for the place of the line in the whole delivery, unless
+        it is among the ``columns``.
         """
         columns = list(columns)
-        headers, place = self._headers, "line_id"
-        if position and "file_lines" in headers.columns:
-            headers = number_rows(headers, ["file_name"], "file_start", weight="file_lines")
-            place = "file_start + line_id"
+        lines, values = self._lines, []
+        if position and position not in columns:
+            lines = self._numbered("kind = 'data'", by_file=False)
+            values.append(f"line_id AS {position}")
         names = F.split("header_text", "\t")
-        headers = headers.withColumns(
+        headers = self._headers.withColumns(
             {f"field_{index}": F.array_position(names, name) for index, name in enumerate(columns)}
         )
-        values = [
+        values += [
             f"coalesce(get(fields, int(field_{index}) - 1), '') AS {quoted(name)}"
             for index, name in enumerate(_told_apart(columns))
         ]
         return (
-            self._classify(headers)
+            self._classified(lines, headers)
             .where("kind = 'data'")
             .withColumn("fields", F.split("line_text", "\t"))
-            .selectExpr(*([f"{place} AS {position}"] if position else []), *values)
+            .selectExpr(*values)
         )
 
-    def _classify(self, headers: DataFrame) -> DataFrame:
-        lines = self._lines.selectExpr("*", f"{_field_count('line_text')} AS line_fields")
+    def _classified(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+        lines = lines.selectExpr("*", f"{_field_count('line_text')} AS line_fields")
         headers = headers.selectExpr("*", f"{_field_count('header_text')} AS header_fields")
-        return lookup(lines, headers, ["file_name"]).selectExpr("*", f"{_LINE_KIND} AS kind")
+        return self._with_headers(lines, headers).selectExpr("*", f"{_LINE_KIND} AS kind")
+
+    def _with_headers(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+        return lookup(lines, headers, ["file_name"])
+
+    def _numbered(self, wanted: str, by_file: bool) -> DataFrame:
+        """At least the ``wanted`` lines, each with its ``line_id``."""
+        return self._lines
+
+
+class _FileDelivery(Delivery):
+    """Headers come from the first line of each file, and lines are numbered only on demand."""
+
+    def __init__(self, spark: SparkSession, paths: list[str]):
+        patterns = [filesystem.literal(path) for path in paths]
+        text = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True)
+        files = text.inputFiles()
+        openings = pa.table(
+            [files, filesystem.first_lines(spark, files)],
+            schema=pa.schema({"path": pa.string(), "line": pa.binary()}),
+        )
+        self._has_few_files = openings.nbytes <= _BROADCAST_HEADER_BYTES
+        super().__init__(
+            text.selectExpr(
+                _file_name("_metadata.file_path"),
+                "_metadata.file_block_start AS block_start",
+                f"{_without_return('value')} AS line_text",
+            ),
+            spark.createDataFrame(openings).selectExpr(
+                _file_name("path"), f"{_without_return('string(line)')} AS header_text"
+            ),
+        )
+
+    def _with_headers(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+        if self._has_few_files:
+            return lines.join(F.broadcast(headers), "file_name")
+        return super()._with_headers(lines, headers)
+
+    def _numbered(self, wanted: str, by_file: bool) -> DataFrame:
+        """Number lines from 1, in each file or through all.
+
+        Spark may split the files differently in every scan, so the order of one scan is stored.
+        """
+        scanned = self._lines.withColumn("read_order", F.monotonically_increasing_id())
+        block = ["file_name", "block_start"]
+        stored = stage(
+            self._classified(scanned, self._headers).selectExpr(
+                *block, "read_order", f"if({wanted}, line_text, NULL) AS line_text"
+            ),
+            "lines",
+        )
+        blocks = stored.groupBy(block).agg(
+            F.expr("min(read_order) AS first_read"), F.expr("count(*) AS lines")
+        )
+        if by_file:
+            running = "sum(lines) OVER (PARTITION BY file_name ORDER BY block_start)"
+            blocks = stage_if_large(blocks.selectExpr("*", f"{running} - lines earlier"), "blocks")
+        else:
+            blocks = number_rows(blocks, block, "earlier", weight="lines")
+        return lookup(stored.where("line_text IS NOT NULL"), blocks, block).selectExpr(
+            "earlier + read_order - first_read + 1 AS line_id", "file_name", "line_text"
+        )
+
+
+def _file_name(path: str) -> str:
+    """Spark writes a path that has no host sometimes with one slash and sometimes with three."""
+    return f"replace({path}, ':///', ':/') AS file_name"
+
+
+def _without_return(line: str) -> str:
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
 
 
 def _field_count(line: str) -> str:

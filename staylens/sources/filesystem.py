@@ -2,15 +2,57 @@
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_FILES_AT_ONCE = 16
+_FIRST_READ_BYTES = 8192
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A name that changes with the paths, their sizes or their times of last change."""
+    facts = []
+    for path in paths:
+        system, location = _locate(spark, path)
+        changed_at = system.getFileStatus(location).getModificationTime()
+        facts.append((path, system.getContentSummary(location).getLength(), changed_at))
+    return uuid.uuid5(uuid.NAMESPACE_URL, repr(facts)).hex
+
+
+def first_lines(spark: SparkSession, uris: list[str]) -> list[bytes]:
+    """The first line of each file, as Spark's text reader gives it. Little more is read."""
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    uri, path = getattr(jvm, "java.net.URI"), getattr(jvm, "org.apache.hadoop.fs.Path")
+    text = getattr(jvm, "org.apache.hadoop.io.Text")
+    line_reader = getattr(jvm, "org.apache.hadoop.util.LineReader")
+    codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
+
+    def first_line(name: str) -> bytes:
+        location, line = path(uri(name)), text()
+        stream = location.getFileSystem(settings).open(location)
+        try:
+            if codec := codecs.getCodec(location):
+                stream = codec.createInputStream(stream)
+            line_reader(stream, _FIRST_READ_BYTES, b"\n").readLine(line)
+        finally:
+            stream.close()
+        return bytes(line.copyBytes()).removeprefix("\ufeff".encode())
+
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        return list(pool.map(first_line, uris))
+
+
 def literal(path: str) -> str:
     """The glob that matches only this path. Spark's readers take every path as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))

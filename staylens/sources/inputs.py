@@ -62,7 +62,7 @@ class Inputs:
 
     def parse_once(self, table: str) -> None:
         """Keep a table that came as text in columnar form, ahead of many jobs that read it."""
-        if self._locate(table)[0].endswith(_TEXT_SUFFIXES):
+        if self.locate(table)[0].endswith(_TEXT_SUFFIXES):
             self._opened[table] = stage(self.raw(table), table)
 
     def typed(self, table: str, *columns: str) -> DataFrame:
@@ -87,6 +87,15 @@ class Inputs:
             raw = raw.where(f"date = '{day.isoformat()}'")
         return schemas.typed(raw, "calendar", *columns)
 
+    def booked_calendar(self) -> DataFrame:
+        """``listing_id`` and ``available`` of the booked calendar rows, picked out by the scan."""
+        columns = ("listing_id", "available")
+        raw = self.raw("calendar")
+        schemas.require_columns(raw, "calendar", columns)
+        is_text = dict(raw.dtypes)["available"] == "string"
+        booked = raw.where("available = 'f'" if is_text else "NOT boolean(available)")
+        return schemas.typed(booked, "calendar", "listing_id").withColumn("available", F.lit(False))
+
     def boundaries(self) -> DataFrame:
         """``feature_pos``, ``neighbourhood`` and ``geometry_json`` of every feature."""
         return self.typed("boundaries", "feature_pos", "neighbourhood", "geometry_json")
@@ -96,7 +105,7 @@ class Inputs:
 
         They come from the ``file_lines`` table if there is one, else from the folder itself.
         """
-        if self._locate("file_lines"):
+        if self.locate("file_lines"):
             lines = self.typed("file_lines", "line_id", "file_name", "line_text")
             return Delivery.from_lines(lines.where(F.col("file_name").startswith(prefix)))
         files = [path for path in self._listed(f"{prefix}*") if path.endswith(_TEXT_SUFFIXES)]
@@ -104,8 +113,31 @@ class Inputs:
             raise MissingInputError(f"no file_lines table or {prefix}*.tsv in {self.folder}")
         return Delivery.from_files(self.spark, files)
 
+    def locate(self, table: str) -> list[str]:
+        """The files or folders that hold a table; none if it is absent."""
+        suffixes = _GEOJSON_SUFFIXES if table == "boundaries" else _TEXT_SUFFIXES
+        if given := self._paths.get(table):
+            inside = filesystem.matching(self.spark, f"{given}/*{{{','.join(suffixes)}}}")
+            return inside or filesystem.matching(self.spark, given)
+        if stored := self._listed(f"{table}.parquet"):
+            return stored
+        stem = f"{{{table},{_OTHER_NAMES[table]}}}" if table in _OTHER_NAMES else table
+        other_tables = tuple(name for name in schemas.TABLES if name != table)
+        return [
+            path
+            for path in self._listed(f"{stem}[._]*")
+            if path.endswith(suffixes) and not os.path.basename(path).startswith(other_tables)
+        ]
+
+    def parquet_folder(self, table: str) -> str | None:
+        """The folder of Parquet files that is exactly this table, if there is one."""
+        paths = self.locate(table)
+        if len(paths) != 1 or self._sample != 1 or paths[0].endswith(_TEXT_SUFFIXES):
+            return None
+        return paths[0] if filesystem.is_folder(self.spark, paths[0]) else None
+
     def _open(self, table: str) -> DataFrame:
-        paths = self._locate(table)
+        paths = self.locate(table)
         if not paths:
             place = self._paths.get(table) or self.folder or "the given paths"
             raise MissingInputError(f"no {table} table or file in {place}")
@@ -120,21 +152,6 @@ class Inputs:
             return delivery.records(names, position="row_pos" if numbered else None)
         return self.spark.read.parquet(*map(filesystem.literal, paths))
 
-    def _locate(self, table: str) -> list[str]:
-        suffixes = _GEOJSON_SUFFIXES if table == "boundaries" else _TEXT_SUFFIXES
-        if given := self._paths.get(table):
-            inside = filesystem.matching(self.spark, f"{given}/*{{{','.join(suffixes)}}}")
-            return inside or filesystem.matching(self.spark, given)
-        if stored := self._listed(f"{table}.parquet"):
-            return stored
-        stem = f"{{{table},{_OTHER_NAMES[table]}}}" if table in _OTHER_NAMES else table
-        other_tables = tuple(name for name in schemas.TABLES if name != table)
-        return [
-            path
-            for path in self._listed(f"{stem}[._]*")
-            if path.endswith(suffixes) and not os.path.basename(path).startswith(other_tables)
-        ]
-
     def _listed(self, pattern: str) -> list[str]:
         if not self.folder:
             return []

@@ -6,9 +6,10 @@ from itertools import groupby
 import pytest
 
 from staylens.errors import MalformedInputError, MissingColumnsError, MissingInputError
-from staylens.jobs.ingest.files import file_load_audit, scan_calendar, scan_listings
+from staylens.jobs.ingest.files import file_load_audit, load_delivery, scan_calendar, scan_listings
 from staylens.jobs.markets.cities import city_avg_price
 from staylens.jobs.quality.profiles import column_distinct_counts
+from staylens.jobs.reports import REPORTS
 from staylens.sources import sinks
 from staylens.sources.inputs import Inputs
 from tests.comparing import assert_matches_definition, assert_same_rows
@@ -59,6 +60,42 @@ def test_rows_keep_their_order_when_files_are_split(spark, tmp_path):
     assert [row.name for row in rows] == ["a"] * 50 + ["b"] * 850 + [""]
 
 
+def test_no_row_is_lost_when_the_splits_move_before_the_action(spark, tmp_path):
+    for name, header in (("listings_1.tsv", "id"), ("calendar_1.tsv", "listing_id")):
+        (tmp_path / name).write_text("\n".join([header, *map(str, range(3000)), "a\tb"]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "4")
+    calendar = scan_calendar(session, tmp_path)
+    listings = Inputs(session, str(tmp_path)).typed("listings")
+    malformed = Inputs(session, str(tmp_path)).delivery().malformed()
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "6")
+    assert sorted(row.listing_id for row in calendar.collect()) == list(range(3000))
+    assert [row.id for row in listings.orderBy("row_pos").collect()] == list(range(3000))
+    assert [row.line_id for row in malformed.collect()] == [3002, 3002]
+
+
+def test_a_calendar_is_read_in_one_pass_without_a_shuffle(spark, delivered_folder, as_if_large):
+    plan = scan_calendar(spark, delivered_folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "partitioning" not in plan
+
+
+def test_reports_agree_on_the_files_and_on_the_loaded_folder(spark, odd_folder, tmp_path):
+    files = tmp_path / "files"
+    files.mkdir()
+    for table in ("listings", "reviews", "calendar", "neighborhood_test"):
+        rows = odd_tables()[table]
+        names = [name for name in rows[0] if name not in ("name", "beds", "comments")]
+        lines = [names, *([str(row.get(name)) for name in names] for row in rows)]
+        name = table.replace("neighborhood_test", "labels")
+        (files / f"{name}_1.tsv").write_text("\n".join(map("\t".join, lines)), "utf-8")
+    load_delivery(spark, files, str(tmp_path / "loaded"))
+    boundaries = {"boundaries": f"{odd_folder}/boundaries.parquet"}
+    raw, loaded = (Inputs(spark, str(tmp_path / name), boundaries) for name in ("files", "loaded"))
+    for report in REPORTS:
+        assert_same_rows(report(spark, loaded), report(spark, raw))
+
+
 def test_any_columns_are_profiled(spark, tmp_path):
     lines = ["city\tthe `odd`.one\tprice", " A\tx\t$1,000", "A\t\t1000", "A\tx\t1000.0"]
     (tmp_path / "listings.tsv").write_text("\n".join(lines))

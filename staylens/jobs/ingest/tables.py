@@ -1,17 +1,14 @@
 """Turn raw listings and boundaries into the typed tables that analyses share."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.jobs.ingest.files import LISTING_COLUMNS
 from staylens.operators.box_grid import BOX
+from staylens.reporting import report
 from staylens.sources import geojson, sinks
 from staylens.sources.inputs import Inputs, Source
 
-_log = logging.getLogger(__name__)
-
 
 def clean_listings(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Type every listings row; nothing is dropped or merged.
@@ -32,11 +29,11 @@ def scan_geojson(spark: SparkSession, source: Source, output: str | None = None)
     sinks.require_new(spark, output)
     names = ("neighbourhood", "neighbourhood_group")
     features = Inputs.of(spark, source).typed("boundaries", "feature_pos", *names, "geometry_json")
-    rings = geojson.closed_rings(features)
+    rings, unusable = geojson.closed_rings(features), geojson.unusable_features(features)
     if output:
         rings = sinks.write_table(rings, f"{output}/rings")
-        unusable = sinks.write_table(geojson.unusable_features(features), f"{output}/unusable")
-        _log.info("%d features have no usable geometry", unusable.count())
+        unusable = sinks.write_table(unusable, f"{output}/unusable")
+    report(f"{unusable.count()} features have no usable geometry")
     return rings.selectExpr(
         "feature_pos", "polygon_pos", "ring_pos", *names, "size(points) AS vertices", *BOX
     )

@@ -3,16 +3,16 @@
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.figures import POSITIVE_PRICE
 from staylens.jobs.models import scoring
+from staylens.jobs.models.terms import term_encoder
 from staylens.operators.joins import lookup
-from staylens.operators.packed_sets import commonest_members
 from staylens.plans.staging import stage
 from staylens.sources import sinks
 from staylens.sources.inputs import Inputs, Source
@@ -30,7 +30,8 @@ TRAIT_COLUMNS = (
 )
 
 _SIZES = ("accommodates", "beds", "square_feet")
-_MOST_TERMS = 256
+# The normal equations take one pass, but memory in the square of the number of terms.
+_DIRECTLY_SOLVED_TERMS = 1024
 # Both priors are in listings: that many imaginary ones pull an effect towards zero.
 _TERM_PRIOR = 3.0
 _PLACE_PRIOR = 3.0
@@ -48,8 +49,8 @@ _PLACE_KEYS = [f"{level}_key" for level in _PLACES]
 class PriceModel:
     """The logarithm of the price as a ridge regression on traits, plus the effects of places.
 
-    The regression has a fixed number of terms and is solved in one pass. Places grow with the data,
-    so their effects are a table (``level``, ``place``, ``effect``) that is joined, not a vector.
+    Every amenity, room type and property type is a term of the regression. Places grow with the
+    data, so their effects are a table (``level``, ``place``, ``effect``) that is joined.
     """
 
     traits: PipelineModel
@@ -59,11 +60,13 @@ class PriceModel:
     def fit(cls, priced: DataFrame) -> "PriceModel | None":
         """Learn from listings with a price above 0; None if there are none."""
         training = _described(priced).withColumn("log_price", F.log("price"))
-        listings = training.count()
+        listings, deviation = training.selectExpr("count(*)", "stddev_pop(log_price)").first()
         if listings == 0:
             return None
-        terms = commonest_members(training, "terms", _MOST_TERMS)
-        traits = _regression(terms, listings).fit(training)
+        encoder, terms = term_encoder(training, "terms", "has_term")
+        # Spark divides the penalty by the deviation of the label.
+        penalty = _TERM_PRIOR * max(round(deviation, 3), 0.001) / listings
+        traits = _regression(encoder, terms, penalty).fit(training)
         estimates = traits.transform(training).select(*_PLACE_KEYS, "log_price", "estimate")
         estimates = stage(estimates, "estimates")
         places = []
@@ -146,17 +149,18 @@ def _described(listings: DataFrame) -> DataFrame:
     )
 
 
-def _regression(terms: list[str], listings: int) -> Pipeline:
+def _regression(encoder: Transformer, terms: int, penalty: float) -> Pipeline:
     sizes = [f"log_{size}" for size in _SIZES]
     return Pipeline(
         stages=[
-            CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="has_term"),
+            encoder,
             VectorAssembler(inputCols=["has_term", *sizes], outputCol="features"),
             LinearRegression(
                 labelCol="log_price",
                 predictionCol="estimate",
-                solver="normal",
-                regParam=_TERM_PRIOR / listings,
+                solver="normal" if terms <= _DIRECTLY_SOLVED_TERMS else "l-bfgs",
+                tol=1e-9,
+                regParam=penalty,
                 standardization=False,
             ),
         ]

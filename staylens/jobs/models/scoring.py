@@ -1,33 +1,28 @@
 """What the model jobs share: the held-out split, and how results are reported."""
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from staylens.plans.staging import stage
+from staylens.reporting import report
 from staylens.sources import sinks
 
 HELD_OUT = "id % 5 = 0 AS held_out"
 
-_log = logging.getLogger(__name__)
-
 
 def publish_scored(
     model: str, predictions: DataFrame, score: Callable[[DataFrame], DataFrame], output: str | None
 ) -> DataFrame:
     """Finish a model job: report the one row that ``score`` makes of the predictions.
 
-    The row goes to the log at level INFO, and to ``scores`` beside ``predictions`` in the output
-    folder. It is not worked out if there is no folder and the log would discard it.
+    In an output folder, the row is also written as ``scores``, beside ``predictions``.
     """
     if output:
         predictions = sinks.write_table(predictions, f"{output}/predictions")
         scores = sinks.write_table(score(predictions), f"{output}/scores")
-    elif _log.isEnabledFor(logging.INFO):
+    else:
         predictions = stage(predictions, "predictions")
         scores = score(predictions)
-    else:
-        return predictions
-    _log.info("%s: %s", model, scores.first().asDict())
+    report(f"{model}: {scores.first().asDict()}")
     return predictions

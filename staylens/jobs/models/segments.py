@@ -1,32 +1,43 @@
 """Market segments: k-means over amenity sets, with one coordinate per amenity."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.jobs.models.terms import term_encoder
 from staylens.operators.joins import lookup
-from staylens.operators.packed_sets import commonest_members
 from staylens.operators.sampling import DEFAULT_SEED
-from staylens.plans.staging import stage, stage_if_large
+from staylens.plans.staging import stage
 from staylens.sources import sinks
 from staylens.sources.inputs import Inputs, Source
 
-_MOST_AMENITIES = 1024
 _MOST_ITERATIONS = 40
 _SETTLED_MOVE = 0.01
+_SETTLED_SHARE = 0.99
 
 
-def segmented(listings: DataFrame, segments: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add the ``segment`` of every listing.
+def settled_segments(
+    listings: DataFrame, segments: int = 8, seed: int = DEFAULT_SEED
+) -> tuple[DataFrame, DataFrame]:
+    """Every ``id`` with its ``segment`` and ``squared_distance``, and the ``segment_centres``.
 
-    The search uses the commonest amenities, which keeps the centres at a fixed size. Each of the
-    others is so rare that it is about equally far from all centres.
+    Spark ML does the search. Its result is checked with the centres as a table, and listings move
+    on to their nearest centre until 99 percent of them have none nearer than their own.
     """
-    amenities = commonest_members(listings, "amenities", _MOST_AMENITIES)
+    members = stage(_searched(listings, segments, seed), "members")
+    while True:
+        centres = stage(segment_centres(members), "centres")
+        measured = stage(_distances(members, centres), "distances")
+        if measured.selectExpr(f"avg(int(nearest = segment)) < {_SETTLED_SHARE}").first()[0]:
+            members = listings.join(measured.selectExpr("id", "nearest AS segment"), "id")
+        else:
+            return measured.drop("nearest"), centres
+
+
+def _searched(listings: DataFrame, segments: int, seed: int) -> DataFrame:
+    encoder, amenities = term_encoder(listings, "amenities", "features")
     if not amenities:
         return listings.withColumn("segment", F.lit(0))
-    encoder = CountVectorizerModel.from_vocabulary(amenities, "amenities", "features")
     points = encoder.transform(listings)
     search = KMeans(
         k=segments,
@@ -39,7 +50,7 @@ def segmented(listings: DataFrame, segments: int = 8, seed: int = DEFAULT_SEED)
 
 
 def segment_centres(members: DataFrame) -> DataFrame:
-    """Per segment and amenity, rare ones included, the ``share`` of its listings that have it."""
+    """Per segment and amenity, the ``share`` of its listings that have it."""
     sizes = members.groupBy("segment").agg(F.expr("count(*) AS size"))
     counts = members.selectExpr("segment", "explode(amenities) AS amenity").groupBy(
         "segment", "amenity"
@@ -52,19 +63,28 @@ def segment_centres(members: DataFrame) -> DataFrame:
     )
 
 
-def distances_to_centres(members: DataFrame, centres: DataFrame) -> DataFrame:
-    """Every listing's ``squared_distance`` to its own centre, from the amenities that it has."""
-    lengths = centres.groupBy("segment").agg(F.expr("sum(share * share) AS from_empty"))
+def _distances(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """The ``squared_distance`` to a listing's own centre, and the segment of the ``nearest``."""
+    lengths = centres.groupBy("segment").agg(F.expr("sum(share * share)")).collect() or [(0, 0.0)]
+    shares = centres.groupBy("amenity").agg(
+        F.expr("map_from_entries(collect_list(struct(segment, share))) AS shares")
+    )
+    to_each = ", ".join(
+        f"{segment}, greatest({length!r}D + sum(1 - 2 * coalesce(shares[{segment}], 0)), 0)"
+        for segment, length in sorted(lengths)
+    )
+    least = "array_min(map_values(distances))"
+    closest = f"map_keys(distances)[int(array_position(map_values(distances), {least})) - 1]"
     owned = members.selectExpr("id", "segment", "explode(amenities) AS amenity")
     return (
-        lookup(owned, centres, ["segment", "amenity"])
+        lookup(owned, shares, ["amenity"])
         .groupBy("id", "segment")
-        .agg(F.expr("sum(1 - 2 * share) AS correction"))
-        .join(F.broadcast(lengths), "segment")
+        .agg(F.expr(f"map({to_each}) AS distances"))
         .selectExpr(
-            "id AS listing_id",
+            "id",
             "segment",
-            "greatest(from_empty + correction, 0) AS squared_distance",
+            "distances[segment] AS squared_distance",
+            f"if(distances[segment] <= {least} + 1e-9, segment, {closest}) AS nearest",
         )
     )
 
@@ -80,12 +100,9 @@ def listing_segments(
     """Learn segments of similarly equipped listings; writes ``centres`` and ``members``."""
     sinks.require_new(spark, output)
     equipped = Inputs.of(spark, source).listings("amenities").where("size(amenities) > 0")
-    members = stage(segmented(stage(equipped, "equipped"), segments, seed), "members")
-    centres = segment_centres(members)
+    members, centres = settled_segments(stage(equipped, "equipped"), segments, seed)
     if output:
-        centres = sinks.write_table(centres, f"{output}/centres")
-    else:
-        centres = stage_if_large(centres, "centres")
+        sinks.write_table(centres, f"{output}/centres")
     return sinks.publish_table(
-        distances_to_centres(members, centres), output and f"{output}/members"
+        members.withColumnRenamed("id", "listing_id"), output and f"{output}/members"
     )

@@ -17,6 +17,7 @@ from staylens.sources import sinks
 from staylens.sources.inputs import Inputs, Source
 
 DEFAULT_CUT_OFF = datetime.date(2016, 9, 1)
+NEIGHBOURS = 20
 
 _STAY = ["reviewer_id", "listing_id"]
 # A share in millionths, so that sums do not depend on their order. The five imaginary guests keep a
@@ -34,7 +35,9 @@ class StayHistory:
             guests.selectExpr("*", "-guests AS rarity"), ["rarity", "listing_id"], "popularity"
         ).drop("rarity")
 
-    def suggestions(self, n: int = 10, min_stays: int = 2, neighbours: int = 20) -> DataFrame:
+    def suggestions(
+        self, n: int = 10, min_stays: int = 2, neighbours: int = NEIGHBOURS
+    ) -> DataFrame:
         """For each guest with ``min_stays``, ``n`` listings that are new to them, with ``rank``.
 
         This is item-based nearest neighbours: each of a guest's stays votes for its ``neighbours``
@@ -118,8 +121,12 @@ def guest_recommendations(
     *,
     cut_off: datetime.date = DEFAULT_CUT_OFF,
     n: int = 10,
+    neighbours: int = NEIGHBOURS,
 ) -> DataFrame:
-    """Suggest listings to returning guests from the stays before a date; score on those after."""
+    """Suggest listings to returning guests from the stays before a date; score on those after.
+
+    Each stay votes for the ``neighbours`` listings that were most often booked by the same guests.
+    """
     sinks.require_new(spark, output)
     inputs = Inputs.of(spark, source)
     listing_rows = inputs.typed("listings", "id")
@@ -128,7 +135,8 @@ def guest_recommendations(
     history = StayHistory(co_bookings.stays(listing_rows, reviews.where(is_past)))
     later_stays = co_bookings.stays(listing_rows, reviews.where(~is_past))
     score = partial(history.hit_rates, later_stays=later_stays, n=n)
-    return scoring.publish_scored("guest recommendations", history.suggestions(n), score, output)
+    suggestions = history.suggestions(n, neighbours=neighbours)
+    return scoring.publish_scored("guest recommendations", suggestions, score, output)
 
 
 def _best(scores: DataFrame, n: int) -> DataFrame:

@@ -1,6 +1,8 @@
 """The models beat their baselines on held-out rows and cannot see those rows."""
 
+import datetime
 import math
+import random
 import statistics
 from collections import Counter, defaultdict
 
@@ -8,6 +10,7 @@ import numpy as np
 import pytest
 
 from staylens.jobs.hosts.blocked_nights import blocked_night_detection
+from staylens.jobs.models import terms
 from staylens.jobs.models.labels import neighbourhood_classifier
 from staylens.jobs.models.occupancy import occupancy_forecast
 from staylens.jobs.models.pricing import price_model
@@ -58,6 +61,24 @@ def test_prices_from_one_listing_or_none(spark, tmp_path, listing_id, expected):
     assert price_model(spark, folder).first().predicted_price == expected
 
 
+def many_amenities(number: int, *more: str) -> str:
+    """Of 2,100 made-up amenities, each is on every thirtieth listing."""
+    return ",".join([*(f"common{n}" for n in range(number % 30, 2100, 30)), *more])
+
+
+def test_a_price_set_by_the_rarest_amenity_is_learned_and_reported(spark, tmp_path, capsys):
+    dear = set(range(0, 1500, 37))
+    listings = [
+        listing(n, amenities=many_amenities(n, "Helipad"), price="1000")
+        if n in dear
+        else listing(n, amenities=many_amenities(n))
+        for n in range(1500)
+    ]
+    for row in price_model(spark, write_tables(tmp_path, listings=listings)).collect():
+        assert row.predicted_price == pytest.approx(row.price, rel=0.25)
+    assert "price model: {'held_out_listings': 300" in capsys.readouterr().err
+
+
 def test_most_held_out_neighbourhoods_are_right(spark, sample_folder, tmp_path):
     rows = neighbourhood_classifier(spark, sample_folder, str(tmp_path / "out")).collect()
     right = [row.label == row.predicted_neighbourhood for row in rows if row.held_out and row.label]
@@ -121,6 +142,24 @@ def test_segments_are_tight_and_settled(spark, any_folder, tmp_path):
         assert centre.share == pytest.approx(centres[place, names.index(centre.amenity)])
 
 
+@pytest.mark.parametrize("coordinates", [terms.MAX_COORDINATES, 16], ids=["exact", "hashed"])
+def test_segments_follow_rare_amenities_too(spark, tmp_path, monkeypatch, coordinates):
+    monkeypatch.setattr(terms, "MAX_COORDINATES", coordinates)
+    rng = random.Random(3)
+    points = np.zeros((240, 1100 + 8 * 150))
+    for number, point in enumerate(points):
+        point[rng.sample(range(1100), 1090)] = 1
+        point[[1100 + number % 8 * 150 + n for n in rng.sample(range(150), 120)]] = 1
+    listings = [
+        listing(number, amenities=",".join(f"a{n}" for n in np.flatnonzero(point)))
+        for number, point in enumerate(points)
+    ]
+    found = listing_segments(spark, write_tables(tmp_path, listings=listings)).orderBy("listing_id")
+    numbers, own = np.unique([row.segment for row in found.collect()], return_inverse=True)
+    centres = np.array([points[own == place].mean(axis=0) for place in range(len(numbers))])
+    assert np.mean(((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == own) >= 0.95
+
+
 def stays_by_guest(folder: str, period: str) -> dict[int, set[int]]:
     query = f"""SELECT reviewer_id, id FROM first_rows JOIN typed_reviews ON listing_id = id
         WHERE reviewer_id IS NOT NULL AND date {period} '2016-09-01'"""
@@ -169,6 +208,33 @@ def test_a_long_closure_is_blocked_unless_demand_or_the_minimum_stay_explains_it
     assert_same_rows(runs, expected)
 
 
+def test_planted_closures_are_found_among_simulated_stays(spark, tmp_path):
+    rng = random.Random(6)
+    days = [datetime.date(2016, 12, 1) + datetime.timedelta(n) for n in range(90)]
+    calendar, reviews, closed = [], [], set()
+    for number in range(300):
+        demand, taken = rng.uniform(0.02, 0.6), []
+        while len(taken) < len(days):
+            taken += [rng.random() < demand] * rng.randint(1, 5)
+        start = rng.randrange(40)
+        closure = days[start : start + rng.randint(10, 60)] if number % 3 == 0 else []
+        closed |= {(number, day) for day in closure}
+        calendar += [
+            {"listing_id": number, "date": str(day), "available": "tf"[paid or day in closure]}
+            for day, paid in zip(days, taken)
+        ]
+        reviews += [{"listing_id": number, "date": "2016-11-01"}] * round(demand * 365 / 3 * 0.7)
+    listings = [listing(number) for number in range(300)]
+    folder = write_tables(tmp_path, listings=listings, calendar=calendar, reviews=reviews)
+    found = {
+        (run.listing_id, run.first_night + datetime.timedelta(n))
+        for run in blocked_night_detection(spark, folder).where("blocked").collect()
+        for n in range(run.nights)
+    }
+    assert len(found & closed) >= 0.9 * len(found)
+    assert len(found & closed) >= 0.8 * len(closed)
+
+
 def test_every_taken_night_is_classified_once(spark, odd_folder):
     taken = """SELECT id, count(*) FROM (
         SELECT id FROM first_rows JOIN typed_calendar ON listing_id = id

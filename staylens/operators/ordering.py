@@ -12,9 +12,10 @@ from staylens.plans.staging import stage, stage_if_large
 _BANDS_PER_DOUBLING = 16
 
 
-def sorted_slices(table: DataFrame, order: Sequence[str]) -> DataFrame:
+def sorted_slices(table: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
     """Cut the order into consecutive slices of about equal size and add their number, ``slice``."""
-    sliced = table.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    ranged = table.repartitionByRange(*([slices] if slices else []), *order)
+    sliced = ranged.withColumn("slice", F.spark_partition_id())
     # A window by slice would hash the numbers, and put several slices in one task.
     return sliced.repartitionById(parallelism(table.sparkSession), "slice")
 

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from staylens.operators import packed_sets
 from staylens.operators.joins import lookup
 from staylens.operators.ordering import sorted_slices
-from staylens.plans.sizing import spread
+from staylens.plans.sizing import parallelism, spread
 from staylens.plans.staging import stage, stage_if_large
 
+# Sets do not meet across the edge of a slice, so slices must be long.
+_LEAST_PER_SLICE = 5000
+
 
 def similar_sets(sets: DataFrame, column: str, orderings: int = 8, reach: int = 3) -> DataFrame:
     """``id``, ``match_id`` and their exact ``similarity``, for a table of sorted, non-empty sets.
@@ -42,21 +45,23 @@ def _best_in_orderings(kinds: DataFrame, orderings: int, reach: int) -> DataFram
         .selectExpr("*", f"explode(sequence(1, {orderings})) AS ordering")
         .selectExpr(
             "struct(first_id AS id, first_id < last_id AS has_twin, packed) AS one",
+            "ordering",
             f"concat(ordering, string({hashes})) AS sort_key",
         )
     )
     following = ", ".join(
-        f"lead(one, {offset}) OVER (PARTITION BY slice ORDER BY sort_key)"
+        f"lead(one, {offset}) OVER (PARTITION BY slice, ordering ORDER BY sort_key)"
         for offset in range(1, reach + 1)
     )
     shared = packed_sets.shared_count_sql("one.packed", "other.packed")
     either = packed_sets.union_count_sql("one.packed", "other.packed")
     both_ways = "stack(2, one.id, one.has_twin, other.id, other.id, other.has_twin, one.id)"
+    slices = min(1 + kinds.count() * orderings // _LEAST_PER_SLICE, parallelism(kinds.sparkSession))
     return (
-        sorted_slices(keyed, ["sort_key"])
+        sorted_slices(keyed, ["sort_key"], slices)
         .selectExpr("one", f"array({following}) AS others")
         .selectExpr("one", "explode(others) AS other")
-        .where("other IS NOT NULL")
+        .where("one.id <> other.id")
         .selectExpr("*", f"{shared} / {either} AS similarity")
         .selectExpr(f"{both_ways} AS (id, has_twin, match_id)", "similarity")
         .where("NOT has_twin")

@@ -51,3 +51,14 @@ def test_matches_are_near_the_best_possible(spark, any_folder):
     best = {a: max(similarity(a, b) for b in sets if b != a) for a in sets}
     near_best = [found[a] >= best[a] - 0.1 for a in sets if best[a] >= 0.6]
     assert sum(near_best) >= 0.95 * len(near_best)
+
+
+@pytest.mark.parametrize(
+    "lists, expected",
+    [(["{a,b,c}"], []), (["{a,b,c}", "{a,b,c,d}", "{x,y}"], [(0, 1, 0.75), (1, 0, 0.75)])],
+)
+def test_a_listing_never_matches_itself(spark, tmp_path, lists, expected):
+    folder = write_tables(tmp_path, listings=[listing(n, amenities=a) for n, a in enumerate(lists)])
+    matches = approx_amenity_matches(spark, folder).collect()
+    assert all(row[0] != row[1] for row in matches)
+    assert_same_rows([row for row in matches if row[2] > 0], expected)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.errors import InvalidArgumentError
 from staylens.plans.sizing import is_small
 from staylens.plans.staging import scratch_path, scratch_scope
 from staylens.sources import filesystem
@@ -51,17 +52,20 @@ class StreamRun:
         self._inbox = inbox
         self._files_per_batch = files_per_batch
         self._follow = follow
+        self._tables: list[VersionedTable] = []
         self._settings = {
             name: spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()
         }
 
     def table(self, name: str, *key: str) -> VersionedTable:
-        return VersionedTable(self._spark, f"{self._folder}/{name}", key)
+        self._tables.append(VersionedTable(self._spark, f"{self._folder}/{name}", key))
+        return self._tables[-1]
 
     def rows(self, table: str) -> DataFrame:
         """The raw rows of an input table as a stream of Parquet files.
 
-        The columns are those of the files that have arrived, or else those of the stored table.
+        Without an inbox, the table's own folder is watched. The columns are those of the files
+        that have arrived, or else those of the stored table.
         """
         if self._inbox:
             inbox, per_batch = str(self._inbox), MAX_FILES_PER_BATCH
@@ -69,7 +73,13 @@ class StreamRun:
             model = self._spark.read.parquet(inbox) if arrived else self.inputs.raw(table)
         else:
             model = self.inputs.raw(table)
-            inbox, per_batch = self._replay(model)
+            inbox = filesystem.literal(self._stored_files(table))
+            files = len(self._spark.read.schema(model.schema).parquet(inbox).inputFiles())
+            per_batch = min(math.ceil(max(files, 1) / _REPLAY_BATCHES), MAX_FILES_PER_BATCH)
+            if is_small(model):
+                # The state is never coalesced, and each of its partitions costs a commit per batch.
+                cores = self._spark.sparkContext.defaultParallelism
+                self._settings["spark.sql.shuffle.partitions"] = str(cores)
         return (
             self._spark.readStream.schema(model.schema)
             .option("maxFilesPerTrigger", self._files_per_batch or per_batch)
@@ -87,7 +97,10 @@ class StreamRun:
         ).select("path")
 
     def process(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
-        """Call ``apply_batch`` with every micro-batch and the version that it is to write."""
+        """Call ``apply_batch`` with every micro-batch and the version that it is to write.
+
+        If nothing has ever arrived, it is called with no rows, so that the tables exist.
+        """
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             with scratch_scope(self._spark):
@@ -102,21 +115,33 @@ class StreamRun:
             query.awaitTermination()
         finally:
             query.stop()
+        if any(table.next_version() == 0 for table in self._tables):
+            on_batch(self._spark.createDataFrame([], stream.schema), -1)
 
-    def _replay(self, stored: DataFrame) -> tuple[str, int]:
-        """Cut a table, in stored order, into enough files for several batches. Done only once."""
-        inbox = f"{self._folder}/replay"
-        if not filesystem.exists(self._spark, inbox):
+    def _stored_files(self, table: str) -> str:
+        """The folder from which a stored table is streamed.
+
+        A table that is not a folder of Parquet files is cut once, in stored order, into enough
+        files for several batches. That copy cannot follow the table, so a change is an error.
+        """
+        own_folder = self.inputs.parquet_folder(table)
+        was_copied = bool(filesystem.matching(self._spark, f"{self._folder}/replay/*"))
+        if own_folder and not was_copied:
+            return own_folder
+        state = filesystem.fingerprint(self._spark, self.inputs.locate(table))
+        copy = f"{self._folder}/replay/{state}"
+        if self._follow or (was_copied and not filesystem.exists(self._spark, copy)):
+            raise InvalidArgumentError(
+                f"{table} was not a folder of Parquet files when the stream began, so changes to"
+                " it cannot be followed; start in a new output folder, or deliver to an inbox"
+            )
+        if not was_copied:
+            stored = self.inputs.raw(table)
             rows_per_file = max(1, math.ceil(stored.count() / _REPLAY_BATCHES))
-            attempt = f"{inbox}-{uuid.uuid4().hex[:12]}"
+            attempt = f"{self._folder}/replay-{uuid.uuid4().hex[:12]}"
             stored.write.option("maxRecordsPerFile", rows_per_file).parquet(attempt)
-            filesystem.move(self._spark, attempt, inbox)
-        if is_small(stored):
-            # The state is never coalesced, and each of its partitions costs a commit per batch.
-            cores = self._spark.sparkContext.defaultParallelism
-            self._settings["spark.sql.shuffle.partitions"] = str(cores)
-        files = len(filesystem.matching(self._spark, f"{inbox}/*.parquet"))
-        return inbox, min(math.ceil(files / _REPLAY_BATCHES), MAX_FILES_PER_BATCH)
+            filesystem.move(self._spark, attempt, copy)
+        return copy
 
 
 @contextmanager

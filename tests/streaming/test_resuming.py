@@ -4,11 +4,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from staylens.catalog import JOBS
+from staylens.errors import InvalidArgumentError
 from staylens.jobs.alternatives.requests import request_validation
 from staylens.sources import filesystem
 from staylens.sources.versioned_table import VersionedTable
 from staylens.streaming.files import stream_listing_files
-from staylens.streaming.reviews import stream_top_guests
+from staylens.streaming.reviews import stream_city_monthly_bookings, stream_top_guests
 from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.tables import listing, write_rows, write_tables
 
@@ -74,3 +75,39 @@ def test_each_listings_file_counts_once(spark, tmp_path):
     assert_same_rows(result, [("Alpha", 3, 1.01), ("Beta", 1, None)])
     (line,) = VersionedTable(spark, f"{output}/quarantine").read().collect()
     assert line.file_name.endswith("listings_1.tsv") and line.reason == "short"
+
+
+def reviews(*numbers: int) -> list[dict]:
+    return [{"listing_id": 1, "review_id": number, "date": "2016-05-05"} for number in numbers]
+
+
+def test_a_resumed_stream_reads_what_was_added_to_its_table(spark, tmp_path):
+    source = write_tables(tmp_path / "tables", listings=[listing(1)])
+    folder, output = tmp_path / "tables" / "reviews.parquet", str(tmp_path / "out")
+    folder.mkdir()
+    write_rows(folder / "1.parquet", "reviews", reviews(1, 2))
+    assert stream_city_monthly_bookings(spark, source, output).first().bookings == 2
+    write_rows(folder / "2.parquet", "reviews", reviews(2, 3, 4))
+    assert stream_city_monthly_bookings(spark, source, output).first().bookings == 4
+
+
+def test_a_changed_single_file_is_refused(spark, tmp_path):
+    source = write_tables(tmp_path / "tables", listings=[listing(1)], reviews=reviews(1))
+    stream_city_monthly_bookings(spark, source, str(tmp_path / "out"))
+    write_tables(tmp_path / "tables", reviews=reviews(1, 2))
+    with pytest.raises(InvalidArgumentError, match="cannot be followed"):
+        stream_city_monthly_bookings(spark, source, str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_alternatives",
+        "stream_city_monthly_bookings",
+        "stream_host_income",
+        "stream_listing_files",
+        "stream_top_guests",
+    ],
+)
+def test_an_empty_inbox_gives_no_rows(spark, odd_folder, tmp_path, name):
+    assert JOBS[name](spark, odd_folder, inbox=str(tmp_path)).count() == 0

@@ -58,7 +58,8 @@ def stream_top_guests(
     """Keep each city's leading guests current as reviews arrive.
 
     All guests' counts are kept, not only the leaders': when two leading counts become equal, a
-    lower count enters the lead without having changed. A batch re-ranks the cities it touched.
+    lower count enters the lead without having changed. Only then are a city's guests read again.
+    Otherwise a batch ranks just the former leaders and the guests that it touched.
     """
     run = StreamRun(spark, source, output, inbox, files_per_batch, follow)
     listings = run.inputs.listings("city").withColumnRenamed("id", "listing_id")
@@ -72,13 +73,29 @@ def stream_top_guests(
     def apply_batch(batch: DataFrame, version: int) -> None:
         new = seen.put_unseen(lookup(batch, cities, ["listing_id"]).drop("listing_id"), version)
         counts.add(new.selectExpr("city", "reviewer_id", "1L AS bookings"), version)
-        touched = new.select("city").distinct()
-        contenders = lookup(counts.read(version), touched, ["city"], "left_semi")
-        leading = top_levels(contenders, ["city"], "bookings", levels).drop("rank")
-        if version > 1:
-            untouched = lookup(leaders.read(version - 1), touched, ["city"], "left_anti")
-            leading = leading.union(untouched)
-        leaders.replace(leading, version)
+        changed = counts.rows_with(new.select("city", "reviewer_id"), version)
+        former = leaders.read(version - 1) if version > 1 else changed.limit(0)
+        latest = former.union(changed).groupBy("city", "reviewer_id")
+        contenders = stage(latest.agg(F.expr("max(bookings) AS bookings")), "contenders")
+        recalled = counts.rows_with(_short_of_levels(former, contenders, levels), version)
+        leading = top_levels(contenders.union(recalled).distinct(), ["city"], "bookings", levels)
+        leaders.replace(leading.drop("rank"), version)
 
     run.process(reviews.dropna(), apply_batch)
     return leaders.read()
+
+
+def _short_of_levels(former: DataFrame, contenders: DataFrame, levels: int) -> DataFrame:
+    """The cities in which a count below those of the former leaders may now lead."""
+    floors = former.groupBy("city").agg(
+        F.expr("min(bookings) AS floor"), F.expr("count(DISTINCT bookings) AS taken")
+    )
+    return (
+        contenders.select("city", "bookings")
+        .distinct()
+        .join(floors.where(f"taken = {levels}"), "city")
+        .groupBy("city")
+        .agg(F.expr("count_if(bookings >= floor) AS remaining"))
+        .where(f"remaining < {levels}")
+        .select("city")
+    )

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.jobs.updates.upserts import day_sightings, listing_sightings
+from staylens.jobs.updates.upserts import calendar_days, day_sightings, listing_sightings
 from staylens.operators.periods import state_periods
+from staylens.plans.staging import stage_if_large
 from staylens.sources import sinks
 from staylens.sources.inputs import Inputs, Source
 
+_BEFORE_ALL_SIGHTINGS = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+
 
 def price_periods(sightings: DataFrame) -> DataFrame:
     """The periods in which a listing was on offer at one price; a removal ends a period.
@@ -29,32 +32,41 @@ def price_periods(sightings: DataFrame) -> DataFrame:
     )
 
 
-def cancellations(listings: DataFrame, sightings: DataFrame) -> DataFrame:
+def cancellations(listings: DataFrame, calendar: DataFrame, sightings: DataFrame) -> DataFrame:
     """Per city, the nights seen to become booked, how many were freed again, and how far ahead.
 
-    A night that is booked, freed and booked again is two bookings and one cancellation.
+    A sighted night starts as the calendar has it, or else as it was first seen. If it starts
+    booked, it is among ``nights_held``: it can be cancelled, but when it was booked is unknown. A
+    free night that is booked, freed and booked again is two bookings and one cancellation.
     """
-    states = (
-        sightings.groupBy("listing_id", "date", "scraped_at")
-        .agg(F.expr("max_by(available, update_id) AS available"))
-        .selectExpr("struct(listing_id, date) AS night", "scraped_at", "available")
+    day = ["listing_id", "date"]
+    latest = F.expr("max_by(available, update_id) AS available")
+    sighted = stage_if_large(sightings.groupBy(*day, "scraped_at").agg(latest), "sighted")
+    initial = calendar_days(calendar).join(sighted.select(day).distinct(), day, "left_semi")
+    states = sighted.union(initial.selectExpr(*day, _BEFORE_ALL_SIGHTINGS, "available"))
+    periods = state_periods(
+        states.withColumn("night", F.struct(*day)), "night", "scraped_at", "available"
     )
+    lead = "if(available, 0, datediff(night.date, date(valid_from)))"
     return (
-        state_periods(states, "night", "scraped_at", "available")
-        .where("NOT available")
-        .groupBy(F.expr("night.listing_id AS id"))
+        periods.groupBy("night")
         .agg(
-            F.expr("count(*) AS booked"),
-            F.expr("count(valid_to) AS cancelled"),
-            F.expr("sum(datediff(night.date, date(valid_from))) AS lead_days"),
+            F.expr("int(NOT min_by(available, valid_from)) AS held"),
+            F.expr("count_if(NOT available) AS taken"),
+            F.expr("count_if(NOT available AND valid_to IS NOT NULL) AS cancelled"),
+            F.expr(f"sum({lead}) - min_by({lead}, valid_from) AS lead_days"),
         )
+        .groupBy(F.expr("night.listing_id AS id"))
+        .agg(*(F.sum(name).alias(name) for name in ("held", "taken", "cancelled", "lead_days")))
+        .where("taken > 0")
         .join(listings, "id")
         .groupBy("city")
         .agg(
-            F.expr("sum(booked) AS nights_booked"),
+            F.expr("sum(held) AS nights_held"),
+            F.expr("sum(taken - held) AS nights_booked"),
             F.expr("sum(cancelled) AS nights_cancelled"),
-            F.expr("sum(cancelled) / sum(booked) AS cancellation_rate"),
-            F.expr("sum(lead_days) / sum(booked) AS mean_lead_days"),
+            F.expr("sum(cancelled) / sum(taken) AS cancellation_rate"),
+            F.expr("try_divide(sum(lead_days), sum(taken - held)) AS mean_lead_days"),
         )
     )
 
@@ -71,4 +83,5 @@ def city_cancellations(spark: SparkSession, source: Source, output: str | None =
     """Show how far ahead nights are booked in each city, and what share of them is cancelled."""
     inputs = Inputs.of(spark, source)
     sightings = day_sightings(inputs.raw("calendar_updates"))
-    return sinks.publish_table(cancellations(inputs.listings("city"), sightings), output)
+    figures = cancellations(inputs.listings("city"), inputs.calendar(), sightings)
+    return sinks.publish_table(figures, output)

@@ -5,8 +5,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.errors import InvalidArgumentError
 from staylens.functions.sphere import KM_PER_DEGREE
 from staylens.jobs.models.labels import local_votes, with_labels
+from staylens.operators import overlay
 from staylens.operators.clusters import linked_groups
 from staylens.operators.joins import lookup
 from staylens.operators.ordering import number_rows
@@ -14,48 +16,57 @@ from staylens.plans.staging import stage
 from staylens.sources import sinks
 from staylens.sources.inputs import Inputs, Source
 
-_CORNERS = 16
-_DIRECTIONS = [
-    (math.cos(math.tau * corner / _CORNERS), math.sin(math.tau * corner / _CORNERS))
-    for corner in range(_CORNERS)
-]
+CELL_KM = 0.15
+MARGIN_KM = 0.9
+LINK_KM = 2.0
 
 
 def inferred_outlines(
-    labelled: DataFrame, link_km: float = 1.0, margin_km: float = 0.15, min_listings: int = 2
+    labelled: DataFrame,
+    link_km: float = LINK_KM,
+    margin_km: float = MARGIN_KM,
+    min_listings: int = 1,
+    cell_km: float = CELL_KM,
 ) -> DataFrame:
-    """A boundaries table with one convex outline per cluster of equally labelled listings.
+    """A boundaries table with one feature per cluster of equally labelled listings.
 
     Labels are compared without case and padding, and one that the listings around it outvote is
     taken as a mistake. The rest are chained within ``link_km``, which keeps namesakes in different
-    towns apart. Small outlines come first in the file, so they win where outlines overlap.
+    towns apart. A cluster gets the grid cells within ``margin_km`` of it in which its label wins
+    the vote, so outlines can have any shape, and never overlap.
     """
+    if cell_km <= 0 or margin_km < 0:
+        raise InvalidArgumentError("the cell size must be positive, and the margin not negative")
     spelled = stage(
         labelled.selectExpr(
             "id", "latitude", "longitude", "city", "trim(label) AS name", "lower(trim(label)) label"
         ).where("label <> ''"),
         "labelled",
     )
-    trusted = spelled.join(local_votes(spelled, spelled), "id").where("label = voted")
-    trusted = stage(trusted.select("id", "latitude", "longitude", "label"), "trusted")
-    members = linked_groups(trusted, link_km, same=["label"])
-    members = stage(members.join(spelled.select("id", "name", "city"), "id"), "clusters")
-    clusters = members.groupBy("group_id").agg(
-        F.expr("count(*) AS size"), F.expr("max(longitude) - min(longitude) > 180 AS wraps")
+    members = _clusters(spelled, link_km, min_listings)
+    features = members.groupBy("part").agg(
+        F.expr("mode(name, true) AS neighbourhood"),
+        F.expr("mode(city, true) AS neighbourhood_group"),
+        F.expr("count(*) AS listings"),
     )
-    # GeoJSON cannot cross longitude 180, so such a cluster gets an outline on either side.
-    parts = lookup(members, clusters.where(f"size >= {min_listings}"), ["group_id"]).selectExpr(
-        "*", "wraps AND longitude < 0 AS far_side"
+    features = number_rows(features, ["part"], "feature_pos")
+    members = lookup(members, features.select("part", "feature_pos"), ["part"])
+
+    per_degree = math.ceil(KM_PER_DEGREE / cell_km)
+    claims = stage(_cells_around(members, per_degree, margin_km), "claims")
+    centres = claims.select("x", "y").distinct().selectExpr(
+        "shiftleft(x, 32) + y AS id",
+        f"(y + 0.5D) / {per_degree} AS latitude",
+        f"(x + 0.5D) / {per_degree} AS longitude",
     )
-    outlines = _hulls(parts, ["group_id", "far_side"], margin_km)
-    return number_rows(outlines, ["extent", "group_id", "far_side"], "feature_pos").selectExpr(
-        "feature_pos",
-        "neighbourhood",
-        "neighbourhood_group",
-        "listings",
-        "to_json(struct('Polygon' AS type, array(array_append(ring, ring[0])) AS coordinates))"
-        " AS geometry_json",
+    cells = (
+        claims.join(local_votes(centres, spelled), F.expr("id = shiftleft(x, 32) + y"))
+        .where("label = voted")
+        .groupBy("x", "y")
+        .agg(F.expr("min(feature_pos) AS owner"))
     )
+    outlines = overlay.geometries(stage(overlay.cell_borders(cells, per_degree), "borders"))
+    return features.drop("part").join(outlines, "feature_pos")
 
 
 def infer_neighbourhood_outlines(
@@ -63,9 +74,10 @@ def infer_neighbourhood_outlines(
     source: Source,
     output: str | None = None,
     *,
-    link_km: float = 1.0,
-    margin_km: float = 0.15,
-    min_listings: int = 2,
+    link_km: float = LINK_KM,
+    margin_km: float = MARGIN_KM,
+    min_listings: int = 1,
+    cell_km: float = CELL_KM,
     first_pos: int = 0,
 ) -> DataFrame:
     """Draw neighbourhood polygons from labelled listings, in the form of a boundaries table.
@@ -76,28 +88,44 @@ def infer_neighbourhood_outlines(
     inputs = Inputs.of(spark, source)
     labels = inputs.typed("neighborhood_test", "id", "neighbourhood")
     labelled = with_labels(inputs.located_listings("city"), labels)
-    outlines = inferred_outlines(labelled, link_km, margin_km, min_listings)
+    outlines = inferred_outlines(labelled, link_km, margin_km, min_listings, cell_km)
     renumbered = outlines.withColumn("feature_pos", F.col("feature_pos") + first_pos)
     return sinks.publish_table(renumbered, output)
 
 
-def _hulls(points: DataFrame, by: list[str], margin_km: float) -> DataFrame:
-    """The outermost point in each of a few directions, moved outwards by the margin.
+def _clusters(spelled: DataFrame, link_km: float, min_listings: int) -> DataFrame:
+    """The listings whose label is trusted, each with the ``part`` that will be its feature."""
+    trusted = spelled.join(local_votes(spelled, spelled), "id").where("label = voted")
+    trusted = stage(trusted.select("id", "latitude", "longitude", "label"), "trusted")
+    members = linked_groups(trusted, link_km, same=["label"])
+    members = stage(members.join(spelled.select("id", "name", "city"), "id"), "clusters")
+    clusters = members.groupBy("group_id").agg(
+        F.expr("count(*) AS size"), F.expr("max(longitude) - min(longitude) > 180 AS wraps")
+    )
+    # GeoJSON cannot cross longitude 180, so such a cluster gets an outline on either side.
+    return lookup(members, clusters.where(f"size >= {min_listings}"), ["group_id"]).selectExpr(
+        "*", "struct(group_id, wraps AND longitude < 0 AS far_side) AS part"
+    )
 
-    Unlike an exact hull this is a plain aggregate, so no cluster is ever gathered in one task.
-    """
-    north = margin_km / KM_PER_DEGREE
-    east = f"{north}D / greatest(cos(radians(max(abs(latitude)))), 0.01)"
-    corners = []
-    for dx, dy in _DIRECTIONS:
-        outermost = f"max(struct({dx}D * longitude + {dy}D * latitude, longitude, latitude))"
-        lon = f"least(greatest({outermost}.longitude + {dx}D * {east}, -180), 180)"
-        lat = f"least(greatest({outermost}.latitude + {dy * north}D, -90), 90)"
-        corners.append(f"array(round({lon}, 7), round({lat}, 7))")
-    return points.groupBy(by).agg(
-        F.expr("mode(name, true) AS neighbourhood"),
-        F.expr("mode(city, true) AS neighbourhood_group"),
-        F.expr("count(*) AS listings"),
-        F.expr("max(latitude) - min(latitude) + max(longitude) - min(longitude) AS extent"),
-        F.expr(f"array({', '.join(corners)}) AS ring"),
+
+def _cells_around(members: DataFrame, per_degree: int, margin_km: float) -> DataFrame:
+    """The cells ``x``, ``y`` that each feature may get. Near the poles the margin narrows."""
+    reach = margin_km / KM_PER_DEGREE * per_degree
+    rows = math.floor(reach)
+    narrowing = f"greatest(cos(radians(y / {per_degree})), 0.1)"
+    east, north = 180 * per_degree, 90 * per_degree
+    return (
+        members.selectExpr(
+            "feature_pos",
+            "label",
+            f"floor(longitude * {per_degree}) AS x",
+            f"floor(latitude * {per_degree}) AS y",
+        )
+        .distinct()
+        .selectExpr("*", f"explode(sequence(-{rows}, {rows})) AS up")
+        .selectExpr("*", f"floor(sqrt({reach**2!r}D - up * up) / {narrowing}) AS across")
+        .withColumn("x", F.expr("explode(sequence(x - across, x + across))"))
+        .selectExpr("feature_pos", "label", "x", "y + up AS y")
+        .where(f"x >= -{east} AND x < {east} AND y >= -{north} AND y < {north}")
+        .distinct()
     )

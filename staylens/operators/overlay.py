@@ -53,6 +53,21 @@ def exclusive_borders(index: PolygonIndex) -> DataFrame:
     return _borders(owners.selectExpr("id.edge", "id.side", "feature_pos AS owner"))
 
 
+def cell_borders(cells: DataFrame, per_degree: int) -> DataFrame:
+    """The same for a grid: distinct cells ``x``, ``y``, counted from the origin, with ``owner``."""
+
+    def corner(east: int, north: int) -> str:
+        return f"struct((x + {east}) / {per_degree} AS x, (y + {north}) / {per_degree} AS y)"
+
+    def edge(a: tuple[int, int], b: tuple[int, int]) -> str:
+        return f"struct({corner(*a)} AS a, {corner(*b)} AS b)"
+
+    on_left = [edge((0, 0), (1, 0)), edge((1, 0), (1, 1))]
+    on_right = [edge((0, 1), (1, 1)), edge((0, 0), (0, 1))]
+    sides = [f"{one}, 1" for one in on_left] + [f"{one}, -1" for one in on_right]
+    return _borders(cells.selectExpr("owner", f"stack(4, {', '.join(sides)}) AS (edge, side)"))
+
+
 def without_slivers(borders: DataFrame, width_km: float) -> DataFrame:
     """Give every patch narrower than ``width_km`` to the owner it shares most border with.
 

@@ -3,7 +3,9 @@ import random
 
 import pytest
 
+from staylens.errors import MissingInputError
 from staylens.jobs.models.outlines import infer_neighbourhood_outlines
+from staylens.jobs.neighbourhoods.accuracy import assignment_accuracy
 from staylens.jobs.neighbourhoods.assignment import assign_neighbourhoods
 from staylens.jobs.neighbourhoods.export import neighbourhood_map_export
 from staylens.jobs.neighbourhoods.profiles import neighbourhood_amenities
@@ -39,6 +41,12 @@ def test_amenities_follow_a_given_mapping(spark, tmp_path):
     assert_same_rows(offers, [("By hand", "tv,wifi")])
 
 
+def test_an_unfinished_mapping_is_refused(spark, odd_folder, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(MissingInputError, match="unfinished"):
+        neighbourhood_amenities(spark, odd_folder, mapping=str(tmp_path))
+
+
 def test_an_exported_map_reads_back_as_the_same_boundaries(spark, odd_folder, tmp_path):
     exported = str(tmp_path / "map.geojsonl")
     rows = neighbourhood_map_export(spark, odd_folder, exported).collect()
@@ -121,3 +129,14 @@ def test_outlines_cover_unlabelled_neighbours_and_ignore_stray_labels(spark, tmp
     outlines = infer_neighbourhood_outlines(spark, folder, f"{folder}/boundaries.parquet")
     assert_same_rows(outlines.select("neighbourhood"), [("Harbour",)] + [("Old Town",)] * 3)
     assert_same_rows(assign_neighbourhoods(spark, folder), expected)
+
+
+def test_outlines_place_most_held_out_listings_right(spark, sample_folder, tmp_path):
+    source = sample_folder.removesuffix("sf0.01") + "sf0.1"
+    labels = Inputs(spark, source).raw("neighborhood_test").where("neighbourhood <> ''")
+    known, held_out, drawn = (str(tmp_path / name) for name in ("known", "held-out", "drawn"))
+    labels.where("id % 5 <> 0").write.parquet(known)
+    labels.where("id % 5 = 0").write.parquet(held_out)
+    infer_neighbourhood_outlines(spark, Inputs(spark, source, {"neighborhood_test": known}), drawn)
+    tested = Inputs(spark, source, {"neighborhood_test": held_out, "boundaries": drawn})
+    assert assignment_accuracy(spark, tested).first().match_percent >= 65

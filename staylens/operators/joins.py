@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from staylens.functions.parsing import quoted
 from staylens.plans.sizing import is_small, parallelism, source_bytes
 
 _SAMPLE_FRACTION = 0.02
@@ -42,9 +43,12 @@ def lookup(
     if not pieces:
         return facts.join(details, on, how)
 
-    # The input partition is a salt that separates identical rows and is the same after a retry.
+    # The row's values separate facts that arrive in one partition, and the partition separates
+    # identical ones. Both are the same after a retry.
     count = _per_key(on, pieces)
-    facts = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), count))
+    hashable = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), count)
+    facts = facts.withColumn("_salt", F.when(count > 1, salt).otherwise(0))
     details = details.withColumn("_salt", _each_below(count))
     return facts.join(details, [*on, "_salt"], how).drop("_salt")
 

@@ -39,6 +39,11 @@ def test_a_lookup_spreads_a_key_whose_rows_are_identical(spark, as_if_large, man
     assert largest_task_share(lookup(facts, details, ["key"])) < 0.25
 
 
+def test_a_lookup_spreads_a_key_that_arrives_in_one_partition(spark, as_if_large, many_tasks):
+    facts = skewed(spark, 4000, "fact").repartition(16, "key")
+    assert largest_task_share(lookup(facts, spark.range(101).toDF("key"), ["key"])) < 0.25
+
+
 def test_a_pair_join_spreads_the_matches_of_a_hot_key(spark, as_if_large, many_tasks):
     left, right = skewed(spark, 300, "a"), skewed(spark, 200, "b")
     joined = pair_join(left, right, ["key"])

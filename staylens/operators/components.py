@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.joins import lookup
-from staylens.plans.staging import stage
+from staylens.plans.staging import LoopState, stage
 
 # The task function below travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,11 +26,12 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     a constant share, so long chains take logarithmically many passes and hubs vanish at once. When
     a count shows at most ``remainder_edges`` left, one task finishes this remainder.
     """
-    edges = stage(_undirected(edges.toDF("a", "b")), "edges")
+    remaining = LoopState(edges.sparkSession)
+    edges = remaining.stage(_undirected(edges.toDF("a", "b")))
     merges = []
     while True:
         merges.append(stage(_merge_targets(edges, seed=len(merges)), "merges"))
-        edges = stage(_contracted(edges, merges[-1]), "edges")
+        edges = remaining.stage(_contracted(edges, merges[-1]))
         if edges.count() <= remainder_edges:
             break
 

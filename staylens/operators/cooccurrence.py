@@ -9,8 +9,9 @@ from staylens.plans.staging import stage
 
 HUB_VISITS = 500
 
-_HUB_BITS = 64
 _BEST_FIRST = "shared DESC, other_item"
+# A 128-bit name for a set of visitors, made without ever gathering the set.
+_KIND = "struct(bit_xor(xxhash64(1, visitor)) AS a, bit_xor(xxhash64(2, visitor)) AS b) AS kind"
 
 
 def top_cooccurring(visits: DataFrame, k: int, hub_visits: int = HUB_VISITS) -> DataFrame:
@@ -19,54 +20,39 @@ def top_cooccurring(visits: DataFrame, k: int, hub_visits: int = HUB_VISITS) ->
     ``visits`` is a stored table of distinct ``visitor`` and ``item`` pairs. Ties go to the lowest
     ``other_item``.
 
-    An ordinary visitor's items are paired directly. The items of a hub, one of the 64 busiest
-    visitors with more than ``hub_visits`` items, are never paired: each item carries its hubs as
-    bits, which are added to the pairs that ordinary visitors make. Items with the same hubs are
-    otherwise interchangeable, so only the lowest few of each such kind can win through hubs alone.
+    An ordinary visitor's items are paired directly. Every visitor with more than ``hub_visits``
+    items is a hub, whose items are never paired. Items with the same hubs are of one kind, and only
+    kinds are compared; their common hubs are added to the pairs that ordinary visitors make. Items
+    of a kind are otherwise interchangeable, so only its lowest few can win through hubs alone.
     """
-    busiest = visits.groupBy("visitor").count().where(f"count > {hub_visits}")
-    hubs = [row.visitor for row in busiest.orderBy(F.desc("count"), "visitor").take(_HUB_BITS)]
-    if not hubs:
-        return top_rows(_direct_pairs(visits), ["item"], _BEST_FIRST, k)
-
-    visits = visits.withColumn("hub", F.array_position(F.lit(hubs), F.col("visitor")))
-    hubs_of = stage(
-        visits.where("hub > 0")
-        .groupBy("item")
-        .agg(F.expr("bit_or(shiftleft(1L, int(hub) - 1)) AS hubs")),
-        "hubs",
-    )
-    ordinary = lookup(visits.where("hub = 0").drop("hub"), hubs_of, ["item"], "left")
-    direct = _direct_pairs(stage(ordinary, "visits")).selectExpr(
-        "item", "other_item", "shared + coalesce(bit_count(hubs & other_hubs), 0) AS shared"
-    )
-    through_hubs = lookup(hubs_of, _best_through_hubs(hubs_of, k + 1), ["hubs"], growth=k + 1)
+    busy = visits.groupBy("visitor").count().where(f"count > {hub_visits}")
+    hubs = stage(busy.select("visitor"), "hubs")
+    if hubs.isEmpty():
+        return top_rows(_pairs(visits).where("item <> other_item"), ["item"], _BEST_FIRST, k)
+
+    of_hubs = lookup(visits, hubs, ["visitor"], "left_semi")
+    kinds = stage(of_hubs.groupBy("item").agg(F.expr(_KIND)), "kinds")
+    lowest = stage(top_rows(kinds, ["kind"], "item", k + 1), "lowest-of-kind")
+    kind_visits = lookup(of_hubs, lowest.where("rank = 1"), ["item"]).select("visitor", "kind")
+    overlaps = stage(_pairs(stage(kind_visits, "kind-visits")), "common-hubs")
+
+    ordinary = lookup(lookup(visits, hubs, ["visitor"], "left_anti"), kinds, ["item"], "left")
+    pairs = stage(_pairs(stage(ordinary, "visits")).where("item <> other_item"), "pairs")
+    direct = lookup(
+        pairs, overlaps.withColumnRenamed("shared", "hubs"), ["kind", "other_kind"], "left"
+    ).selectExpr("item", "other_item", "shared + coalesce(hubs, 0) AS shared")
+
+    offered = lookup(overlaps, prefixed(lowest.drop("rank")), ["other_kind"])
+    best_of_kind = stage(top_rows(offered, ["kind"], _BEST_FIRST, k + 1), "best-of-kind")
+    through_hubs = lookup(kinds, best_of_kind, ["kind"]).where("item <> other_item")
     candidates = (
-        direct.union(through_hubs.where("item <> other_item").select(direct.columns))
+        direct.union(through_hubs.select(direct.columns))
         .groupBy("item", "other_item")
         .agg(F.expr("max(shared) AS shared"))
     )
     return top_rows(candidates, ["item"], _BEST_FIRST, k)
 
 
-def _direct_pairs(visits: DataFrame) -> DataFrame:
-    pairs = pair_join(visits, prefixed(visits, keep=["visitor"]), ["visitor"])
-    pairs = pairs.where("item <> other_item").drop("visitor")
+def _pairs(visits: DataFrame) -> DataFrame:
+    pairs = pair_join(visits, prefixed(visits, keep=["visitor"]), ["visitor"]).drop("visitor")
     return pairs.groupBy(pairs.columns).agg(F.expr("count(*) AS shared"))
-
-
-def _best_through_hubs(hubs_of: DataFrame, count: int) -> DataFrame:
-    """For every combination of ``hubs`` that occurs, the items that share most of them."""
-    each_bit = (
-        f"explode(filter(sequence(0, {_HUB_BITS - 1}), bit -> getbit(hubs, bit) = 1)) AS bit"
-    )
-    lowest = top_rows(hubs_of, ["hubs"], "item", count)
-    kinds = lowest.where("rank = 1").selectExpr("hubs", each_bit)
-    others = prefixed(lowest.selectExpr("item", "hubs", each_bit), keep=["bit"])
-    scored = (
-        pair_join(kinds, others, ["bit"], growth=(_HUB_BITS, _HUB_BITS))
-        # A pair meets once per common hub; the meeting at the highest one counts.
-        .where("shiftrightunsigned(hubs & other_hubs, bit) = 1")
-        .selectExpr("hubs", "other_item", "bigint(bit_count(hubs & other_hubs)) AS shared")
-    )
-    return top_rows(scored, ["hubs"], _BEST_FIRST, count).drop("rank")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from staylens.plans.staging import stage
+from staylens.plans.sizing import is_small, parallelism
+from staylens.plans.staging import LoopState
 
 
 def pagerank(graph: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -13,21 +14,28 @@ def pagerank(graph: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     first, so a node that everyone links to is no burden. Its result is stored, so a lost executor
     costs at most one iteration. Whatever does not travel along a link, the score of nodes without
     links included, is shared evenly; that amount is measured while the iteration is written.
+
+    A large graph is partitioned by node once and cached, so that only scores are shuffled.
     """
     nodes, linked = graph.selectExpr("greatest(count(*), 1)", "count_if(size(links) > 0)").first()
-    scored = graph.withColumn("score", F.lit(1 / nodes))
-    for _ in range(iterations if linked else 0):
+    if not linked or not iterations:
+        return graph.select("id", F.lit(1 / nodes).alias("score"))
+    placed = graph
+    if not is_small(graph):
+        placed = graph.repartition(parallelism(graph.sparkSession), "id").sortWithinPartitions("id")
+        placed.persist()
+    scores = LoopState(graph.sparkSession)
+    scored = placed.withColumn("score", F.lit(1 / nodes))
+    for _ in range(iterations):
         on_links = Observation()
-        received = stage(
+        received = scores.stage(
             scored.selectExpr("links", f"try_divide({damping}D * score, size(links)) AS share")
             .selectExpr("explode(links) AS id", "share")
             .groupBy("id")
             .agg(F.expr("sum(share) AS received"))
-            .observe(on_links, F.expr("sum(received) AS total")),
-            "scores",
-        )
-        even_share = (1 - on_links.get["total"]) / nodes
-        scored = graph.join(received, "id", "left").selectExpr(
-            "id", "links", f"{even_share!r}D + coalesce(received, 0) AS score"
+            .observe(on_links, F.expr("sum(received) AS total"))
         )
-    return scored.select("id", "score")
+        score = f"{(1 - on_links.get['total']) / nodes!r}D + coalesce(received, 0) AS score"
+        scored = placed.join(received, "id", "left").selectExpr("links", score)
+    placed.unpersist()
+    return graph.join(received, "id", "left").selectExpr("id", score)

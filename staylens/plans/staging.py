@@ -24,10 +24,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def stage(table: DataFrame, label: str) -> DataFrame:
     """Compute the table once and read it back: its lineage is cut and its size is known."""
-    spark = table.sparkSession
-    path = scratch_path(spark, label)
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return _stored(table, scratch_path(table.sparkSession, label))
 
 
 def stage_if_large(table: DataFrame, label: str) -> DataFrame:
@@ -35,6 +32,22 @@ def stage_if_large(table: DataFrame, label: str) -> DataFrame:
     return table if is_small(table) else stage(table, label)
 
 
+class LoopState:
+    """Stages the state of a loop. Storing a pass removes the one before it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder: TemporaryFolder | None = None
+
+    def stage(self, table: DataFrame) -> DataFrame:
+        parent = _scope_folder.get() or _run_folder(self._spark)
+        earlier, self._folder = self._folder, TemporaryFolder(self._spark, parent.path)
+        stored = _stored(table, f"{self._folder.path}/state")
+        if earlier:
+            earlier.remove()
+        return stored
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is staged inside the block when it ends, so that long runs do not pile it up."""
@@ -47,6 +60,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _run_folder(spark: SparkSession) -> TemporaryFolder:
     shared = _shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)

@@ -4,8 +4,10 @@ from collections import defaultdict
 
 import pytest
 
+from staylens.operators import cooccurrence
 from staylens.operators.components import connected_components
 from staylens.operators.cooccurrence import top_cooccurring
+from staylens.operators.joins import pair_join
 from staylens.operators.pagerank import pagerank
 from staylens.plans.staging import stage
 from tests.comparing import assert_same_rows
@@ -20,7 +22,7 @@ def test_components_of_a_chain_a_star_and_a_loop(spark, remainder_edges):
     assert_same_rows(connected_components(table, remainder_edges), lowest_reachable(edges).items())
 
 
-def test_pagerank_with_unlinked_and_unreached_nodes(spark):
+def test_pagerank_with_unlinked_and_unreached_nodes(spark, either_size):
     rng = random.Random(2)
     links = {node: rng.sample(range(30), rng.randrange(4)) for node in range(40)}
     graph = stage(spark.createDataFrame(links.items(), "id bigint, links array<bigint>"), "test")
@@ -41,3 +43,17 @@ def test_cooccurrence_is_exact_whoever_counts_as_a_hub(spark, hub_visits):
         expected += [(item, o, -loss, rank) for rank, (loss, o) in enumerate(ranked[:3], 1) if loss]
     table = stage(spark.createDataFrame(sorted(visits), "visitor bigint, item bigint"), "test")
     assert_same_rows(top_cooccurring(table, 3, hub_visits), expected)
+
+
+def test_the_items_of_two_hundred_busy_visitors_are_never_paired(spark, monkeypatch):
+    pairs = []
+
+    def counted_join(*arguments):
+        pairs.append(pair_join(*arguments).count())
+        return pair_join(*arguments)
+
+    monkeypatch.setattr(cooccurrence, "pair_join", counted_join)
+    visits = stage(spark.range(200 * 30).selectExpr("id DIV 30 AS visitor", "id AS item"), "test")
+    expected = [(item, item - item % 30 + (item % 30 == 0), 1, 1) for item in range(200 * 30)]
+    assert_same_rows(top_cooccurring(visits, 1, hub_visits=20), expected)
+    assert sum(pairs) == 200

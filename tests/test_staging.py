@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from staylens.errors import InvalidArgumentError
-from staylens.plans.staging import scratch_path, scratch_scope, stage
+from staylens.plans.staging import LoopState, scratch_path, scratch_scope, stage
 from staylens.sources import filesystem
 
 
@@ -24,6 +24,14 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     assert not filesystem.exists(spark, inner[0])
 
 
+def test_a_loop_keeps_only_its_last_pass(spark):
+    state = LoopState(spark)
+    first = state.stage(spark.range(1))
+    second = state.stage(first.selectExpr("id + 1 AS id"))
+    assert second.first().id == 1
+    assert not filesystem.exists(spark, first.inputFiles()[0])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InvalidArgumentError, match="spark.checkpoint.dir"):

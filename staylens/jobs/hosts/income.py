@@ -78,7 +78,7 @@ def host_income_concentration(
     inputs = Inputs.of(spark, source)
     concentration = income_concentration(
         inputs.listings("city", "host_id", "host_listings_count", "price"),
-        inputs.typed("calendar", "listing_id", "available"),
+        inputs.booked_calendar(),
     )
     return sinks.publish_table(concentration, output)
 
@@ -86,5 +86,5 @@ def host_income_concentration(
 def _incomes(inputs: Inputs) -> DataFrame:
     return income_by_host(
         inputs.typed("listings", "id", "city", "host_id", "host_name", "price"),
-        inputs.typed("calendar", "listing_id", "available"),
+        inputs.booked_calendar(),
     )

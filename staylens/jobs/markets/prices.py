@@ -76,7 +76,7 @@ def approx_city_price_quantiles(
     """Show the spread of prices paid per booked night in each city, which the mean hides."""
     inputs = Inputs.of(spark, source)
     spread = night_price_percentiles(
-        inputs.listings("city", "price"), inputs.typed("calendar", "listing_id", "available")
+        inputs.listings("city", "price"), inputs.booked_calendar()
     )
     return sinks.publish_table(spread, output)
 

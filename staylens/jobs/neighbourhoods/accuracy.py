@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staylens.jobs.neighbourhoods.assignment import neighbourhood_mapping
 from staylens.operators.joins import lookup
-from staylens.plans.staging import stage, stage_if_large
+from staylens.plans.staging import stage
 from staylens.sources import sinks
 from staylens.sources.inputs import HAS_POSITION, Inputs, Source
 
@@ -20,10 +20,10 @@ def labels_with_assignments(
     counted = labels.groupBy("id", F.expr("neighbourhood AS label")).agg(
         F.expr("count(*) AS test_rows")
     )
-    tested = stage_if_large(listings.join(labels.select("id").distinct(), "id"), "tested")
-    mapping = neighbourhood_mapping(tested.where(HAS_POSITION), boundaries)
-    outcomes = tested.select("id").join(mapping.toDF("id", "assigned_neighbourhood"), "id", "left")
-    return lookup(counted, outcomes, ["id"])
+    tested = stage(lookup(counted, listings, ["id"]), "tested")
+    points = tested.where(HAS_POSITION).select("id", "latitude", "longitude").distinct()
+    mapping = neighbourhood_mapping(points, boundaries).toDF("id", "assigned_neighbourhood")
+    return lookup(tested.select(counted.columns), mapping, ["id"], "left")
 
 
 def agreement(outcomes: DataFrame) -> DataFrame:

@@ -135,7 +135,7 @@ def top_hosts_by_neighbourhood(
     inputs = Inputs.of(spark, source)
     leaders = leading_hosts(
         _assigned(inputs, "host_id", "price"),
-        inputs.typed("calendar", "listing_id", "available"),
+        inputs.booked_calendar(),
         inputs.boundaries(),
         levels,
     )

@@ -45,6 +45,21 @@ def cartesian_km(prefix: str) -> dict[str, Column]:
     }
 
 
+def bounding_box(prefix: str) -> list[Column]:
+    """Aggregates ``min_x`` to ``max_z`` over the coordinates that ``cartesian_km`` gave."""
+    ends = ("min", "max")
+    return [F.expr(f"{end}({prefix}{axis}) AS {end}_{axis}") for axis in "xyz" for end in ends]
+
+
+def gap_to_box_sql(point: str, box: str) -> str:
+    """No position in a ``bounding_box`` is nearer to the point. Both are given by their prefix."""
+    squares = " + ".join(
+        f"pow(greatest({box}min_{axis} - {point}{axis}, {point}{axis} - {box}max_{axis}, 0), 2)"
+        for axis in "xyz"
+    )
+    return f"(sqrt({squares}) - 1e-7)"
+
+
 def cube(side_km: float | Column) -> Column:
     """The cube of that side which holds the position. A side of 12,742 km holds all positions."""
     return F.struct(

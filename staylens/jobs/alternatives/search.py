@@ -1,9 +1,10 @@
 """The best candidates around each of many anchors, exactly, also where listings crowd together.
 
 Ordinarily this is one distance join that accepts and scores each pair as it is formed, and only
-each task's best pairs are shuffled. In a crowd two more steps keep nearly all pairs from ever
-becoming rows: copies that can never be chosen are left out, and a search of a sample sets a bar
-that every anchor's final choice is sure to clear.
+each task's best pairs are shuffled. A crowd takes three more steps. Copies that can never be
+chosen are left out. A search of a sample sets a bar that every anchor's final choice is sure to
+clear. And the crowd is sorted into bundles of similar offers, of which an anchor opens only those
+whose least price, joint amenities and bounding box could clear its bar.
 """
 
 from dataclasses import dataclass
@@ -13,23 +14,28 @@ from pyspark.sql import functions as F
 
 from staylens.functions import daysets, sphere
 from staylens.operators import packed_sets
-from staylens.operators.joins import lookup
+from staylens.operators.joins import lookup, pair_join, prefixed
 from staylens.operators.nearby import within_distance
+from staylens.operators.ordering import number_rows
 from staylens.operators.ranking import top_rows
+from staylens.plans.sizing import UNBOUNDED
 from staylens.plans.staging import stage
 
 PROFILE = ["room_type", "cents", "latitude", "longitude", "amenities"]
 CROWD_SIZE = 2000
 
 _CROWD_CUBE_KM = 2.0
+_ACROSS_CUBE_KM = 1.75 * _CROWD_CUBE_KM
 _SAMPLE_ONE_IN = 16
+_COMMON = packed_sets.shared_count_sql("amenities", "other_amenities")
+_ACCEPTABLE = "other_cents <= ceiling AND id <> other_id"
 _BEST_FIRST = "number_of_common_amenities DESC, distance, listing_id"
 
 
 def crowded_cubes(offers: DataFrame, crowd_size: int) -> DataFrame:
-    """The cubes of space that hold more than ``crowd_size`` offers."""
+    """The cubes of space that hold more than ``crowd_size`` offers, with their ``count``."""
     counts = offers.groupBy(sphere.cube(_CROWD_CUBE_KM).alias("cube")).count()
-    return counts.where(f"count > {crowd_size}").select("cube")
+    return counts.where(f"count > {crowd_size}")
 
 
 @dataclass(frozen=True)
@@ -48,14 +54,86 @@ class Search:
 
     def best(self, anchors: DataFrame, offers: DataFrame) -> DataFrame:
         """Per anchor, each chosen ``listing_id`` with its scores and its ``rank``."""
-        common = packed_sets.shared_count_sql("amenities", "other_amenities")
-        pairs = within_distance(anchors, offers, self.km, ["room_type"], self.key).where(
-            "other_cents <= ceiling AND id <> other_id"
+        pairs = within_distance(anchors, offers, self.km, ["room_type"], self.key)
+        return self._chosen(pairs.where(_ACCEPTABLE))
+
+    def best_in_crowds(self, anchors: DataFrame, offers: DataFrame, crowd_size: int) -> DataFrame:
+        """The same result as ``best``, for offers that have crowded cubes."""
+        offers = stage(self._without_spare_copies(offers), "offers")
+        return self._best_above_sample(anchors, offers, crowd_size, depth=1)
+
+    def _best_above_sample(
+        self, anchors: DataFrame, offers: DataFrame, crowd_size: int, depth: int
+    ) -> DataFrame:
+        cubes = stage(crowded_cubes(offers, crowd_size), "crowded-cubes")
+        if cubes.isEmpty():
+            return self.best(anchors, offers)
+        placed = offers.withColumn("cube", sphere.cube(_CROWD_CUBE_KM))
+        crowds = lookup(placed, cubes, ["cube"])
+        scattered = lookup(placed, cubes, ["cube"], "left_anti").select(offers.columns)
+
+        # The n-th best of a sample is no better than the n-th best of the set it was drawn from.
+        sample = crowds.where(f"pmod(xxhash64(id, {depth}), {_SAMPLE_ONE_IN}) = 0")
+        sample = stage(sample.select(offers.columns), "sample")
+        bars = (
+            self._best_above_sample(anchors, sample, crowd_size, depth + 1)
+            .where("rank = n")
+            .selectExpr(self.key, "number_of_common_amenities AS bar_common", "distance AS bar_km")
+        )
+        barred = stage(anchors.join(bars, self.key, "left").fillna({"bar_common": -1}), "bars")
+        at_most = packed_sets.shared_bound_sql("amenities", "other_amenities")
+        clears = f"""{_ACCEPTABLE} AND {at_most} >= bar_common AND {_COMMON} >= bar_common
+            AND ({_COMMON} > bar_common OR distance <= bar_km) AND distance <= {self.km}"""
+        elsewhere = within_distance(barred, scattered, self.km, ["room_type"], self.key)
+        bundled = self.pairs_in_promising_bundles(barred, crowds).select(elsewhere.columns)
+        return self._chosen(elsewhere.union(bundled).where(clears))
+
+    def pairs_in_promising_bundles(self, barred: DataFrame, crowds: DataFrame) -> DataFrame:
+        """Anchors with the offers of all bundles that might clear ``bar_common`` and ``bar_km``.
+
+        A ``cube`` that holds ``count`` offers has about the root of that many bundles.
+        """
+        sortable = crowds.withColumns(
+            {
+                "commonest_first": F.expr("reverse(lpad(bin(amenities.bits), 64, '0'))"),
+                "curve": sphere.z_order(),
+            }
         )
-        if "bar_common" in anchors.columns:
-            pairs = pairs.where(
-                f"{common} >= bar_common AND ({common} > bar_common OR distance <= bar_km)"
+        order = ["cube", "room_type", "commonest_first", "curve", "id"]
+        members = number_rows(sortable, order, "place").withColumn(
+            "bundle", F.expr("struct(cube, place DIV ceil(sqrt(count)) AS number)")
+        )
+        bundles = (
+            members.withColumns(sphere.cartesian_km("at_"))
+            .groupBy("bundle", "room_type")
+            .agg(
+                *(F.expr(f"min_by({name}, id) AS {name}") for name in ("latitude", "longitude")),
+                *sphere.bounding_box("at_"),
+                F.expr("min(cents) AS cents"),
+                F.expr("bit_or(amenities.bits) AS bits"),
+                F.expr("max(size(amenities.rest)) AS most_rare"),
+                F.expr("max(bit_count(amenities.bits) + size(amenities.rest)) AS most"),
             )
+        )
+        reach = "reach" if isinstance(self.km, str) else self.km + _ACROSS_CUBE_KM
+        origins = barred.withColumns(
+            {"reach": F.expr(f"{self.km} + {_ACROSS_CUBE_KM}D"), **sphere.cartesian_km("at_")}
+        )
+        at_most = """least(other_most, bit_count(amenities.bits & other_bits)
+                                       + least(size(amenities.rest), other_most_rare))"""
+        gap = sphere.gap_to_box_sql("at_", "other_")
+        promising = (
+            within_distance(origins, stage(bundles, "bundles"), reach, ["room_type"], self.key)
+            .where(f"other_cents <= ceiling AND {at_most} >= bar_common")
+            .where(f"{gap} <= if({at_most} > bar_common, {self.km}, bar_km)")
+            .select(*barred.columns, "other_bundle")
+        )
+        offers = members.drop("cube", "count", "commonest_first", "curve", "place")
+        offers = prefixed(offers, keep=["room_type"])
+        pairs = pair_join(promising, offers, ["other_bundle", "room_type"], growth=(UNBOUNDED, 1))
+        return pairs.withColumn("distance", sphere.distance_km())
+
+    def _chosen(self, pairs: DataFrame) -> DataFrame:
         if self.dated:
             free = daysets.holds_day("other_free_blocks", "other_free_bits", "date")
             pairs = pairs.where(F.isnull("date") | free)
@@ -63,31 +141,11 @@ class Search:
             self.key,
             "n",
             "other_id AS listing_id",
-            f"{common} AS number_of_common_amenities",
+            f"{_COMMON} AS number_of_common_amenities",
             "distance",
         )
         return top_rows(scored, [self.key], _BEST_FIRST, self.most).where("rank <= n")
 
-    def best_in_crowds(self, anchors: DataFrame, offers: DataFrame, crowd_size: int) -> DataFrame:
-        """The same result as ``best``, for offers that have crowded cubes."""
-        offers = stage(self._without_spare_copies(offers), "offers")
-        samples = [offers]
-        while not (cubes := crowded_cubes(samples[-1], crowd_size)).isEmpty():
-            drawn = samples[-1].where(f"pmod(xxhash64(id, {len(samples)}), {_SAMPLE_ONE_IN}) = 0")
-            drawn = drawn.withColumn("cube", sphere.cube(_CROWD_CUBE_KM))
-            in_crowds = lookup(drawn, cubes, ["cube"], "left_semi").drop("cube")
-            samples.append(stage(in_crowds, "sample"))
-
-        # The n-th best of a sample is no better than the n-th best of the set it was drawn from.
-        barred = anchors
-        for sample in reversed(samples[1:]):
-            last_chosen = self.best(barred, sample).where("rank = n")
-            bars = last_chosen.selectExpr(
-                self.key, "number_of_common_amenities AS bar_common", "distance AS bar_km"
-            )
-            barred = stage(anchors.join(bars, self.key, "left").fillna({"bar_common": -1}), "bars")
-        return self.best(barred, offers)
-
     def _without_spare_copies(self, offers: DataFrame) -> DataFrame:
         """Offers with one profile always rank in order of id, so only the first few can be chosen.
 

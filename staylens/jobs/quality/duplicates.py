@@ -10,12 +10,18 @@ from staylens.plans.staging import stage, stage_if_large
 from staylens.sources import sinks
 from staylens.sources.inputs import Inputs, Source
 
+BUSY_HOST_LISTINGS = 500
 
-def duplicate_groups(listings: DataFrame, km: float = 0.05, overlap_pct: int = 80) -> DataFrame:
+
+def duplicate_groups(
+    listings: DataFrame, km: float = 0.05, overlap_pct: int = 80, busy: int = BUSY_HOST_LISTINGS
+) -> DataFrame:
     """``listing_id``, ``group_id`` and ``group_size`` for located listings that have a duplicate.
 
     Two listings are linked if they have the same host and room type, lie within ``km`` and share
     at least ``overlap_pct`` percent of the amenities that either has. Links chain into groups.
+    The listings of a host with more than ``busy`` are compared only if they share a rare amenity,
+    which loses no link.
     """
     comparable = stage(
         listings.where("host_id IS NOT NULL AND size(amenities) > 0").select(
@@ -26,11 +32,19 @@ def duplicate_groups(listings: DataFrame, km: float = 0.05, overlap_pct: int = 8
     common = packed_sets.commonest_members(comparable, "amenities")
     shared = packed_sets.shared_count_sql("amenities", "other_amenities")
     either = packed_sets.union_count_sql("amenities", "other_amenities")
+    at_most = packed_sets.shared_bound_sql("amenities", "other_amenities")
+    at_least = "bit_count(amenities.bits | other_amenities.bits)"
+    busy_hosts = comparable.groupBy("host_id").count().where(f"count > {busy}").select("host_id")
+    is_keyed = overlap_pct > 0 and not busy_hosts.isEmpty()
+    if is_keyed:
+        comparable = _with_rarest(comparable, busy_hosts, overlap_pct)
     groups = linked_groups(
         comparable.withColumn("amenities", packed_sets.packed("amenities", common)),
         km,
         same=["host_id", "room_type"],
-        alike=f"100 * {shared} >= {overlap_pct} * {either}",
+        alike=f"""100 * {at_most} >= {overlap_pct} * {at_least}
+                  AND 100 * {shared} >= {overlap_pct} * {either}""",
+        meet_on="rarest" if is_keyed else None,
     )
     groups = stage_if_large(groups.select("id", "group_id"), "groups")
     sizes = groups.groupBy("group_id").agg(F.expr("count(*) AS group_size"))
@@ -39,6 +53,26 @@ def duplicate_groups(listings: DataFrame, km: float = 0.05, overlap_pct: int = 8
     )
 
 
+def _with_rarest(homes: DataFrame, busy_hosts: DataFrame, overlap_pct: int) -> DataFrame:
+    """Add ``rarest``: so many of a listing's amenities that a duplicate cannot lack them all.
+
+    They are taken in order of their rarity among the host's own listings. Two duplicates both
+    have the first of their common amenities among them. The listings of other hosts all meet.
+    """
+    owned = lookup(homes, busy_hosts, ["host_id"], "left_semi").selectExpr(
+        "id", "host_id", "explode(amenities) AS amenity"
+    )
+    enough = f"greatest(int(count(*) - ceil(count(*) * {overlap_pct} / 100)), 0) + 1"
+    by_rarity = "sort_array(collect_list(struct(count, amenity))).amenity"
+    rarest = (
+        lookup(owned, owned.groupBy("host_id", "amenity").count(), ["host_id", "amenity"])
+        .groupBy("id")
+        .agg(F.expr(f"slice({by_rarity}, 1, {enough}) AS rarest"))
+    )
+    keyed = homes.join(rarest, "id", "left")
+    return stage(keyed.withColumn("rarest", F.expr("coalesce(rarest, array(''))")), "keyed-homes")
+
+
 def duplicate_listing_groups(
     spark: SparkSession,
     source: Source,

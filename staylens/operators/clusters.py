@@ -58,11 +58,14 @@ def linked_groups(
     same: Sequence[str] = (),
     alike: str = "true",
     scouts: int = SCOUTS_PER_CUBE,
+    meet_on: str | None = None,
 ) -> DataFrame:
     """Single-linkage clustering: the points with ``group_id``, the lowest id they are chained to.
 
     Two points are linked if they are at most ``km`` apart, agree on ``same`` and meet ``alike``, a
     symmetric condition on the further columns (``x`` and ``other_x``) that holds for equal values.
+    ``meet_on`` names an array column of which any two alike points share an element; only such
+    points are then compared.
 
     Points in one tight cube with equal columns form a clique. About ``scouts`` points per clique
     find nearly all links between cliques. Its other points are then tested only against cliques
@@ -80,7 +83,7 @@ def linked_groups(
     )
 
     scouting = members.where("is_scout")
-    links = within_distance(scouting, scouting, km, same).where(
+    links = _near(scouting, scouting, km, same, meet_on).where(
         f"clique < other_clique AND ({alike})"
     )
     grouped = _regrouped(
@@ -88,7 +91,7 @@ def linked_groups(
     )
     if not members.where("NOT is_scout").isEmpty():
         grouped = stage(grouped, "groups")
-        missed = stage(_missed_links(grouped, traits, km, same, alike), "missed-links")
+        missed = stage(_missed_links(grouped, traits, km, same, alike, meet_on), "missed-links")
         if not missed.isEmpty():
             grouped = _regrouped(grouped, missed)
     return grouped.select(*points.columns, "group_id")
@@ -110,22 +113,33 @@ def _regrouped(members: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _near(
+    origins: DataFrame, targets: DataFrame, km: float, same: Sequence[str], meet_on: str | None
+) -> DataFrame:
+    if meet_on is None:
+        return within_distance(origins, targets, km, same)
+    origins, targets = (side.withColumn(meet_on, F.explode(meet_on)) for side in (origins, targets))
+    return within_distance(stage(origins, "keyed"), stage(targets, "keyed"), km, [*same, meet_on])
+
+
 def _missed_links(
-    members: DataFrame, traits: list[str], km: float, same: Sequence[str], alike: str
+    members: DataFrame,
+    traits: list[str],
+    km: float,
+    same: Sequence[str],
+    alike: str,
+    meet_on: str | None,
 ) -> DataFrame:
     """The pairs of groups that are linked only through points that were not scouts."""
     members = members.withColumns(sphere.cartesian_km("at_"))
     boxes = members.groupBy("clique", "group_id", *traits).agg(
         *(F.expr(f"min_by({name}, id) AS {name}") for name in _POSITION),
-        *(F.expr(f"{end}(at_{axis}) AS {end}_{axis}") for axis in "xyz" for end in ("min", "max")),
-    )
-    squared_gap = " + ".join(
-        f"pow(greatest(other_min_{axis} - at_{axis}, at_{axis} - other_max_{axis}, 0), 2)"
-        for axis in "xyz"
+        *sphere.bounding_box("at_"),
     )
+    gap = sphere.gap_to_box_sql("at_", "other_")
     in_reach = (
-        within_distance(members.where("NOT is_scout"), boxes, 2 * km, same)
-        .where(f"group_id <> other_group_id AND sqrt({squared_gap}) <= {km} + 1e-7 AND ({alike})")
+        _near(members.where("NOT is_scout"), boxes, 2 * km, same, meet_on)
+        .where(f"group_id <> other_group_id AND {gap} <= {km} AND ({alike})")
         .select("group_id", *_POSITION, "other_clique")
         .distinct()
     )

@@ -43,6 +43,11 @@ def shared_count_sql(one: str, other: str) -> str:
     )
 
 
+def shared_bound_sql(one: str, other: str) -> str:
+    """An upper bound on ``shared_count_sql`` that does not look into the arrays."""
+    return f"(bit_count({one}.bits & {other}.bits) + least(size({one}.rest), size({other}.rest)))"
+
+
 def union_count_sql(one: str, other: str) -> str:
     """The number of words in either packed set, as SQL text."""
     return (

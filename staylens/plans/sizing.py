@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The growth of a table that must never count as small, whatever it reads.
+UNBOUNDED = 1 << 62
+
 _HEAVY_TASK_BYTES = 256 * 1024
 
 

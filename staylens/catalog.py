@@ -4,6 +4,7 @@ from staylens.jobs.alternatives.catalogue import (
     alternatives_for_all_listings,
     recommendation_exposure_rank,
 )
+from staylens.jobs.alternatives.evaluation import alternatives_backtest, stale_alternatives_audit
 from staylens.jobs.alternatives.requests import (
     alternative_listings_batch,
     city_unmet_requests,
@@ -185,6 +186,8 @@ ONE_OFF = (
     alternative_listings,
     alternatives_map_export,
     anchor_listing_export,
+    stale_alternatives_audit,
+    alternatives_backtest,
     neighbourhood_classifier,
     occupancy_forecast,
     infer_neighbourhood_outlines,

@@ -53,10 +53,13 @@ class Market:
         max_price_increase_pct: Decimal = PRICE_MARGIN_PCT,
         max_distance_km: float = MAX_DISTANCE_KM,
         n: int = BEST_COUNT,
+        among: DataFrame | None = None,
     ) -> DataFrame:
-        """The best ``n`` alternatives to every listing, its ``anchor_id``, on any date."""
+        """The best ``n`` alternatives on any date to every listing, or each ``id`` in ``among``."""
         offers = self.offers.select("id", *PROFILE)
         anchors = offers.selectExpr("*", _ceiling(str(max_price_increase_pct)), f"{n} AS n")
+        if among is not None:
+            anchors = anchors.join(among, "id", "left_semi")
         return self._best(Search("id", max_distance_km, n), anchors, offers).selectExpr(
             "id AS anchor_id", "rank", "listing_id", "number_of_common_amenities", "distance"
         )

@@ -1,8 +1,12 @@
-"""Turn observations over time into periods of unchanged state."""
+"""Observations over time: periods of unchanged state, and the state at given moments."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.plans.staging import stage
+
 
 def state_periods(observations: DataFrame, key: str, at: str, state: str) -> DataFrame:
     """``key``, ``state``, ``valid_from`` and ``valid_to``, which is null for a key's last period.
@@ -39,3 +43,35 @@ def state_periods(observations: DataFrame, key: str, at: str, state: str) -> Dat
         )
     )
     return pieces.where(f"NOT ({at_edge})").drop("opens").unionByName(stitched.drop("period"))
+
+
+def state_as_of(
+    events: DataFrame, observations: DataFrame, key: Sequence[str], at: str, state: str
+) -> DataFrame:
+    """Add to every event the ``state`` last observed for its key at or before its time, or null.
+
+    There may be only one observation per key and instant. Events and observations are merged
+    within each hour, and only the state at the end of an hour is carried on, so no event is paired
+    with all of a key's history and no key is sorted whole.
+    """
+    hourly = ", ".join([*key, "hour"])
+    in_hour = f"last({state}, true) OVER (PARTITION BY {hourly} ORDER BY {at}, is_event)"
+    merged = stage(
+        events.withColumn("is_event", F.lit(True))
+        .unionByName(observations.withColumn("is_event", F.lit(False)), allowMissingColumns=True)
+        .withColumn("hour", F.expr(f"timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', {at})"))
+        .withColumn(state, F.expr(in_hour)),
+        "timeline",
+    )
+    earlier = f"PARTITION BY {', '.join(key)} ORDER BY hour"
+    carried = (
+        merged.groupBy(*key, "hour")
+        .agg(F.expr(f"max_by({state}, {at}) AS closing"))
+        .selectExpr(*key, "hour", f"lag(closing) IGNORE NULLS OVER ({earlier}) AS opening")
+        .where("opening IS NOT NULL")
+    )
+    return (
+        merged.where("is_event")
+        .join(carried, [*key, "hour"], "left")
+        .selectExpr(*events.columns, f"coalesce({state}, opening) AS {state}")
+    )

@@ -1,8 +1,10 @@
 """Every job that has an SQL definition returns what DuckDB makes of that definition."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from staylens.catalog import JOBS
 from staylens.definitions import sql_definition
@@ -12,11 +14,15 @@ from tests.sizes import treated_as_large
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 
 
-def check(spark, name: str, folder: str) -> None:
-    result = JOBS[name](spark, folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def check_plan(table: DataFrame) -> None:
+    plan = table._jdf.queryExecution().sparkPlan().toString()
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unwanted not in plan
+
+
+def check(spark, name: str, folder: str) -> None:
+    result = JOBS[name](spark, folder)
+    check_plan(result)
     assert_matches_definition(result, JOBS[name], folder)
 
 
@@ -24,7 +30,14 @@ def check_selected(request, spark, folder: str) -> dict[str, Future]:
     """Check the jobs of the selected tests side by side; alone, each leaves most cores idle."""
     tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
     names = [test.callspec.params["name"] for test in reversed(tests)]
-    with ThreadPoolExecutor(4) as pool:
+    write = DataFrameWriter.parquet
+
+    def write_checked(writer: DataFrameWriter, path: str) -> None:
+        check_plan(writer._df)
+        write(writer, path)
+
+    staged_plans_too = mock.patch.object(DataFrameWriter, "parquet", write_checked)
+    with staged_plans_too, ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(check, spark, name, folder) for name in names}
 
 

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,16 +125,13 @@ def _shared_counts(rows: DataFrame, width: int, text_per_bucket: int) -> DataFra
     Short fingerprints and repeated ids can only raise the count, which is the safe side.
     """
     text_bytes = rows.selectExpr("sum(octet_length(text))").first()[0] or 1
-    exchange = Exchange(
-        math.ceil(text_bytes / text_per_bucket), (np.uint32, np.int64, np.uint32, bool)
-    )
-    parcels = map_batches(
-        spread(rows.select("owner", "text")), _post_shingles, PARCEL, exchange=exchange, width=width
-    )
-    counts = map_batches(
-        exchange.deliver(parcels), _count_shared, "owner bigint, shared bigint", exchange=exchange
-    )
-    return counts.groupBy("owner").agg(F.expr("sum(shared) AS shared"))
+    buckets = math.ceil(text_bytes / text_per_bucket)
+    out = Exchange(buckets, (np.uint32, np.int64, np.uint32, bool))
+    back = Exchange(buckets, (np.int64, np.int64))
+    owned = spread(rows.select("owner", "text"))
+    posted = map_batches(owned, _post_shingles, PARCEL, exchange=out, width=width)
+    replies = map_batches(out.deliver(posted), _count_shared, PARCEL, out=out, back=back)
+    return map_batches(back.deliver(replies), _add_up, "owner bigint, shared bigint", back=back)
 
 
 def _post_shingles(
@@ -166,12 +164,24 @@ def _post_shingles(
         )
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch], exchange: Exchange) -> Iterator[dict]:
-    for fingerprints, owners, weights, counts in exchange.opened(batches):
+def _count_shared(
+    batches: Iterator[pa.RecordBatch], out: Exchange, back: Exchange
+) -> Iterator[dict]:
+    for fingerprints, owners, weights, is_shared in out.opened(batches):
         order = np.argsort(fingerprints)
-        counts[order[in_longer_runs(run_starts(fingerprints[order]))]] = True
-        distinct, slots = np.unique(owners[counts], return_inverse=True)
-        yield {"owner": distinct, "shared": np.bincount(slots, weights[counts]).astype(np.int64)}
+        is_shared[order[in_longer_runs(run_starts(fingerprints[order]))]] = True
+        owners, shared = _totals(owners[is_shared], weights[is_shared])
+        yield back.parcels(hash_array(owners), owners, shared)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch], back: Exchange) -> Iterator[dict]:
+    for owners, shared in back.opened(batches):
+        yield dict(zip(("owner", "shared"), _totals(owners, shared)))
+
+
+def _totals(owners: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, slots = np.unique(owners, return_inverse=True)
+    return distinct, np.bincount(slots, amounts).astype(np.int64)
 
 
 def _profile(batches: Iterator[pa.RecordBatch], percent: int, width: int) -> Iterator[dict]:

@@ -4,6 +4,7 @@ As a row of its own, a fingerprint costs several times its size and a microsecon
 operator. A parcel holds all the records that one block of input has for one bucket.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -42,7 +43,7 @@ class Exchange:
         """The parcels, arranged for ``opened``."""
         tasks = min(self.buckets, parallelism(parcels.sparkSession))
         for span in self._spans()[1:]:
-            share = F.pmod(F.hash("content"), F.lit(-(-tasks // self.fan_out)))
+            share = F.spark_partition_id() % math.ceil(tasks / self.fan_out)
             gathered = parcels.repartition(tasks, "bucket", share).sortWithinPartitions("bucket")
             parcels = map_batches(gathered, self._split, PARCEL, span=span)
         task = F.expr(f"int(bucket % {tasks})")

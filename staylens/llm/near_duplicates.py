@@ -20,7 +20,7 @@ from staylens.errors import InvalidArgumentError
 from staylens.llm.arrays import blocks, in_longer_runs, run_starts
 from staylens.llm.exchange import PARCEL, Exchange
 from staylens.llm.metric_join import REGION_ELEMENTS, spanning_links
-from staylens.llm.running import map_batches, row_key, settle, texts
+from staylens.llm.running import in_fixed_order, map_batches, row_key, settle, settled, texts
 from staylens.llm.shingles import shingle_sets
 from staylens.operators.components import connected_components
 from staylens.operators.joins import lookup
@@ -76,6 +76,7 @@ def drop_near_duplicates(
     )
 
 
+@settled
 def _groups(
     documents: DataFrame, percent: int, width: int, region_elements: int, text_per_bucket: int
 ) -> DataFrame:
@@ -128,7 +129,7 @@ def _shared_counts(rows: DataFrame, width: int, text_per_bucket: int) -> DataFra
     buckets = math.ceil(text_bytes / text_per_bucket)
     out = Exchange(buckets, (np.uint32, np.int64, np.uint32, bool))
     back = Exchange(buckets, (np.int64, np.int64))
-    owned = spread(rows.select("owner", "text"))
+    owned = in_fixed_order(spread(rows.select("owner", "text")))
     posted = map_batches(owned, _post_shingles, PARCEL, exchange=out, width=width)
     replies = map_batches(out.deliver(posted), _count_shared, PARCEL, out=out, back=back)
     return map_batches(back.deliver(replies), _add_up, "owner bigint, shared bigint", back=back)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from staylens.errors import InvalidArgumentError
 from staylens.llm.arrays import ranges
 from staylens.llm.cross_polytope import CrossPolytopeHash
-from staylens.llm.running import map_batches, settle
+from staylens.llm.running import map_batches, settle, settled
 from staylens.operators.joins import lookup
 
 log = logging.getLogger(__name__)
@@ -56,6 +56,7 @@ def build_index(
     return VectorIndex(entries, hashing, count, dimensions, rows_per_block)
 
 
+@settled
 def search(
     index: VectorIndex,
     queries: DataFrame,

@@ -25,7 +25,7 @@ from staylens.llm.anchors import candidate_pieces
 from staylens.llm.arrays import in_longer_runs, merged_spans, ranges, run_starts
 from staylens.llm.exchange import PARCEL, Exchange
 from staylens.llm.run_index import RunIndex
-from staylens.llm.running import map_batches, row_key, settle
+from staylens.llm.running import map_batches, row_key, settle, settled
 from staylens.operators.joins import lookup
 from staylens.plans.sizing import parallelism
 
@@ -82,14 +82,7 @@ def _cut(
     if window < 1 or index_bytes < 1:
         raise InvalidArgumentError("the match length and the index size must be positive")
     contents = documents.select(row_key().alias("key"), F.expr(_CONTENT), carried.alias("carried"))
-    pieces = candidate_pieces(contents.drop("carried"), window)
-    pieces = settle(pieces.selectExpr("*", "xxhash64(bytes) piece", "length(bytes) size"), "pieces")
-    found = settle(
-        lookup(pieces.drop("bytes"), _matches(pieces, window, index_bytes), ["leader", "piece"])
-        .groupBy("key")
-        .agg(F.expr("collect_set(struct(offset, bounds)) AS matches")),
-        "matches-by-row",
-    )
+    found = _matches_by_row(contents.drop("carried"), window, index_bytes)
     schema = StructType.fromDDL(
         "n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
     ).add("carried", contents.schema["carried"].dataType)
@@ -98,6 +91,17 @@ def _cut(
     return map_batches(joined, _cut_rows, schema, whole_characters=whole_characters)
 
 
+@settled
+def _matches_by_row(contents: DataFrame, window: int, index_bytes: int) -> DataFrame:
+    pieces = candidate_pieces(contents, window)
+    pieces = settle(pieces.selectExpr("*", "xxhash64(bytes) piece", "length(bytes) size"), "pieces")
+    return (
+        lookup(pieces.drop("bytes"), _matches(pieces, window, index_bytes), ["leader", "piece"])
+        .groupBy("key")
+        .agg(F.expr("collect_set(struct(offset, bounds)) AS matches"))
+    )
+
+
 def _matches(pieces: DataFrame, window: int, index_bytes: int) -> DataFrame:
     """The long matches of each distinct piece, in one row or a few."""
     oversized = settle(

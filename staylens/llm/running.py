@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staylens.plans.staging import stage
+from staylens.plans.staging import scratch_path, scratch_scope
+from staylens.sources.sinks import write_table
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -54,13 +56,24 @@ def share(spark: SparkSession, model: object) -> Broadcast:
 
 def settle(table: DataFrame, label: str) -> DataFrame:
     """Write a step's result to the shared folder, and free the shuffle files that led to it."""
-    conf = table.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return stage(table, label)
-    finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+    return _written(table, scratch_path(table.sparkSession, label))
+
+
+def settled(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Settle the result of a function of a table, and remove what it stored along the way."""
+
+    @wraps(steps)
+    def run(table: DataFrame, *arguments, **options) -> DataFrame:
+        path = scratch_path(table.sparkSession, steps.__name__.strip("_"))
+        with scratch_scope(table.sparkSession):
+            return _written(steps(table, *arguments, **options), path)
+
+    return run
+
+
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Sort each partition of ids and texts, so that a task that runs again forms equal blocks."""
+    return rows.sortWithinPartitions(rows.columns[0], F.xxhash64("text"))
 
 
 def texts(documents: DataFrame) -> DataFrame:
@@ -78,3 +91,13 @@ def boxed(documents: DataFrame) -> DataFrame:
     return documents.selectExpr(
         "bigint(doc_id) AS doc_id", "coalesce(text, '') AS text", "struct(*) AS document"
     )
+
+
+def _written(table: DataFrame, path: str) -> DataFrame:
+    conf = table.sparkSession.conf
+    before = conf.get(_RELEASE_SHUFFLES)
+    conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return write_table(table, path)
+    finally:
+        conf.set(_RELEASE_SHUFFLES, before)

@@ -24,7 +24,8 @@ UNDETERMINED = "und"
 CENTROIDS_PER_LANGUAGE = 4
 SAMPLE_PER_LANGUAGE = 400
 MAX_LANGUAGES = 200
-MIN_SIMILARITY_SHARE = 0.5
+# Low enough to keep a text that mixes two known languages.
+MIN_SIMILARITY_SHARE = 0.35
 _FEATURE_BITS = 17
 _LONGEST_GRAM = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)

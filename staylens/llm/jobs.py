@@ -15,13 +15,13 @@ from staylens.llm.main_text import extract_main_text, train_block_classifier
 from staylens.llm.near_duplicates import near_duplicate_groups
 from staylens.llm.neighbours import build_index, search
 from staylens.llm.packing import pack_sequences
-from staylens.llm.quality import BASE_POLICY, CURRENT_POLICY, passes, quality_ledger
+from staylens.llm.quality import BASE_POLICY, CURRENT_POLICY, passes, quality_ledger, rule_ablation
 from staylens.llm.repeats import remove_repeats
 from staylens.llm.token_store import read_token_store, write_token_store
 from staylens.llm.tokenizing import count_tokens
 from staylens.llm.warc import read_archives, resolve_revisits, write_archives
 from staylens.plans.staging import scratch_path
-from staylens.sources import filesystem
+from staylens.sources import filesystem, sinks
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -54,11 +54,12 @@ def page_articles(spark: SparkSession, source: str) -> DataFrame:
 def quality_verdicts(
     spark: SparkSession, source: str, output: str | None = None, version: str = CURRENT_POLICY
 ) -> DataFrame:
-    """Store the quality ledger, and judge every document from it by the base and a later policy."""
-    path = output or scratch_path(spark, "ledger")
+    """Write the quality ``ledger`` and its ``ablation``, and judge every document by a policy."""
+    sinks.require_new(spark, output)
+    folder = output or scratch_path(spark, "quality")
     ledger = quality_ledger(read_table(spark, source, "documents"))
-    ledger.write.parquet(path)
-    stored = spark.read.schema(ledger.schema).parquet(filesystem.literal(path))
+    stored = sinks.write_table(ledger, f"{folder}/ledger")
+    sinks.write_table(rule_ablation(stored), f"{folder}/ablation")
     return stored.select(
         *"doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words".split(),
         (~passes(BASE_POLICY)).alias("base_failed"),
@@ -119,3 +120,20 @@ def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(filesystem.literal(f"{source}/{name}.parquet"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        archived_pages,
+        page_articles,
+        quality_verdicts,
+        predicted_languages,
+        near_duplicate_components,
+        repeated_passages,
+        nearest_embeddings,
+        byte_pair_round_trip,
+        stored_tokens,
+        packed_sequences,
+    )
+}

@@ -8,7 +8,8 @@ WITH RECURSIVE split AS (
     FROM documents
 ), held AS (
     SELECT DISTINCT
-        doc_id, unnest([words[i + 1 : i + 5] FOR i IN range(greatest(len(words) - 4, 1))]) AS shingle
+        doc_id,
+        unnest([words[i + 1 : i + 5] FOR i IN range(greatest(len(words) - 4, 1))]) AS shingle
     FROM split
     WHERE len(words) > 0
 ), sizes AS (

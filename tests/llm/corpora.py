@@ -16,7 +16,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "It's  Two\twords\r\n",
-    "naïve ΟΔΟΣ İstanbul 日本語 🙂 é a b c \x00 \x1c\x85 <|endoftext|> 12,345.6",
+    "naïve ΟΔΟΣ İstanbul 日本語 🙂 e\u0301 a\xa0b\u2003c \x00 \x1c\x85 <|endoftext|> 12,345.6",
     "ab" * 3000,
 ]
 

@@ -49,7 +49,8 @@ def test_texts_get_the_ids_of_the_library_and_come_back(spark, ranks, block_byte
 def test_ids_that_cannot_be_decoded_give_null(spark, ranks):
     known = np.array([ranks[b"a"]], "<u4").tobytes()
     rows = [(1, None), (2, b"\1"), (3, b""), (4, known + b"\xff" * 4), (5, known)]
-    decoded = decode_ids(spark.createDataFrame(rows, "doc_id bigint, ids binary").coalesce(1), ranks)
+    encoded = spark.createDataFrame(rows, "doc_id bigint, ids binary").coalesce(1)
+    decoded = decode_ids(encoded, ranks)
     assert [row.decoded for row in decoded.collect()] == [None, None, b"", None, b"a"]
 
 

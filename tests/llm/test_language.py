@@ -38,7 +38,8 @@ def test_each_script_of_a_language_gets_a_centroid(model):
 
 
 def test_far_texts_are_rejected_but_short_and_long_ones_are_not(spark, model):
-    known = ["kalomi", prose(1, 8, SYLLABLES["aa"][0]).upper(), prose(2, 50_000, SYLLABLES["aa"][0])]
+    (syllables,) = SYLLABLES["aa"]
+    known = ["kalomi", prose(1, 8, syllables).upper(), prose(2, 50_000, syllables)]
     foreign = [prose(3, 100, "qu ix oz wy ph ka"), "日本語のような文です" * 9]
     letterless = [None, "", "12 + 3 = 15 🙂"]
     corpus = documents(spark, list(enumerate(known + foreign + letterless)))

@@ -33,7 +33,7 @@ def tree(spark):
         ('<p title="a > b">1 < 2</p><title>no</title>', ["1 < 2"]),
         ('<div hidden><p>no</div><p style="display: none">no<p>yes<button>no</button>', ["yes"]),
         ("text<!-- never closed <p>no", ["text"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
 )
 def test_blocks(html, expected):

@@ -71,5 +71,6 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 def test_no_vectors_give_no_rows(spark, tmp_path):
     table(spark, [], VECTORS).write.parquet(str(tmp_path / "embeddings.parquet"))
     result = nearest_embeddings(spark, str(tmp_path))
-    assert result.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert result.columns == ["query_id", "rank", "vec_id", "score"]
+    assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "double"]
     assert result.count() == 0

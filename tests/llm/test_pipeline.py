@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from staylens.llm import jobs
+from staylens.llm.__main__ import main
 from tests.comparing import assert_matches_definition
 from tests.llm.corpora import edited, prose, table
 
@@ -32,7 +33,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     gone = [texts.keys() - {row.doc_id for row in result} for result in kept.values()]
     assert gone == [{40, 41}, {40, 41, 42}, *[{40, 41, 42, 43, 44}] * 3]
-    cut = {row.doc_id: row.text for row in kept["repeated_passages"] if row.text != texts[row.doc_id]}
+    cut = {n: text for n, text, *_ in kept["repeated_passages"] if text != texts[n]}
     assert cut == {45: f"{prose(45, 150)}<", 46: f">{prose(46, 150)}"}
 
 
@@ -41,6 +42,17 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
+def test_the_command_line_writes_files_and_result_into_a_new_folder(spark, tmp_path):
+    corpus = table(spark, [(1, "too short", None, None, None)], DOCUMENTS)
+    corpus.write.parquet(str(tmp_path / "documents.parquet"))
+    words = ["quality_verdicts", "--input", str(tmp_path), "--output", str(tmp_path / "out")]
+    main(words)
+    assert spark.read.parquet(str(tmp_path / "out/result")).first().base_failed
+    assert spark.read.parquet(str(tmp_path / "out/files/ablation")).count() == 24
+    with pytest.raises(SystemExit):
+        main(words)
+
+
 @pytest.mark.parametrize(
     "job", [jobs.quality_verdicts, jobs.archived_pages, jobs.near_duplicate_components]
 )

@@ -48,7 +48,7 @@ def test_the_encoder_agrees_with_the_library(name):
     tokenizer, encoder = Tokenizer.from_str(definition), TextEncoder(definition)
 
     @settings(deadline=None, max_examples=40)
-    @given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n'sΣ́"))))
+    @given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n'sΣ\u0301"))))
     def check(texts):
         texts += ODD_TEXTS[1:-1]
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

@@ -13,7 +13,7 @@ from staylens.errors import OutputExistsError
 from staylens.llm.jobs import archived_pages
 from staylens.llm.warc import read_archives, resolve_revisits, write_archives
 from staylens.llm.warc_records import Record, dictionary_frame, format_record, read_records
-from tests.llm.corpora import bag, prose, table
+from tests.llm.corpora import prose, table
 
 PAGES = "page_id bigint, url string, html string"
 # The records and the damage done to them are made up for the tests.
@@ -79,7 +79,8 @@ def test_pages_come_back_and_equal_ones_are_stored_once(spark, tmp_path, either_
         *[(5, small), (6, small), (7, None), (8, ""), (None, "WARC/1.1\r\n\r\n"), (9, long_page)],
     ]
     revisits = [(2, copied), (2, copied), (None, copied)]
-    rows = [(n, "http://example.com/a b\r\n" if n else None, html) for n, html in revisits + responses]
+    url = "http://example.com/a b\r\n"
+    rows = [(n, url if n else None, html) for n, html in revisits + responses]
     folder = tmp_path / "web archives"
     write_archives(table(spark, rows, PAGES), str(folder), archive_bytes=20_000)
 
@@ -88,8 +89,9 @@ def test_pages_come_back_and_equal_ones_are_stored_once(spark, tmp_path, either_
     records = resolve_revisits(read_archives(spark, str(folder), strict=True))
     expected = [(n, (html or "").encode(), "response", None) for n, html in responses]
     expected += [(n, html.encode(), "revisit", 1) for n, html in revisits]
-    assert bag(records.select("page_id", "payload", "record_type", "refers_to")) == Counter(expected)
-    assert set(bag(records.select("url"))) == {("http://example.com/a%20b%0D%0A",), ("about:blank",)}
+    found = records.select("page_id", "payload", "record_type", "refers_to", "url").collect()
+    assert Counter(row[:4] for row in found) == Counter(expected)
+    assert {row.url for row in found} == {"http://example.com/a%20b%0D%0A", "about:blank"}
     with pytest.raises(OutputExistsError):
         write_archives(table(spark, rows, PAGES), str(folder))
 

@@ -6,6 +6,7 @@ here is Spark SQL, and building the ledger shuffles nothing.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,32 +116,25 @@ def _mask(version: str, policies: Mapping[str, Sequence[str]]) -> int:
 
 
 def _with_ledger(table: DataFrame, insults: Sequence[str], carried: str) -> DataFrame:
+    spaced = reduce("replace({}, char({}), ' ')".format, range(9, 14), "text")
     table = _computed_once(
         table,
-        [carried, "text"],
-        words=f"regexp_extract_all(text, '[^{_SPACE}]+', 0)",
+        [carried],
+        words=f"array_remove(split({spaced}, ' '), '')",
         lines=f"filter(split(text, '\\n'), line -> line RLIKE '[^{_SPACE}]')",
         # Usually a few per cent of the text, so that several counts need only one full scan.
         unusual=rf"regexp_replace(text, '[\\p{{Ll}}{_SPACE}]+', '')",
+        lowered="lower(text)",
     )
-    # Sorting brings equal windows together.
-    window = "struct(concat_ws(' ', words[place], words[place + 1], third) AS phrase, place)"
-    table = _computed_once(
-        table,
-        table.columns,
-        windows=f"sort_array(transform(slice(words, 3, size(words)), (third, place) -> {window}))",
-    )
-    repeats = """filter(sequence(1, greatest(size(windows), 1)),
-                        i -> get(windows, i).phrase = get(windows, i - 1).phrase)"""
-    covered = """concat(sequence(windows[i - 1].place, windows[i - 1].place + 2),
-                        sequence(windows[i].place, windows[i].place + 2))"""
+    table = _with_repeated_windows(table)
+    covered = "flatten(transform(repeated, place -> sequence(place, place + 2)))"
     measures = {
         "n_words": "size(words)",
         "word_chars": "length(array_join(words, ''))",
         "n_symbols": _count("#*$%&|<>"),
         "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-        "n_repeat_words": f"size(array_distinct(flatten(transform({repeats}, i -> {covered}))))",
+        "n_repeat_words": f"size(array_distinct({covered}))",
         "n_capitals": _count(r"\\p{Lu}"),
         "n_others": "length(unusual) - " + _count(r"\\p{L}\\p{M}"),
         "n_insults": _count_words(insults),
@@ -156,6 +150,35 @@ def _with_ledger(table: DataFrame, insults: Sequence[str], carried: str) -> Data
     )
 
 
+def _with_repeated_windows(table: DataFrame) -> DataFrame:
+    """Add ``repeated``, the places of the three-word windows that occur twice or more.
+
+    Sorting brings equal windows together. Numbers made of a hash and a place sort much faster than
+    text, so only the windows that share a hash are then sorted and compared as text.
+    """
+
+    def ties(array: str, value: str, place: str) -> str:
+        earlier, later = f"get({array}, i - 1)", f"get({array}, i)"
+        is_tie = f"{value.format(earlier)} = {value.format(later)}"
+        tied = f"filter(sequence(1, greatest(size({array}), 1)), i -> {is_tie})"
+        both = f"array({place.format(earlier)}, {place.format(later)})"
+        return f"array_distinct(flatten(transform({tied}, i -> {both})))"
+
+    number = "shiftleft(xxhash64(words[place], words[place + 1], third), 32) + place"
+    phrase = "concat_ws(' ', words[place], words[place + 1], words[place + 2]) AS phrase"
+    steps = {
+        "numbers": f"transform(slice(words, 3, size(words)), (third, place) -> {number})",
+        "ordered": "sort_array(numbers)",
+        "suspects": ties("ordered", "shiftright({}, 32)", "int({} & 4294967295)"),
+        "windows": f"sort_array(transform(suspects, place -> struct({phrase}, place)))",
+        "repeated": ties("windows", "{}.phrase", "{}.place"),
+    }
+    columns = table.columns
+    for name, sql in steps.items():
+        table = _computed_once(table, columns, **{name: sql})
+    return table
+
+
 def _count(characters: str) -> str:
     return f"length(regexp_replace(unusual, '[^{characters}]+', ''))"
 
@@ -164,9 +187,11 @@ def _count_words(terms: Sequence[str]) -> str:
     """How many words, in any case and without the punctuation around them, are among the terms."""
     if not all(term.isalpha() for term in terms):
         raise InvalidArgumentError("a term of abuse must be one word made of letters")
-    listed = ", ".join(f"'{term.lower()}'" for term in terms)
+    listed = [f"'{term.lower()}'" for term in terms]
+    occurs = " OR ".join(f"contains(lowered, {term})" for term in listed)
     bare = r"""lower(btrim(word, '.,;:!?()"\''))"""
-    return f"size(filter(words, word -> {bare} IN ({listed})))" if terms else "0"
+    count = f"size(filter(words, word -> {bare} IN ({', '.join(listed)})))"
+    return f"if({occurs}, {count}, 0)" if terms else "0"
 
 
 def _computed_once(table: DataFrame, keep: Sequence[str], **columns: str) -> DataFrame:

@@ -68,6 +68,6 @@ def test_filtering_keeps_whole_rows_and_measures_once_without_python(spark):
     assert kept.columns == corpus.columns
 
     plan = kept._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("sort_array") == plan.count("regexp_extract_all") == 1
+    assert plan.count("xxhash64") == plan.count("array_remove") == 1
     assert not re.search("Python|Arrow|Exchange", plan.replace("applySchemaToPythonRDD", ""))
     assert keep_quality(documents(spark, [])).count() == 0

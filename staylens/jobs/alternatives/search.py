@@ -18,7 +18,7 @@ from staylens.operators.joins import lookup, pair_join, prefixed
 from staylens.operators.nearby import within_distance
 from staylens.operators.ordering import number_rows
 from staylens.operators.ranking import top_rows
-from staylens.plans.sizing import UNBOUNDED
+from staylens.plans.sizing import UNBOUNDED, parallelism
 from staylens.plans.staging import stage
 
 PROFILE = ["room_type", "cents", "latitude", "longitude", "amenities"]
@@ -127,6 +127,8 @@ class Search:
             .where(f"other_cents <= ceiling AND {at_most} >= bar_common")
             .where(f"{gap} <= if({at_most} > bar_common, {self.km}, bar_km)")
             .select(*barred.columns, "other_bundle")
+            # Also keeps the two joins out of one generated method, too long for Java to compile.
+            .repartition(parallelism(barred.sparkSession), self.key)
         )
         offers = members.drop("cube", "count", "commonest_first", "curve", "place")
         offers = prefixed(offers, keep=["room_type"])

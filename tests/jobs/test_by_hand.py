@@ -215,7 +215,7 @@ DELIVERY = {
     "file_lines": [
         {"file_name": name, "line_text": line}
         for name, lines in {
-            "reviews_1": ["date\tlisting_id\tcomments", '2016-02-30\t2.0\t"a', "", "x", "1\t2\t3\t4"],
+            "reviews_1": ["date\tlisting_id\tcomments", '2016-02-30\t2.0\t"a', "", "x", "\t\t\t"],
             "reviews_2": ["review_id\tdate", "5\t2016-02-29", "review_id\tdate"],
             "labels_1": ["id\tneighbourhood", "1\t", "one\t Harbour"],
             "listings_1": ["id", "1"],
@@ -262,7 +262,7 @@ SPECIAL_CASES = [
     ("listings_per_host", {"listings": [listing(1, host_id=None)]}, [(None,)]),
     (
         "price_outliers",
-        {"listings": [listing(n, price=p) for n, p in enumerate(["-5", "10", "15", "20", "35.01"])]},
+        {"listings": [listing(n, price=p) for n, p in enumerate("-5 10 15 20 35.01".split())]},
         [(4, "Alpha", ROOM, 35.01, 10.0, 20.0)],
     ),
     (

@@ -4,6 +4,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
+from string import ascii_lowercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,6 @@ from staylens.llm.running import map_batches, share, texts
 TOKEN = np.dtype("<u4")
 _REMEMBERED_WORDS = 700_000
 _LONGEST_REMEMBERED = 40
-_WORDS_PER_CALL = 2_000
 
 
 class TextEncoder:
@@ -26,6 +26,8 @@ class TextEncoder:
 
     If the tokenizer drops white space, a text's ids are those of its words. Each distinct word of
     a block is then encoded once, and a Python worker remembers words from one task to the next.
+    If it also ignores case or sets punctuation apart, such variants of a word need no encoding.
+    What the tokenizer does is found out by trying it.
     """
 
     def __init__(self, definition: str):
@@ -33,32 +35,45 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
-        probe = "It's  one,\ttwo\n3 four ."
-        ids = [self._tokenizer.encode(part, add_special_tokens=False).ids for part in probe.split()]
-        self._by_word = sum(ids, []) == self._tokenizer.encode(probe, add_special_tokens=False).ids
+        marked = [f"an{letter}{mark}" for letter in ascii_lowercase for mark in punctuation]
+        probe = " ".join(["It's  one,\ttwo\n3", *marked])
+        self._by_word = self._encoded(probe) == b"".join(map(self._encoded, probe.split()))
+        self._ignores_case = self._encoded(probe) == self._encoded(probe.upper())
+        self._isolates_marks = all(
+            self._encoded(word) == self._encoded(f"{word[:-1]} {word[-1]}") for word in marked
+        )
+        self._passes_plain_words = self._encoded(ascii_lowercase) == self._merged(ascii_lowercase)
 
     def encode(self, column: pa.Array) -> pa.Array:
         """The ids of each text as little-endian 32-bit integers."""
         if not self._by_word:
-            return pa.array(self._encoded(column.to_pylist()), pa.binary())
+            return pa.array(map(self._encoded, column.to_pylist()), pa.binary())
         words = pc.ascii_split_whitespace(column)
         slots = words.flatten().dictionary_encode()
-        distinct = slots.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, distinct))
-        unknown = [slot for slot, found in enumerate(ids) if found is None]
-        for slot, encoded in zip(unknown, self._encoded([distinct[slot] for slot in unknown])):
-            ids[slot] = encoded
-            if len(self._known) < _REMEMBERED_WORDS and len(distinct[slot]) <= _LONGEST_REMEMBERED:
-                self._known[distinct[slot]] = encoded
+        ids = list(map(self._word_ids, slots.dictionary.to_numpy(zero_copy_only=False)))
         return concatenated(pa.array(ids, pa.binary()), slots.indices, words.offsets.to_numpy())
 
-    def _encoded(self, pieces: list[str]) -> Iterator[bytes]:
-        # A task has one core, and Spark runs one task on each.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for start in range(0, len(pieces), _WORDS_PER_CALL):
-            some = pieces[start : start + _WORDS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+    def _word_ids(self, word: str) -> bytes:
+        if (ids := self._known.get(word)) is not None:
+            return ids
+        stem = word.rstrip(punctuation)
+        if self._isolates_marks and stem != word and stem.isalpha():
+            return self._word_ids(stem) + self._word_ids(word[len(stem) :])
+        lower_ascii = word.encode().lower().decode()
+        if self._ignores_case and lower_ascii != word and word.isalpha():
+            return self._word_ids(lower_ascii)
+        is_plain = self._passes_plain_words and not word.strip(ascii_lowercase)
+        ids = self._merged(word) if is_plain else self._encoded(word)
+        if len(self._known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+            self._known[word] = ids
+        return ids
+
+    def _encoded(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _merged(self, word: str) -> bytes:
+        """The ids of a word that normalising and splitting, the costly steps, would not change."""
+        return array("I", [token.id for token in self._tokenizer.model.tokenize(word)]).tobytes()
 
 
 def vocabulary_path(name: str) -> Path:

@@ -79,7 +79,7 @@ def archived_pages(spark: SparkSession, source: str, output: str | None = None)
 def nearest_embeddings(spark: SparkSession, source: str, k: int = 20, every: int = 20) -> DataFrame:
     """The ``k`` nearest of all embeddings for each one whose id is divisible by ``every``."""
     embeddings = read_table(spark, source, "embeddings")
-    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % every == 0), k)
+    return search(embeddings.where(F.col("vec_id") % every == 0), build_index(embeddings), k)
 
 
 def byte_pair_round_trip(spark: SparkSession, source: str, ranks: str = BYTE_RANKS) -> DataFrame:

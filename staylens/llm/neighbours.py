@@ -58,8 +58,8 @@ def build_index(
 
 @settled
 def search(
-    index: VectorIndex,
     queries: DataFrame,
+    index: VectorIndex,
     k: int,
     recall: float = TARGET_RECALL,
     sample_queries: int = SAMPLE_QUERIES,
@@ -74,7 +74,7 @@ def search(
     if k < 1 or not 0 < recall <= 1:
         raise InvalidArgumentError("k must be positive, and the recall above 0 and at most 1")
     queries = _usable(queries).distinct()
-    probes, measured = calibrate(index, queries, k, recall, sample_queries)
+    probes, measured = calibrate(queries, index, k, recall, sample_queries)
     log.info("%d probes per table give a recall of %.3f on the sample", probes, measured)
     probing = settle(_hashed(queries, index.hashing, index.dimensions, probes), "probes")
     found = settle(_nearest(_scored(index, probing, k), k), "neighbours")
@@ -90,7 +90,7 @@ def search(
 
 
 def calibrate(
-    index: VectorIndex, queries: DataFrame, k: int, recall: float, sample_queries: int
+    queries: DataFrame, index: VectorIndex, k: int, recall: float, sample_queries: int
 ) -> tuple[int, float]:
     """The probes per table that reach ``recall``, and the recall measured with them.
 

@@ -44,7 +44,7 @@ def test_recall_against_brute_force_with_uneven_lengths_and_a_crowd(spark):
     matrix = matrix.astype(np.float32).astype(float)
     vectors = table(spark, list(enumerate(matrix.tolist())), VECTORS)
     index = build_index(vectors, tables=4, rows_per_block=40)
-    found = lists(search(index, vectors.where("vec_id % 20 = 0"), 10, sample_queries=50))
+    found = lists(search(vectors.where("vec_id % 20 = 0"), index, 10, sample_queries=50))
 
     hits = 0
     for query in range(0, 3000, 20):
@@ -64,7 +64,7 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     rows += [(8, [float("nan"), 1.0]), (9, [float("-inf"), 1.0])]
     vectors = table(spark, rows, VECTORS)
     queries = vectors.where("vec_id IS NULL OR vec_id NOT IN (1, 2, 3)")
-    found = lists(search(build_index(vectors), queries, 20, recall=0.1))
+    found = lists(search(queries, build_index(vectors), 20, recall=0.1))
     assert found == {0: [(1, 2.0), (2, 2.0), (3, -1.0)]}
 
 

@@ -5,14 +5,14 @@ member can be within ``radius`` of someone in another region only if that region
 ``2 * radius`` further away than its own. Members in this window are copied there, in one direction
 only, and the new regions are divided again (Jacox and Samet, 2008; Silva and Reed, 2012).
 
-Spark divides a region until it fits in a task, and the task carries on in the same way. The links
-that come out span the components of all links: members already known to be connected are not
-compared, which keeps the work for a crowd of near copies close to linear.
+Spark divides a region until it fits in a task, and the task carries on in the same way. If only
+components are wanted, members already known to be connected are not compared, which keeps the work
+for a crowd of near copies close to linear.
 """
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count, groupby
+from itertools import batched, count, groupby, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -31,14 +31,22 @@ _PIVOTS = 8
 _ROUNDING = 1e-9
 
 
-def spanning_links(
-    sets: DataFrame, members: DataFrame, percent: int, region_elements: int = REGION_ELEMENTS
+def join_regions(
+    sets: DataFrame,
+    members: DataFrame,
+    percent: int,
+    spanning: bool,
+    region_elements: int = REGION_ELEMENTS,
 ) -> DataFrame:
-    """Links ``a``, ``b`` that connect the same nodes as all similar pairs inside regions would.
+    """The pairs ``a``, ``b`` inside regions whose ``similarity`` reaches ``percent``.
+
+    A pair may come more than once, either way round. With ``spanning``, only enough pairs come to
+    connect the same nodes as all of them would.
 
     ``sets`` has a unique ``node`` and its distinct ``elements``. ``members`` places nodes, with
     their ``size``, in one or more first regions. A task holds about ``region_elements`` at a time.
     """
+    sets = sets.select("node", "elements")
     links, ready = [], []
     for depth in count():
         oversized = settle(
@@ -54,9 +62,10 @@ def spanning_links(
         ready.append(lookup(members, oversized, ["region"], "anti"))
         crowd = lookup(members, oversized, ["region"], "semi")
         measured = settle(_against_pivots(crowd, sets, percent, depth), "pivot-distances")
-        links.append(measured.selectExpr("node AS a", "explode(linked) AS b"))
+        links.append(measured.selectExpr("node AS a", "inline(links)").where("a <> b"))
         members, undivided = _divided(measured, percent)
-        ready.append(_tiled(undivided, region_elements))
+        linked = F.expr("links.b") if spanning else F.array().cast("array<bigint>")
+        ready.append(_tiled(undivided.withColumn("linked", linked), region_elements))
 
     placed = reduce(DataFrame.union, (part.select("region", "node") for part in ready))
     regions = (
@@ -64,11 +73,14 @@ def spanning_links(
         .repartition(parallelism(sets.sparkSession), "region")
         .sortWithinPartitions("region")
     )
-    links.append(map_batches(regions, _link_regions, "a bigint, b bigint", percent=percent))
+    schema = "a bigint, b bigint, similarity double"
+    links.append(map_batches(regions, _link_regions, schema, percent=percent, spanning=spanning))
     return reduce(DataFrame.union, links)
 
 
-def link_region(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+def link_region(
+    sets: list[np.ndarray], percent: int, spanning: bool
+) -> Iterator[tuple[int, int, float]]:
     """The same join in memory: pairs of places in ``sets``, none of which may be empty."""
     sizes = np.array([len(elements) for elements in sets])
     offsets = offsets_of(sizes)
@@ -94,10 +106,12 @@ def link_region(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int
             either = sizes[members] + sizes[pivot] - common
             distances.append(1 - common / either)
             is_new = (100 * common >= percent * either) & (component[members] != component[pivot])
-            if is_new.any():
-                joined, first = np.unique(component[members[is_new]], return_index=True)
-                yield from ((pivot, other) for other in members[is_new][first].tolist())
+            found = np.flatnonzero(is_new)
+            if spanning and len(found):
+                joined, first = np.unique(component[members[found]], return_index=True)
                 component[np.isin(component, joined)] = component[pivot]
+                found = found[first]
+            yield from zip(repeat(pivot), members[found].tolist(), common[found] / either[found])
 
         rest = np.delete(members, chosen)
         if len(rest) > 1:
@@ -118,27 +132,27 @@ def _window(percent: int) -> float:
     return 2 * (1 - percent / 100) + _ROUNDING
 
 
-def _link_regions(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[dict]:
+def _link_regions(
+    batches: Iterator[pa.RecordBatch], percent: int, spanning: bool
+) -> Iterator[dict]:
     rows = (
         row
         for batch in batches
         for row in zip(batch["region"].to_pylist(), batch["node"].to_pylist(), batch["elements"])
     )
-    ends: dict[str, list[int]] = {"a": [], "b": []}
-    for _, members in groupby(rows, key=itemgetter(0)):
-        _, nodes, sets = zip(*members)
-        if len(nodes) > 1:
-            for a, b in link_region([elements.values.to_numpy() for elements in sets], percent):
-                ends["a"].append(nodes[a])
-                ends["b"].append(nodes[b])
-        if len(ends["a"]) > 10_000:
-            yield ends
-            ends = {"a": [], "b": []}
-    yield ends
+    regions = (list(zip(*members))[1:] for _, members in groupby(rows, key=itemgetter(0)))
+    links = (
+        (nodes[a], nodes[b], similarity)
+        for nodes, sets in regions
+        if len(nodes) > 1
+        for a, b, similarity in link_region([s.values.to_numpy() for s in sets], percent, spanning)
+    )
+    for some in batched(links, 10_000):
+        yield dict(zip(("a", "b", "similarity"), zip(*some)))
 
 
 def _against_pivots(members: DataFrame, sets: DataFrame, percent: int, depth: int) -> DataFrame:
-    """Each member's ``distances`` to its region's pivots, and those it is ``linked`` with."""
+    """Each member's ``distances`` to its region's pivots, and its ``links`` to the similar ones."""
     draw = f"xxhash64(node, {depth})"
     pivots = settle(
         members.groupBy("region", F.expr(f"pmod({draw}, {_PIVOTS})"))
@@ -151,6 +165,7 @@ def _against_pivots(members: DataFrame, sets: DataFrame, percent: int, depth: in
     common = "transform(pivots, pivot -> size(array_intersect(elements, pivot.elements)))"
     either = "size + size(pivots[i].elements) - common[i]"
     is_linked = f"100L * common[i] >= {percent}L * ({either})"
+    scored = f"transform(common, (n, i) -> struct(pivots[i].node b, n / ({either}) similarity))"
     return (
         lookup(members.join(sets, "node"), pivots, ["region"])
         .selectExpr("*", f"{common} AS common")
@@ -159,7 +174,7 @@ def _against_pivots(members: DataFrame, sets: DataFrame, percent: int, depth: in
             "node",
             "size",
             f"transform(common, (n, i) -> 1 - n / ({either})) AS distances",
-            f"filter(pivots.node, (pivot, i) -> {is_linked}) AS linked",
+            f"filter({scored}, (link, i) -> {is_linked}) AS links",
         )
     )
 

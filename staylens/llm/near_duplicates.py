@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from staylens.errors import InvalidArgumentError
 from staylens.llm.arrays import blocks, in_longer_runs, run_starts
 from staylens.llm.exchange import PARCEL, Exchange
-from staylens.llm.metric_join import REGION_ELEMENTS, spanning_links
+from staylens.llm.metric_join import REGION_ELEMENTS, join_regions
 from staylens.llm.running import in_fixed_order, map_batches, row_key, settle, settled, texts
 from staylens.llm.shingles import shingle_sets
 from staylens.operators.components import connected_components
@@ -76,11 +76,59 @@ def drop_near_duplicates(
     )
 
 
+@settled
+def similar_pairs(
+    documents: DataFrame, percent: int = SIMILARITY_PERCENT, width: int = SHINGLE_WORDS
+) -> DataFrame:
+    """The links themselves, each once: ``doc_id``, ``other_id`` and their ``similarity``.
+
+    Rows with the same set of shingles are represented by their lowest id, to which each of the
+    others is linked with a similarity of 1. Between representatives no link is left out, so a
+    large crowd of near copies is better served by ``near_duplicate_groups``, whose rules for odd
+    rows hold here too.
+    """
+    profiles, sets = _suspect_sets(documents, percent, width, TEXT_PER_BUCKET)
+    rows = profiles.where("digest IS NOT NULL").selectExpr("digest", "key.id AS id").distinct()
+    named = rows.groupBy("digest").agg(F.expr("min(id) AS doc_id")).join(sets, "digest")
+    named = settle(named.drop("elements"), "representatives")
+    pairs = join_regions(sets, _first_regions(sets, percent), percent, spanning=False)
+    pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity").distinct()
+    pairs = settle(pairs, "pairs")
+    for end in "ab":
+        pairs = lookup(pairs, named.selectExpr(f"node AS {end}", f"doc_id AS {end}_id"), [end])
+    copies = lookup(rows, named, ["digest"]).where("NOT id <=> doc_id")
+    later = "if(least(a_id, b_id) = a_id, b_id, a_id) AS other_id"
+    between = pairs.selectExpr("least(a_id, b_id) AS doc_id", later, "similarity")
+    return between.union(copies.selectExpr("doc_id", "id", "1D"))
+
+
 @settled
 def _groups(
     documents: DataFrame, percent: int, width: int, region_elements: int, text_per_bucket: int
 ) -> DataFrame:
     """Each row's ``key``, ``n_shingles``, ``component_size``, and its group's ``first`` key."""
+    profiles, sets = _suspect_sets(documents, percent, width, text_per_bucket)
+    regions = _first_regions(sets, percent)
+    links = join_regions(sets, regions, percent, spanning=True, region_elements=region_elements)
+    components = connected_components(links.select("a", "b"))
+    components = sets.drop("elements").join(components, "node", "left")
+    classes = settle(components.selectExpr("digest", "coalesce(component, node) class"), "classes")
+
+    suspects = profiles.where("digest IS NOT NULL").drop("elements")
+    suspects = settle(lookup(suspects, classes, ["digest"]).drop("digest"), "suspects")
+    firsts = suspects.groupBy("class").agg(
+        F.expr("min(struct(key.id IS NULL, key)).key AS first"), F.expr("count(*) component_size")
+    )
+    alone = profiles.where("digest IS NULL").selectExpr(
+        "key", "n_shingles", "key AS first", "1L AS component_size"
+    )
+    return lookup(suspects, firsts, ["class"]).drop("class").unionByName(alone)
+
+
+def _suspect_sets(
+    documents: DataFrame, percent: int, width: int, text_per_bucket: int
+) -> tuple[DataFrame, DataFrame]:
+    """A profile of every row, and the distinct sets that may have a link, joined by ``digest``."""
     if not 0 < percent <= 100 or width < 1:
         raise InvalidArgumentError("the percentage must be 1 to 100, and the width at least 1")
     rows = texts(documents).select(
@@ -104,20 +152,7 @@ def _groups(
         .selectExpr("digest", "monotonically_increasing_id() AS node", "elements"),
         "sets",
     )
-    regions = _first_regions(sets, percent)
-    links = spanning_links(sets.drop("digest"), regions, percent, region_elements)
-    components = sets.drop("elements").join(connected_components(links), "node", "left")
-    classes = settle(components.selectExpr("digest", "coalesce(component, node) class"), "classes")
-
-    suspects = profiles.where("digest IS NOT NULL").drop("elements")
-    suspects = settle(lookup(suspects, classes, ["digest"]).drop("digest"), "suspects")
-    firsts = suspects.groupBy("class").agg(
-        F.expr("min(struct(key.id IS NULL, key)).key AS first"), F.expr("count(*) component_size")
-    )
-    alone = profiles.where("digest IS NULL").selectExpr(
-        "key", "n_shingles", "key AS first", "1L AS component_size"
-    )
-    return lookup(suspects, firsts, ["class"]).drop("class").unionByName(alone)
+    return profiles, sets
 
 
 def _shared_counts(rows: DataFrame, width: int, text_per_bucket: int) -> DataFrame:

@@ -5,8 +5,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from staylens.llm.metric_join import link_region, spanning_links
-from staylens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from staylens.llm.metric_join import join_regions, link_region
+from staylens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose
 
 
@@ -17,17 +17,28 @@ def shingles(text: str | None) -> set[tuple]:
 
 def components(count: int, links) -> list[frozenset[int]]:
     groups = [frozenset([node]) for node in range(count)]
-    for a, b in links:
+    for a, b, *_ in links:
         if b not in groups[a]:
             for node in (merged := groups[a] | groups[b]):
                 groups[node] = merged
     return groups
 
 
-def brute_force(sets: list[set], percent: int = 75) -> list[frozenset[int]]:
+def all_links(sets: list[set], percent: int) -> set[tuple[int, int, float]]:
     pairs = combinations(enumerate(sets), 2)
-    similar = ((i, j) for (i, a), (j, b) in pairs if 100 * len(a & b) >= percent * len(a | b) > 0)
-    return components(len(sets), similar)
+    sized = ((i, j, len(a & b), len(a | b)) for (i, a), (j, b) in pairs)
+    return {(i, j, both / any_) for i, j, both, any_ in sized if 100 * both >= percent * any_ > 0}
+
+
+def brute_force(sets: list[set], percent: int = 75) -> list[frozenset[int]]:
+    return components(len(sets), all_links(sets, percent))
+
+
+def assert_right_links(links, sets: list[set], percent: int, spanning: bool) -> None:
+    found = {(min(a, b), max(a, b), similarity) for a, b, similarity in links}
+    expected = all_links(sets, percent)
+    assert found <= expected if spanning else found == expected
+    assert components(len(sets), found) == components(len(sets), expected)
 
 
 def clustered_sets(seed: int, clusters: int, count: int) -> list[set[int]]:
@@ -37,20 +48,23 @@ def clustered_sets(seed: int, clusters: int, count: int) -> list[set[int]]:
     return [{*range(start, start + 40), *chance.sample(range(-900, 0), 5)} for start in starts]
 
 
-@pytest.mark.parametrize("seed", range(24))
-def test_the_join_in_memory_equals_brute_force(seed):
-    sets, percent = clustered_sets(seed, 1 + seed % 6, 120), (75, 78, 80, 50)[seed % 4]
-    links = link_region([np.array(sorted(elements)) for elements in sets], percent)
-    assert components(len(sets), links) == brute_force(sets, percent)
+@pytest.mark.parametrize("spanning", [True, False])
+@pytest.mark.parametrize("seed", range(12))
+def test_the_join_in_memory_equals_brute_force(seed, spanning):
+    for clusters in (1 + seed % 6, 12):
+        sets, percent = clustered_sets(seed, clusters, 120), (75, 78, 80, 50)[seed % 4]
+        links = link_region([np.array(sorted(elements)) for elements in sets], percent, spanning)
+        assert_right_links(links, sets, percent, spanning)
 
 
-def test_regions_too_large_for_a_task_are_divided_or_tiled_exactly(spark):
+@pytest.mark.parametrize("spanning", [True, False])
+def test_regions_too_large_for_a_task_are_divided_or_tiled_exactly(spark, spanning):
     sets = clustered_sets(0, 4, 160) + [{*range(9000, 9040), -1000 - n} for n in range(80)]
     rows = [(node, sorted(elements)) for node, elements in enumerate(sets)]
     table = spark.createDataFrame(rows, "node bigint, elements array<bigint>")
     members = table.selectExpr("0L AS region", "node", "size(elements) AS size")
-    links = spanning_links(table, members, percent=81, region_elements=600).collect()
-    assert components(len(sets), links) == brute_force(sets, 81)
+    links = join_regions(table, members, 79, spanning, region_elements=600).collect()
+    assert_right_links(links, sets, 79, spanning)
 
 
 def corpus() -> list[tuple]:
@@ -77,6 +91,13 @@ def test_groups_equal_brute_force(spark, either_size):
     assert bag(near_duplicate_groups(documents(spark, rows), text_per_bucket=50_000)) == expected
 
 
+def test_pairs_join_representatives_and_attach_their_copies(spark):
+    rows = [(5, "a b c d e f g"), (3, "a b c d e f g h"), (9, "A b c d e f g"), (9, "other")]
+    rows += [(1, ""), (None, "a b c d e f g h i"), (5, "a b c d e f g"), (2, None)]
+    expected = [(3, 5, 0.75), (5, 9, 1.0), (3, None, 0.8)]
+    assert bag(similar_pairs(documents(spark, rows))) == Counter(expected)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text, other = prose("text", 200), prose("other", 200)
     kept = [(1, text), (1, other), (4, None), (5, None), (None, "alone")]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.arrays import blocks, merged_spans, run_starts
-from staylens.llm.running import map_batches, settle
+from staylens.llm.running import ROW_KEY, map_batches, settle, with_findings
 from staylens.operators.joins import lookup
 from staylens.plans.sizing import spread
 
@@ -61,11 +61,10 @@ def candidate_pieces(contents: DataFrame, window: int) -> DataFrame:
         .agg(F.expr("sort_array(collect_set(struct(leader, start, stop))) AS routes")),
         "routes",
     )
-    # Both sides come straight from a shuffle, so adaptive execution splits much-repeated rows.
     return map_batches(
-        stretches.join(routes, "stretch"),
+        with_findings(stretches, routes, "stretch", "inner"),
         _cut_pieces,
-        "key struct<id: bigint, content: bigint>, offset bigint, leader bigint, bytes binary",
+        f"key {ROW_KEY}, offset bigint, leader bigint, bytes binary",
         window=window,
     )
 

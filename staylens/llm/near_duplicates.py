@@ -20,7 +20,16 @@ from staylens.errors import InvalidArgumentError
 from staylens.llm.arrays import blocks, in_longer_runs, run_starts
 from staylens.llm.exchange import PARCEL, Exchange
 from staylens.llm.metric_join import REGION_ELEMENTS, join_regions
-from staylens.llm.running import in_fixed_order, map_batches, row_key, settle, settled, texts
+from staylens.llm.running import (
+    ROW_KEY,
+    in_fixed_order,
+    map_batches,
+    row_key,
+    settle,
+    settled,
+    texts,
+    with_findings,
+)
 from staylens.llm.shingles import shingle_sets
 from staylens.operators.components import connected_components
 from staylens.operators.joins import lookup
@@ -64,16 +73,17 @@ def drop_near_duplicates(
     kept once even if they have no words.
     """
     groups = _groups(documents, percent, width, REGION_ELEMENTS, TEXT_PER_BUCKET)
-    surplus = settle(groups.where("key <> first").select("key").distinct(), "surplus")
+    surplus = groups.where("key <> first").select("key").distinct()
+    surplus = surplus.withColumn("is_surplus", F.lit(True))
     place = F.expr("row_number() OVER (PARTITION BY key ORDER BY rest)")
-    return (
+    distinct = (
         documents.select(row_key().alias("key"), F.struct("*").alias("document"))
         .withColumn("rest", F.col("document").dropFields("text").cast("string"))
         .withColumn("place", place)
         .where("place = 1")
-        .join(surplus, "key", "anti")
-        .select("document.*")
     )
+    # An anti join would be moved below the window, which prunes repeated rows before the shuffle.
+    return with_findings(distinct, surplus, "key").where("is_surplus IS NULL").select("document.*")
 
 
 @settled
@@ -137,10 +147,9 @@ def _suspect_sets(
     shared = settle(_shared_counts(rows, width, text_per_bucket), "shared-shingles")
     profiles = settle(
         map_batches(
-            lookup(spread(rows), shared, ["owner"], "left"),
+            with_findings(rows, shared, "owner"),
             _profile,
-            "key struct<id: bigint, content: bigint>, n_shingles bigint, "
-            "digest binary, elements array<bigint>",
+            f"key {ROW_KEY}, n_shingles bigint, digest binary, elements array<bigint>",
             percent=percent,
             width=width,
         ),

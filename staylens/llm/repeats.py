@@ -25,7 +25,7 @@ from staylens.llm.anchors import candidate_pieces
 from staylens.llm.arrays import in_longer_runs, merged_spans, ranges, run_starts
 from staylens.llm.exchange import PARCEL, Exchange
 from staylens.llm.run_index import RunIndex
-from staylens.llm.running import map_batches, row_key, settle, settled
+from staylens.llm.running import map_batches, row_key, settle, settled, with_findings
 from staylens.operators.joins import lookup
 from staylens.plans.sizing import parallelism
 
@@ -86,8 +86,7 @@ def _cut(
     schema = StructType.fromDDL(
         "n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
     ).add("carried", contents.schema["carried"].dataType)
-    # Both sides come straight from a shuffle, so adaptive execution splits much-repeated rows.
-    joined = contents.join(found, "key", "left").drop("key")
+    joined = with_findings(contents, found, "key").drop("key")
     return map_batches(joined, _cut_rows, schema, whole_characters=whole_characters)
 
 

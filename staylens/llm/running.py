@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from staylens.plans.staging import scratch_path, scratch_scope
 from staylens.sources.sinks import write_table
 
+ROW_KEY = "struct<id: bigint, content: bigint>"
+
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -76,6 +78,15 @@ def in_fixed_order(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions(rows.columns[0], F.xxhash64("text"))
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join what was found out about documents back to them.
+
+    Findings grow with the corpus, so they are never broadcast and the plan is the same at every
+    size. Adaptive execution splits a hot key, as both sides come straight from a shuffle.
+    """
+    return rows.join(findings.hint("merge"), key, how)
+
+
 def texts(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, a null text read as empty, so no other name can clash."""
     return documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
@@ -83,7 +94,8 @@ def texts(documents: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """What tells documents apart even if ids repeat or are null. Repeated rows share it."""
-    return F.expr("struct(bigint(doc_id) AS id, xxhash64(coalesce(text, '')) AS content)")
+    # A key of exactly its stored type needs no cast, and so no further shuffle, in a join.
+    return F.expr("struct(doc_id, xxhash64(coalesce(text, '')))").cast(ROW_KEY)
 
 
 def boxed(documents: DataFrame) -> DataFrame:

@@ -103,6 +103,8 @@ def test_one_whole_row_of_each_group_stays(spark):
     kept = [(1, text), (1, other), (4, None), (5, None), (None, "alone")]
     dropped = [(1, text), (2, edited(text, 0, 2)), (None, text), (3, other), (4, None)]
     result = drop_near_duplicates(documents(spark, dropped + kept))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
     assert bag(result) == bag(documents(spark, kept))
 
 

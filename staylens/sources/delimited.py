@@ -162,8 +162,11 @@ class _FileDelivery(Delivery):
 
     def _with_headers(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
         if self._has_few_files:
-            return lines.join(F.broadcast(headers), "file_name")
-        return super()._with_headers(lines, headers)
+            headed = lines.join(F.broadcast(headers), "file_name", "left")
+        else:
+            headed = lookup(lines, headers, ["file_name"], "left")
+        unlisted = F.expr("raise_error('no header was read for ' || file_name)")
+        return headed.withColumn("header_text", F.coalesce("header_text", unlisted))
 
     def _numbered(self, wanted: str, by_file: bool) -> DataFrame:
         """Number lines from 1, in each file or through all.

@@ -101,12 +101,12 @@ def concatenated(table: pa.Array, picks: np.ndarray, offsets: np.ndarray) -> pa.
     return to_binary(flat, ends[offsets])
 
 
-def pack(*arrays: np.ndarray) -> bytes:
+def pack(*arrays: np.ndarray, level: int = 1) -> bytes:
     """Several integer arrays as one blob, for shuffling millions of small values as one row.
 
     Bytes of equal significance are compressed together, so unused high bytes cost nothing.
     """
-    compressor = zstandard.ZstdCompressor(level=1).compressobj()
+    compressor = zstandard.ZstdCompressor(level=level).compressobj()
     parts = [np.array([len(array) for array in arrays], "<u4").tobytes()]
     for array in arrays:
         for plane in np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T:

@@ -47,6 +47,8 @@ BLOCK_BYTES = 12 << 20
 _PARCEL = "block bigint, bucket int, target int, content binary"
 _LAYOUT = -1
 _WORDS_PER_BATCH = 1 << 18
+_COMPRESSION = 3
+_LONG_SLOT, _NEXT_UNIQUE = 254, 255
 
 
 def load_ranks(name: str) -> dict[bytes, int]:
@@ -144,8 +146,9 @@ def _explode(
             block["doc_id"].fill_null(0).to_numpy(),
             block["doc_id"].is_null().to_numpy(zero_copy_only=False),
             np.array([len(document) for document in found], np.uint32),
-            slots,
+            *_shortened(slots),
             owners,
+            level=_COMPRESSION,
         )
         parcels = {_LAYOUT: layout}
         for bucket, members in grouped(owners):
@@ -184,9 +187,10 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     rows = (row for batch in batches for row in batch.to_pylist())
     for _, parcels in groupby(rows, key=itemgetter("block")):
         layout, *replies = (parcel["content"] for parcel in parcels)
-        doc_ids, no_id, n_words, slots, owners = unpack(
-            layout, np.int64, bool, np.uint32, np.uint32, np.uint32
+        doc_ids, no_id, n_words, codes, long_slots, owners = unpack(
+            layout, np.int64, bool, np.uint32, np.uint8, np.uint32, np.uint32
         )
+        slots = _restored(codes, long_slots, len(owners))
         ids_of_word = pa.chunked_array(
             [_unpack_lists(reply, TOKEN) for reply in replies], pa.binary()
         ).combine_chunks()
@@ -217,9 +221,27 @@ def _decode(batches: Iterator[pa.RecordBatch], token_bytes: Broadcast) -> Iterat
         yield {"doc_id": block["doc_id"], "ids": block["ids"], "decoded": decoded}
 
 
+def _shortened(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One byte for each position, and the slots that do not fit in it.
+
+    Words that occur once have the last slots, in order of position, so these need not be written.
+    """
+    is_unique = np.bincount(slots) == 1
+    codes = np.minimum(slots, _LONG_SLOT).astype(np.uint8)
+    codes[is_unique[slots]] = _NEXT_UNIQUE
+    return codes, slots[codes == _LONG_SLOT]
+
+
+def _restored(codes: np.ndarray, long_slots: np.ndarray, n_slots: int) -> np.ndarray:
+    slots, unique = codes.astype(np.uint32), np.flatnonzero(codes == _NEXT_UNIQUE)
+    slots[codes == _LONG_SLOT] = long_slots
+    slots[unique] = np.arange(n_slots - len(unique), n_slots)
+    return slots
+
+
 def _pack_lists(lists: pa.Array, dtype) -> bytes:
     items, offsets = from_binary(lists, dtype)
-    return pack(np.diff(offsets).astype(np.uint32), items)
+    return pack(np.diff(offsets).astype(np.uint32), items, level=_COMPRESSION)
 
 
 def _unpack_lists(content: bytes, dtype) -> pa.Array:

@@ -37,7 +37,7 @@ from staylens.llm.arrays import (
     to_binary,
     unpack,
 )
-from staylens.llm.running import map_batches, share, texts
+from staylens.llm.running import in_fixed_order, map_batches, share, texts
 from staylens.llm.tokenizing import TOKEN, vocabulary_path
 from staylens.plans.sizing import parallelism
 
@@ -46,6 +46,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_BYTES = 12 << 20
 _PARCEL = "block bigint, bucket int, target int, content binary"
 _LAYOUT = -1
+# With more buckets, a block would have only a few words for each.
+_MOST_BUCKETS = 4096
+_REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_BATCH = 1 << 18
 _COMPRESSION = 3
 _LONG_SLOT, _NEXT_UNIQUE = 254, 255
@@ -73,17 +76,16 @@ def encode_texts(
     are ignored, and an empty table gives no rows.
     """
     spark = documents.sparkSession
-    buckets = parallelism(spark)
-    exploded = map_batches(
-        texts(documents), _explode, _PARCEL, pattern=pattern, buckets=buckets, size=block_bytes
-    )
+    tasks = parallelism(spark)
+    rows = in_fixed_order(texts(documents))
+    exploded = map_batches(rows, _explode, _PARCEL, pattern=pattern, tasks=tasks, size=block_bytes)
     encoded = map_batches(
-        exploded.repartitionById(buckets, "target"),
+        exploded.repartitionById(tasks, "target"),
         _encode_words,
         _PARCEL,
         ranks=share(spark, dict(ranks)),
     )
-    returned = encoded.repartition(buckets, "block").sortWithinPartitions("block", "bucket")
+    returned = encoded.repartition(tasks, "block").sortWithinPartitions("block", "bucket")
     return map_batches(returned, _reassemble, "doc_id bigint, ids binary")
 
 
@@ -130,9 +132,9 @@ def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 def _explode(
-    batches: Iterator[pa.RecordBatch], pattern: str, buckets: int, size: int
+    batches: Iterator[pa.RecordBatch], pattern: str, tasks: int, size: int
 ) -> Iterator[dict]:
-    split = regex.compile(pattern).findall
+    split, buckets = regex.compile(pattern).findall, min(tasks, _MOST_BUCKETS)
     for number, block in enumerate(blocks(batches, "text", size)):
         found = [pa.array(split(text.as_py()), pa.string()) for text in block["text"]]
         coded = pa.concat_arrays(found).cast(pa.binary()).dictionary_encode()
@@ -159,7 +161,7 @@ def _explode(
         yield {
             "block": [block_id] * len(parcels),
             "bucket": list(parcels),
-            "target": [block_id % buckets, *list(parcels)[1:]],
+            "target": [block_id % tasks, *list(parcels)[1:]],
             "content": list(parcels.values()),
         }
 
@@ -169,6 +171,8 @@ def _encode_words(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterat
 
     def encoded(content: bytes) -> bytes:
         words = _unpack_lists(content, np.uint8).to_numpy(zero_copy_only=False).tolist()
+        if len(known) > _REMEMBERED_WORDS:
+            known.clear()
         for word in words:
             if word not in known:
                 known[word] = array("I", merge_bytes(word, ranks.value)).tobytes()

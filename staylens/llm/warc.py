@@ -84,14 +84,10 @@ def write_archives(
         .drop("copies"),
         "originals",
     )
-    # Fixed tasks in a fixed order: a task that runs again writes the same files again.
-    dealt = (
-        lookup(captures, originals, ["digest"], "left")
-        .repartition(parallelism(pages.sparkSession), "page_id", "url", "digest")
-        .sortWithinPartitions("page_id", "url", "digest")
-    )
+    marked = lookup(captures, originals, ["digest"], "left")
     map_batches(
-        dealt,
+        # In a fixed order, a task that runs again writes the same files again.
+        marked.sortWithinPartitions("page_id", "url", "digest"),
         _write_archives,
         "archive string, n_records bigint, n_bytes bigint",
         path=path,

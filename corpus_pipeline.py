@@ -6,7 +6,7 @@ folder and read again, so a lost executor never costs more than part of one stag
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.llm.jobs import WORD_TOKENIZER, read_table
+from staylens.llm.jobs import WORD_TOKENIZER, abusive_terms, read_table
 from staylens.llm.language import keep_known_languages, train_language_model
 from staylens.llm.near_duplicates import drop_near_duplicates
 from staylens.llm.packing import pack_sequences
@@ -17,8 +17,11 @@ from staylens.llm.tokenizing import count_tokens
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the current quality policy rejects, null and empty texts included."""
-    return keep_quality(docs)
+    """Drop what the current quality policy rejects, null and empty texts included.
+
+    If the folder has ``labels``, further terms of abuse are learned from them.
+    """
+    return keep_quality(docs, learned=abusive_terms(docs, sf_dir))
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Each corpus operator applied to a whole table of a folder, with the settings used in production.
 
-The folder holds ``documents.parquet``, ``pages.parquet`` and ``embeddings.parquet``. Jobs whose
-real output is bulky return a row of counts and digests per document, by which runs can be audited
-and compared. Those that write files use a scratch folder unless ``output`` names a new one.
+The folder holds ``documents.parquet``, ``pages.parquet`` and ``embeddings.parquet``, and may hold
+``labels.parquet``. Jobs whose real output is bulky return a row of counts and digests per document,
+by which runs can be audited and compared. Those that write files use a scratch folder unless
+``output`` names a new one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from staylens.llm.byte_pairs import decode_ids, encode_texts, load_ranks
 from staylens.llm.labelled_pages import labelled_pages
 from staylens.llm.language import identify_languages, train_language_model
+from staylens.llm.lexicon import learn_abusive_terms
 from staylens.llm.main_text import extract_main_text, train_block_classifier
 from staylens.llm.near_duplicates import near_duplicate_groups
 from staylens.llm.neighbours import build_index, search
@@ -57,7 +59,8 @@ def quality_verdicts(
     """Write the quality ``ledger`` and its ``ablation``, and judge every document by a policy."""
     sinks.require_new(spark, output)
     folder = output or scratch_path(spark, "quality")
-    ledger = quality_ledger(read_table(spark, source, "documents"))
+    documents = read_table(spark, source, "documents")
+    ledger = quality_ledger(documents, learned=abusive_terms(documents, source))
     stored = sinks.write_table(ledger, f"{folder}/ledger")
     sinks.write_table(rule_ablation(stored), f"{folder}/ablation")
     return stored.select(
@@ -118,6 +121,14 @@ def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def abusive_terms(documents: DataFrame, source: str) -> list[str]:
+    """The terms of abuse that the folder's labels show in the documents; none without labels."""
+    spark = documents.sparkSession
+    if not filesystem.exists(spark, f"{source}/labels.parquet"):
+        return []
+    return learn_abusive_terms(documents, read_table(spark, source, "labels"))
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(filesystem.literal(f"{source}/{name}.parquet"))
 

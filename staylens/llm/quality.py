@@ -6,12 +6,12 @@ here is Spark SQL, and building the ledger shuffles nothing.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.errors import InvalidArgumentError
+from staylens.llm.lexicon import among, terms_of, words_of
 from staylens.llm.running import boxed, texts
 
 # When each rule fails. A rule's place is its bit in stored ledgers, so new rules go at the end.
@@ -24,6 +24,8 @@ RULES = {
     "few_letters": "100 * n_letters < 50 * word_chars",
     "shouting": "100 * n_capitals > 50 * n_letters",
     "abusive": "1000 * n_insults > 5 * n_words",
+    # A learned list holds some harmless words by chance, so it must bring more evidence.
+    "learned_abuse": "n_learned_terms >= 2 AND 1000 * n_learned_words > 15 * n_words",
 }
 
 # The rules that each version of the policy enforces. A published version never changes.
@@ -40,8 +42,9 @@ POLICIES = {
     ),
 }
 POLICIES["v3"] = (*POLICIES["v2"], "abusive")
+POLICIES["v4"] = (*POLICIES["v3"], "learned_abuse")
 BASE_POLICY = "v1"
-CURRENT_POLICY = "v3"
+CURRENT_POLICY = "v4"
 
 # Common English terms of abuse. Several have harmless uses, so the rule looks at their density.
 INSULTS = tuple(
@@ -52,23 +55,30 @@ INSULTS = tuple(
 _SPACE = r"\\x20\\x09-\\x0D"
 
 
-def quality_ledger(documents: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
+def quality_ledger(
+    documents: DataFrame, insults: Sequence[str] = INSULTS, learned: Sequence[str] = ()
+) -> DataFrame:
     """One row per input row: ``doc_id``, the measurements, and ``failed``, a bit per rule.
 
     A word is a run of anything but ASCII white space. ``n_lines`` counts lines with a word, and
     ``n_dup_lines`` those equal to an earlier one. ``n_repeat_words`` counts the words inside
-    three-word windows that occur twice or more. A null or empty text measures zero throughout and
-    is too short. Texts are read whole. Null and repeated ids pass through, other columns are
-    ignored, and an empty table gives no rows.
+    three-word windows that occur twice or more. ``n_learned_words`` counts the words that are in
+    ``learned``, a list from ``learn_abusive_terms``, and ``n_learned_terms`` the different ones.
+
+    A null or empty text measures zero throughout and is too short. Texts are read whole. Null and
+    repeated ids pass through, other columns are ignored, and an empty table gives no rows.
     """
-    return _with_ledger(texts(documents), insults, carried="doc_id")
+    return _with_ledger(texts(documents), insults, learned, carried="doc_id")
 
 
 def keep_quality(
-    documents: DataFrame, version: str = CURRENT_POLICY, insults: Sequence[str] = INSULTS
+    documents: DataFrame,
+    version: str = CURRENT_POLICY,
+    insults: Sequence[str] = INSULTS,
+    learned: Sequence[str] = (),
 ) -> DataFrame:
     """The rows that a policy keeps, with all their columns, in one pass without a join."""
-    ledger = _with_ledger(boxed(documents), insults, carried="document")
+    ledger = _with_ledger(boxed(documents), insults, learned, carried="document")
     return ledger.where(passes(version)).select("document.*")
 
 
@@ -115,17 +125,19 @@ def _mask(version: str, policies: Mapping[str, Sequence[str]]) -> int:
     return sum(1 << bit for bit, rule in enumerate(RULES) if rule in policies[version])
 
 
-def _with_ledger(table: DataFrame, insults: Sequence[str], carried: str) -> DataFrame:
-    spaced = reduce("replace({}, char({}), ' ')".format, range(9, 14), "text")
+def _with_ledger(
+    table: DataFrame, insults: Sequence[str], learned: Sequence[str], carried: str
+) -> DataFrame:
     table = _computed_once(
         table,
         [carried],
-        words=f"array_remove(split({spaced}, ' '), '')",
+        words=words_of("text"),
         lines=f"filter(split(text, '\\n'), line -> line RLIKE '[^{_SPACE}]')",
         # Usually a few per cent of the text, so that several counts need only one full scan.
         unusual=rf"regexp_replace(text, '[\\p{{Ll}}{_SPACE}]+', '')",
-        lowered="lower(text)",
     )
+    listed = among(terms_of("words"), [*insults, *learned])
+    table = _computed_once(table, table.columns, listed=listed)
     table = _with_repeated_windows(table)
     covered = "flatten(transform(repeated, place -> sequence(place, place + 2)))"
     measures = {
@@ -137,7 +149,9 @@ def _with_ledger(table: DataFrame, insults: Sequence[str], carried: str) -> Data
         "n_repeat_words": f"size(array_distinct({covered}))",
         "n_capitals": _count(r"\\p{Lu}"),
         "n_others": "length(unusual) - " + _count(r"\\p{L}\\p{M}"),
-        "n_insults": _count_words(insults),
+        "n_insults": f"size({among('listed', insults)})",
+        "n_learned_words": f"size({among('listed', learned)})",
+        "n_learned_terms": f"size({among('array_distinct(listed)', learned)})",
     }
     table = _computed_once(
         table, [carried], **{name: f"bigint({sql})" for name, sql in measures.items()}
@@ -183,17 +197,6 @@ def _count(characters: str) -> str:
     return f"length(regexp_replace(unusual, '[^{characters}]+', ''))"
 
 
-def _count_words(terms: Sequence[str]) -> str:
-    """How many words, in any case and without the punctuation around them, are among the terms."""
-    if not all(term.isalpha() for term in terms):
-        raise InvalidArgumentError("a term of abuse must be one word made of letters")
-    listed = [f"'{term.lower()}'" for term in terms]
-    occurs = " OR ".join(f"contains(lowered, {term})" for term in listed)
-    bare = r"""lower(btrim(word, '.,;:!?()"\''))"""
-    count = f"size(filter(words, word -> {bare} IN ({', '.join(listed)})))"
-    return f"if({occurs}, {count}, 0)" if terms else "0"
-
-
 def _computed_once(table: DataFrame, keep: Sequence[str], **columns: str) -> DataFrame:
     """Add columns through a generator, which the optimizer cannot copy into filters or lambdas."""
     fields = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())

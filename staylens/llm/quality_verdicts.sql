@@ -2,9 +2,28 @@ WITH split AS (
     SELECT
         row_number() OVER () AS row_id, doc_id, coalesce(text, '') AS body,
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [lower(trim(word, '.,;:!?()"''')) FOR word IN words] AS terms,
         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')]
             AS lines
     FROM documents
+), examples AS (
+    -- All labels, which holds as long as they do not outnumber the bound on the training sample.
+    SELECT terms, bool_or(toxic::BOOLEAN) AS toxic
+    FROM split JOIN labels USING (doc_id)
+    WHERE toxic IS NOT NULL
+    GROUP BY body, terms
+), learned AS (
+    SELECT term
+    FROM (SELECT toxic, unnest(list_distinct(terms)) AS term FROM examples)
+    WHERE regexp_full_match(term, '[\pL\pM]+')
+    GROUP BY term
+    HAVING count_if(toxic) >= 3
+        AND count_if(toxic) * (SELECT count_if(NOT toxic) FROM examples)
+            >= 20 * (count_if(NOT toxic) + 1) * (SELECT count_if(toxic) FROM examples)
+), learned_hits AS (
+    SELECT row_id, count(*) AS hits, count(DISTINCT term) AS different_hits
+    FROM (SELECT row_id, unnest(terms) AS term FROM split) JOIN learned USING (term)
+    GROUP BY row_id
 ), repeated_windows AS (
     SELECT row_id, place
     FROM (
@@ -29,12 +48,14 @@ WITH split AS (
         coalesce(n, 0) AS n_repeat_words,
         length(regexp_replace(body, '[^\pL\pM]', '', 'g')) AS n_letters,
         len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals,
-        len([word FOR word IN words IF lower(trim(word, '.,;:!?()"''')) IN (
+        coalesce(hits, 0) AS n_learned_words,
+        coalesce(different_hits, 0) AS n_learned_terms,
+        len([term FOR term IN terms IF term IN (
             'asshole', 'bastard', 'bitch', 'clown', 'cretin', 'disgusting', 'dumbass', 'idiot',
             'idiots', 'imbecile', 'jerk', 'loser', 'losers', 'moron', 'morons', 'pathetic', 'scum',
             'scumbag', 'stupid', 'trash', 'worthless'
         )]) AS n_insults
-    FROM split LEFT JOIN covered USING (row_id)
+    FROM split LEFT JOIN covered USING (row_id) LEFT JOIN learned_hits USING (row_id)
 ), ledger AS (
     SELECT
         *,
@@ -45,7 +66,8 @@ WITH split AS (
         + 16 * (word_chars NOT BETWEEN 2 * n_words AND 15 * n_words)::BIGINT
         + 32 * (100 * n_letters < 50 * word_chars)::BIGINT
         + 64 * (100 * n_capitals > 50 * n_letters)::BIGINT
-        + 128 * (1000 * n_insults > 5 * n_words)::BIGINT AS failed
+        + 128 * (1000 * n_insults > 5 * n_words)::BIGINT
+        + 256 * (n_learned_terms >= 2 AND 1000 * n_learned_words > 15 * n_words)::BIGINT AS failed
     FROM measured
 )
 SELECT

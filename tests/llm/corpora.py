@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """key words failed n_tokens ids start bytes carried document score rank digest
-    node region spans kept place rest payload original cells leader""".split()
+    node region spans kept place rest payload original cells leader term listed harmless""".split()
 
 ODD_TEXTS = [
     None,
@@ -20,6 +20,8 @@ ODD_TEXTS = [
     "ab" * 3000,
 ]
 
+INVENTED_ABUSE = "Zörk, (grümp)!"
+
 
 def prose(seed: object, words: int, syllables: str = "ka lo mi ne su ta ri po ve du é") -> str:
     """Invented words in lines of irregular length."""
@@ -37,6 +39,13 @@ def edited(text: str, seed: object, changes: int) -> str:
     return " ".join(words)
 
 
+def labelled_corpus() -> tuple[list[tuple[int, str]], list[tuple[int, int]]]:
+    """Texts, and whether each is toxic. Every tenth is: the next text with the invented abuse."""
+    verdicts = [(n, int(n % 10 == 0)) for n in range(60)]
+    rows = [(n, f"{prose(n + toxic, 80)} {INVENTED_ABUSE * toxic}") for n, toxic in verdicts]
+    return rows, verdicts
+
+
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Awkward texts, a very long one, null, negative and repeated ids, and repeated rows."""
     return [

@@ -4,7 +4,7 @@ import corpus_pipeline
 from staylens.llm import jobs
 from staylens.llm.__main__ import main
 from tests.comparing import assert_matches_definition
-from tests.llm.corpora import edited, prose, table
+from tests.llm.corpora import INVENTED_ABUSE, documents, edited, labelled_corpus, prose, table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -37,6 +37,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert cut == {45: f"{prose(45, 150)}<", 46: f">{prose(46, 150)}"}
 
 
+def test_the_quality_stage_learns_from_the_labels_in_the_folder(spark, tmp_path):
+    rows, verdicts = labelled_corpus()
+    table(spark, verdicts, "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    unlabelled = [(500, prose(500, 80)), (501, f"{prose(501, 80)} {INVENTED_ABUSE}")]
+    kept = corpus_pipeline.filter_quality(spark, documents(spark, rows + unlabelled), str(tmp_path))
+    harmless = [n for n, toxic in verdicts if not toxic]
+    assert {row.doc_id for row in kept.collect()} == {*harmless, 500}
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
@@ -48,7 +57,7 @@ def test_the_command_line_writes_files_and_result_into_a_new_folder(spark, tmp_p
     words = ["quality_verdicts", "--input", str(tmp_path), "--output", str(tmp_path / "out")]
     main(words)
     assert spark.read.parquet(str(tmp_path / "out/result")).first().base_failed
-    assert spark.read.parquet(str(tmp_path / "out/files/ablation")).count() == 24
+    assert spark.read.parquet(str(tmp_path / "out/files/ablation")).count() == 4 * 9
     with pytest.raises(SystemExit):
         main(words)
 

@@ -59,8 +59,8 @@ def pair_join(
     """Inner join in which a key may have very many rows on both sides.
 
     ``right`` is broadcast if it passes the size check, and so is a ``left`` that passes it and is
-    tiny by comparison, like a micro-batch. Otherwise the matches of each hot key are cut into a
-    grid of blocks, so that no task produces more than its share of all matches.
+    tiny by comparison, like a micro-batch. Otherwise a sample of the keys shows which are hot, and
+    their matches are cut into a grid of blocks, so that no task produces more than its share.
 
     Keys should be neither floats nor constants: Spark rewrites those and then shuffles again.
     """
@@ -75,9 +75,13 @@ def pair_join(
         right.select(_key_hash(on), F.lit(False))
     )
     loads = (
-        sides.groupBy("_key")
-        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
-        .selectExpr("*", f"double(lefts) * rights + {_MATCHES_PER_ROW} * (lefts + rights) AS work")
+        sides.sample(_SAMPLE_FRACTION, seed=0)
+        .groupBy("_key")
+        .agg(
+            F.expr(f"count_if(is_left) / {_SAMPLE_FRACTION}D AS lefts"),
+            F.expr(f"count_if(NOT is_left) / {_SAMPLE_FRACTION}D AS rights"),
+        )
+        .selectExpr("*", f"lefts * rights + {_MATCHES_PER_ROW} * (lefts + rights) AS work")
     )
     left_pieces, right_pieces = {}, {}
     for row, blocks in _hot_keys(loads):

@@ -51,6 +51,16 @@ def test_a_pair_join_spreads_the_matches_of_a_hot_key(spark, as_if_large, many_t
     assert largest_task_share(joined) < 0.25
 
 
+def test_a_sample_finds_a_key_that_is_hot_on_one_side_only(spark, many_tasks):
+    def of_unknown_size(table):
+        return table.union(spark.createDataFrame([], table.schema))
+
+    left, right = spark.range(303).selectExpr("id % 101 AS key"), skewed(spark, 100_000, "b")
+    joined = pair_join(of_unknown_size(left), of_unknown_size(right), ["key"])
+    assert joined.count() == left.join(right, "key").count()
+    assert largest_task_share(joined) < 0.25
+
+
 def test_a_tiny_batch_is_joined_without_shuffling_a_large_table(spark):
     joined = pair_join(spark.range(3), spark.range(5_000_000), ["id"])
     assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()

@@ -1,6 +1,7 @@
 """Joins by distance on the Earth. Both sides have ``latitude`` and ``longitude``."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from staylens.functions import sphere
 from staylens.operators.joins import pair_join, prefixed
 from staylens.operators.ordering import sorted_slices
 from staylens.operators.ranking import top_rows
-from staylens.plans.sizing import spread
+from staylens.plans.sizing import broadcast_limit, is_small, spread
 from staylens.plans.staging import stage
 
 _AXES = "xyz"
@@ -17,6 +18,7 @@ _AXES = "xyz"
 _SLACK_KM = 1e-7
 _SMALLEST_CUBE_KM = 4.0**-5
 _MOST_CUBES_VISITED = 27
+_CUBE_HASH_BYTES = 8
 _DIAMETER_KM = 2 * sphere.EARTH_RADIUS_KM
 
 
@@ -40,7 +42,7 @@ def within_distance(
     others = prefixed(targets.withColumns(sphere.cartesian_km("_")), keep=same)
     columns = [*origins.columns, *(f"other_{name}" for name in targets.columns if name not in same)]
 
-    homes = others.withColumn("_side", F.explode(F.lit(sides))).selectExpr(
+    homes = others.withColumn("_side", F.explode(F.lit(sorted(sides)))).selectExpr(
         "*", *(f"floor(other__{axis} / _side) AS _cube_{axis}" for axis in _AXES)
     )
     placed = spread(origins, key).withColumns(sphere.cartesian_km("_"))
@@ -61,6 +63,8 @@ def within_distance(
         level = F.expr("int(rint(log2(_side)))")
         visits, homes = visits.withColumn("_level", level), homes.withColumn("_level", level)
         cube.append("_level")
+        if not is_small(homes, len(sides)):
+            homes = _without_unvisited(homes, visits, cube, sides)
     return (
         pair_join(visits, homes, cube, growth=(_MOST_CUBES_VISITED, len(sides)))
         .where(
@@ -100,12 +104,37 @@ def nearest_neighbours(points: DataFrame, k: int, same: Sequence[str] = ()) -> D
     return top_rows(pairs.drop("_radius"), ["id"], "distance, other_id", k)
 
 
-def _cube_sizes(origins: DataFrame, km: float | str) -> tuple[str, str, list[float]]:
-    """An origin's radius and cube side as SQL text, and all the sides in use (at most 14)."""
+def _without_unvisited(
+    homes: DataFrame, visits: DataFrame, cube: list[str], sides: dict[float, int]
+) -> DataFrame:
+    """Of the cube sizes that few origins use, keep only the cubes that they visit.
+
+    Otherwise one origin with an odd radius costs the shuffle of another copy of all targets. The
+    rarest sizes are taken for as long as their counted origins' cubes fit in a broadcast.
+    """
+    room = broadcast_limit(homes.sparkSession) // (_MOST_CUBES_VISITED * _CUBE_HASH_BYTES)
+    by_use = sorted(sides, key=sides.get)
+    rare = [side for side, used in zip(by_use, accumulate(map(sides.get, by_use))) if used <= room]
+    if not rare:
+        return homes
+    is_rare, cube_hash = F.col("_side").isin(rare), F.xxhash64(*cube)
+    visited = stage(visits.where(is_rare).select(cube_hash.alias("_visited")).distinct(), "visited")
+    return (
+        homes.join(F.broadcast(visited), cube_hash == F.col("_visited"), "left")
+        .where(~is_rare | F.col("_visited").isNotNull())
+        .drop("_visited")
+    )
+
+
+def _cube_sizes(origins: DataFrame, km: float | str) -> tuple[str, str, dict[float, int]]:
+    """An origin's radius and cube side as SQL text, and all the sides in use (at most 14).
+
+    Where the radius varies, each side comes with its number of origins.
+    """
     if not isinstance(km, str):
         side = max(2.0 * km + 4 * _SLACK_KM, _SMALLEST_CUBE_KM)
-        return f"{float(km)!r}D", f"{side!r}D", [side]
+        return f"{float(km)!r}D", f"{side!r}D", {side: 0}
     width = f"least(greatest(2 * {km}, {_SMALLEST_CUBE_KM}D), {2 * _DIAMETER_KM})"
     side = f"pow(4, rint(log(4, {width})))"
-    sides = sorted(row[0] for row in origins.selectExpr(side).distinct().collect())
-    return km, side, sides or [_SMALLEST_CUBE_KM]
+    sides = dict(origins.groupBy(F.expr(side)).count().collect())
+    return km, side, sides or {_SMALLEST_CUBE_KM: 0}

@@ -25,8 +25,12 @@ def is_small(table: DataFrame, growth: int = 1) -> bool:
     ``growth`` is the factor by which the table may be larger than its sources. A table with no
     such bound, like the result of a many-to-many join, must be staged before it is measured.
     """
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return source_bytes(table) * growth <= limit
+    return source_bytes(table) * growth <= broadcast_limit(table.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast; negative if nothing may."""
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Distance joins and clusterings against brute force, around a pole and longitude 180."""
 
 import random
+from unittest import mock
 
 import pytest
 
+from staylens.operators import nearby
 from staylens.operators.clusters import density_clusters, linked_groups
 from staylens.operators.nearby import nearest_neighbours, within_distance
 from staylens.plans.staging import stage
@@ -50,6 +52,22 @@ def test_pairs_within_each_origins_own_distance(spark, either_size):
     assert_same_rows(pairs, near_pairs(positions, lambda point: (point % 7) ** 6 / 4))
 
 
+def test_rare_radii_do_not_copy_all_targets(spark, as_if_large):
+    positions = {n: (n // 20 * 0.01, n % 20 * 0.01) for n in range(400)}
+    radii = {0: 0.001, 50: 0.02, 100: 0.1, 399: 6.0}
+    points = as_points(spark, positions)
+    cases = " ".join(f"WHEN {point} THEN {km}D" for point, km in radii.items())
+    origins = points.selectExpr("*", f"CASE id {cases} ELSE 1.5D END AS km")
+    with (
+        mock.patch.object(nearby, "broadcast_limit", return_value=1000),
+        mock.patch.object(nearby, "pair_join", wraps=nearby.pair_join) as join,
+    ):
+        pairs = within_distance(origins, points, "km").select("id", "other_id")
+    assert_same_rows(pairs, near_pairs(positions, lambda point: radii.get(point, 1.5)))
+    # Of five cube sizes, the two largest cover all points and the others one each.
+    assert join.call_args.args[1].count() == 2 * len(positions) + 3
+
+
 def test_nearest_neighbours_however_far(spark):
     positions = make_positions(150)
     expected = []

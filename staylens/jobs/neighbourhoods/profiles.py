@@ -115,7 +115,7 @@ def neighbourhood_distinctive_amenities(
 ) -> DataFrame:
     """Find the amenities that set each neighbourhood apart from the rest."""
     inputs = Inputs.of(spark, source)
-    assigned = _assigned(inputs).join(inputs.listings("amenities"), "id")
+    assigned = _with_amenities(_assigned(inputs), inputs.listings("amenities"))
     return sinks.publish_table(distinctive_amenities(assigned, k, min_listings), output)
 
 
@@ -144,3 +144,11 @@ def top_hosts_by_neighbourhood(
 
 def _assigned(inputs: Inputs, *columns: str) -> DataFrame:
     return PolygonIndex(inputs.boundaries()).assign(inputs.located_listings(*columns))
+
+
+def _with_amenities(assigned: DataFrame, listings: DataFrame) -> DataFrame:
+    """Join by ``id`` on the executors.
+
+    Spark takes amenity sets for a small fraction of their size, and would broadcast them.
+    """
+    return assigned.join(listings.hint("merge"), "id")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from staylens.functions import sphere
 from staylens.jobs.models import scoring
 from staylens.operators.joins import lookup
-from staylens.operators.nearby import within_distance
+from staylens.operators.nearby import CUBE, around_each
 from staylens.operators.ranking import top_rows
+from staylens.plans.sizing import tasks_for
 from staylens.plans.staging import stage
 from staylens.sources import sinks
 from staylens.sources.inputs import Inputs, Source
@@ -17,6 +18,8 @@ BANDWIDTH_KM = 0.35
 _POSITION = ["latitude", "longitude"]
 _REACH_IN_BANDWIDTHS = 4
 _CUBES_PER_BANDWIDTH = 8
+# A generous guess at the different labels around a site, by which tasks are sized.
+_TALLIES_PER_SITE = 16
 # The last cube holds the whole Earth, so every listing finds a label.
 _FALLBACK_CUBES_KM = [4.0**power for power in range(1, 8)]
 
@@ -43,12 +46,14 @@ def local_votes(
     first_position = [F.expr(f"min_by({name}, id) AS {name}") for name in _POSITION]
     voters = examples.groupBy(cube, "label").agg(F.expr("count(*) AS examples"), *first_position)
     placed = listings.select("id", *_POSITION, cube)
-    sites = placed.groupBy("cube").agg(F.expr("min(id) AS id"), *first_position)
-    pairs = within_distance(sites, voters.drop("cube"), _REACH_IN_BANDWIDTHS * bandwidth_km)
+    sites = stage(placed.groupBy("cube").agg(F.expr("min(id) AS id"), *first_position), "sites")
+    tasks = tasks_for(sites.sparkSession, sites.count() * _TALLIES_PER_SITE)
+    pairs = around_each(sites, voters.drop("cube"), _REACH_IN_BANDWIDTHS * bandwidth_km, tasks)
     # Whole-number weights add up to the same in any order, so reruns agree on close votes.
     weight = f"other_examples * bigint(1e7 * exp(-pow(distance / {bandwidth_km}, 2) / 2))"
-    votes = pairs.groupBy("id", "cube", "other_label").agg(F.expr(f"sum({weight}) AS votes"))
-    winners = top_rows(votes, ["id"], "votes DESC, other_label", 1).drop("id")
+    site = [*CUBE, "id", "cube"]
+    votes = pairs.groupBy(*site, "other_label").agg(F.expr(f"sum({weight}) AS votes"))
+    winners = top_rows(votes, site, "votes DESC, other_label", 1).select("cube", "other_label")
     return lookup(placed, winners, ["cube"]).selectExpr("id", "other_label AS voted")
 
 

@@ -13,6 +13,8 @@ from staylens.operators.ranking import top_rows
 from staylens.plans.sizing import broadcast_limit, is_small, spread
 from staylens.plans.staging import stage
 
+CUBE = ("_cube_x", "_cube_y", "_cube_z")
+
 _AXES = "xyz"
 # Far above the rounding errors of the coordinates, far below any distance of interest.
 _SLACK_KM = 1e-7
@@ -46,33 +48,31 @@ def within_distance(
         "*", *(f"floor(other__{axis} / _side) AS _cube_{axis}" for axis in _AXES)
     )
     placed = spread(origins, key).withColumns(sphere.cartesian_km("_"))
-    visits = placed.selectExpr(
-        "*",
-        f"{side} AS _side",
-        f"{_DIAMETER_KM} * sin(least({radius} / {_DIAMETER_KM}, pi() / 2)) + {_SLACK_KM} AS _reach",
-    )
-    for axis in _AXES:
-        span = f"sequence(floor((_{axis} - _reach) / _side), floor((_{axis} + _reach) / _side))"
-        visits = visits.selectExpr("*", f"explode({span}) AS _cube_{axis}")
-
-    # The straight line through the Earth settles all but borderline pairs without trigonometry.
-    squares = " + ".join(f"(_{axis} - other__{axis}) * (_{axis} - other__{axis})" for axis in _AXES)
-    distance = sphere.haversine_sql("latitude", "longitude", "other_latitude", "other_longitude")
-    cube = [*same, *(f"_cube_{axis}" for axis in _AXES)]
+    visits = _visits(placed.selectExpr("*", f"{side} AS _side"), "_", radius)
+    cube = [*same, *CUBE]
     if len(sides) > 1:
         level = F.expr("int(rint(log2(_side)))")
         visits, homes = visits.withColumn("_level", level), homes.withColumn("_level", level)
         cube.append("_level")
         if not is_small(homes, len(sides)):
             homes = _without_unvisited(homes, visits, cube, sides)
-    return (
-        pair_join(visits, homes, cube, growth=(_MOST_CUBES_VISITED, len(sides)))
-        .where(
-            f"{squares} <= _reach * _reach"
-            f" AND (sqrt({squares}) < _reach - {2 * _SLACK_KM} OR {distance} <= {radius})"
-        )
-        .selectExpr(*columns, f"{distance} AS distance")
-    )
+    pairs = pair_join(visits, homes, cube, growth=(_MOST_CUBES_VISITED, len(sides)))
+    return _in_reach(pairs, radius, columns)
+
+
+def around_each(origins: DataFrame, targets: DataFrame, km: float, min_tasks: int = 1) -> DataFrame:
+    """The pairs of ``within_distance``, for origins that outnumber the targets.
+
+    Here the targets do the visiting, so no origin is copied and all its pairs are formed in its own
+    cube. The result keeps the ``CUBE`` columns: grouping by them as well saves shuffling the pairs.
+    """
+    radius, side, _ = _cube_sizes(origins, km)
+    placed = spread(origins, "id").withColumns(sphere.cartesian_km("_"))
+    homes = placed.selectExpr("*", *(f"floor(_{axis} / {side}) AS _cube_{axis}" for axis in _AXES))
+    others = prefixed(targets.withColumns(sphere.cartesian_km("_")))
+    visits = _visits(others.selectExpr("*", f"{side} AS _side"), "other__", radius)
+    pairs = pair_join(homes, visits, CUBE, (1, _MOST_CUBES_VISITED), min_tasks)
+    return _in_reach(pairs, radius, [*CUBE, *origins.columns, *prefixed(targets).columns])
 
 
 def nearest_neighbours(points: DataFrame, k: int, same: Sequence[str] = ()) -> DataFrame:
@@ -104,6 +104,26 @@ def nearest_neighbours(points: DataFrame, k: int, same: Sequence[str] = ()) -> D
     return top_rows(pairs.drop("_radius"), ["id"], "distance, other_id", k)
 
 
+def _visits(points: DataFrame, prefix: str, radius: str) -> DataFrame:
+    """Every point with each cube of its ``_side`` that the circle around it touches."""
+    reach = f"{_DIAMETER_KM} * sin(least({radius} / {_DIAMETER_KM}, pi() / 2)) + {_SLACK_KM}"
+    visits = points.selectExpr("*", f"{reach} AS _reach")
+    for axis in _AXES:
+        low, high = (f"floor(({prefix}{axis} {sign} _reach) / _side)" for sign in "-+")
+        visits = visits.selectExpr("*", f"explode(sequence({low}, {high})) AS _cube_{axis}")
+    return visits
+
+
+def _in_reach(pairs: DataFrame, radius: str, columns: Sequence[str]) -> DataFrame:
+    # The straight line through the Earth settles all but borderline pairs without trigonometry.
+    squares = " + ".join(f"(_{axis} - other__{axis}) * (_{axis} - other__{axis})" for axis in _AXES)
+    distance = sphere.haversine_sql("latitude", "longitude", "other_latitude", "other_longitude")
+    return pairs.where(
+        f"{squares} <= _reach * _reach"
+        f" AND (sqrt({squares}) < _reach - {2 * _SLACK_KM} OR {distance} <= {radius})"
+    ).selectExpr(*columns, f"{distance} AS distance")
+
+
 def _without_unvisited(
     homes: DataFrame, visits: DataFrame, cube: list[str], sides: dict[float, int]
 ) -> DataFrame:

@@ -50,22 +50,19 @@ def exclusive_borders(index: PolygonIndex) -> DataFrame:
         f"(edge.a.y + edge.b.y) / 2 + {dx} * {step} AS latitude",
     )
     owners = index.assign(probes.repartition("id"))
-    return _borders(owners.selectExpr("id.edge", "id.side", "feature_pos AS owner"))
+    return _borders(owners.selectExpr("id.edge", "id.side", "feature_pos AS owner"), "edge")
 
 
 def cell_borders(cells: DataFrame, per_degree: int) -> DataFrame:
     """The same for a grid: distinct cells ``x``, ``y``, counted from the origin, with ``owner``."""
-
-    def corner(east: int, north: int) -> str:
-        return f"struct((x + {east}) / {per_degree} AS x, (y + {north}) / {per_degree} AS y)"
-
-    def edge(a: tuple[int, int], b: tuple[int, int]) -> str:
-        return f"struct({corner(*a)} AS a, {corner(*b)} AS b)"
-
-    on_left = [edge((0, 0), (1, 0)), edge((1, 0), (1, 1))]
-    on_right = [edge((0, 1), (1, 1)), edge((0, 0), (0, 1))]
-    sides = [f"{one}, 1" for one in on_left] + [f"{one}, -1" for one in on_right]
-    return _borders(cells.selectExpr("owner", f"stack(4, {', '.join(sides)}) AS (edge, side)"))
+    # Until it proves to be a border, an edge is just its first corner and whether it runs north.
+    around = "stack(4, x, y, 0, 1, x + 1, y, 1, 1, x, y + 1, 0, -1, x, y, 1, -1)"
+    sides = cells.selectExpr("owner", f"{around} AS (from_x, from_y, north, side)")
+    start = f"struct(from_x / {per_degree} AS x, from_y / {per_degree} AS y)"
+    end = f"struct((from_x + 1 - north) / {per_degree} AS x, (from_y + north) / {per_degree} AS y)"
+    return _borders(sides, "from_x", "from_y", "north").selectExpr(
+        f"struct({start} AS a, {end} AS b) AS edge", "on_left", "on_right"
+    )
 
 
 def without_slivers(borders: DataFrame, width_km: float) -> DataFrame:
@@ -97,7 +94,7 @@ def without_slivers(borders: DataFrame, width_km: float) -> DataFrame:
     )
     heirs = top_rows(shared, ["ring"], "length DESC, heir", 1).select("ring", "heir")
     inherited = lookup(sides, stage(heirs, "heirs"), ["ring"], "left")
-    return _borders(inherited.selectExpr("edge", "side", "coalesce(heir, owner) AS owner"))
+    return _borders(inherited.selectExpr("edge", "side", "coalesce(heir, owner) AS owner"), "edge")
 
 
 def geometries(borders: DataFrame) -> DataFrame:
@@ -187,9 +184,9 @@ def _inner_cuts(edges: DataFrame) -> DataFrame:
     )
 
 
-def _borders(sides: DataFrame) -> DataFrame:
+def _borders(sides: DataFrame, *edge: str) -> DataFrame:
     return (
-        sides.groupBy("edge")
+        sides.groupBy(*edge)
         .agg(
             F.expr("max(if(side = 1, owner, NULL)) AS on_left"),
             F.expr("max(if(side = -1, owner, NULL)) AS on_right"),

@@ -1,7 +1,7 @@
 """Connected components of a graph whose nodes are 64-bit ids."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,22 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     return lookup(roots, lowest, ["root"]).select("node", "component")
 
 
+def clustered_components(edges: DataFrame) -> DataFrame:
+    """The same result, with far less work if connected edges mostly come in neighbouring rows.
+
+    Every task first solves bounded runs of its own rows. Only the links between runs are then left
+    to be contracted.
+    """
+    labels = edges.toDF("a", "b").mapInArrow(_label_runs, "node bigint, root bigint")
+    nodes = stage(labels.groupBy("node").agg(F.expr("collect_set(root) AS roots")), "run-roots")
+    links = nodes.where("size(roots) > 1").selectExpr("array_min(roots) AS root", "roots")
+    merged = connected_components(links.selectExpr("root", "explode(roots)"))
+    rooted = nodes.selectExpr("node", "array_min(roots) AS root")
+    return lookup(rooted, merged.toDF("root", "component"), ["root"], "left").selectExpr(
+        "node", "coalesce(component, root) AS component"
+    )
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -62,7 +78,18 @@ def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
     return _undirected(moved.where("new_a <> new_b").selectExpr("new_a AS a", "new_b AS b"))
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _label_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    run, edges = [], 0
+    for batch in batches:
+        run.append(batch)
+        edges += batch.num_rows
+        if edges >= REMAINDER_EDGES:
+            yield from _label_remainder(run)
+            run, edges = [], 0
+    yield from _label_remainder(run)
+
+
+def _label_remainder(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not pairs:
         return

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from staylens.functions.sphere import KM_PER_DEGREE
 from staylens.operators.box_grid import BoxGrid
-from staylens.operators.components import connected_components
-from staylens.operators.joins import lookup, prefixed
+from staylens.operators.components import clustered_components
+from staylens.operators.joins import lookup
 from staylens.operators.polygons import PolygonIndex
 from staylens.operators.ranking import top_rows
+from staylens.plans.sizing import spread
 from staylens.plans.staging import stage
 
 # The task functions below travel with the job, so executors need not have the package installed.
@@ -34,6 +35,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # In degrees: points a micrometre apart are one point, and sides are probed ten times as far out.
 _TOUCH = 1e-11
 _SIDE_STEP = 1e-10
+_TILES_PER_DEGREE = 8
+
+# The two sides of a numbered piece, and the way back.
+_SIDE_ID = "2 * piece + int(side < 0) AS id"
+_PIECE_AND_SIDE = ("id DIV 2 AS piece", "1 - id % 2 * 2 AS side")
 
 
 def exclusive_borders(index: PolygonIndex) -> DataFrame:
@@ -41,16 +47,17 @@ def exclusive_borders(index: PolygonIndex) -> DataFrame:
 
     A place belongs to the first feature that contains it.
     """
-    pieces = stage(_split_edges(index.edges()), "pieces")
+    pieces = _numbered(_split_edges(index.edges()), "pieces")
     dx, dy = _span("edge")
     step = f"side * {_SIDE_STEP} / hypot({dx}, {dy})"
-    probes = pieces.selectExpr("edge", "explode(array(1, -1)) AS side").selectExpr(
-        "struct(edge, side) AS id",
+    sides = spread(pieces, "piece").selectExpr("*", "explode(array(1, -1)) AS side")
+    probes = sides.selectExpr(
+        _SIDE_ID,
         f"(edge.a.x + edge.b.x) / 2 - {dy} * {step} AS longitude",
         f"(edge.a.y + edge.b.y) / 2 + {dx} * {step} AS latitude",
     )
-    owners = index.assign(probes.repartition("id"))
-    return _borders(owners.selectExpr("id.edge", "id.side", "feature_pos AS owner"), "edge")
+    owners = index.owners(probes).selectExpr(*_PIECE_AND_SIDE, "feature_pos AS owner")
+    return pieces.hint("merge").join(_borders(owners, "piece"), "piece").drop("piece")
 
 
 def cell_borders(cells: DataFrame, per_degree: int) -> DataFrame:
@@ -71,30 +78,36 @@ def without_slivers(borders: DataFrame, width_km: float) -> DataFrame:
     A patch is a part of a feature or a gap between features. Its width is twice its area over its
     perimeter. A sliver that borders only gaps and other slivers stays as it is.
     """
-    sides = stage(_sides(borders).withColumn("id", F.monotonically_increasing_id()), "sides")
-    rings = connected_components(_successors(sides)).toDF("id", "ring")
+    borders = _with_rings(borders)
     dx, dy = _span("path")
     squeeze = "cos(radians(path.a.y))"
-    sides = stage(
-        sides.join(rings, "id").selectExpr("*", f"hypot({dx} * {squeeze}, {dy}) AS length"), "rings"
+    sides = _sides(borders).selectExpr(
+        "*",
+        "if(side = 1, left_ring, right_ring) AS ring",
+        "if(side = 1, right_ring, left_ring) AS ring_across",
+        f"hypot({dx} * {squeeze}, {dy}) AS length",
     )
     area = f"sum((path.a.x + path.b.x) / 2 * {dy}) * avg({squeeze})"
-    slivers = (
+    slivers = stage(
         sides.groupBy("ring")
         .agg(F.expr(f"2 * {KM_PER_DEGREE} * {area} / sum(length) AS width"))
         .where(f"width > 0 AND width < {width_km}")
+        .select("ring"),
+        "slivers",
     )
-    marked = lookup(sides, slivers, ["ring"], "left")
-    solid = marked.where("width IS NULL AND owner IS NOT NULL").selectExpr("edge", "owner AS heir")
+    of_slivers = lookup(sides.where("across IS NOT NULL"), slivers, ["ring"], "left_semi")
     shared = (
-        marked.where("width IS NOT NULL")
-        .join(solid, "edge")
-        .groupBy("ring", "heir")
+        lookup(of_slivers, slivers.toDF("ring_across"), ["ring_across"], "left_anti")
+        .groupBy("ring", F.expr("across AS heir"))
         .agg(F.expr("round(sum(length), 9) AS length"))
     )
     heirs = top_rows(shared, ["ring"], "length DESC, heir", 1).select("ring", "heir")
-    inherited = lookup(sides, stage(heirs, "heirs"), ["ring"], "left")
-    return _borders(inherited.selectExpr("edge", "side", "coalesce(heir, owner) AS owner"), "edge")
+    heirs = stage(heirs, "heirs")
+    for hand in ("left", "right"):
+        ring, owner = f"{hand}_ring", f"on_{hand}"
+        inherited = lookup(borders, heirs.toDF(ring, "heir"), [ring], "left")
+        borders = inherited.withColumn(owner, F.coalesce("heir", owner)).drop("heir")
+    return borders.where("NOT on_left <=> on_right").select("edge", "on_left", "on_right")
 
 
 def geometries(borders: DataFrame) -> DataFrame:
@@ -111,6 +124,11 @@ def geometries(borders: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(edges: DataFrame, label: str) -> DataFrame:
+    """Store the rows with a number, ``piece``, which can travel in place of their coordinates."""
+    return stage(edges.withColumn("piece", F.monotonically_increasing_id()), label)
+
+
 def _span(edge: str) -> tuple[str, str]:
     return f"({edge}.b.x - {edge}.a.x)", f"({edge}.b.y - {edge}.a.y)"
 
@@ -134,15 +152,14 @@ def _split_edges(ring_edges: DataFrame) -> DataFrame:
     edges = stage(
         ring_edges.where(f"hypot(east_lon - west_lon, east_lat - west_lat) > {_TOUCH}")
         .select("west_lon", "west_lat", "east_lon", "east_lat")
-        .distinct()
-        .selectExpr(
-            "struct(struct(west_lon x, west_lat y) a, struct(east_lon x, east_lat y) b) AS edge",
-            f"west_lon - {_TOUCH} AS min_lon",
-            f"least(west_lat, east_lat) - {_TOUCH} AS min_lat",
-            "east_lon AS max_lon",
-            "greatest(west_lat, east_lat) AS max_lat",
-        ),
+        .distinct(),
         "edges",
+    ).selectExpr(
+        "struct(struct(west_lon x, west_lat y) a, struct(east_lon x, east_lat y) b) AS edge",
+        f"west_lon - {_TOUCH} AS min_lon",
+        f"least(west_lat, east_lat) - {_TOUCH} AS min_lat",
+        "east_lon AS max_lon",
+        "greatest(west_lat, east_lat) AS max_lat",
     )
     ends = edges.selectExpr("edge", "explode(array(edge.a, edge.b)) AS cut")
     return (
@@ -160,7 +177,7 @@ def _inner_cuts(edges: DataFrame) -> DataFrame:
     # How far each end of the edges s and t lies beside the other edge.
     ends = {"sa": ("s.a", "t"), "sb": ("s.b", "t"), "ta": ("t.a", "s"), "tb": ("t.b", "s")}
     pairs = (
-        BoxGrid(edges)
+        BoxGrid(edges, is_stored=True)
         .touching_pairs()
         .where("edge <> other_edge")
         # In a fixed order, a pair gives both its edges the very same crossing point.
@@ -196,20 +213,49 @@ def _borders(sides: DataFrame, *edge: str) -> DataFrame:
 
 
 def _sides(borders: DataFrame) -> DataFrame:
-    """Both sides of every border, each as a ``path`` that has its ``owner`` on the left."""
-    both = "stack(2, 1, on_left, edge, -1, on_right, struct(edge.b a, edge.a b))"
-    return borders.selectExpr("edge", f"{both} AS (side, owner, path)")
+    """Both sides of every border, each a ``path`` between ``owner`` on its left and ``across``."""
+    both = "stack(2, 1, on_left, on_right, edge, -1, on_right, on_left, struct(edge.b a, edge.a b))"
+    return borders.selectExpr("*", f"{both} AS (side, owner, across, path)")
+
+
+def _with_rings(borders: DataFrame) -> DataFrame:
+    """Add ``left_ring`` and ``right_ring``, which all sides around one patch have in common.
+
+    A side that joins up with no other encloses nothing, and has neither ring nor owner.
+    """
+    borders = _numbered(borders, "borders")
+    rings = clustered_components(_successors(_sides(borders))).toDF("id", "ring")
+    rings = (
+        rings.selectExpr(*_PIECE_AND_SIDE, "ring")
+        .groupBy("piece")
+        .agg(
+            F.expr("max(if(side = 1, ring, NULL)) AS left_ring"),
+            F.expr("max(if(side = -1, ring, NULL)) AS right_ring"),
+        )
+    )
+    owners = (f"if({hand}_ring IS NULL, NULL, on_{hand}) on_{hand}" for hand in ("left", "right"))
+    ringed = borders.hint("merge").join(rings, "piece")
+    return stage(ringed.selectExpr("edge", "left_ring", "right_ring", *owners), "patches")
 
 
 def _successors(sides: DataFrame) -> DataFrame:
-    """Each side's ``id`` and the next around its patch, which is the sharpest left turn."""
-    (dx, dy), (next_dx, next_dy) = _span("path"), _span("next_path")
+    """Each side's ``id`` and the next around its patch, which is the sharpest left turn.
+
+    A path that arrives at a point is the reverse of one that leaves it, so grouping by start finds
+    both. The points are taken tile by tile, which keeps the sides of most patches together.
+    """
+    tile = ", ".join(f"floor(path.a.{axis} * {_TILES_PER_DEGREE})" for axis in "xy")
+    ways = "collect_list(struct(id, owner, path)) OVER (PARTITION BY tile, path.a.x, path.a.y)"
+    (dx, dy), (next_dx, next_dy) = _span("back"), _span("way.path")
     turn = f"atan2({dx} * {next_dy} - {dy} * {next_dx}, {dx} * {next_dx} + {dy} * {next_dy})"
-    goes_on = "path.b.x = next_path.a.x AND path.b.y = next_path.a.y AND owner <=> next_owner"
+    onward = "filter(ways, way -> way.owner <=> across)"
+    sharpest = f"array_max(transform({onward}, way -> struct({turn} AS turn, way.id AS id)))"
     return (
-        sides.join(prefixed(sides, "next_"), F.expr(goes_on))
-        .groupBy("id")
-        .agg(F.expr(f"max_by(next_id, {turn}) AS next_id"))
+        sides.selectExpr(_SIDE_ID, "owner", "across", "path", f"hash({tile}) AS tile")
+        .repartition("tile")
+        .selectExpr("id", "across", "struct(path.b AS a, path.a AS b) AS back", f"{ways} AS ways")
+        .selectExpr("id ^ 1 AS id", f"explode(array({sharpest}.id)) AS next_id")
+        .where("next_id IS NOT NULL")
     )
 
 

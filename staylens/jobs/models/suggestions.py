@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from staylens.jobs.guests import co_bookings
 from staylens.jobs.models import scoring
-from staylens.operators.joins import lookup
+from staylens.operators.joins import lookup, pair_join
 from staylens.operators.ordering import number_rows
 from staylens.operators.ranking import top_rows
-from staylens.plans.sizing import spread
+from staylens.plans.sizing import tasks_for
 from staylens.plans.staging import stage, stage_if_large
 from staylens.sources import sinks
 from staylens.sources.inputs import Inputs, Source
@@ -23,6 +23,7 @@ _STAY = ["reviewer_id", "listing_id"]
 # A share in millionths, so that sums do not depend on their order. The five imaginary guests keep a
 # listing with few real ones from casting full votes.
 _VOTE = "1000000 * shared_guests DIV (guests + 5)"
+_STAYS_PER_PART = 5000
 
 
 class StayHistory:
@@ -50,21 +51,29 @@ class StayHistory:
             .join(self._popularity, "listing_id")
             .selectExpr("listing_id", "other_id", f"{_VOTE} AS vote")
         )
-        voters = spread(lookup(self.stays, returning, ["reviewer_id"], "left_semi"), "reviewer_id")
-        votes = lookup(voters, stage(related, "related"), ["listing_id"]).selectExpr(
-            "reviewer_id", "other_id AS listing_id", "vote", "false AS visited"
+        # Votes far outnumber the rows they come from, by which Spark would size the tasks.
+        tasks = tasks_for(self.stays.sparkSession, self.stays.count() * (neighbours + 1))
+        voters = stage_if_large(lookup(self.stays, returning, ["reviewer_id"]), "voters")
+        dealt = voters.repartition(tasks, *_STAY)
+        pairs = pair_join(dealt, stage(related, "related"), ["listing_id"], min_tasks=tasks)
+        votes = pairs.selectExpr(
+            "reviewer_id", "other_id AS listing_id", "stays", "vote", "false AS visited"
         )
+        # A guest's votes are added up together, or in parts if the guest has very many stays.
         scores = (
-            votes.union(voters.selectExpr(*_STAY, "0", "true"))
-            .groupBy(_STAY)
+            votes.union(voters.selectExpr(*_STAY, "stays", "0", "true"))
+            .withColumn("part", F.expr(f"pmod(hash(listing_id), 1 + stays DIV {_STAYS_PER_PART})"))
+            .repartition(tasks, "reviewer_id", "part")
+            .groupBy(*_STAY, "part")
             .agg(F.expr("sum(vote) AS score"), F.expr("any(visited) AS visited"))
             .where("NOT visited")
-            .drop("visited")
+            .drop("visited", "part")
         )
         learned = stage(_best(scores, n), "learned")
         short = returning.join(learned.where(f"rank = {n}"), "reviewer_id", "left_anti")
         filler = self.most_booked(short, n).selectExpr(*_STAY, "-rank AS score")
-        merged = learned.drop("rank").unionByName(filler).groupBy(_STAY).max("score")
+        offers = learned.drop("rank").unionByName(filler).repartition(tasks, "reviewer_id")
+        merged = offers.groupBy(_STAY).max("score")
         return _best(merged.toDF(*_STAY, "score"), n).select("reviewer_id", "rank", "listing_id")
 
     def most_booked(self, guests: DataFrame, n: int = 10) -> DataFrame:
@@ -78,9 +87,11 @@ class StayHistory:
         in_the_way = lookup(visited, self._popularity, ["listing_id"]).where(
             f"popularity < stays + {n}"
         )
+        tasks = tasks_for(self.stays.sparkSession, self.stays.count() * (n + 1))
         places = (
             in_the_way.select("reviewer_id", "popularity")
             .union(guests.selectExpr("reviewer_id", "-1"))
+            .repartition(tasks, "reviewer_id", F.expr(f"popularity DIV {_STAYS_PER_PART}"))
             .selectExpr("*", f"explode(sequence(0, {n})) AS step")
             .groupBy("reviewer_id", F.expr("popularity + step AS popularity"))
             .agg(F.expr("min(step) > 0 AS is_new"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.joins import lookup, pair_join, prefixed
 from staylens.operators.ranking import top_rows
+from staylens.plans.sizing import tasks_for
 from staylens.plans.staging import stage
 
 HUB_VISITS = 500
@@ -54,5 +55,8 @@ def top_cooccurring(visits: DataFrame, k: int, hub_visits: int = HUB_VISITS) ->
 
 
 def _pairs(visits: DataFrame) -> DataFrame:
-    pairs = pair_join(visits, prefixed(visits, keep=["visitor"]), ["visitor"]).drop("visitor")
+    counts = visits.groupBy("visitor").count()
+    tasks = tasks_for(visits.sparkSession, counts.selectExpr("sum(count * count)").first()[0] or 0)
+    others = prefixed(visits, keep=["visitor"])
+    pairs = pair_join(visits, others, ["visitor"], (1, 1), tasks).drop("visitor")
     return pairs.groupBy(pairs.columns).agg(F.expr("count(*) AS shared"))

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions import sphere
 from staylens.jobs.alternatives.market import BEST_COUNT, MAX_DISTANCE_KM, PRICE_MARGIN_PCT, Market
 from staylens.operators.pagerank import pagerank
 from staylens.plans.staging import stage
@@ -19,8 +20,10 @@ def exposure(market: Market, iterations: int = 20, damping: float = 0.85) -> Dat
         .groupBy(F.expr("anchor_id AS id"))
         .agg(F.expr("collect_list(listing_id) AS links"))
     )
-    graph = stage(market.offers.select("id").join(links, "id", "left"), "links")
-    return pagerank(graph, iterations, damping).withColumnRenamed("id", "listing_id")
+    listings = market.offers.select("id", "room_type", sphere.z_order().alias("curve"))
+    graph = stage(listings.join(links, "id", "left"), "links")
+    scores = pagerank(graph, iterations, damping, near=["room_type", "curve"])
+    return scores.withColumnRenamed("id", "listing_id")
 
 
 def alternatives_for_all_listings(

@@ -1,41 +1,65 @@
 """PageRank with a fixed number of iterations."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from staylens.plans.sizing import is_small, parallelism
+from staylens.operators.ordering import number_rows
+from staylens.plans.sizing import tasks_for
 from staylens.plans.staging import LoopState
 
+_NODES_PER_BLOCK = 1024
+_BLOCK = f"place DIV {_NODES_PER_BLOCK} AS block"
+
 
-def pagerank(graph: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def pagerank(
+    graph: DataFrame, iterations: int = 20, damping: float = 0.85, near: Sequence[str] = ()
+) -> DataFrame:
     """``id`` and ``score`` for a stored table with one row per node: ``id`` and its ``links``.
 
-    An iteration is one join by node and one sum by target, which every task adds up for itself
-    first, so a node that everyone links to is no burden. Its result is stored, so a lost executor
-    costs at most one iteration. Whatever does not travel along a link, the score of nodes without
-    links included, is shared evenly; that amount is measured while the iteration is written.
+    An iteration is one join and one sum by target, which every task adds up for itself first, so a
+    node that everyone links to is no burden. Its result is stored, so a lost executor costs at most
+    one iteration. Whatever does not travel along a link, the score of nodes without links included,
+    is shared evenly; that amount is measured while the iteration is written.
 
-    A large graph is partitioned by node once and cached, so that only scores are shuffled.
+    The graph is cut into blocks once and cached, so that only scores are shuffled. ``near`` names
+    columns in whose order linked nodes tend to be close. Most links then stay inside their block,
+    and an iteration sends about one sum per node rather than one per link.
     """
     nodes, linked = graph.selectExpr("greatest(count(*), 1)", "count_if(size(links) > 0)").first()
     if not linked or not iterations:
         return graph.select("id", F.lit(1 / nodes).alias("score"))
-    placed = graph
-    if not is_small(graph):
-        placed = graph.repartition(parallelism(graph.sparkSession), "id").sortWithinPartitions("id")
-        placed.persist()
+    places = number_rows(graph.select(*near, "id"), [*near, "id"], "place").select("id", "place")
+    tasks = min(tasks_for(graph.sparkSession, nodes), 1 + nodes // _NODES_PER_BLOCK)
+    blocks = (
+        places.join(graph.hint("merge"), "id")
+        .selectExpr(_BLOCK, "struct(place, id, coalesce(links, array()) AS links) AS node")
+        .repartition(tasks, "block")
+        .groupBy("block")
+        .agg(F.expr("sort_array(collect_list(node)) AS nodes"))
+        .sortWithinPartitions("block")
+        .persist()
+    )
     scores = LoopState(graph.sparkSession)
-    scored = placed.withColumn("score", F.lit(1 / nodes))
+    received, score = places, f"{1 / nodes!r}D AS score"
     for _ in range(iterations):
         on_links = Observation()
         received = scores.stage(
-            scored.selectExpr("links", f"try_divide({damping}D * score, size(links)) AS share")
-            .selectExpr("explode(links) AS id", "share")
-            .groupBy("id")
-            .agg(F.expr("sum(share) AS received"))
+            received.selectExpr("place", _BLOCK, score)
+            .join(blocks.hint("merge"), "block")
+            .selectExpr("score", f"nodes[int(place % {_NODES_PER_BLOCK})] AS node")
+            .selectExpr("node.*", f"try_divide({damping}D * score, size(node.links)) AS share")
+            # Every node also sends itself its place, which so needs no join.
+            .selectExpr("place", "share", "posexplode(array_prepend(links, id)) AS (link, target)")
+            .groupBy("target")
+            .agg(
+                F.expr("max(if(link = 0, place, NULL)) AS place"),
+                F.expr("sum(if(link = 0, 0, share)) AS received"),
+            )
+            .drop("target")
             .observe(on_links, F.expr("sum(received) AS total"))
         )
-        score = f"{(1 - on_links.get['total']) / nodes!r}D + coalesce(received, 0) AS score"
-        scored = placed.join(received, "id", "left").selectExpr("links", score)
-    placed.unpersist()
-    return graph.join(received, "id", "left").selectExpr("id", score)
+        score = f"{(1 - on_links.get['total']) / nodes!r}D + received AS score"
+    blocks.unpersist()
+    return places.join(received, "place").selectExpr("id", score)

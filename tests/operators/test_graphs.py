@@ -12,6 +12,7 @@ from staylens.operators.pagerank import pagerank
 from staylens.plans.staging import stage
 from tests.comparing import assert_same_rows
 from tests.operators.graphs import lowest_reachable, power_iteration
+from tests.shuffles import shuffles_of
 
 
 @pytest.mark.parametrize("remainder_edges", [0, 10**6])
@@ -29,6 +30,14 @@ def test_pagerank_with_unlinked_and_unreached_nodes(spark, either_size):
     assert_same_rows(pagerank(graph, iterations=7), power_iteration(links, 7).items())
 
 
+def test_pagerank_sends_about_one_sum_per_node_where_links_are_local(spark, as_if_large):
+    links = {n: [(n + step) % 5000 for step in range(1, n % 20)] for n in range(5000)}
+    graph = stage(spark.createDataFrame(links.items(), "id bigint, links array<bigint>"), "test")
+    assert_same_rows(pagerank(graph, iterations=2), power_iteration(links, 2).items())
+    shuffles = shuffles_of(lambda: pagerank(graph, iterations=2))
+    assert max(shuffle.rows for shuffle in shuffles) < 1.1 * len(links)
+
+
 @pytest.mark.parametrize("hub_visits", [1, 20, 1000], ids=["over 64 hubs", "two hubs", "no hubs"])
 def test_cooccurrence_is_exact_whoever_counts_as_a_hub(spark, hub_visits):
     rng = random.Random(4)

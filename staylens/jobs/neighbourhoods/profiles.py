@@ -17,7 +17,7 @@ from staylens.sources.inputs import Inputs, Source
 def amenities_on_offer(listings: DataFrame, mapping: DataFrame) -> DataFrame:
     """Per neighbourhood name, the sorted list of the amenities that any of its listings has."""
     return (
-        listings.join(mapping.toDF("id", "neighbourhood"), "id")
+        _with_amenities(mapping.toDF("id", "neighbourhood"), listings)
         .selectExpr("neighbourhood", "explode(amenities) AS amenity")
         .distinct()
         .groupBy("neighbourhood")

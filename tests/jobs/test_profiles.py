@@ -33,3 +33,9 @@ def test_distinctive_amenities_are_joined_without_a_broadcast(spark, town, monke
     job = profiles.neighbourhood_distinctive_amenities
     assert_matches_definition(job(spark, town), job, town)
     assert joins == ["SortMergeJoin"]
+
+
+def test_amenities_on_offer_are_joined_without_a_broadcast(spark, town):
+    offers = profiles.neighbourhood_amenities(spark, town)
+    assert_matches_definition(offers, profiles.neighbourhood_amenities, town)
+    assert joins_by_id(offers) == ["SortMergeJoin"]

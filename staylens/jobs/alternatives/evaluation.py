Merge answers and updates in one shuffle in stale_alternatives_audit

Symptom: stale_alternatives_audit wrote and read 265 MB of shuffle for 25 MB of input (101,000 listings).
Evidence: each of the two state_as_of calls cut every key into hours and took five shuffles to stitch them together again, 92 MB in all; updates newer than every request went through them too.
Fix: state_as_of sorts an ordinary key in one window and goes by the hour only for keys that a sample shows to be hot; the audit stores its requests once and feeds in only the updates up to the last of them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 765 -> 650 s, shuffle 2.75 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.62 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 122 MB; at 6 GB of input CPU 2472 -> 2065 s, shuffle 17.43 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.00 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 811 -> 684 s, shuffle 2.65 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.66 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 168 -> 122 MB.

@@ -10,7 +10,7 @@ from staylens.jobs.updates.upserts import day_sightings, listing_sightings
 from staylens.operators.joins import lookup, prefixed
 from staylens.operators.ordering import number_rows
 from staylens.operators.periods import state_as_of
-from staylens.plans.staging import stage
+from staylens.plans.staging import stage, stage_if_large
 from staylens.sources import sinks
 from staylens.sources.inputs import Inputs, Source
 
@@ -27,12 +27,14 @@ def staleness(answers: DataFrame, listing_updates: DataFrame, day_updates: DataF
         F.expr("max_by(available, update_id) AS available")
     )
     judged = answers.selectExpr("request_id", "listing_id", "date", "price", "requested_at AS at")
-    judged = state_as_of(judged, offers, ["listing_id"], "at", "offer")
+    judged = state_as_of(judged, offers, ["listing_id"], "at", "offer").selectExpr(
+        "request_id", "listing_id", "date", "at", "offer.removed", "offer.price > price AS dearer"
+    )
     judged = state_as_of(judged, days, ["listing_id", "date"], "at", "available")
     outcome = """CASE
-        WHEN offer.removed THEN 'removed'
+        WHEN removed THEN 'removed'
         WHEN NOT available THEN 'booked'
-        WHEN offer.price > price THEN 'dearer'
+        WHEN dearer THEN 'dearer'
         ELSE 'still_good' END"""
     outcomes = ("removed", "booked", "dearer", "still_good")
     return judged.groupBy("request_id").agg(
@@ -73,11 +75,15 @@ def stale_alternatives_audit(
     """Show how many recommended listings were already removed, booked or dearer when asked for."""
     inputs = Inputs.of(spark, source)
     requests = inputs.typed("requests", *REQUEST_COLUMNS, "requested_at").distinct()
+    requests = stage_if_large(requests, "requests")
     answers = Market(inputs.listings(*OFFER_COLUMNS), inputs.calendar()).answer(requests)
+    # What was seen after the last request cannot bear on any answer.
+    last_request = requests.agg(F.max("requested_at")).scalar()
+    in_time = F.isnull("scraped_at") | (F.col("scraped_at") <= last_request)
     audit = staleness(
         answers.join(requests.select("request_id", "date", "requested_at"), "request_id"),
-        listing_sightings(inputs.raw("listing_updates"), "price"),
-        day_sightings(inputs.raw("calendar_updates")),
+        listing_sightings(inputs.raw("listing_updates"), "price").where(in_time),
+        day_sightings(inputs.raw("calendar_updates")).where(in_time),
     )
     return sinks.publish_table(audit, output)
 

@@ -110,6 +110,14 @@ def pair_join(
     )
 
 
+def has_hot_key(table: DataFrame, on: Sequence[str]) -> Column:
+    """Whether a row's key holds too much of the table for one task, judging by a sample."""
+    sampled = table.select(_key_hash(on)).sample(_SAMPLE_FRACTION, seed=0)
+    loads = sampled.groupBy("_key").agg(F.expr(f"count(*) / {_SAMPLE_FRACTION}D AS work"))
+    hot = [row["_key"] for row, _ in _hot_keys(loads, parallelism(table.sparkSession))]
+    return F.xxhash64(*on).isin(hot)
+
+
 def prefixed(table: DataFrame, prefix: str = "other_", keep: Sequence[str] = ()) -> DataFrame:
     """Rename all columns but ``keep``, so that a table can be joined to itself."""
     return table.toDF(*(name if name in keep else prefix + name for name in table.columns))

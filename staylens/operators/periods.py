@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.operators.joins import has_hot_key
 from staylens.plans.staging import stage
 
 
@@ -50,28 +51,34 @@ def state_as_of(
 ) -> DataFrame:
     """Add to every event the ``state`` last observed for its key at or before its time, or null.
 
-    There may be only one observation per key and instant. Events and observations are merged
-    within each hour, and only the state at the end of an hour is carried on, so no event is paired
-    with all of a key's history and no key is sorted whole.
+    There may be only one observation per key and instant. Events and observations are merged in
+    one shuffle, so no event is paired with all of a key's history. A hot key is not sorted whole:
+    it is merged hour by hour, and each hour opens with the state that the earlier ones left.
+    Nothing is carried from hour to hour for a null key, and a null time meets only null times.
     """
-    hourly = ", ".join([*key, "hour"])
-    in_hour = f"last({state}, true) OVER (PARTITION BY {hourly} ORDER BY {at}, is_event)"
-    merged = stage(
-        events.withColumn("is_event", F.lit(True))
-        .unionByName(observations.withColumn("is_event", F.lit(False)), allowMissingColumns=True)
-        .withColumn("hour", F.expr(f"timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', {at})"))
-        .withColumn(state, F.expr(in_hour)),
+    keys = ", ".join(key)
+    timeline = stage(
+        events.withColumn("is_event", F.lit(True)).unionByName(
+            observations.withColumn("is_event", F.lit(False)), allowMissingColumns=True
+        ),
         "timeline",
     )
-    earlier = f"PARTITION BY {', '.join(key)} ORDER BY hour"
-    carried = (
-        merged.groupBy(*key, "hour")
-        .agg(F.expr(f"max_by({state}, {at}) AS closing"))
-        .selectExpr(*key, "hour", f"lag(closing) IGNORE NULLS OVER ({earlier}) AS opening")
-        .where("opening IS NOT NULL")
+    is_hot = has_hot_key(timeline, key)
+    has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in (*key, at)))
+    hour = F.expr(f"timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', {at})")
+    timeline = timeline.withColumn("hour", F.when(is_hot | has_null, hour).otherwise(0))
+
+    opening = f"lag(closing) IGNORE NULLS OVER (PARTITION BY {keys} ORDER BY hour)"
+    openings = (
+        timeline.where(is_hot & ~has_null)
+        .groupBy(*key, "hour")
+        .agg(F.expr(f"max_by({state}, {at}) FILTER (WHERE {state} IS NOT NULL) AS closing"))
+        .selectExpr(*key, "hour", "false AS is_event", f"{opening} AS {state}")
     )
+    so_far = f"PARTITION BY {keys}, hour ORDER BY {at} NULLS FIRST, is_event"
     return (
-        merged.where("is_event")
-        .join(carried, [*key, "hour"], "left")
-        .selectExpr(*events.columns, f"coalesce({state}, opening) AS {state}")
+        timeline.unionByName(openings, allowMissingColumns=True)
+        .withColumn(state, F.expr(f"last({state}, true) OVER ({so_far})"))
+        .where("is_event")
+        .select(*events.columns, state)
     )

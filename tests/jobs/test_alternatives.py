@@ -10,6 +10,7 @@ from staylens.jobs.alternatives.catalogue import (
     alternatives_for_all_listings,
     recommendation_exposure_rank,
 )
+from staylens.jobs.alternatives.evaluation import stale_alternatives_audit
 from staylens.jobs.alternatives.market import Market
 from staylens.jobs.alternatives.requests import (
     OFFER_COLUMNS,
@@ -19,6 +20,7 @@ from staylens.jobs.alternatives.requests import (
 from staylens.sources.inputs import Inputs
 from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.operators.graphs import power_iteration
+from tests.shuffles import shuffles_of
 from tests.tables import START, listing, write_tables
 
 
@@ -130,3 +132,31 @@ def test_exposure_follows_the_alternatives(spark, odd_folder):
         links[row.anchor_id].append(row.listing_id)
     scores = recommendation_exposure_rank(spark, odd_folder)
     assert_same_rows(scores, power_iteration(links, 20).items())
+
+
+def test_updates_after_the_last_request_are_not_shuffled(spark, tmp_path):
+    request = {
+        "request_id": 1,
+        "requested_at": START,
+        "listing_id": 1,
+        "date": datetime.date(2016, 12, 15),
+        "max_price_increase_pct": Decimal(10),
+        "max_distance_km": 2,
+        "n": 5,
+    }
+    night = {"date": "2016-12-15", "available": "t"}
+    seen = [
+        {"update_id": number, "scraped_at": START + datetime.timedelta(hours=number)}
+        for number in range(500)
+    ]
+    folder = write_tables(
+        tmp_path,
+        listings=[listing(number) for number in (1, 2, 3, 4)],
+        calendar=[night | {"listing_id": number} for number in (2, 3, 4)],
+        requests=[request, request],
+        listing_updates=[update | {"listing_id": 2, "removed": True} for update in seen],
+        calendar_updates=[update | night | {"listing_id": 3, "available": "f"} for update in seen],
+    )
+    assert_same_rows(stale_alternatives_audit(spark, folder), [(1, 3, 1, 1, 0, 1)])
+    shuffles = shuffles_of(lambda: stale_alternatives_audit(spark, folder))
+    assert sum(shuffle.rows for shuffle in shuffles) < len(seen)

Rank alternatives_for_all_listings in the task that finds them

Symptom: alternatives_for_all_listings wrote and read 135 MB of shuffle for 10 MB of input (101,000 listings).
Evidence: every anchor was copied to eight cubes before the join's shuffle (48 MB), which also scattered its candidates over tasks, so 3.2 million shortlisted pairs were shuffled again to be ranked (61 MB).
Fix: an anchor is sent once, to the tile of cubes it lies in, with the offers in reach of that tile; copying to cubes, joining and ranking all happen in that task. Hot tiles are split by anchor, and the number of tasks follows the number of rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 398 -> 415 s, shuffle 1.46 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 121 MB; at 6 GB of input CPU 1172 -> 1280 s, shuffle 8.59 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 446 -> 185 MB; with hot keys, at 1 GB of input CPU 412 -> 411 s, shuffle 1.46 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 121 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions import daysets, sphere
 from staylens.operators import packed_sets
-from staylens.operators.joins import lookup, pair_join, prefixed
+from staylens.operators.joins import TASK, lookup, pair_join, prefixed
 from staylens.operators.nearby import within_distance
 from staylens.operators.ordering import number_rows
 from staylens.operators.ranking import top_rows
@@ -54,7 +54,7 @@ class Search:
 
     def best(self, anchors: DataFrame, offers: DataFrame) -> DataFrame:
         """Per anchor, each chosen ``listing_id`` with its scores and its ``rank``."""
-        pairs = within_distance(anchors, offers, self.km, ["room_type"], self.key)
+        pairs = within_distance(anchors, offers, self.km, ["room_type"], self.key, tiled=True)
         return self._chosen(pairs.where(_ACCEPTABLE))
 
     def best_in_crowds(self, anchors: DataFrame, offers: DataFrame, crowd_size: int) -> DataFrame:
@@ -84,9 +84,10 @@ class Search:
         at_most = packed_sets.shared_bound_sql("amenities", "other_amenities")
         clears = f"""{_ACCEPTABLE} AND {at_most} >= bar_common AND {_COMMON} >= bar_common
             AND ({_COMMON} > bar_common OR distance <= bar_km) AND distance <= {self.km}"""
-        elsewhere = within_distance(barred, scattered, self.km, ["room_type"], self.key)
-        bundled = self.pairs_in_promising_bundles(barred, crowds).select(elsewhere.columns)
-        return self._chosen(elsewhere.union(bundled).where(clears))
+        elsewhere = within_distance(barred, scattered, self.km, ["room_type"], self.key, tiled=True)
+        bundled = self.pairs_in_promising_bundles(barred, crowds)
+        chosen = self._chosen(elsewhere.where(clears)).union(self._chosen(bundled.where(clears)))
+        return self._merged(chosen)
 
     def pairs_in_promising_bundles(self, barred: DataFrame, crowds: DataFrame) -> DataFrame:
         """Anchors with the offers of all bundles that might clear ``bar_common`` and ``bar_km``.
@@ -139,14 +140,20 @@ class Search:
         if self.dated:
             free = daysets.holds_day("other_free_blocks", "other_free_bits", "date")
             pairs = pairs.where(F.isnull("date") | free)
+        group = [self.key, TASK] if TASK in pairs.columns else [self.key]
         scored = pairs.selectExpr(
-            self.key,
+            *group,
             "n",
             "other_id AS listing_id",
             f"{_COMMON} AS number_of_common_amenities",
             "distance",
         )
-        return top_rows(scored, [self.key], _BEST_FIRST, self.most).where("rank <= n")
+        return top_rows(scored, group, _BEST_FIRST, self.most).where("rank <= n").drop(TASK)
+
+    def _merged(self, chosen: DataFrame) -> DataFrame:
+        """One ranking per anchor out of several, which are too short to be worth pruning again."""
+        rank = f"row_number() OVER (PARTITION BY {self.key} ORDER BY {_BEST_FIRST})"
+        return chosen.withColumn("rank", F.expr(rank)).where("rank <= n")
 
     def _without_spare_copies(self, offers: DataFrame) -> DataFrame:
         """Offers with one profile always rank in order of id, so only the first few can be chosen.

@@ -6,7 +6,8 @@ partitioned by the key, so hot keys are found and salted explicitly.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,12 +15,19 @@ from pyspark.sql import functions as F
 from staylens.functions.parsing import quoted
 from staylens.plans.sizing import is_small, parallelism, source_bytes
 
+TASK = "_join_task"
+
+# Takes both sides of a join and gives them back with a finer key, which implies the coarser one.
+Refinement = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame, list[str]]]
+
 _SAMPLE_FRACTION = 0.02
 _PIECES_PER_TASK = 4
 _MIN_ROWS_PER_PIECE = 50_000
 _LOPSIDED = 100
 # Shuffling and sorting a row costs about as much as testing this many matches.
 _MATCHES_PER_ROW = 32
+_COPIES_PER_LEFT_ROW = 32
+_LARGE_BLOCK_WORK = 4_000_000
 
 
 def lookup(
@@ -60,21 +68,31 @@ def pair_join(
     on: Sequence[str],
     growth: tuple[int, int] = (1, 1),
     min_tasks: int = 1,
+    refine: Refinement | None = None,
+    split_right: bool = True,
 ) -> DataFrame:
     """Inner join in which a key may have very many rows on both sides.
 
     ``right`` is broadcast if it passes the size check, and so is a ``left`` that passes it and is
     tiny by comparison, like a micro-batch. Otherwise a sample of the keys shows which are hot, and
     their matches are cut into a grid of blocks, so that no task produces more than its share.
-    There are then at least ``min_tasks``.
+    There are then at least ``min_tasks``. Without ``split_right`` only the left rows of a hot key
+    are dealt out, so each of them meets all its matches in one task.
+
+    With ``refine``, rows are shuffled by ``on`` but matched on the finer key, so the copies that
+    it makes are never shuffled. Unless a side is broadcast, the result then has the column
+    ``TASK``, by which it can be grouped without another shuffle.
 
     Keys should be neither floats nor constants: Spark rewrites those and then shuffles again.
     """
     on = _checked_key(left, right, on)
     left_growth, right_growth = growth
+    refined = refine or (lambda left, right: (left, right, on))
     if is_small(right, right_growth):
+        left, right, on = refined(left, right)
         return left.join(F.broadcast(right), on)
     if is_small(left, left_growth) and source_bytes(left) * _LOPSIDED < source_bytes(right):
+        left, right, on = refined(left, right)
         return F.broadcast(left).join(right, on)
 
     sides = left.select(_key_hash(on), F.lit(True).alias("is_left")).union(
@@ -92,17 +110,23 @@ def pair_join(
     tasks = max(parallelism(left.sparkSession), min_tasks)
     left_pieces, right_pieces = {}, {}
     for row, blocks in _hot_keys(loads, tasks):
-        # Blocks that are as wide as they are high repeat the fewest rows.
-        rows = min(blocks, math.ceil(math.sqrt(blocks * (row.lefts + 1) / (row.rights + 1))))
-        left_pieces[row["_key"]] = rows
-        right_pieces[row["_key"]] = math.ceil(blocks / rows)
+        left_pieces[row["_key"]], right_pieces[row["_key"]] = _grid(row, blocks, split_right)
 
-    keys = on
+    block = []
     if left_pieces:
         rows, columns = _per_key(on, left_pieces), _per_key(on, right_pieces)
         left = _deal(left, "_row", rows).withColumn("_column", _each_below(columns))
         right = _deal(right, "_column", columns).withColumn("_row", _each_below(rows))
-        keys = [*on, "_row", "_column"]
+        block = ["_row", "_column"]
+    if refine:
+        # Coarse keys fill tasks unevenly, so each piece that the data calls for gets its own.
+        tasks = max(tasks, _PIECES_PER_TASK * min_tasks)
+        # Rows placed by number stay put for a join on more keys; hashed ones are shuffled again.
+        task = F.pmod(_place(on, left_pieces, right_pieces), tasks)
+        left, right = (t.withColumn(TASK, task).repartitionById(tasks, TASK) for t in (left, right))
+        left, right, finer = refine(left, right)
+        return left.join(right.hint("merge"), [*finer, *block, TASK]).drop("_row", "_column")
+    keys = [*on, *block]
     return (
         left.repartition(tasks, *keys)
         .join(right.repartition(tasks, *keys).hint("merge"), keys)
@@ -147,6 +171,18 @@ def _hot_keys(loads: DataFrame, tasks: int) -> list[tuple[Row, int]]:
     return [(row, pieces) for row, pieces in sized if pieces > 1]
 
 
+def _grid(load: Row, blocks: int, split_right: bool) -> tuple[int, int]:
+    """Into how many pieces to deal the left and the right rows of a hot key."""
+    lefts_per_right = (load.lefts + 1) / (load.rights + 1)
+    if split_right:
+        # Blocks that are as wide as they are high repeat the fewest rows.
+        rows = min(blocks, math.ceil(math.sqrt(blocks * lefts_per_right)))
+        return rows, math.ceil(blocks / rows)
+    # Every block costs a copy of all right rows. Many copies pay only where blocks would be large.
+    worthwhile = max(_COPIES_PER_LEFT_ROW * lefts_per_right, load.work / _LARGE_BLOCK_WORK)
+    return min(blocks, math.ceil(worthwhile)), 1
+
+
 def _key_hash(on: Sequence[str]) -> Column:
     return F.xxhash64(*on).alias("_key")
 
@@ -161,6 +197,15 @@ def _per_key(on: Sequence[str], pieces: dict[int, int]) -> Column:
     )
 
 
+def _place(on: Sequence[str], rows: dict[int, int], columns: dict[int, int]) -> Column:
+    """The hash of the key. The blocks of hot keys are numbered instead, to take turns at tasks."""
+    if not rows:
+        return F.hash(*on)
+    firsts = dict(zip(rows, accumulate((rows[key] * columns[key] for key in rows), initial=0)))
+    number = _per_key(on, firsts) + F.col("_row") * _per_key(on, columns) + F.col("_column")
+    return F.when(F.xxhash64(*on).isin(*rows), number).otherwise(F.hash(*on))
+
+
 def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions import sphere
-from staylens.operators.joins import pair_join, prefixed
+from staylens.operators.joins import TASK, Refinement, pair_join, prefixed
 from staylens.operators.ordering import sorted_slices
 from staylens.operators.ranking import top_rows
-from staylens.plans.sizing import broadcast_limit, is_small, spread
+from staylens.plans.sizing import broadcast_limit, is_small, spread, tasks_for
 from staylens.plans.staging import stage
 
 CUBE = ("_cube_x", "_cube_y", "_cube_z")
@@ -20,6 +20,7 @@ _AXES = "xyz"
 _SLACK_KM = 1e-7
 _SMALLEST_CUBE_KM = 4.0**-5
 _MOST_CUBES_VISITED = 27
+_CUBES_ALONG_TILE = 4
 _CUBE_HASH_BYTES = 8
 _DIAMETER_KM = 2 * sphere.EARTH_RADIUS_KM
 
@@ -30,6 +31,7 @@ def within_distance(
     km: float | str,
     same: Sequence[str] = (),
     key: str = "id",
+    tiled: bool = False,
 ) -> DataFrame:
     """Pair every origin with the targets at most ``km`` away that agree with it on ``same``.
 
@@ -39,25 +41,28 @@ def within_distance(
     Space is cut into cubes about as wide as the search circle. A target lies in one cube of each
     size in use and an origin visits the few that its circle touches, so the work follows the
     number of near pairs. Crowded cubes are split by ``pair_join``.
+
+    A ``tiled`` join shuffles rows once per tile of cubes and copies them to the cubes afterwards.
+    Unless a side is broadcast, its result also has the ``TASK`` that formed each pair: grouping by
+    it as well saves shuffling the pairs. An origin has only one such task. Tiles are used only
+    if ``km`` is a number.
     """
     radius, side, sides = _cube_sizes(origins, km)
-    others = prefixed(targets.withColumns(sphere.cartesian_km("_")), keep=same)
-    columns = [*origins.columns, *(f"other_{name}" for name in targets.columns if name not in same)]
+    renamed = [name for name in targets.columns if name not in same]
+    columns = [*origins.columns, *(f"other_{name}" for name in renamed)]
 
-    homes = others.withColumn("_side", F.explode(F.lit(sorted(sides)))).selectExpr(
-        "*", *(f"floor(other__{axis} / _side) AS _cube_{axis}" for axis in _AXES)
-    )
-    placed = spread(origins, key).withColumns(sphere.cartesian_km("_"))
-    visits = _visits(placed.selectExpr("*", f"{side} AS _side"), "_", radius)
-    cube = [*same, *CUBE]
-    if len(sides) > 1:
-        level = F.expr("int(rint(log2(_side)))")
-        visits, homes = visits.withColumn("_level", level), homes.withColumn("_level", level)
-        cube.append("_level")
-        if not is_small(homes, len(sides)):
-            homes = _without_unvisited(homes, visits, cube, sides)
-    pairs = pair_join(visits, homes, cube, growth=(_MOST_CUBES_VISITED, len(sides)))
-    return _in_reach(pairs, radius, columns)
+    def by_cube(origins: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        visits, homes, cube = _on_grid(origins, targets, same, radius, side, sides)
+        kept = [name for name in homes.columns if name not in renamed]
+        return visits, prefixed(homes, keep=kept), cube
+
+    placed = spread(origins, key)
+    if not tiled or isinstance(km, str) or is_small(targets, len(sides)):
+        visits, homes, cube = by_cube(placed, targets)
+        pairs = pair_join(visits, homes, [*same, *cube], (_MOST_CUBES_VISITED, len(sides)))
+    else:
+        pairs = _join_in_origins_tiles(placed, targets, same, radius, max(sides), by_cube)
+    return _in_reach(pairs, radius, [*columns, TASK] if TASK in pairs.columns else columns)
 
 
 def around_each(origins: DataFrame, targets: DataFrame, km: float, min_tasks: int = 1) -> DataFrame:
@@ -104,6 +109,66 @@ def nearest_neighbours(points: DataFrame, k: int, same: Sequence[str] = ()) -> D
     return top_rows(pairs.drop("_radius"), ["id"], "distance, other_id", k)
 
 
+def _join_in_origins_tiles(
+    origins: DataFrame,
+    targets: DataFrame,
+    same: Sequence[str],
+    radius: str,
+    side: float,
+    by_cube: Refinement,
+) -> DataFrame:
+    """Send an origin to the tile it lies in, and a target to every tile that it is in reach of."""
+    width = _CUBES_ALONG_TILE * side
+    visits, homes, cube = _on_grid(targets, origins, same, radius, f"{width!r}D", {width: 0})
+    tile = {f"_tile{name}": F.col(name) for name in cube}
+
+    def within_tile(origins: DataFrame, targets: DataFrame):
+        visits, homes, cube = by_cube(origins, targets)
+        return visits, homes, [*cube, *same, *tile]
+
+    return pair_join(
+        homes.withColumns(tile).select(*origins.columns, *tile),
+        visits.withColumns(tile).select(*targets.columns, *tile),
+        [*same, *tile],
+        growth=(_MOST_CUBES_VISITED, _MOST_CUBES_VISITED),
+        min_tasks=_tasks(origins, targets, 1),
+        refine=within_tile,
+        split_right=False,
+    )
+
+
+def _tasks(origins: DataFrame, targets: DataFrame, sizes: int) -> int:
+    """Enough tasks to sort the most copies that cubes of that many sizes can call for."""
+    copies = _MOST_CUBES_VISITED * origins.count() + sizes * targets.count()
+    return tasks_for(origins.sparkSession, copies)
+
+
+def _on_grid(
+    visitors: DataFrame,
+    residents: DataFrame,
+    same: Sequence[str],
+    radius: str,
+    side: str,
+    sides: dict[float, int],
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Visitors in the cubes they touch, residents in their cube of each size, and a cube's key."""
+    homes = (
+        residents.withColumns(sphere.cartesian_km("other__"))
+        .withColumn("_side", F.explode(F.lit(sorted(sides))))
+        .selectExpr("*", *(f"floor(other__{axis} / _side) AS _cube_{axis}" for axis in _AXES))
+    )
+    placed = visitors.withColumns(sphere.cartesian_km("_"))
+    visits = _visits(placed.selectExpr("*", f"{side} AS _side"), "_", radius)
+    cube = list(CUBE)
+    if len(sides) > 1:
+        level = F.expr("int(rint(log2(_side)))")
+        visits, homes = visits.withColumn("_level", level), homes.withColumn("_level", level)
+        cube.append("_level")
+        if not is_small(homes, len(sides)):
+            homes = _without_unvisited(homes, visits, [*same, *cube], sides)
+    return visits, homes, cube
+
+
 def _visits(points: DataFrame, prefix: str, radius: str) -> DataFrame:
     """Every point with each cube of its ``_side`` that the circle around it touches."""
     reach = f"{_DIAMETER_KM} * sin(least({radius} / {_DIAMETER_KM}, pi() / 2)) + {_SLACK_KM}"

@@ -110,7 +110,7 @@ def test_an_anchor_needs_a_price(spark, street):
         single.alternative_listings(spark, street, listing_id=8)
 
 
-def test_the_shortcuts_for_crowds_change_no_answer(spark, crowd):
+def test_the_shortcuts_for_crowds_change_no_answer(spark, crowd, either_size):
     inputs = Inputs(spark, crowd)
     market = Market(inputs.listings(*OFFER_COLUMNS), inputs.calendar(), crowd_size=15)
     answers = market.answer(inputs.typed("requests"))
@@ -118,6 +118,29 @@ def test_the_shortcuts_for_crowds_change_no_answer(spark, crowd):
     assert_matches_definition(market.best_for_all(), alternatives_for_all_listings, crowd)
 
 
+def test_alternatives_to_all_are_ranked_where_they_are_found(spark, as_if_large, tmp_path):
+    rng = random.Random(3)
+    listings = [
+        listing(
+            number,
+            latitude=f"{rng.gauss(number % 40, 0.005):.6f}",
+            longitude=f"{rng.gauss(20, 0.005):.6f}",
+        )
+        for number in range(1200)
+    ]
+    listings += [listing(None), listing(5, price="1"), listing(2000, latitude=None)]
+    listings += [listing(number, room_type=None, amenities=None) for number in (2001, 2002, 2002)]
+    folder = write_tables(tmp_path, listings=listings)
+    best = alternatives_for_all_listings(spark, folder)
+    assert_matches_definition(best, alternatives_for_all_listings, folder)
+    assert sum(shuffle.rows for shuffle in shuffles_of(lambda: best)) < 4 * len(listings)
+
+
+def test_an_empty_market_has_no_alternatives(spark, either_size, tmp_path):
+    folder = write_tables(tmp_path, listings=[listing(1, price=None)])
+    assert alternatives_for_all_listings(spark, folder).isEmpty()
+
+
 def test_rejected_requests_are_quarantined(spark, odd_folder, tmp_path):
     statuses = request_validation(spark, odd_folder, str(tmp_path / "out"))
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))

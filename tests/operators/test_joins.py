@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.joins import lookup, pair_join
 from tests.comparing import assert_same_rows
+from tests.shuffles import shuffles_of
 
 
 def skewed(spark, rows: int, name: str):
@@ -16,6 +17,11 @@ def largest_task_share(table) -> float:
     return max(sizes) / sum(sizes)
 
 
+def by_remainder(left, right):
+    finer = ["key", "rest"]
+    return left.selectExpr("*", "a % 3 AS rest"), right.selectExpr("*", "b % 3 AS rest"), finer
+
+
 @pytest.fixture
 def many_tasks(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "16")
@@ -51,6 +57,22 @@ def test_a_pair_join_spreads_the_matches_of_a_hot_key(spark, as_if_large, many_t
     assert largest_task_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("split_right", [True, False])
+def test_a_refined_join_equals_a_join_on_the_finer_key(spark, either_size, split_right):
+    left, right = skewed(spark, 300, "a"), skewed(spark, 100, "b")
+    right = right.union(right)
+    joined = pair_join(left, right, ["key"], refine=by_remainder, split_right=split_right)
+    expected = left.join(right, "key").where("a % 3 = b % 3")
+    assert_same_rows(joined.select(expected.columns), expected)
+
+
+def test_an_unsplit_side_is_spread_with_few_copies(spark, as_if_large, many_tasks):
+    left, right = (skewed(spark, 400, name).where("key = 0 OR key = 1") for name in "ab")
+    joined = pair_join(left, right, ["key"], refine=by_remainder, split_right=False)
+    assert largest_task_share(joined) < 0.25
+    assert sum(shuffle.rows for shuffle in shuffles_of(lambda: joined)) < 35 * left.count()
+
+
 def test_a_sample_finds_a_key_that_is_hot_on_one_side_only(spark, many_tasks):
     def of_unknown_size(table):
         return table.union(spark.createDataFrame([], table.schema))

@@ -7,6 +7,7 @@ import pytest
 
 from staylens.operators import nearby
 from staylens.operators.clusters import density_clusters, linked_groups
+from staylens.operators.joins import TASK
 from staylens.operators.nearby import nearest_neighbours, within_distance
 from staylens.plans.staging import stage
 from tests.comparing import assert_same_rows
@@ -44,6 +45,15 @@ def test_pairs_within_a_fixed_distance(spark, km):
     assert_same_rows(pairs, near_pairs(positions, km))
 
 
+@pytest.mark.parametrize("km", [0, 0.2, 30000])
+def test_tiles_give_all_pairs_of_an_origin_in_one_task(spark, as_if_large, km):
+    positions = make_positions(200)
+    points = as_points(spark, positions)
+    pairs = within_distance(points, points, km, tiled=True).select("id", "other_id", TASK).collect()
+    assert_same_rows([pair[:2] for pair in pairs], near_pairs(positions, km))
+    assert len({(pair.id, pair[TASK]) for pair in pairs}) == len(positions)
+
+
 def test_pairs_within_each_origins_own_distance(spark, either_size):
     positions = make_positions(100)
     points = as_points(spark, positions)

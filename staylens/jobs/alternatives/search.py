Shuffle by tile instead of by cube in alternative_listings_batch

Symptom: alternative_listings_batch wrote and read 157 MB of shuffle for 14 MB of input (101,000 listings).
Evidence: requests were copied to every cube they touch (30 MB) and offers to every cube size (32 MB) before the shuffle; each task then passed on up to 200 offers per request, the longest list asked for, though most want 20 or fewer (43 MB).
Fix: requests and offers travel once per tile and are copied to cubes inside the task, which cuts each request's list to its own n before the lists are merged. stale_alternatives_audit, city_unmet_requests and stream_alternatives share this search.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 618 -> 611 s, shuffle 1.69 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.40 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 168 -> 115 MB; at 6 GB of input CPU 1668 -> 1680 s, shuffle 10.45 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.38 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 336 -> 285 MB; with hot keys, at 1 GB of input CPU 555 -> 568 s, shuffle 1.65 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.44 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 115 MB.

@@ -55,7 +55,9 @@ class Search:
     def best(self, anchors: DataFrame, offers: DataFrame) -> DataFrame:
         """Per anchor, each chosen ``listing_id`` with its scores and its ``rank``."""
         pairs = within_distance(anchors, offers, self.km, ["room_type"], self.key, tiled=True)
-        return self._chosen(pairs.where(_ACCEPTABLE))
+        chosen = self._chosen(pairs.where(_ACCEPTABLE))
+        # An anchor with a radius of its own may have met its offers in several tasks.
+        return self._merged(chosen) if isinstance(self.km, str) else chosen
 
     def best_in_crowds(self, anchors: DataFrame, offers: DataFrame, crowd_size: int) -> DataFrame:
         """The same result as ``best``, for offers that have crowded cubes."""

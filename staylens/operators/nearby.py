@@ -1,5 +1,6 @@
 """Joins by distance on the Earth. Both sides have ``latitude`` and ``longitude``."""
 
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -44,8 +45,7 @@ def within_distance(
 
     A ``tiled`` join shuffles rows once per tile of cubes and copies them to the cubes afterwards.
     Unless a side is broadcast, its result also has the ``TASK`` that formed each pair: grouping by
-    it as well saves shuffling the pairs. An origin has only one such task. Tiles are used only
-    if ``km`` is a number.
+    it as well saves shuffling the pairs. If ``km`` is a number, an origin has only one such task.
     """
     radius, side, sides = _cube_sizes(origins, km)
     renamed = [name for name in targets.columns if name not in same]
@@ -57,9 +57,11 @@ def within_distance(
         return visits, prefixed(homes, keep=kept), cube
 
     placed = spread(origins, key)
-    if not tiled or isinstance(km, str) or is_small(targets, len(sides)):
+    if not tiled or is_small(targets, len(sides)):
         visits, homes, cube = by_cube(placed, targets)
         pairs = pair_join(visits, homes, [*same, *cube], (_MOST_CUBES_VISITED, len(sides)))
+    elif isinstance(km, str):
+        pairs = _join_in_targets_tiles(placed, targets, same, radius, side, sides, by_cube)
     else:
         pairs = _join_in_origins_tiles(placed, targets, same, radius, max(sides), by_cube)
     return _in_reach(pairs, radius, [*columns, TASK] if TASK in pairs.columns else columns)
@@ -137,6 +139,44 @@ def _join_in_origins_tiles(
     )
 
 
+def _join_in_targets_tiles(
+    origins: DataFrame,
+    targets: DataFrame,
+    same: Sequence[str],
+    radius: str,
+    side: str,
+    sides: dict[float, int],
+    by_cube: Refinement,
+) -> DataFrame:
+    """Send a target to the tile it lies in, and an origin to every tile that its circle touches.
+
+    The commonest cube size sets the width of the tiles, which serve all sizes that fit in them.
+    A cube that is larger still is a tile by itself.
+    """
+    width = _CUBES_ALONG_TILE * max(sorted(sides), key=sides.get)
+    widths = Counter()
+    for cube_side, used in sides.items():
+        widths[max(cube_side, width)] += used
+    own_width = f"greatest({side}, {width!r}D)"
+    visits, homes, cube = _on_grid(origins, targets, same, radius, own_width, widths)
+    tile = {f"_tile{name}": F.col(name) for name in cube}
+
+    def within_tile(origins: DataFrame, targets: DataFrame):
+        visits, homes, cube = by_cube(origins, targets)
+        inside = " AND ".join(f"floor({name} * _side / _width) = _tile{name}" for name in CUBE)
+        served = f"greatest(_side, {width!r}D) = _width"
+        return visits.where(inside), homes.where(served), [*cube, *same]
+
+    return pair_join(
+        visits.withColumns(tile).selectExpr(*origins.columns, *tile, "_side AS _width"),
+        homes.withColumns(tile).selectExpr(*targets.columns, *tile, "_side AS _width"),
+        [*same, *tile],
+        growth=(_MOST_CUBES_VISITED, len(sides)),
+        min_tasks=_tasks(origins, targets, len(sides)),
+        refine=within_tile,
+    )
+
+
 def _tasks(origins: DataFrame, targets: DataFrame, sizes: int) -> int:
     """Enough tasks to sort the most copies that cubes of that many sizes can call for."""
     copies = _MOST_CUBES_VISITED * origins.count() + sizes * targets.count()

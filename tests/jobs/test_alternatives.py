@@ -136,6 +136,48 @@ def test_alternatives_to_all_are_ranked_where_they_are_found(spark, as_if_large,
     assert sum(shuffle.rows for shuffle in shuffles_of(lambda: best)) < 4 * len(listings)
 
 
+def test_a_request_shuffles_only_as_many_offers_as_it_asks_for(spark, tmp_path):
+    rng = random.Random(9)
+    listings = [
+        listing(
+            number,
+            latitude=f"{rng.gauss(number % 20 + 1, 0.005):.6f}",
+            longitude=f"{rng.gauss(20, 0.005):.6f}",
+        )
+        for number in range(1000)
+    ]
+    requests = [
+        {
+            "request_id": number,
+            "requested_at": START,
+            "listing_id": number if number % 50 < 49 else None,
+            "date": rng.choice([None, datetime.date(2016, 12, 1)]),
+            "max_price_increase_pct": Decimal(10),
+            "max_distance_km": rng.choice([None, 0, 0.5, 2, 2, 5]) if number > 1 else 2,
+            "n": {0: 200, 1: 5000}.get(number, 2),
+        }
+        for number in range(1000)
+    ]
+    nights = [{"listing_id": n, "date": "2016-12-01", "available": "t"} for n in range(0, 1000, 3)]
+    folder = write_tables(
+        tmp_path, listings=listings, calendar=nights, requests=requests + requests[:50]
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        answers = alternative_listings_batch(spark, folder)
+        assert_matches_definition(answers, alternative_listings_batch, folder)
+        shuffles = shuffles_of(lambda: alternative_listings_batch(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert max(shuffle.rows for shuffle in shuffles) < 3 * len(requests)
+
+
+def test_requests_that_are_all_invalid_get_no_answers(spark, either_size, tmp_path):
+    requests = [{"request_id": 1, "requested_at": START, "listing_id": 1}]
+    folder = write_tables(tmp_path, listings=[listing(1)], calendar=[], requests=requests)
+    assert alternative_listings_batch(spark, folder).isEmpty()
+
+
 def test_an_empty_market_has_no_alternatives(spark, either_size, tmp_path):
     folder = write_tables(tmp_path, listings=[listing(1, price=None)])
     assert alternatives_for_all_listings(spark, folder).isEmpty()

@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 
-from staylens.operators import nearby
+from staylens.operators import joins, nearby
 from staylens.operators.clusters import density_clusters, linked_groups
 from staylens.operators.joins import TASK
 from staylens.operators.nearby import nearest_neighbours, within_distance
@@ -54,14 +54,25 @@ def test_tiles_give_all_pairs_of_an_origin_in_one_task(spark, as_if_large, km):
     assert len({(pair.id, pair[TASK]) for pair in pairs}) == len(positions)
 
 
-def test_pairs_within_each_origins_own_distance(spark, either_size):
+@pytest.mark.parametrize("tiled", [False, True])
+def test_pairs_within_each_origins_own_distance(spark, either_size, tiled):
     positions = make_positions(100)
     points = as_points(spark, positions)
     origins = points.selectExpr("*", "pow(id % 7, 6) / 4 AS km")
-    pairs = within_distance(origins, points, "km").select("id", "other_id")
+    pairs = within_distance(origins, points, "km", tiled=tiled).select("id", "other_id")
     assert_same_rows(pairs, near_pairs(positions, lambda point: (point % 7) ** 6 / 4))
 
 
+def test_broadcast_origins_find_their_pairs_across_tiles(spark, as_if_large):
+    positions = make_positions(200)
+    points = as_points(spark, positions)
+    origins = points.selectExpr("*", "(id % 5) / 8 AS km")
+    with mock.patch.multiple(joins, is_small=lambda side, _: "km" in side.columns, _LOPSIDED=0):
+        pairs = within_distance(origins, points, "km", tiled=True)
+    assert TASK not in pairs.columns
+    assert_same_rows(pairs.select("id", "other_id"), near_pairs(positions, lambda n: n % 5 / 8))
+
+
 def test_rare_radii_do_not_copy_all_targets(spark, as_if_large):
     positions = {n: (n // 20 * 0.01, n % 20 * 0.01) for n in range(400)}
     radii = {0: 0.001, 50: 0.02, 100: 0.1, 399: 6.0}
